@@ -1,0 +1,257 @@
+"""Labelled rows cached as small dense matrices, for algorithms that pass over them many times."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Collection, Iterable, Iterator
+from functools import reduce
+from typing import NamedTuple, TypeVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trapcast.operators.scaling import Scaling
+
+T = TypeVar("T")
+
+# A block of this many numbers, 2 MB, stays in a core's cache while several models use it.
+_BLOCK_VALUES = 2**18
+_BYTES_PER_TASK = 2**29
+_PARTIALS_PER_MERGE = 16
+
+_BLOCK_SCHEMA = "fold bigint, ids binary, labels binary, weights binary, design binary"
+
+
+class Block(NamedTuple):
+    """Rows of one fold. ``design`` has a column of ones, then the features with NaN for null."""
+
+    fold: int
+    ids: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    design: np.ndarray
+
+
+class Summary(NamedTuple):
+    """Row counts and weights by label, and each feature's moments over its known values."""
+
+    class_rows: np.ndarray
+    class_weights: np.ndarray
+    known: np.ndarray
+    mean: np.ndarray
+    squared_deviations: np.ndarray
+
+    @property
+    def rows(self) -> int:
+        """The number of rows."""
+        return int(self.class_rows.sum())
+
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether each label has some weight, without which no classifier can be fitted."""
+        return bool((self.class_weights > 0).all())
+
+    def scaling(self, *, fill_first: bool) -> Scaling:
+        """Standardisation by these rows; ``fill_first`` takes deviations after mean filling."""
+        mean = np.where(self.known > 0, self.mean, np.nan)
+        spread_over = np.maximum(self.rows if fill_first else self.known, 1)
+        return Scaling.from_moments(mean, np.sqrt(self.squared_deviations / spread_over))
+
+
+def examples(
+    rows: DataFrame,
+    key: str,
+    label: str,
+    fold: Column,
+    weight: Column | None = None,
+    features: Column | None = None,
+) -> DataFrame:
+    """Name the parts of labelled rows as every fitting function expects them.
+
+    ``fold`` is an integer or boolean with few values, such as a year, from which fits choose their
+    rows. Weights default to 1 and the features to the column ``features``.
+    """
+    return rows.select(
+        fold.cast("bigint").alias("fold"),
+        F.col(key).cast("bigint").alias("row_id"),
+        F.col(label).cast("int").alias("label"),
+        (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
+        (F.col("features") if features is None else features).alias("features"),
+    )
+
+
+def design_matrix(features: pa.ListArray) -> np.ndarray:
+    """Equally long feature arrays as a matrix, behind a column of ones."""
+    values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+    return np.hstack([np.ones((len(features), 1)), values])
+
+
+class TrainingSet:
+    """The rows of :func:`examples`, packed and cached until the ``with`` block ends.
+
+    Packing happens once; a later pass then copies whole blocks to NumPy instead of converting
+    row by row. The cache keeps its lineage, so blocks lost with an executor are rebuilt.
+    """
+
+    def __init__(self, rows: DataFrame, width: int) -> None:
+        self.spark = rows.sparkSession
+        self.width = width
+        self._cached = rows.mapInArrow(_pack, _BLOCK_SCHEMA)
+        self._blocks = self._cached
+        self._tasks = 0
+        self._summaries: dict[int, Summary] = {}
+
+    def __enter__(self) -> TrainingSet:
+        self._cached.persist()
+        try:
+            self._tasks = self._cached.rdd.getNumPartitions()
+            found = self.aggregate(lambda block: [(block.fold, _summarise(block))], _merge)
+        except BaseException:
+            self._cached.unpersist()
+            raise
+        self._summaries = {fold: Summary(*found[fold]) for fold in sorted(found)}
+
+        # Each task returns a whole partial result, so later passes use no more than they need.
+        size = 8 * self.width * self.summary(self.folds).rows
+        enough = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+        if self._tasks > enough:
+            self._blocks, self._tasks = self._cached.coalesce(enough), enough
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._cached.unpersist()
+
+    @property
+    def folds(self) -> list[int]:
+        """The folds that have rows, in ascending order."""
+        return list(self._summaries)
+
+    def summary(self, folds: Collection[int]) -> Summary:
+        """The statistics of some folds' rows, which need no further pass."""
+        nothing = (np.zeros(2), np.zeros(2), *np.zeros((3, self.width)))
+        present = [self._summaries[fold] for fold in sorted(folds) if fold in self._summaries]
+        return Summary(*reduce(_merge, present, nothing))
+
+    def aggregate(
+        self, measure: Callable[[Block], Iterable[tuple[int, T]]], combine: Callable[[T, T], T]
+    ) -> dict[int, T]:
+        """One pass: combine, by key, the values that ``measure`` gives for each block.
+
+        Tasks' results are merged in a tree, so no process receives more than a few of them.
+        """
+
+        def combined(pairs: Iterable[tuple[int, T]]) -> dict[int, T]:
+            totals: dict[int, T] = {}
+            for key, value in pairs:
+                totals[key] = combine(totals[key], value) if key in totals else value
+            return totals
+
+        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _to_partial(combined(pair for block in _unpack(batches) for pair in measure(block)))
+
+        def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _to_partial(combined(_from_partials(batches)))
+
+        partials, tasks = self._blocks.mapInArrow(measure_blocks, "partial binary"), self._tasks
+        while tasks > _PARTIALS_PER_MERGE:
+            tasks = math.ceil(tasks / _PARTIALS_PER_MERGE)
+            routed = partials.withColumn("target", F.spark_partition_id() % tasks)
+            partials = routed.repartitionById(tasks, "target").mapInArrow(
+                merge_partials, "partial binary"
+            )
+        return combined(_from_partials(partials.toArrow().to_batches()))
+
+    def score(self, scores: Callable[[Block], Iterable[tuple[int, np.ndarray | None]]]) -> DataFrame:
+        """The examples with a ``model_no`` and its ``score`` in place of their features.
+
+        ``scores`` gives, for a block, the number and the scores of each model that applies to it;
+        None stands for null scores.
+        """
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                size = len(block.ids)
+                for model_no, values in scores(block):
+                    yield pa.record_batch(
+                        {
+                            "model_no": np.full(size, model_no),
+                            "fold": np.full(size, block.fold),
+                            "row_id": block.ids,
+                            "label": block.labels,
+                            "weight": block.weights,
+                            "score": pa.nulls(size, pa.float64()) if values is None else values,
+                        }
+                    )
+
+        return self._blocks.mapInArrow(
+            score_blocks,
+            "model_no bigint, fold bigint, row_id bigint, label int, weight double, score double",
+        )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        folds = batch["fold"].to_numpy()
+        design = design_matrix(batch["features"])
+        columns = [*(batch[name].to_numpy() for name in ("row_id", "label", "weight")), design]
+        for fold in np.unique(folds):
+            members = np.flatnonzero(folds == fold)
+            pieces = math.ceil(members.size * design.shape[1] / _BLOCK_VALUES)
+            for piece in np.array_split(members, pieces):
+                cells = [fold, *(column[piece].tobytes() for column in columns)]
+                yield pa.record_batch([[cell] for cell in cells], names=Block._fields)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for batch in batches:
+        for fold, *cells in zip(*batch.columns):
+            ids, labels, weights, design = (
+                np.frombuffer(cell.as_buffer(), dtype)
+                for cell, dtype in zip(cells, (np.int64, np.int32, np.float64, np.float64))
+            )
+            yield Block(fold.as_py(), ids, labels, weights, design.reshape(len(ids), -1))
+
+
+def _to_partial(totals: dict) -> pa.RecordBatch:
+    return pa.record_batch({"partial": [pickle.dumps(totals)]})
+
+
+def _from_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for partial in batch["partial"]:
+            yield from pickle.loads(partial.as_buffer()).items()
+
+
+def _summarise(block: Block) -> tuple:
+    """A block's :class:`Summary`, measured from its lowest values so that constants stay exact."""
+    values = block.design[:, 1:]
+    missing = np.isnan(values)
+    known = len(values) - missing.sum(axis=0)
+    origin = np.nan_to_num(np.fmin.reduce(values, axis=0))
+    deviations = np.where(missing, 0.0, values - origin)
+    shift = deviations.sum(axis=0) / np.maximum(known, 1)
+    deviations = np.where(missing, 0.0, deviations - shift)
+    return (
+        np.bincount(block.labels, minlength=2),
+        np.bincount(block.labels, block.weights, minlength=2),
+        known,
+        origin + shift,
+        np.einsum("ij,ij->j", deviations, deviations),
+    )
+
+
+def _merge(left: tuple, right: tuple) -> tuple:
+    """The :class:`Summary` of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
+    a, b = Summary(*left), Summary(*right)
+    known = a.known + b.known
+    share, gap = b.known / np.maximum(known, 1), b.mean - a.mean
+    return (
+        a.class_rows + b.class_rows,
+        a.class_weights + b.class_weights,
+        known,
+        a.mean + gap * share,
+        a.squared_deviations + b.squared_deviations + a.known * share * gap * gap,
+    )
