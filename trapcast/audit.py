@@ -1,4 +1,4 @@
-"""Where a run puts its data-quality findings, and what it does about them."""
+"""Where a run puts its data-quality findings and its figures."""
 
 from __future__ import annotations
 
@@ -52,6 +52,21 @@ class Audit:
 
     def check_all(self, **checks: DataFrame) -> None:
         """Record several checks side by side. A strict audit finishes all before it raises."""
-        if checks:
-            spark = next(iter(checks.values())).sparkSession
-            concurrently(spark, [partial(self.check, *check) for check in checks.items()])
+        self._record(checks, fatal=True)
+
+    def note_all(self, **checks: DataFrame) -> None:
+        """Like :meth:`check_all`, for findings that are worth a warning but never a stop."""
+        self._record(checks, fatal=False)
+
+    def _record(self, checks: dict[str, DataFrame], fatal: bool) -> None:
+        spark = next(iter(checks.values())).sparkSession
+        concurrently(spark, [partial(self.check, *check, fatal) for check in checks.items()])
+
+
+def report(figures: DataFrame, path: str) -> DataFrame:
+    """Store and log a handful of rows, such as one AUC per year, and return them as stored."""
+    stored = StoredTable(figures.sparkSession, path).replace(figures).read()
+    if log.isEnabledFor(logging.INFO):
+        for row in stored.collect():
+            log.info("%s: %s", path, row.asDict())
+    return stored

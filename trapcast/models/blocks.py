@@ -17,11 +17,19 @@ from trapcast.operators.scaling import Scaling
 
 T = TypeVar("T")
 
+# The folds that a held-out test gives when it is false and when it is true.
+TRAIN, HOLDOUT = 0, 1
+
 # A block of this many numbers, 2 MB, stays in a core's cache while several models use it.
 _BLOCK_VALUES = 2**18
 _BYTES_PER_TASK = 2**29
 _PARTIALS_PER_MERGE = 16
 
+# A fixed layout cannot depend on the cluster, so its number of partitions follows from these.
+_BYTES_PER_SORT = 2**27
+_ROWS_WORTH_A_TASK = 16_384
+_FEWEST_TASKS = 8
+
 _BLOCK_SCHEMA = "fold bigint, ids binary, labels binary, weights binary, design binary"
 
 
@@ -104,6 +112,16 @@ class TrainingSet:
         self._tasks = 0
         self._summaries: dict[int, Summary] = {}
 
+    @classmethod
+    def in_fixed_order(cls, rows: DataFrame, width: int, row_count: int) -> TrainingSet:
+        """A set laid out by its ids alone, so that sampling estimators give repeatable models."""
+        partitions = max(
+            math.ceil(8 * width * row_count / _BYTES_PER_SORT),
+            min(row_count // _ROWS_WORTH_A_TASK + 1, _FEWEST_TASKS),
+        )
+        ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("fold", "row_id")
+        return cls(ordered, width)
+
     def __enter__(self) -> TrainingSet:
         self._cached.persist()
         try:
@@ -191,6 +209,27 @@ class TrainingSet:
             "model_no bigint, fold bigint, row_id bigint, label int, weight double, score double",
         )
 
+    def scaled_rows(self, scaling: Scaling) -> DataFrame:
+        """The examples as rows again, their ``features`` scaled and with 0 for null."""
+
+        def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                scaled = (block.design[:, 1:] - scaling.center) / scaling.spread
+                scaled[np.isnan(scaled)] = 0.0
+                starts = np.arange(0, scaled.size + 1, scaled.shape[1], dtype=np.int32)
+                yield pa.record_batch(
+                    {
+                        "fold": np.full(len(scaled), block.fold),
+                        "row_id": block.ids,
+                        "label": block.labels,
+                        "features": pa.ListArray.from_arrays(starts, scaled.ravel()),
+                    }
+                )
+
+        return self._cached.mapInArrow(
+            unpack_rows, "fold bigint, row_id bigint, label int, features array<double>"
+        )
+
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import finite_sql, squared_length
@@ -25,40 +25,53 @@ MAX_BROADCAST_SITES = 500_000
 _CUTS = 4
 
 
-def attach_nearest_site(
-    rows: DataFrame,
-    sites: DataFrame,
-    *,
-    site: str = "station",
-    coordinates: tuple[str, str] = ("latitude", "longitude"),
-    max_broadcast_sites: int = MAX_BROADCAST_SITES,
-) -> DataFrame:
-    """Add the nearest site's integer id and its ``squared_distance`` in raw coordinates.
+class SiteIndex:
+    """Sites with integer ids, prepared once for any number of searches.
 
-    Ties go to the lowest id. Sites without finite coordinates are ignored. Both new columns are
-    null for a row without finite coordinates, and when there is no site.
+    Sites without finite coordinates are ignored.
     """
-    x, y = map(finite_sql, coordinates)
-    usable = sites.selectExpr(f"bigint({site}) AS site", f"{x} AS x", f"{y} AS y").dropna()
-    placed = rows.selectExpr("*", f"{x} AS _x", f"{y} AS _y")
-
-    # One row more than the bound is enough to tell that the list is too long to broadcast.
-    listed = usable.limit(max_broadcast_sites + 1).toArrow()
-    if listed.num_rows == 0:
-        found = placed.withColumn("_best", F.lit(None).cast("struct<distance:double,site:bigint>"))
-    elif listed.num_rows <= max_broadcast_sites:
-        found = _search_broadcast_tree(placed, listed.sort_by("site"))
-    else:
-        points = placed.select("_x", "_y").dropna().distinct()
-        found = lookup_join(placed, _search_by_joins(points, usable), ["_x", "_y"])
-    return found.selectExpr(
-        *rows.columns, f"_best.site AS {site}", "_best.distance AS squared_distance"
-    )
+
+    def __init__(
+        self,
+        sites: DataFrame,
+        *,
+        site: str = "station",
+        coordinates: tuple[str, str] = ("latitude", "longitude"),
+        max_broadcast_sites: int = MAX_BROADCAST_SITES,
+    ) -> None:
+        self._site = site
+        self._x, self._y = map(finite_sql, coordinates)
+        self._sites = sites.selectExpr(
+            f"bigint({site}) AS site", f"{self._x} AS x", f"{self._y} AS y"
+        ).dropna()
+        # One row more than the bound is enough to tell that the list is too long to broadcast.
+        listed = self._sites.limit(max_broadcast_sites + 1).toArrow()
+        self._best: Column | None = None
+        if listed.num_rows == 0:
+            self._best = F.lit(None).cast("struct<distance:double,site:bigint>")
+        elif listed.num_rows <= max_broadcast_sites:
+            self._best = _search_broadcast_tree(sites.sparkSession, listed.sort_by("site"))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the nearest site's id and its ``squared_distance`` in raw coordinates.
+
+        Ties go to the lowest id. Both columns are null for a row without finite coordinates, and
+        when there is no site.
+        """
+        placed = rows.selectExpr("*", f"{self._x} AS _x", f"{self._y} AS _y")
+        if self._best is not None:
+            found = placed.withColumn("_best", self._best)
+        else:
+            points = placed.select("_x", "_y").dropna().distinct()
+            found = lookup_join(placed, _search_by_joins(points, self._sites), ["_x", "_y"])
+        return found.selectExpr(
+            *rows.columns, f"_best.site AS {self._site}", "_best.distance AS squared_distance"
+        )
 
 
-def _search_broadcast_tree(placed: DataFrame, sites: pa.Table) -> DataFrame:
+def _search_broadcast_tree(spark: SparkSession, sites: pa.Table) -> Column:
     site_places = np.stack([sites["x"].to_numpy(), sites["y"].to_numpy()])
-    tree = placed.sparkSession.sparkContext.broadcast(
+    tree = spark.sparkContext.broadcast(
         (sites["site"].to_numpy(), site_places, box_tree.build(site_places))
     )
 
@@ -75,7 +88,7 @@ def _search_broadcast_tree(placed: DataFrame, sites: pa.Table) -> DataFrame:
             mask=pa.array(unplaced),
         )
 
-    return placed.withColumn("_best", nearest_site("_x", "_y"))
+    return nearest_site("_x", "_y")
 
 
 def _search_by_joins(points: DataFrame, sites: DataFrame) -> DataFrame:

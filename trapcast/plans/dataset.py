@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from trapcast.operators.fill import column_means, fill_with_means
-from trapcast.operators.nearest import attach_nearest_site
+from trapcast.operators.nearest import SiteIndex
 from trapcast.plans import features
 from trapcast.plans.weather import gap_filled_readings, latest_readings, peer_filled_readings
 from trapcast.runtime import concurrently, materialize
@@ -58,7 +58,7 @@ class Dataset:
 
     def locate(self, observations: DataFrame) -> DataFrame:
         """Add each observation's nearest ``station`` and its ``squared_distance``."""
-        return attach_nearest_site(observations, self.stations)
+        return self._sites.attach(observations)
 
     def same_day(self, observations: DataFrame) -> DataFrame:
         """The observations with their twelve same-day features, not yet filled."""
@@ -90,6 +90,10 @@ class Dataset:
         """The species and trap dictionaries behind the retrospective features."""
         return self._retrospective_inputs[1]
 
+    @cached_property
+    def _sites(self) -> SiteIndex:
+        return SiteIndex(self.stations)
+
     @cached_property
     def _retrospective_inputs(self) -> list[DataFrame]:
         """Gap-filled weather and the dictionaries, computed once.

@@ -16,6 +16,7 @@ from trapcast.functions.dates import calendar_parts
 from trapcast.functions.numeric import count_weight
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
 from trapcast.operators.encoding import attach_codes, ordinal_codes, risk_rank_codes
+from trapcast.operators.scaling import feature_moments
 from trapcast.plans.observations import (
     UNSPECIFIED_SPECIES,
     attach_same_day_readings,
@@ -143,6 +144,24 @@ def centered_request_features(located: DataFrame, readings: DataFrame, codes: Da
     return centered_features(located.withColumn("trap", canonical_trap(F.col("trap"))), readings, codes)
 
 
+def yearly_feature_summary(features: DataFrame) -> DataFrame:
+    """Per ``obs_year``, the rows, labels and null entries of a feature table, and its means."""
+    counts = features.groupBy("obs_year").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"count_if({LABEL} IN (0, 1)) AS labelled"),
+        F.expr(f"count_if({LABEL} = 1) AS positives"),
+    )
+    entries = (
+        feature_moments(features, by=["obs_year"])
+        .groupBy("obs_year")
+        .agg(
+            F.expr("sum(null_count) AS null_entries"),
+            F.expr("sort_array(collect_list((feature_no, mean_value))).mean_value AS feature_means"),
+        )
+    )
+    return counts.join(entries, "obs_year")
+
+
 def catch_features(results: DataFrame) -> DataFrame:
     """Whole labelled catches with risk-ordered species and trap codes and a weight for size."""
     catches = materialize(labelled(whole_catches(results)).drop(*_PLACE, "batch_count"))

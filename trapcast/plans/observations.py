@@ -14,7 +14,7 @@ from trapcast.functions.names import canonical_name
 from trapcast.functions.numeric import is_labelled, sum_or_zero
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
 from trapcast.operators.joins import lookup_join
-from trapcast.operators.nearest import attach_nearest_site
+from trapcast.operators.nearest import SiteIndex
 from trapcast.plans.weather import peer_filled_readings, with_district
 from trapcast.schema import LABEL, SAME_DAY_MEASURES, STATION_DAY
 
@@ -147,7 +147,7 @@ def attach_lagged_readings(
 def weekly_district_summary(results: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Catches, positives, mosquitos and the catch days' weather per district and week."""
     measures = ("tavg", "precip_total")
-    catches = attach_nearest_site(whole_catches(results), stations)
+    catches = SiteIndex(stations).attach(whole_catches(results))
     readings = peer_filled_readings(reports.where(within_reach(results, [0])), stations, measures)
     return (
         with_district(attach_same_day_readings(catches, readings, measures), stations)

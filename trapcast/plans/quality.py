@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from trapcast.functions.parsing import decimal_sql
 from trapcast.operators.checks import repeated_keys, repeated_versions, unknown_values
-from trapcast.operators.nearest import attach_nearest_site
+from trapcast.operators.nearest import SiteIndex
 from trapcast.plans.observations import UNSPECIFIED_SPECIES, request_trap_names, stack
 from trapcast.plans.weather import with_district
 from trapcast.schema import (
     DISTRICT_DAY,
+    LABEL,
     MEASURES,
     MISSING_MARKS,
     STATION_DAY,
@@ -23,6 +24,8 @@ from trapcast.schema import (
     WEATHER_CELLS,
 )
 
+_USUAL_CELL = "|".join([r"-?+[0-9]{1,9}+\.?+[0-9]{0,9}+", *MISSING_MARKS])
+
 
 def tagged_union(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Stack tables by column name, with each table's key in a first column called ``tag``."""
@@ -92,13 +95,36 @@ def _classified_cells(reports: DataFrame, measures: Sequence[str], *kept: str) -
 
 
 def unreadable_cells(reports: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """The text cells that are no number, missing mark or trace, and will be read as null."""
+    """The text cells that are no number, missing mark or trace, and will be read as null.
+
+    One pattern over a whole report clears nearly all of them; only the rest are taken apart.
+    """
     types = dict(reports.dtypes)
-    numeric = {name: F.lit("") for name in measures if types[name] != "string"}
-    cells = _classified_cells(reports.withColumns(numeric), measures, "reading_id", *STATION_DAY)
+    texts = reports.selectExpr(
+        "reading_id",
+        *STATION_DAY,
+        *[f"nvl({name if types[name] == 'string' else 'NULL'}, '') AS {name}" for name in measures],
+    )
+    usual = ";".join(
+        f" *+(?:{_USUAL_CELL}{f'|{TRACE_MARK}' if name in TRACE_MEASURES else ''})?+"
+        for name in measures
+    )
+    suspects = texts.where(rf"concat_ws(';', {', '.join(measures)}) NOT RLIKE r'\A{usual}\z'")
+    cells = _classified_cells(suspects, measures, "reading_id", *STATION_DAY)
     return cells.where("kind = 'unreadable'").drop("value", "kind")
 
 
+def feed_checks(
+    reports: DataFrame, stations: DataFrame, measures: Sequence[str]
+) -> dict[str, DataFrame]:
+    """The checks, by name, that a weather feed goes through before it is used for forecasting."""
+    return {
+        "unknown_stations": unknown_stations(reports, stations),
+        "repeated_station_days": repeated_station_days(reports),
+        "unreadable_cells": unreadable_cells(reports, measures),
+    }
+
+
 def cell_profile(reports: DataFrame) -> DataFrame:
     """Per station and measure, how many cells are of each kind, and the range of the numbers."""
     kinds = ("number", "missing", "trace", "unreadable")
@@ -125,7 +151,8 @@ def uncovered_station_days(
     Rows are counted per station and date before they fan out over the offsets.
     """
     per_visit_day = (
-        attach_nearest_site(stack(results, requests), stations)
+        SiteIndex(stations)
+        .attach(stack(results, requests))
         .groupBy(*STATION_DAY)
         .agg(
             F.count_if(F.col("source") == "results").alias("result_rows"),
@@ -152,6 +179,11 @@ def uncovered_station_days(
     )
 
 
+def rows_without_label(results: DataFrame) -> DataFrame:
+    """The results that training leaves out, because their label is neither 0 nor 1."""
+    return results.where(f"({LABEL} IN (0, 1)) IS NOT TRUE").select("result_id", LABEL)
+
+
 def species_without_flags(observations: DataFrame, species_flags: DataFrame) -> DataFrame:
     """The species, null included, that the fixed dictionary lacks."""
     unknown = unknown_values(observations, species_flags, "species")
