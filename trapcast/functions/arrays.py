@@ -26,4 +26,4 @@ def or_nulls_sql(array: str, length: int) -> str:
 
 def concat_sql(*arrays: str) -> str:
     """The arrays' entries, one array after the other."""
-    return f"concat({', '.join(arrays)})"
+    return arrays[0] if len(arrays) == 1 else f"concat({', '.join(arrays)})"

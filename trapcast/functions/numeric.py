@@ -6,15 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite_sql(number: str) -> str:
-    """False for NaN, which Spark orders above infinity, and for both infinities."""
-    return f"abs({number}) < double('infinity')"
-
-
 def finite_sql(number: str) -> str:
-    """The number as a double, or null if it is NaN or infinite."""
-    double = f"double({number})"
-    return f"if({is_finite_sql(double)}, {double}, NULL)"
+    """The number as a double, or null if it is NaN or infinite.
+
+    The remainder by infinity keeps a finite number as it is and turns any other into NaN, so a
+    costly argument is evaluated only once.
+    """
+    return f"nanvl(double({number}) % double('infinity'), NULL)"
 
 
 def squared_length(north: Column, east: Column) -> Column:
@@ -32,9 +30,9 @@ def count_weight(count: Column, per_unit: int = 10) -> Column:
     return F.when(count.isNull(), 1).otherwise(F.greatest(F.ceil(count / per_unit), F.lit(0)))
 
 
-def sigmoid(margin: Column) -> Column:
+def sigmoid_sql(margin: str) -> str:
     """The probability that belongs to a log-odds margin."""
-    return 1.0 / (1.0 + F.exp(-margin))
+    return f"1 / (1 + exp(-({margin})))"
 
 
 def decide(probability: Column, cut: float = 0.5, *, below: bool = False) -> Column:

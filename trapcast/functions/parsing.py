@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from trapcast.functions.numeric import is_finite_sql
+from trapcast.functions.numeric import finite_sql
 
 # Possessive quantifiers keep the matcher from backtracking, so text of any length is safe.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++) *+\z"
@@ -17,9 +17,6 @@ _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 _CSV_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
-# No decimal of this many characters can overflow a double.
-_ALWAYS_FINITE_LENGTH = 308
-
 
 def literal_sql(value: str) -> str:
     """A string as an SQL literal."""
@@ -33,9 +30,7 @@ def is_decimal_sql(text: str) -> str:
 
 def decimal_sql(text: str) -> str:
     """The double that a plain decimal stands for; null for other text and on overflow."""
-    number = f"try_cast({text} AS double)"
-    fits = f"octet_length({text}) <= {_ALWAYS_FINITE_LENGTH} OR {is_finite_sql(number)}"
-    return f"if({is_decimal_sql(text)} AND ({fits}), {number}, NULL)"
+    return finite_sql(f"if({is_decimal_sql(text)}, try_cast({text} AS double), NULL)")
 
 
 def int_sql(text: str) -> str:

@@ -85,7 +85,7 @@ def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame)
     revised = materialize(
         peer_filled_readings(merged.withColumn("reading_id", F.lit(0)), data.stations, LAGGED_MEASURES)
     )
-    days_later = [-offset for offset in LAGGED_OFFSETS.values()]
+    days_later = [-offset for offset in LAGGED_OFFSETS]
     candidates = table.read().where(within_reach(revised, days_later))
     changed = materialize(revise_lagged_features(candidates, revised))
 

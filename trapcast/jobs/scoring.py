@@ -36,12 +36,17 @@ def run(
     Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit`` under ``output``. Returns
     each request's ``probability`` and ``predicted``.
     """
-    saved = LinearModel.load(spark, model, len(LAGGED_FEATURES))
+    saved = load_lagged_model(spark, model)
     data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
     features = data.lagged(data.requests)
     return write_predictions(features, saved, output, single_file=single_file, below=below)
 
 
+def load_lagged_model(spark: SparkSession, path: str) -> LinearModel:
+    """The model of the 57 lagged features that a job saved at ``path``, or a file of its terms."""
+    return LinearModel.load(spark, path, len(LAGGED_FEATURES))
+
+
 def request_ids(requests: DataFrame) -> list[str]:
     """The columns that identify a request: its id and, if it came from a file, where it stood."""
     return [name for name in ("request_id", *LINE, "id_text") if name in requests.columns]
@@ -49,8 +54,7 @@ def request_ids(requests: DataFrame) -> list[str]:
 
 def score(features: DataFrame, model: LinearModel) -> DataFrame:
     """Each request's ``probability``, computed once for all the outputs that sort it."""
-    probability = model.probability().alias("probability")
-    return materialize(features.select(*request_ids(features), probability))
+    return materialize(model.score(features).select(*request_ids(features), "probability"))
 
 
 def write_predictions(

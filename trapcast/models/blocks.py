@@ -30,7 +30,7 @@ _BYTES_PER_SORT = 2**27
 _ROWS_WORTH_A_TASK = 16_384
 _FEWEST_TASKS = 8
 
-_BLOCK_SCHEMA = "fold bigint, ids binary, labels binary, weights binary, design binary"
+_PARCEL_SCHEMA = "size bigint, content binary"
 
 
 class Block(NamedTuple):
@@ -101,13 +101,14 @@ class TrainingSet:
     """The rows of :func:`examples`, packed and cached until the ``with`` block ends.
 
     Packing happens once; a later pass then copies whole blocks to NumPy instead of converting
-    row by row. The cache keeps its lineage, so blocks lost with an executor are rebuilt.
+    row by row. Blocks compress well, as rows of one station and day repeat the same weather. The
+    cache keeps its lineage, so blocks lost with an executor are rebuilt.
     """
 
     def __init__(self, rows: DataFrame, width: int) -> None:
         self.spark = rows.sparkSession
         self.width = width
-        self._cached = rows.mapInArrow(_pack, _BLOCK_SCHEMA)
+        self._cached = rows.mapInArrow(_pack, _PARCEL_SCHEMA)
         self._blocks = self._cached
         self._tasks = 0
         self._summaries: dict[int, Summary] = {}
@@ -168,17 +169,17 @@ class TrainingSet:
             return totals
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_partial(combined(pair for block in _unpack(batches) for pair in measure(block)))
+            yield _to_parcel(combined(pair for block in _unpack(batches) for pair in measure(block)))
 
         def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_partial(combined(_from_partials(batches)))
+            yield _to_parcel(combined(_from_partials(batches)))
 
-        partials, tasks = self._blocks.mapInArrow(measure_blocks, "partial binary"), self._tasks
+        partials, tasks = self._blocks.mapInArrow(measure_blocks, _PARCEL_SCHEMA), self._tasks
         while tasks > _PARTIALS_PER_MERGE:
             tasks = math.ceil(tasks / _PARTIALS_PER_MERGE)
             routed = partials.withColumn("target", F.spark_partition_id() % tasks)
             partials = routed.repartitionById(tasks, "target").mapInArrow(
-                merge_partials, "partial binary"
+                merge_partials, _PARCEL_SCHEMA
             )
         return combined(_from_partials(partials.toArrow().to_batches()))
 
@@ -240,28 +241,28 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = np.flatnonzero(folds == fold)
             pieces = math.ceil(members.size * design.shape[1] / _BLOCK_VALUES)
             for piece in np.array_split(members, pieces):
-                cells = [fold, *(column[piece].tobytes() for column in columns)]
-                yield pa.record_batch([[cell] for cell in cells], names=Block._fields)
+                yield _to_parcel((int(fold), *(column[piece] for column in columns)))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        for fold, *cells in zip(*batch.columns):
-            ids, labels, weights, design = (
-                np.frombuffer(cell.as_buffer(), dtype)
-                for cell, dtype in zip(cells, (np.int64, np.int32, np.float64, np.float64))
-            )
-            yield Block(fold.as_py(), ids, labels, weights, design.reshape(len(ids), -1))
+    return map(Block._make, _from_parcels(batches))
+
 
+def _from_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    return (pair for totals in _from_parcels(batches) for pair in totals.items())
 
-def _to_partial(totals: dict) -> pa.RecordBatch:
-    return pa.record_batch({"partial": [pickle.dumps(totals)]})
 
+def _to_parcel(arrays: object) -> pa.RecordBatch:
+    """NumPy arrays, in plain containers, as one compressed row."""
+    content = pickle.dumps(arrays, protocol=5)
+    compressed = pa.compress(content, "lz4", asbytes=True)
+    return pa.record_batch({"size": [len(content)], "content": [compressed]})
 
-def _from_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+
+def _from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator:
     for batch in batches:
-        for partial in batch["partial"]:
-            yield from pickle.loads(partial.as_buffer()).items()
+        for size, content in zip(batch["size"].to_pylist(), batch["content"]):
+            yield pickle.loads(pa.decompress(content.as_buffer(), size, "lz4"))
 
 
 def _summarise(block: Block) -> tuple:

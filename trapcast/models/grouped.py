@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.numeric import sigmoid
+from trapcast.functions.numeric import sigmoid_sql
 from trapcast.models.blocks import TrainingSet, design_matrix, examples
-from trapcast.models.linear import linear_margin
+from trapcast.models.linear import linear_margin_sql
 from trapcast.models.logistic import LogisticModel, LogisticSetting, Spread, fit_logistic
 from trapcast.models.newton import NewtonSearch, loss_terms
 from trapcast.runtime import materialize, small_table
@@ -70,7 +70,7 @@ def fit_by_group(
 
 def score_by_group(rows: DataFrame, models: DataFrame, group: str) -> DataFrame:
     """Add each row's ``probability`` under its group's stored model; null without a model."""
-    probability = sigmoid(linear_margin("features", "coefficients"))
+    probability = F.expr(sigmoid_sql(linear_margin_sql("features", "coefficients")))
     joined = rows.join(models.select(group, "coefficients"), group, "left")
     return joined.withColumn("probability", probability).drop("coefficients")
 

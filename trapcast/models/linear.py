@@ -6,26 +6,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.functions.arrays import constant_array_sql
-from trapcast.functions.numeric import sigmoid
+from trapcast.functions.numeric import sigmoid_sql
 from trapcast.operators.scaling import Scaling
-from trapcast.runtime import small_table
+from trapcast.runtime import computed_once, small_table
 from trapcast.schema import TABLE_SCHEMAS
 from trapcast.sources.store import StoredTable
 from trapcast.sources.tables import read_parquet
 
+# Up to this many terms are written out, which Spark compiles; more would outgrow one JVM method.
+_MAX_WRITTEN_TERMS = 64
 
-def linear_margin(features: str, coefficients: str, entry: str = "value") -> Column:
+
+def linear_margin_sql(features: str, coefficients: str, entry: str = "value") -> str:
     """The first coefficient plus the others times the features, a null feature adding nothing.
 
-    The arguments are SQL; ``entry`` may scale a feature's ``value`` by its ``index``. The sum runs
-    in a fixed order, so equal features give identical margins.
+    ``entry`` may transform a feature's ``value`` by its ``index``.
     """
     terms = f"transform({features}, (value, index) -> {coefficients}[index + 1] * {entry})"
-    return F.expr(f"aggregate({terms}, {coefficients}[0], (total, term) -> total + nvl(term, 0))")
+    return f"aggregate({terms}, {coefficients}[0], (total, term) -> total + nvl(term, 0))"
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,16 +40,27 @@ class LinearModel:
     scaling: Scaling
     coefficients: np.ndarray | None
 
-    def margin(self, features: str = "features") -> Column:
-        """The linear score of a column of unscaled features."""
-        if self.coefficients is None:
-            return F.lit(None).cast("double")
-        scaled = self.scaling.entry_sql("value", "index")
-        return linear_margin(features, constant_array_sql(self.coefficients), scaled)
+    def score(self, rows: DataFrame, features: str = "features") -> DataFrame:
+        """Add the ``probability`` of label 1 to rows with unscaled features.
 
-    def probability(self, features: str = "features") -> Column:
-        """The probability of label 1."""
-        return sigmoid(self.margin(features))
+        Terms are summed in a fixed order, so equal features give identical probabilities.
+        """
+        return computed_once(rows, f"{sigmoid_sql(self._margin_sql(features))} AS probability")
+
+    def _margin_sql(self, features: str) -> str:
+        if self.coefficients is None:
+            return "double(NULL)"
+        intercept, *weights = self.coefficients
+        if len(weights) > _MAX_WRITTEN_TERMS:
+            scaled = self.scaling.entry_sql("value", "index")
+            return linear_margin_sql(features, constant_array_sql(self.coefficients), scaled)
+        slopes = weights / self.scaling.spread
+        terms = [
+            f"nvl((get({features}, {index}) - double('{center}')) * double('{slopes[index]}'), 0)"
+            for index, center in enumerate(self.scaling.center)
+            if slopes[index] != 0
+        ]
+        return " + ".join([f"double('{intercept}')", *terms])
 
     def save(self, spark: SparkSession, path: str, feature_names: Sequence[str]) -> DataFrame:
         """Replace the model at ``path`` in one step, and return its terms as read back."""

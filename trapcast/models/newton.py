@@ -16,6 +16,11 @@ _TOLERANCE = 1e-6
 # The relative error that summing the loss in another order can cause.
 _SUMMATION_NOISE = 1e-12
 
+# A row misjudged by more than this margin, often an outlier, pulls hard but has almost no
+# curvature, which would fling the next step far away. It gets the curvature that just undoes its
+# margin. That changes the path and not the optimum, which depends on the gradient alone.
+_FAR_MISS = 5.0
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
@@ -29,7 +34,8 @@ def loss_terms(
     signs = 1.0 - 2.0 * labels
     against = signs * (design @ coefficients)
     wrong = sigmoid(against)
-    curved = design * np.sqrt(weights * wrong * (1.0 - wrong))[:, None]
+    curvature = np.divide(1.0, against, out=wrong * (1.0 - wrong), where=against > _FAR_MISS)
+    curved = design * np.sqrt(weights * curvature)[:, None]
     loss = weights @ np.logaddexp(0.0, against)
     gradient = (weights * signs * wrong) @ design
     return np.concatenate([[loss], gradient, (curved.T @ curved).ravel()])
@@ -48,26 +54,33 @@ class NewtonSearch:
         self.objective = np.inf
         self.done = False
         self._penalty, self._loss_factor = penalty, loss_factor
-        self._accepted = self.coefficients
+        self._accepted = self._accepted_gradient = np.zeros(len(penalty))
         self._steps = 0
 
     def step(self, terms: np.ndarray) -> None:
-        """Move to the Newton point, or halfway back if the last move raised the objective."""
+        """Move to the Newton point, or part of the way back if the last move raised the objective."""
         self._steps += 1
         if self._steps > MAX_STEPS or not np.isfinite(terms).all():
             raise ArithmeticError("logistic regression does not converge; check for huge features")
         size, at = len(self._penalty), self.coefficients
         loss, gradient, hessian = np.split(self._loss_factor * terms, [1, 1 + size])
         objective = loss[0] + self._penalty @ at**2 / 2
+        gradient = gradient + self._penalty * at
         if objective > self.objective * (1 + _SUMMATION_NOISE):
-            self.coefficients = (self._accepted + at) / 2
+            self._step_back(objective, gradient)
             return
 
-        gradient = gradient + self._penalty * at
         hessian = hessian.reshape(size, size) + np.diag(self._penalty)
         unit = 1 / np.sqrt(hessian.diagonal())
         move = unit * np.linalg.solve(hessian * np.outer(unit, unit), unit * gradient)
         gain = gradient @ move / 2
-        self._accepted, self.coefficients = at, at - move
+        self._accepted, self._accepted_gradient, self.coefficients = at, gradient, at - move
         self.done = gain < _TOLERANCE
         self.objective = objective - gain if self.done else objective
+
+    def _step_back(self, objective: float, gradient: np.ndarray) -> None:
+        """Shorten the last move to where the objective's tangents at its two ends meet."""
+        move = self.coefficients - self._accepted
+        start_slope, end_slope = self._accepted_gradient @ move, gradient @ move
+        share = (objective - self.objective - end_slope) / (start_slope - end_slope)
+        self.coefficients = self._accepted + np.clip(share, 0.01, 0.5) * move

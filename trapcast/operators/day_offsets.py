@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.functions.arrays import concat_sql, or_nulls_sql
 from trapcast.operators.joins import lookup_join
 
-# Readings travel in one packet per site and stretch of 2**5 = 32 days.
-_STRETCH_BITS = 5
+# Readings travel in one packet per site and stretch of this many days.
+_STRETCH_DAYS = 32
 
 # A filter with more date ranges than this costs more than it saves, and becomes one wide range.
 _MAX_DATE_RANGES = 32
@@ -36,36 +38,57 @@ def within_reach(rows: DataFrame, offsets: Sequence[int], date: str = "obs_date"
 def attach_day_offsets(
     rows: DataFrame,
     readings: DataFrame,
-    offsets: Mapping[str, int],
+    offsets: Sequence[int],
     measures: Sequence[str],
+    name: str,
     *,
     site: str = "station",
     date: str = "obs_date",
 ) -> DataFrame:
-    """Add one array of ``measures`` per named offset: the site's reading that many days later.
+    """Add an array that holds, offset by offset, the ``measures`` of the site on that day.
 
     ``readings`` holds one row per site and date. Offsets count calendar days, negative ones
-    looking back; the array is null if that exact day is absent.
+    looking back. An absent day gives null entries; no other day stands in.
 
-    Readings are packed by site and stretch of days, together with the neighbouring days that the
-    offsets reach. Each reading is thus shuffled once or twice instead of once per offset, and the
-    rows only grow wide after their last shuffle.
+    Readings are laid out day by day in one packet per site and stretch of days, together with the
+    neighbouring days that the offsets reach, and each row cuts its slices from one packet. A
+    reading is thus shuffled once or twice instead of once per offset, and the rows only grow wide
+    after their last shuffle.
     """
+    days = range(min(offsets), _STRETCH_DAYS + max(offsets))
+    if offsets[0] > offsets[-1]:
+        days = days[::-1]
 
     def stretch(shift: int) -> str:
-        return f"shiftright(unix_date({date}) + {shift}, {_STRETCH_BITS})"
+        return f"date_add({date}, {shift} - pmod(unix_date({date}) + {shift}, {_STRETCH_DAYS}))"
 
-    served = ", ".join(stretch(-offset) for offset in offsets.values())
+    served = ", ".join(stretch(-offset) for offset in offsets)
+    values = f"CAST(array({', '.join(measures)}) AS array<double>)"
+    on_day = or_nulls_sql("by_date[date_add(_stretch, day)]", len(measures))
+    # The outer transform names the map, so that it is built once and not for every day.
+    packet = f"""
+        transform(
+            array(map_from_entries(collect_list(_day))),
+            by_date -> flatten(transform(sequence({days[0]}, {days[-1]}), day -> {on_day}))
+        )[0]
+    """
     packets = (
         readings.selectExpr(
-            site, date, f"struct({date}, CAST(array({', '.join(measures)}) AS array<double>)) AS _day"
+            site, f"struct({date}, {values}) AS _day", f"explode(array_distinct(array({served}))) AS _stretch"
         )
-        .selectExpr(site, "_day", f"explode(array_distinct(array({served}))) AS _stretch")
         .groupBy(site, "_stretch")
-        .agg(F.expr("map_from_entries(collect_list(_day)) AS _days"))
+        .agg(F.expr(f"{packet} AS _packet"))
     )
+
+    # Offsets that lie side by side in the packet come out as one slice.
+    slices = []
+    for _, run in groupby(enumerate(offsets), lambda entry: days.index(entry[1]) - entry[0]):
+        (_, first), *others = run
+        place = f"{days.index(first)} + {days.step} * datediff({date}, _stretch)"
+        length = (1 + len(others)) * len(measures)
+        slices.append(f"slice(_packet, ({place}) * {len(measures)} + 1, {length})")
+    entries = or_nulls_sql(concat_sql(*slices), len(offsets) * len(measures))
+
     addressed = rows.selectExpr("*", f"{stretch(0)} AS _stretch")
-    return lookup_join(addressed, packets, [site, "_stretch"]).selectExpr(
-        *rows.columns,
-        *[f"_days[date_add({date}, {offset})] AS {name}" for name, offset in offsets.items()],
-    )
+    joined = lookup_join(addressed, packets, [site, "_stretch"])
+    return joined.selectExpr(*rows.columns, f"{entries} AS {name}")

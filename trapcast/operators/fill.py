@@ -52,35 +52,45 @@ def interpolate(
     )
 
 
-def fill_from_peers(
+def fill_values_from_peers(
     readings: DataFrame,
     sites: DataFrame,
     measures: Sequence[str],
     *,
-    add_absent_sites: bool,
     site: str = "station",
     group: str = "district",
     date: str = "obs_date",
 ) -> DataFrame:
     """Fill each null measure from the lowest-numbered site of the group that has it that day.
 
-    ``readings`` holds one row per site and date; sites missing from ``sites`` are left out. With
-    ``add_absent_sites``, a site that is silent on a date when a peer reports gets a row too,
-    marked ``borrowed_row``. Donors are found by aggregation, so a group may be of any size.
+    ``readings`` holds one row per site and date, so a window sees at most one row per site of one
+    group, and a large group is spread over its dates. Sites missing from ``sites`` are left out.
+    """
+    peers = f"OVER (PARTITION BY {group}, {date})"
+    filled = [f"coalesce({name}, {_donated_sql(name, site)} {peers}) AS {name}" for name in measures]
+    return readings.join(sites.select(site, group), site).selectExpr(site, date, *filled)
+
+
+def fill_days_from_peers(
+    readings: DataFrame,
+    sites: DataFrame,
+    measures: Sequence[str],
+    *,
+    site: str = "station",
+    group: str = "district",
+    date: str = "obs_date",
+) -> DataFrame:
+    """Like :func:`fill_values_from_peers`, but silent sites get a row too, marked ``borrowed_row``.
+
+    That holds for every date on which a site of the group reports; no other date is created.
     """
     members = sites.select(site, group).where(f"{group} IS NOT NULL")
     # Stating the joins' null checks up front lets both uses of these rows share one scan.
     own = readings.selectExpr(site, date, *measures).where(f"{date} IS NOT NULL").join(members, site)
     donors = own.groupBy(group, date).agg(
-        *[
-            F.expr(f"min_by({name}, if({name} IS NULL, NULL, {site})) AS _{name}_donated")
-            for name in measures
-        ]
+        *[F.expr(f"{_donated_sql(name, site)} AS _{name}_donated") for name in measures]
     )
     filled = [f"coalesce({name}, _{name}_donated) AS {name}" for name in measures]
-    if not add_absent_sites:
-        return own.join(donors.hint("merge"), [group, date]).selectExpr(site, date, *filled)
-
     reported = own.selectExpr(site, date, *measures, "true AS _reported")
     return (
         donors.join(members, group)
@@ -89,6 +99,10 @@ def fill_from_peers(
     )
 
 
+def _donated_sql(measure: str, site: str) -> str:
+    return f"min_by({measure}, if({measure} IS NULL, NULL, {site}))"
+
+
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Each column's mean over its non-null values, or 0 for a column without any."""
     return rows.selectExpr(*[f"coalesce(avg({name}), 0) AS {name}" for name in columns]).first().asDict()

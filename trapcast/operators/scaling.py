@@ -22,8 +22,9 @@ def feature_moments(
     would leave a speck of rounding error for scaling to blow up.
     """
     constant = F.min("value") == F.max("value")
+    # The outer form keeps Spark from adding a not-empty filter, which would build each array twice.
     return (
-        rows.select(*by, F.posexplode(features).alias("position", "value"))
+        rows.select(*by, F.posexplode_outer(features).alias("position", "value"))
         .groupBy(*by, "position")
         .agg(
             F.count("value").alias("value_count"),

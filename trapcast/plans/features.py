@@ -6,12 +6,12 @@ and columns.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import concat_sql, finite_array_sql, or_nulls_sql
+from trapcast.functions.arrays import concat_sql, finite_array_sql
 from trapcast.functions.dates import calendar_parts
 from trapcast.functions.numeric import count_weight
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
@@ -25,23 +25,21 @@ from trapcast.plans.observations import (
     whole_catches,
     with_default_count,
 )
-from trapcast.runtime import materialize
+from trapcast.runtime import computed_once, materialize
 from trapcast.schema import FLAGS, LABEL, LAGGED_MEASURES, MEASURES, SAME_DAY_MEASURES
 
 ENCODED_COLUMNS = ("species", "trap")
 
+# The days around an observation whose weather it gets, in feature order.
+LAGGED_OFFSETS = range(-1, -8, -1)
+CENTERED_OFFSETS = range(-7, 8)
 
-def _named_offsets(days: Iterable[int]) -> dict[str, int]:
-    """Name day offsets as feature names do: ``m3`` is three days before, ``p3`` three after."""
-    return {f"m{-day}" if day < 0 else f"p{day}": day for day in days}
 
+def _weather_names(offsets: Sequence[int], measures: Sequence[str]) -> list[str]:
+    """Names such as ``tmax_m3`` for three days before and ``tmax_p3`` for three days after."""
+    days = [f"m{-offset}" if offset < 0 else f"p{offset}" for offset in offsets]
+    return [f"{measure}_{day}" for day in days for measure in measures]
 
-def _weather_names(offsets: Mapping[str, int], measures: Sequence[str]) -> list[str]:
-    return [f"{measure}_{day}" for day in offsets for measure in measures]
-
-
-LAGGED_OFFSETS = _named_offsets(range(-1, -8, -1))
-CENTERED_OFFSETS = _named_offsets(range(-7, 8))
 
 _PLACE = ("latitude", "longitude")
 _CENTERED_BASE = (
@@ -75,11 +73,10 @@ def lagged_features(located: DataFrame, readings: DataFrame, species_flags: Data
 
     ``readings`` are peer-filled. Only days before an observation affect it.
     """
-    reachable = readings.where(within_reach(located, list(LAGGED_OFFSETS.values())))
-    days = [or_nulls_sql(day, len(LAGGED_MEASURES)) for day in LAGGED_OFFSETS]
-    features = concat_sql(finite_array_sql(_PLACE), *days, finite_array_sql(FLAGS))
+    reachable = readings.where(within_reach(located, LAGGED_OFFSETS))
+    features = concat_sql(finite_array_sql(_PLACE), "days", finite_array_sql(FLAGS))
     return (
-        attach_day_offsets(located, reachable, LAGGED_OFFSETS, LAGGED_MEASURES)
+        attach_day_offsets(located, reachable, LAGGED_OFFSETS, LAGGED_MEASURES, "days")
         .join(species_flags, "species", "left")
         .selectExpr(*located.columns, "year(obs_date) AS obs_year", f"{features} AS features")
     )
@@ -97,21 +94,27 @@ def revise_lagged_features(stored: DataFrame, revised_readings: DataFrame) -> Da
     Only the revised days' entries are replaced, so the rest of the weather is never read.
     ``changed_entries`` counts the positions that differ.
     """
+    # A mark in front of each day's measures tells a revised day from one that is merely absent.
+    marked = revised_readings.withColumn("mark", F.lit(1.0))
     width = len(LAGGED_MEASURES)
     days = [
-        F.coalesce(day, F.slice("features", len(_PLACE) + 1 + place * width, width))
-        for place, day in enumerate(LAGGED_OFFSETS)
+        f"""if(
+            days[{place * (width + 1)}] IS NULL,
+            slice(features, {len(_PLACE) + place * width + 1}, {width}),
+            slice(days, {place * (width + 1) + 2}, {width})
+        )"""
+        for place in range(len(LAGGED_OFFSETS))
     ]
-    revised = F.concat(
-        F.slice("features", 1, len(_PLACE)), *days, F.slice("features", -len(FLAGS), len(FLAGS))
+    revised = concat_sql(
+        f"slice(features, 1, {len(_PLACE)})", *days, f"slice(features, {-len(FLAGS)}, {len(FLAGS)})"
     )
-    differs = F.zip_with("features", "revised", lambda old, new: ~old.eqNullSafe(new))
+    differences = "size(array_remove(zip_with(features, revised, (old, new) -> old <=> new), true))"
     return (
-        attach_day_offsets(stored, revised_readings, LAGGED_OFFSETS, LAGGED_MEASURES)
-        .where(F.coalesce(*LAGGED_OFFSETS).isNotNull())
-        .withColumn("revised", revised)
-        .where(F.col("revised") != F.col("features"))
-        .withColumn("changed_entries", F.size(F.array_remove(differs, False)))
+        attach_day_offsets(stored, marked, LAGGED_OFFSETS, ["mark", *LAGGED_MEASURES], "days")
+        .where("array_max(days) IS NOT NULL")
+        .transform(computed_once, f"{revised} AS revised")
+        .withColumn("changed_entries", F.expr(differences))
+        .where("changed_entries > 0")
         .withColumn("features", F.col("revised"))
         .select(*stored.columns, "changed_entries")
     )
@@ -128,12 +131,11 @@ def centered_features(located: DataFrame, readings: DataFrame, codes: DataFrame)
     ``readings`` are gap-filled. The week after an observation is part of its features, so they
     suit the study of past seasons and not forecasting.
     """
-    reachable = readings.where(within_reach(located, list(CENTERED_OFFSETS.values())))
+    reachable = readings.where(within_reach(located, CENTERED_OFFSETS))
     encoded = attach_codes(with_default_count(located), codes, ENCODED_COLUMNS)
-    days = [or_nulls_sql(day, len(MEASURES)) for day in CENTERED_OFFSETS]
-    features = concat_sql(finite_array_sql(_CENTERED_BASE), *days)
+    features = concat_sql(finite_array_sql(_CENTERED_BASE), "days")
     return (
-        attach_day_offsets(encoded, reachable, CENTERED_OFFSETS, MEASURES)
+        attach_day_offsets(encoded, reachable, CENTERED_OFFSETS, MEASURES, "days")
         .withColumns(calendar_parts(F.col("obs_date")))
         .selectExpr(*located.columns, "obs_year", f"{features} AS features")
     )

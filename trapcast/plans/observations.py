@@ -8,7 +8,6 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import or_nulls_sql
 from trapcast.functions.dates import week_start
 from trapcast.functions.names import canonical_name
 from trapcast.functions.numeric import is_labelled, sum_or_zero
@@ -138,10 +137,13 @@ def attach_lagged_readings(
 
     An absent day gives an array of nulls.
     """
-    offsets = {f"lag_{lag}" if lag >= 0 else f"lead_{-lag}": -lag for lag in lags}
-    reachable = readings.where(within_reach(located, list(offsets.values())))
-    attached = attach_day_offsets(located, reachable, offsets, measures)
-    return attached.withColumns({name: F.expr(or_nulls_sql(name, len(measures))) for name in offsets})
+    offsets, width = [-lag for lag in lags], len(measures)
+    names = [f"lag_{lag}" if lag >= 0 else f"lead_{-lag}" for lag in lags]
+    reachable = readings.where(within_reach(located, offsets))
+    return attach_day_offsets(located, reachable, offsets, measures, "days").selectExpr(
+        *located.columns,
+        *[f"slice(days, {place * width + 1}, {width}) AS {name}" for place, name in enumerate(names)],
+    )
 
 
 def weekly_district_summary(results: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import finite_sql
 from trapcast.functions.parsing import decimal_sql
-from trapcast.operators.fill import fill_from_peers, interpolate
+from trapcast.operators.fill import fill_days_from_peers, fill_values_from_peers, interpolate
 from trapcast.operators.joins import lookup_join
 from trapcast.operators.latest import keep_latest
 from trapcast.schema import (
@@ -73,7 +73,7 @@ def peer_filled_readings(
 ) -> DataFrame:
     """Weather fit for forecasting: gaps and absent days are filled within the district and day."""
     readings = latest_readings(reports, measures, FORECAST_TRACE)
-    return fill_from_peers(readings, stations, measures, add_absent_sites=True)
+    return fill_days_from_peers(readings, stations, measures)
 
 
 def gap_filled_readings(reports: DataFrame, stations: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def gap_filled_readings(reports: DataFrame, stations: DataFrame) -> DataFrame:
     readings = latest_readings(reports, MEASURES, RETROSPECTIVE_TRACE)
     seasons = readings.withColumn("obs_year", F.year("obs_date"))
     interpolated = interpolate(seasons, ["station", "obs_year"], "obs_date", smooth)
-    return fill_from_peers(interpolated, stations, MEASURES, add_absent_sites=False)
+    return fill_values_from_peers(interpolated, stations, MEASURES)
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:

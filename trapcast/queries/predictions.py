@@ -12,13 +12,12 @@ from trapcast.jobs.inputs import Inputs, table_from_lines
 from trapcast.models.linear import LinearModel
 from trapcast.operators.metrics import approximate_roc_auc, count_errors, roc_auc
 from trapcast.plans.dataset import Dataset
-from trapcast.plans.features import LAGGED_FEATURES
 from trapcast.plans.observations import labelled
 from trapcast.runtime import concurrently, fresh_folder, small_table
 from trapcast.schema import LABEL
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.predictions import write_decisions, write_probabilities
-from trapcast.sources.tables import read_table, read_tables
+from trapcast.sources.tables import read_tables, table_path
 
 
 def same_day_training_job(
@@ -57,7 +56,7 @@ def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None =
             lambda: table_from_lines(request_lines, "trap_requests", style, audit),
         ],
     )
-    model = saved_model(spark, data_dir)
+    model = _saved_model(spark, data_dir)
     scored = scoring.write_predictions(data.lagged(data.requests), model, output)
     return scored.select(*LINE, "id_text", "probability", "predicted")
 
@@ -120,17 +119,15 @@ def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_errors(_scored_results(spark, data_dir), predicted, LABEL, ["obs_year"])
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> LinearModel:
-    """The lagged model in a data folder's ``model_terms``."""
-    return LinearModel.from_terms(read_table(spark, data_dir, "model_terms"), len(LAGGED_FEATURES))
+def _saved_model(spark: SparkSession, data_dir: str) -> LinearModel:
+    return scoring.load_lagged_model(spark, table_path(data_dir, "model_terms"))
 
 
 def _scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset.from_folder(spark, data_dir)
-    return scoring.score(data.lagged(data.requests), saved_model(spark, data_dir))
+    return scoring.score(data.lagged(data.requests), _saved_model(spark, data_dir))
 
 
 def _scored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset.from_folder(spark, data_dir)
-    probability = saved_model(spark, data_dir).probability()
-    return data.lagged(labelled(data.results)).withColumn("probability", probability)
+    return _saved_model(spark, data_dir).score(data.lagged(labelled(data.results)))

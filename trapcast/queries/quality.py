@@ -56,7 +56,7 @@ def check_weather_coverage(
     """Station-days within a week of a result or request for which the feed has no report."""
     data = Dataset.from_folder(spark, data_dir)
     findings = quality.uncovered_station_days(
-        data.results, data.requests, data.weather, data.stations, list(CENTERED_OFFSETS.values())
+        data.results, data.requests, data.weather, data.stations, CENTERED_OFFSETS
     )
     return (audit or Audit.lenient(spark)).check("uncovered_days", findings)
 

@@ -6,14 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trapcast.jobs.scoring import load_lagged_model
 from trapcast.operators.day_offsets import within_reach
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS
 from trapcast.plans.weather import peer_filled_readings
-from trapcast.queries.predictions import saved_model
 from trapcast.runtime import concurrently, fresh_folder, materialize
 from trapcast.schema import LAGGED_MEASURES, SAME_DAY_MEASURES
-from trapcast.sources.tables import read_table
+from trapcast.sources.tables import read_table, table_path
 from trapcast.streaming import traps, weather
 from trapcast.streaming.replay import replay_files, replay_table
 
@@ -68,13 +68,13 @@ def stream_weekly_positives(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, against stored weather and the saved model."""
     data = Dataset.from_folder(spark, data_dir)
-    reports = data.weather.where(within_reach(data.requests, list(LAGGED_OFFSETS.values())))
+    reports = data.weather.where(within_reach(data.requests, LAGGED_OFFSETS))
     requests, readings, model = concurrently(
         spark,
         [
             lambda: replay_table(spark, data_dir, "trap_requests"),
             lambda: materialize(peer_filled_readings(reports, data.stations, LAGGED_MEASURES)),
-            lambda: saved_model(spark, data_dir),
+            lambda: load_lagged_model(spark, table_path(data_dir, "model_terms")),
         ],
     )
     output = fresh_folder(spark, "scores")

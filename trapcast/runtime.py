@@ -61,6 +61,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Add costly SQL columns through a one-row generator.
+
+    Spark copies a plain column's expression into every later filter that names it, but it cannot
+    move a filter below a generator.
+    """
+    return rows.selectExpr("*", f"inline_outer(array(struct({', '.join(columns)})))")
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as coefficients, that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -22,6 +22,7 @@ from trapcast.functions.parsing import (
     unmarked_sql,
 )
 from trapcast.operators.joins import broadcast_if_small
+from trapcast.runtime import computed_once
 
 LINE = ("file_name", "line_no")
 
@@ -163,12 +164,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_split_text(lines: DataFrame, name: str) -> DataFrame:
-    return _computed_once(lines, f"{csv_fields_sql('line_text')} AS {name}")
-
-
-def _computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Add columns through a one-row generator, so that later filters cannot repeat their cost."""
-    return rows.selectExpr("*", f"inline_outer(array(struct({', '.join(columns)})))")
+    return computed_once(lines, f"{csv_fields_sql('line_text')} AS {name}")
 
 
 def _convert(records: DataFrame, fields: Sequence[Field], places: Sequence[str]) -> ParsedLines:
@@ -188,7 +184,7 @@ def _convert(records: DataFrame, fields: Sequence[Field], places: Sequence[str])
             faults[f"unreadable {field.header}"] = f"{field.column} IS NULL AND {text} IS NOT NULL"
 
     cases = " ".join(f"WHEN {test} THEN {literal_sql(reason)}" for reason, test in faults.items())
-    typed = _computed_once(records.selectExpr("*", *texts), *values)
+    typed = computed_once(records.selectExpr("*", *texts), *values)
     judged = typed.selectExpr("*", f"CASE {cases} END AS reason")
     columns = [field.column for field in fields]
     return ParsedLines(

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import decide
 from trapcast.sources.store import StoredTable
 
+log = logging.getLogger(__name__)
+
 # RFC 4180, with ids kept exactly as they came.
 _CSV_OPTIONS = {
     "header": "true",
@@ -44,4 +48,6 @@ def _write(scored: DataFrame, value: Column, path: str, single_file: bool) -> St
     request = F.col("id_text" if "id_text" in scored.columns else "request_id")
     ordered = scored.orderBy("request_id").select(request.alias("Id"), value.alias("WnvPresent"))
     output = prediction_file(scored.sparkSession, path)
-    return output.replace(ordered.coalesce(1) if single_file else ordered)
+    output.replace(ordered.coalesce(1) if single_file else ordered)
+    log.info("wrote %s", *output.folders())
+    return output

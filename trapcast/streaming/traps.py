@@ -112,11 +112,10 @@ def request_scores(
     """
     predictions = StoredTable(requests.sparkSession, f"{output}/predictions")
     sites = SiteIndex(stations)
-    probability = model.probability().alias("probability")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         features = lagged_features(sites.attach(batch), readings, species_flags)
-        scored = features.select("request_id", "station", probability)
+        scored = model.score(features).select("request_id", "station", "probability")
         predictions.append(scored.withColumn("predicted", decide(F.col("probability"))), batch_id)
 
     needed = requests.select("request_id", "obs_date", "species", "latitude", "longitude")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.operators.fill import fill_from_peers
+from trapcast.operators.fill import fill_days_from_peers
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.nearest import SiteIndex
 from trapcast.plans.observations import attach_same_day_readings
@@ -53,7 +53,7 @@ def peer_filled_weather(
         quarantine.append(batch.join(stations, "station", "left_anti"), batch_id)
         periods = own.periods_of(batch)
         _keep_readings(own, batch, batch_id, periods, LAGGED_MEASURES, FORECAST_TRACE)
-        refilled = fill_from_peers(own.read(periods), stations, LAGGED_MEASURES, add_absent_sites=True)
+        refilled = fill_days_from_peers(own.read(periods), stations, LAGGED_MEASURES)
         filled.replace(refilled, batch_id)
 
     return StreamJob(reports, process, filled.stored, output)
