@@ -12,6 +12,7 @@ from pytest import approx
 from tests.brute_force import Logistic
 from trapcast.models import blocks
 from trapcast.models.blocks import TrainingSet, examples
+from trapcast.models.design import Design
 from trapcast.models.grouped import fit_by_group, score_by_group
 from trapcast.models.linear import LinearModel
 from trapcast.models.logistic import LogisticSetting, Spread, fit_logistic, predict
@@ -42,6 +43,24 @@ def as_training_set(rows) -> TrainingSet:
     return TrainingSet(examples(rows, "id", "label", F.col("part")), 4)
 
 
+@pytest.mark.parametrize("run_length", [1, 7])
+def test_a_design_behaves_like_its_plain_matrix(run_length):
+    draw = np.random.default_rng(4)
+    matrix = draw.normal(size=(9, 6)).repeat(run_length, axis=0)
+    matrix[:, [1, 4]] = draw.normal(size=(len(matrix), 2))
+    matrix[:run_length, 2] = np.nan
+    origin, vector, weights = draw.random(6), draw.random(6), draw.random(len(matrix))
+
+    design = Design.of(matrix)
+
+    np.testing.assert_array_equal(design.dense(), matrix)
+    assert run_length == 1 or design.shared.shape == (9, 4)
+    centered, plain = design.centered(origin), np.nan_to_num(matrix - origin)
+    assert centered.times(vector) == approx(plain @ vector)
+    assert centered.weighted_sum(weights) == approx(weights @ plain)
+    assert centered.weighted_gram(weights) == approx(plain.T * weights @ plain)
+
+
 def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, monkeypatch, tmp_path):
     monkeypatch.setattr(blocks, "_PARTIALS_PER_MERGE", 2)
     features, labels, parts = sample[0].copy(), *sample[1:]
@@ -86,7 +105,7 @@ def test_the_search_converges_despite_outliers_and_separable_classes(seed):
     draw = np.random.default_rng(seed)
     features = draw.standard_cauchy((300, 4))
     labels = (features[:, 0] + seed * draw.logistic(size=300) > 3).astype(int)
-    design = np.column_stack([np.ones(300), features])
+    design = Design.of(np.column_stack([np.ones(300), features]))
     search = NewtonSearch(np.array([0.0, 1, 1, 1, 1]), 100, np.bincount(labels))
     while not search.done:
         search.step(loss_terms(design, labels, np.ones(300), search.coefficients))
@@ -122,7 +141,7 @@ def test_small_and_large_groups_reach_the_same_optimum(table, sample):
     models = fit_by_group(rows, "part", "id", "label", 4, 100, max_values_per_task=4 * 200)
 
     found = {row.part: row for row in models.collect()}
-    scored = score_by_group(rows, models, "part").toArrow().sort_by("id")["probability"].to_numpy()
+    scored = score_by_group(rows, models, "part", 4).toArrow().sort_by("id")["probability"].to_numpy()
     assert found[0].row_count > 200 > found[1].row_count
     assert found[2][1:] == ((parts == 2).sum(), 0, None, None)
     assert np.isnan(scored[parts == 2]).all()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.operators.joins import broadcast_if_small, lookup_join
+from trapcast.operators.joins import lookup_join, measured_join
 from trapcast.queries import features, observations, predictions
 
 
@@ -57,8 +57,9 @@ def test_a_crowded_key_is_split_even_against_an_aggregate(spark, plan, configure
     assert "SortMergeJoin(skew=true)" in plan(lookup_join(rows, totals, ["key"]))
 
 
-def test_only_a_table_counted_as_small_is_broadcast(spark, plan, configure):
+def test_only_a_table_measured_as_small_is_broadcast(spark, plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows, table = spark.range(100), spark.range(10)
-    assert "Broadcast" in plan(rows.join(broadcast_if_small(table, max_rows=10), "id"))
-    assert "Broadcast" not in plan(rows.join(broadcast_if_small(table, max_rows=9), "id"))
+    rows, narrow = spark.range(100), spark.range(10)
+    wide = narrow.withColumn("note", F.lit("x" * 100))
+    assert "Broadcast" in plan(measured_join(rows, narrow, ["id"], max_broadcast_bytes=1000))
+    assert "Broadcast" not in plan(measured_join(rows, wide, ["id"], max_broadcast_bytes=1000))

@@ -76,12 +76,12 @@ def test_offsets_count_calendar_days(table, offsets):
     rows = table(keys, "station int, obs_date date")
 
     reachable = readings.where(within_reach(rows, offsets))
-    found = attach_day_offsets(rows, reachable, offsets, ["a", "b"], "days").collect()
+    found = attach_day_offsets(rows, reachable, offsets, ["a", "b"]).collect()
 
     assert len(found) == len(keys)
     for station, day, entries in found:
         wanted = [known.get((station, day + timedelta(offset)), [None, None]) for offset in offsets]
-        assert entries == sum(wanted, [])
+        assert entries == wanted
 
 
 def test_reach_covers_rows_of_any_number_of_years(table):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.runtime import concurrently, fresh_folder
+from trapcast.runtime import concurrently, fresh_folder, in_background
 from trapcast.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -54,13 +56,25 @@ class Audit:
         """Record several checks side by side. A strict audit finishes all before it raises."""
         self._record(checks, fatal=True)
 
-    def note_all(self, **checks: DataFrame) -> None:
-        """Like :meth:`check_all`, for findings that are worth a warning but never a stop."""
-        self._record(checks, fatal=False)
+    @contextmanager
+    def checking(self, **checks: DataFrame) -> Iterator[None]:
+        """Record checks while a ``with`` block runs; a strict audit does so before it starts."""
+        if self.strict:
+            self.check_all(**checks)
+        with nullcontext() if self.strict else self.noting(**checks):
+            yield
+
+    def noting(self, **checks: DataFrame) -> AbstractContextManager[None]:
+        """Record, while a ``with`` block runs, findings that merit a warning but never a stop."""
+        return in_background(_session_of(checks), partial(self._record, checks, fatal=False))
 
     def _record(self, checks: dict[str, DataFrame], fatal: bool) -> None:
-        spark = next(iter(checks.values())).sparkSession
-        concurrently(spark, [partial(self.check, *check, fatal) for check in checks.items()])
+        steps = [partial(self.check, *check, fatal) for check in checks.items()]
+        concurrently(_session_of(checks), steps)
+
+
+def _session_of(checks: dict[str, DataFrame]) -> SparkSession:
+    return next(iter(checks.values())).sparkSession
 
 
 def report(figures: DataFrame, path: str) -> DataFrame:

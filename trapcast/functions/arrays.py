@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from trapcast.functions.numeric import finite_sql
@@ -13,15 +12,14 @@ def finite_array_sql(columns: Iterable[str]) -> str:
     return f"array({', '.join(map(finite_sql, columns))})"
 
 
-def constant_array_sql(values: Iterable[float]) -> str:
-    """A constant array, in which NaN becomes null."""
-    entries = ("double(NULL)" if math.isnan(value) else f"double('{value}')" for value in values)
-    return f"array({', '.join(entries)})"
+def per_entry_sql(expression: str) -> str:
+    """Wrap an expression with one term per feature, so that it runs as compiled code.
 
-
-def or_nulls_sql(array: str, length: int) -> str:
-    """An array, with ``length`` nulls standing in where the whole array is null."""
-    return f"coalesce({array}, array_repeat(double(NULL), {length}))"
+    Whole-stage code generation would put all the terms into one method, too long for the JVM to
+    compile. Any lambda exempts its projection from that, and Spark then generates many short
+    methods. A lambda over the entries themselves would be interpreted, and ten times slower.
+    """
+    return f"if(exists(array(true), always -> always), {expression}, NULL)"
 
 
 def concat_sql(*arrays: str) -> str:

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def double_sql(value: float) -> str:
+    """A number as an exact SQL double; NaN becomes null."""
+    return "double(NULL)" if math.isnan(value) else f"double('{value}')"
+
+
 def finite_sql(number: str) -> str:
     """The number as a double, or null if it is NaN or infinite.
 
-    The remainder by infinity keeps a finite number as it is and turns any other into NaN, so a
-    costly argument is evaluated only once.
+    Zero times such a number is NaN. Unlike a test followed by a branch, this form lets Spark
+    evaluate a costly argument only once.
     """
-    return f"nanvl(double({number}) % double('infinity'), NULL)"
+    return f"nanvl({number} + 0D * {number}, NULL)"
 
 
 def squared_length(north: Column, east: Column) -> Column:
@@ -30,11 +37,6 @@ def count_weight(count: Column, per_unit: int = 10) -> Column:
     return F.when(count.isNull(), 1).otherwise(F.greatest(F.ceil(count / per_unit), F.lit(0)))
 
 
-def sigmoid_sql(margin: str) -> str:
-    """The probability that belongs to a log-odds margin."""
-    return f"1 / (1 + exp(-({margin})))"
-
-
 def decide(probability: Column, cut: float = 0.5, *, below: bool = False) -> Column:
     """Whether a probability lies strictly above the cut, or strictly below it on request."""
     return probability < cut if below else probability > cut

@@ -10,7 +10,7 @@ from trapcast.jobs.inputs import Inputs
 from trapcast.jobs.scoring import request_ids, write_predictions
 from trapcast.jobs.settings import LAGGED_MODEL
 from trapcast.models.blocks import HOLDOUT, TRAIN, TrainingSet, examples
-from trapcast.models.logistic import fit_logistic, predict
+from trapcast.models.logistic import LogisticModel, fit_logistic, predict
 from trapcast.operators.metrics import roc_auc
 from trapcast.operators.splits import DEFAULT_SEED, exact_holdout
 from trapcast.plans import quality
@@ -41,34 +41,31 @@ def run(
     """
     audit = Audit(f"{output}/audit", strict)
     data = inputs.open(spark, BY_HEADER, audit)
-    audit.check_all(**quality.feed_checks(data.weather, data.stations, LAGGED_MEASURES))
 
-    results, requests = labelled(data.results), data.requests
-    kept = (*STATION_DAY, "features")
-    train_table, request_table = concurrently(
-        spark,
-        [
-            lambda: materialize(data.lagged(results).select("result_id", LABEL, *kept)),
-            lambda: materialize(data.lagged(requests).select(*request_ids(requests), *kept)),
-        ],
-    )
-    audit.note_all(
-        unknown_species=quality.categories_without_flags(data.results, requests, data.species_flags),
-        results_without_weather=train_table.where(lacks_lagged_weather()).drop("features"),
-        requests_without_weather=request_table.where(lacks_lagged_weather()).drop("features"),
-        rows_without_label=quality.rows_without_label(data.results),
-    )
+    def stored_features(observations: DataFrame, *kept: str) -> DataFrame:
+        return materialize(data.lagged(observations).select(*kept, *STATION_DAY, "features"))
 
-    held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
-    rows = examples(train_table, "result_id", LABEL, held_out)
-    with TrainingSet(rows, len(LAGGED_FEATURES)) as training:
-        trial, model = fit_logistic(training, [(LAGGED_MODEL, [TRAIN]), (LAGGED_MODEL, [TRAIN, HOLDOUT])])
-        validated = predict(training, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
-        holdout = report(roc_auc(validated, "score", "label", ["split"]), f"{output}/auc").first()
-    model.save(spark, f"{output}/model", LAGGED_FEATURES)
+    with audit.checking(**quality.feed_checks(data.weather, data.stations, LAGGED_MEASURES)):
+        results, requests = concurrently(
+            spark,
+            [
+                lambda: stored_features(labelled(data.results), "result_id", LABEL),
+                lambda: stored_features(data.requests, *request_ids(data.requests)),
+            ],
+        )
+
+    no_flags = quality.categories_without_flags(data.results, data.requests, data.species_flags)
+    with audit.noting(
+        unknown_species=no_flags,
+        results_without_weather=results.where(lacks_lagged_weather()).drop("features"),
+        requests_without_weather=requests.where(lacks_lagged_weather()).drop("features"),
+        rows_without_label=quality.rows_without_label(data.results),
+    ):
+        model, holdout_auc = _validate_and_refit(results, seed, f"{output}/auc")
+        model.save(spark, f"{output}/model", LAGGED_FEATURES)
 
-    scored = write_predictions(request_table, model, output, single_file=single_file, below=below)
-    return scored.withColumn("holdout_auc", F.lit(holdout and holdout.auc).cast("double"))
+    scored = write_predictions(requests, model, output, single_file=single_file, below=below)
+    return scored.withColumn("holdout_auc", F.lit(holdout_auc).cast("double"))
 
 
 def fit_and_save(data: Dataset, path: str) -> DataFrame:
@@ -77,3 +74,15 @@ def fit_and_save(data: Dataset, path: str) -> DataFrame:
     with TrainingSet(rows, len(LAGGED_FEATURES)) as training:
         [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
     return model.save(data.spark, path, LAGGED_FEATURES)
+
+
+def _validate_and_refit(
+    results: DataFrame, seed: int, report_path: str
+) -> tuple[LogisticModel, float | None]:
+    held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
+    fits = [(LAGGED_MODEL, [TRAIN]), (LAGGED_MODEL, [TRAIN, HOLDOUT])]
+    with TrainingSet(examples(results, "result_id", LABEL, held_out), len(LAGGED_FEATURES)) as rows:
+        trial, model = fit_logistic(rows, fits)
+        validated = predict(rows, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
+        holdout = report(roc_auc(validated, "score", "label", ["split"]), report_path).first()
+    return model, holdout.auc if holdout else None

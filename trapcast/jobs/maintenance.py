@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trapcast.audit import Audit
 from trapcast.operators.day_offsets import within_reach
-from trapcast.operators.joins import broadcast_if_small
+from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import apply_updates
 from trapcast.operators.ordering import number_rows
 from trapcast.plans.dataset import Dataset
@@ -89,8 +89,8 @@ def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame)
     candidates = table.read().where(within_reach(revised, days_later))
     changed = materialize(revise_lagged_features(candidates, revised))
 
-    changed_ids = broadcast_if_small(changed.select("result_id"))
-    unchanged = table.read(table.partitions_of(changed)).join(changed_ids, "result_id", "left_anti")
+    their_years = table.read(table.partitions_of(changed))
+    unchanged = measured_join(their_years, changed.select("result_id"), ["result_id"], "left_anti")
     table.replace_partitions(unchanged.unionByName(changed.drop("changed_entries")))
     return changed
 

@@ -36,30 +36,35 @@ def run(
     data = inputs.open(spark, BY_POSITION, audit)
     results = labelled(data.results)
     features = f"{finite_array_sql(SAME_DAY_FEATURES)} AS features"
-    table = materialize(
-        data.same_day(results).selectExpr("result_id", *STATION_DAY, "has_reading", LABEL, features)
-    )
-    audit.check_all(
+    with audit.checking(
         repeated_station_days=quality.repeated_station_days(data.weather),
         unreadable_cells=quality.unreadable_cells(data.weather, SAME_DAY_MEASURES),
         unknown_species=quality.species_without_flags(data.results, data.species_flags),
+    ):
+        columns = ("result_id", *STATION_DAY, "has_reading", LABEL, features)
+        table = materialize(data.same_day(results).selectExpr(*columns))
+
+    with audit.noting(
         rows_without_reading=table.where("NOT has_reading").select("result_id", *STATION_DAY),
         rows_without_label=quality.rows_without_label(data.results),
-    )
+    ):
+        predictions = _fit_and_score(table, seed, output)
+
+    aucs = report(roc_auc(predictions, "probability", LABEL, ["split"]), f"{output}/auc")
+    both_splits = F.broadcast(aucs.selectExpr("split", "auc AS split_auc"))
+    return predictions.join(both_splits, "split").select(*predictions.columns, "split_auc")
 
-    held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
-    rows = examples(table, "result_id", LABEL, held_out)
-    with TrainingSet(rows, len(SAME_DAY_FEATURES)) as training:
-        [model] = fit_logistic(training, [(SAME_DAY_MODEL, [TRAIN])])
-        scored = predict(training, [(model, [TRAIN, HOLDOUT])]).select(
+
+def _fit_and_score(table: DataFrame, seed: int, output: str) -> DataFrame:
+    spark = table.sparkSession
+    held_out = exact_holdout(table, "result_id", HOLDOUT_SHARE, seed)
+    with TrainingSet(examples(table, "result_id", LABEL, held_out), len(SAME_DAY_FEATURES)) as rows:
+        [model] = fit_logistic(rows, [(SAME_DAY_MODEL, [TRAIN])])
+        model.save(spark, f"{output}/model", SAME_DAY_FEATURES)
+        scored = predict(rows, [(model, [TRAIN, HOLDOUT])]).select(
             F.col("row_id").alias("result_id"),
             F.col("label").alias(LABEL),
             split_name(F.col("fold") == HOLDOUT).alias("split"),
             F.col("score").alias("probability"),
         )
-        predictions = StoredTable(spark, f"{output}/predictions").replace(scored).read()
-    model.save(spark, f"{output}/model", SAME_DAY_FEATURES)
-
-    aucs = report(roc_auc(predictions, "probability", LABEL, ["split"]), f"{output}/auc")
-    both_splits = F.broadcast(aucs.selectExpr("split", "auc AS split_auc"))
-    return predictions.join(both_splits, "split").select(*predictions.columns, "split_auc")
+        return StoredTable(spark, f"{output}/predictions").replace(scored).read()

@@ -36,9 +36,19 @@ def run(
     Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit`` under ``output``. Returns
     each request's ``probability`` and ``predicted``.
     """
-    saved = load_lagged_model(spark, model)
     data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
-    features = data.lagged(data.requests)
+    return score_season(data, model, output, single_file=single_file, below=below)
+
+
+def score_season(
+    data: Dataset, model: str, output: str, *, single_file: bool = False, below: bool = False
+) -> DataFrame:
+    """:func:`run` for tables from any source."""
+    saved, requests, _ = concurrently(
+        data.spark,
+        [lambda: load_lagged_model(data.spark, model), lambda: data.requests, lambda: data.weather],
+    )
+    features = data.lagged(requests)
     return write_predictions(features, saved, output, single_file=single_file, below=below)
 
 

@@ -1,4 +1,4 @@
-"""Labelled rows cached as small dense matrices, for algorithms that pass over them many times."""
+"""Labelled rows cached as small matrices, for algorithms that pass over them many times."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.models.design import Design, dense_matrix
 from trapcast.operators.scaling import Scaling
 
 T = TypeVar("T")
@@ -20,8 +21,7 @@ T = TypeVar("T")
 # The folds that a held-out test gives when it is false and when it is true.
 TRAIN, HOLDOUT = 0, 1
 
-# A block of this many numbers, 2 MB, stays in a core's cache while several models use it.
-_BLOCK_VALUES = 2**18
+_VALUES_PER_BLOCK = 2**20
 _BYTES_PER_TASK = 2**29
 _PARTIALS_PER_MERGE = 16
 
@@ -34,13 +34,13 @@ _PARCEL_SCHEMA = "size bigint, content binary"
 
 
 class Block(NamedTuple):
-    """Rows of one fold. ``design`` has a column of ones, then the features with NaN for null."""
+    """Some rows of one fold."""
 
     fold: int
     ids: np.ndarray
     labels: np.ndarray
     weights: np.ndarray
-    design: np.ndarray
+    design: Design
 
 
 class Summary(NamedTuple):
@@ -91,18 +91,11 @@ def examples(
     )
 
 
-def design_matrix(features: pa.ListArray) -> np.ndarray:
-    """Equally long feature arrays as a matrix, behind a column of ones."""
-    values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
-    return np.hstack([np.ones((len(features), 1)), values])
-
-
 class TrainingSet:
     """The rows of :func:`examples`, packed and cached until the ``with`` block ends.
 
     Packing happens once; a later pass then copies whole blocks to NumPy instead of converting
-    row by row. Blocks compress well, as rows of one station and day repeat the same weather. The
-    cache keeps its lineage, so blocks lost with an executor are rebuilt.
+    row by row. The cache keeps its lineage, so blocks lost with an executor are rebuilt.
     """
 
     def __init__(self, rows: DataFrame, width: int) -> None:
@@ -215,7 +208,7 @@ class TrainingSet:
 
         def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in _unpack(batches):
-                scaled = (block.design[:, 1:] - scaling.center) / scaling.spread
+                scaled = (block.design.dense()[:, 1:] - scaling.center) / scaling.spread
                 scaled[np.isnan(scaled)] = 0.0
                 starts = np.arange(0, scaled.size + 1, scaled.shape[1], dtype=np.int32)
                 yield pa.record_batch(
@@ -235,17 +228,19 @@ class TrainingSet:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         folds = batch["fold"].to_numpy()
-        design = design_matrix(batch["features"])
-        columns = [*(batch[name].to_numpy() for name in ("row_id", "label", "weight")), design]
+        matrix = dense_matrix(batch["features"])
+        columns = [batch[name].to_numpy() for name in ("row_id", "label", "weight")]
         for fold in np.unique(folds):
             members = np.flatnonzero(folds == fold)
-            pieces = math.ceil(members.size * design.shape[1] / _BLOCK_VALUES)
+            pieces = math.ceil(members.size * matrix.shape[1] / _VALUES_PER_BLOCK)
             for piece in np.array_split(members, pieces):
-                yield _to_parcel((int(fold), *(column[piece] for column in columns)))
+                design = Design.of(matrix[piece])
+                yield _to_parcel((int(fold), *(column[piece] for column in columns), *design))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    return map(Block._make, _from_parcels(batches))
+    for fold, ids, labels, weights, *design in _from_parcels(batches):
+        yield Block(fold, ids, labels, weights, Design(*design))
 
 
 def _from_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -267,7 +262,7 @@ def _from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 def _summarise(block: Block) -> tuple:
     """A block's :class:`Summary`, measured from its lowest values so that constants stay exact."""
-    values = block.design[:, 1:]
+    values = block.design.dense()[:, 1:]
     missing = np.isnan(values)
     known = len(values) - missing.sum(axis=0)
     origin = np.nan_to_num(np.fmin.reduce(values, axis=0))

@@ -1,0 +1,82 @@
+"""The feature matrix of one block of rows."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+def dense_matrix(features: pa.ListArray) -> np.ndarray:
+    """Equally long feature arrays as a matrix behind a column of ones, with NaN for null."""
+    values = features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+    return np.hstack([np.ones((len(features), 1)), values])
+
+
+class Design(NamedTuple):
+    """A matrix whose ``shared`` columns are kept once per run of adjacent rows that agree in them.
+
+    All batches caught near one station on one day have the same weather, which is most of their
+    features. Sums over rows then need those columns only once per run.
+    """
+
+    is_shared: np.ndarray
+    own: np.ndarray
+    shared: np.ndarray
+    run_starts: np.ndarray
+
+    @classmethod
+    def of(cls, matrix: np.ndarray) -> Design:
+        """Share as many of the steadiest columns as makes the matrix smallest."""
+        bits = matrix.view(np.int64)
+        changes = np.vstack([np.ones(matrix.shape[1], bool), bits[1:] != bits[:-1]])
+        steadiest = np.argsort(changes.sum(axis=0), kind="stable")
+        new_run = np.logical_or.accumulate(changes.T[steadiest])
+        saved = np.arange(1, len(steadiest) + 1) * (len(matrix) - new_run.sum(axis=1))
+        last = saved.argmax()
+        is_shared = np.isin(np.arange(len(steadiest)), steadiest[: last + 1])
+        run_starts = np.flatnonzero(new_run[last])
+        return cls(is_shared, matrix[:, ~is_shared], matrix[run_starts][:, is_shared], run_starts)
+
+    def dense(self) -> np.ndarray:
+        """The plain matrix."""
+        runs = np.empty((len(self.shared), len(self.is_shared)))
+        runs[:, self.is_shared] = self.shared
+        matrix = self._per_row(runs)
+        matrix[:, ~self.is_shared] = self.own
+        return matrix
+
+    def centered(self, origin: np.ndarray) -> Design:
+        """The matrix minus a row, with 0 for NaN."""
+        own, shared = self.own - origin[~self.is_shared], self.shared - origin[self.is_shared]
+        for part in (own, shared):
+            np.copyto(part, 0.0, where=np.isnan(part))
+        return Design(self.is_shared, own, shared, self.run_starts)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """``matrix @ vector``."""
+        per_run = self.shared @ vector[self.is_shared]
+        return self.own @ vector[~self.is_shared] + self._per_row(per_run)
+
+    def weighted_sum(self, weights: np.ndarray) -> np.ndarray:
+        """``weights @ matrix``."""
+        total = np.empty(len(self.is_shared))
+        total[~self.is_shared] = weights @ self.own
+        total[self.is_shared] = self._per_run(weights) @ self.shared
+        return total
+
+    def weighted_gram(self, weights: np.ndarray) -> np.ndarray:
+        """``matrix.T @ diag(weights) @ matrix``, for weights that are not negative."""
+        weighted_own = self.own * weights[:, None]
+        rooted_shared = self.shared * np.sqrt(self._per_run(weights))[:, None]
+        mixed = self._per_run(weighted_own).T @ self.shared
+        gram = np.block([[weighted_own.T @ self.own, mixed], [mixed.T, rooted_shared.T @ rooted_shared]])
+        place = np.argsort(np.argsort(self.is_shared, kind="stable"))
+        return gram.take(place, axis=0).take(place, axis=1)
+
+    def _per_run(self, per_row: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_row, self.run_starts)
+
+    def _per_row(self, per_run: np.ndarray) -> np.ndarray:
+        return per_run.repeat(np.diff(self.run_starts, append=len(self.own)), axis=0)

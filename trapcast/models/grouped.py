@@ -15,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.numeric import sigmoid_sql
-from trapcast.models.blocks import TrainingSet, design_matrix, examples
-from trapcast.models.linear import linear_margin_sql
+from trapcast.models.blocks import TrainingSet, examples
+from trapcast.models.design import Design, dense_matrix
+from trapcast.models.linear import probability_sql
 from trapcast.models.logistic import LogisticModel, LogisticSetting, Spread, fit_logistic
 from trapcast.models.newton import NewtonSearch, loss_terms
+from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize, small_table
 
-# The most feature values, 32 MB of them, that one task fits on its own.
-MAX_VALUES_PER_TASK = 2**22
+# The most feature values, 8 MB of them, that one task fits on its own.
+MAX_VALUES_PER_TASK = 2**20
 
 _GROUPS_PER_PASS = 1000
 _FIT_SCHEMA = "fold bigint, objective double, coefficients array<double>"
@@ -47,34 +48,46 @@ def fit_by_group(
     sizes = materialize(
         labelled.groupBy("fold").agg(F.expr("count(*) AS row_count"), F.expr("sum(label) AS positives"))
     )
-    fittable = sizes.where("positives BETWEEN 1 AND row_count - 1")
-    is_small = F.col("row_count") * width <= max_values_per_task
 
     def fit_in_task(table: pa.Table) -> pa.Table:
-        design = design_matrix(table["features"].combine_chunks())
-        labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-        penalty = np.append(0.0, np.ones(width))
-        search = NewtonSearch(penalty, loss_factor, np.bincount(labels, weights))
-        while not search.done:
-            search.step(loss_terms(design, labels, weights, search.coefficients))
-        fit = [table["fold"][:1], [search.objective], [search.coefficients]]
-        return pa.table(fit, names=["fold", "objective", "coefficients"])
-
-    small_groups = labelled.join(fittable.where(is_small), "fold", "left_semi").groupBy("fold")
-    fits = [small_groups.applyInArrow(fit_in_task, _FIT_SCHEMA)]
-    for large_groups in _in_batches(fittable.where(~is_small)):
+        objective, coefficients = _fit_one(table, loss_factor)
+        columns = {
+            "fold": table["fold"][:1],
+            "objective": pa.array([objective], pa.float64()),
+            "coefficients": pa.array([coefficients], pa.list_(pa.float64())),
+        }
+        return pa.table(columns)
+
+    large = sizes.where(F.col("row_count") * width > max_values_per_task)
+    small_groups = measured_join(labelled, large.select("fold"), ["fold"], "left_anti")
+    fits = [small_groups.groupBy("fold").applyInArrow(fit_in_task, _FIT_SCHEMA)]
+    for large_groups in _in_batches(large.where("positives BETWEEN 1 AND row_count - 1")):
         fits.append(_fit_across_tasks(labelled, large_groups, width, loss_factor))
     models = sizes.join(reduce(DataFrame.union, fits), "fold", "left")
     return models.withColumnRenamed("fold", group)
 
 
-def score_by_group(rows: DataFrame, models: DataFrame, group: str) -> DataFrame:
+def score_by_group(rows: DataFrame, models: DataFrame, group: str, width: int) -> DataFrame:
     """Add each row's ``probability`` under its group's stored model; null without a model."""
-    probability = F.expr(sigmoid_sql(linear_margin_sql("features", "coefficients")))
-    joined = rows.join(models.select(group, "coefficients"), group, "left")
+    terms = [f"features[{index}] * coefficients[{index + 1}]" for index in range(width)]
+    probability = F.expr(probability_sql(["coefficients[0]", *terms]))
+    joined = measured_join(rows, models.select(group, "coefficients"), [group])
     return joined.withColumn("probability", probability).drop("coefficients")
 
 
+def _fit_one(table: pa.Table, loss_factor: float) -> tuple[float | None, np.ndarray | None]:
+    labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
+    class_weights = np.bincount(labels, weights, minlength=2)
+    if not class_weights.all():
+        return None, None
+    matrix = dense_matrix(table["features"].combine_chunks())
+    design, penalty = Design.of(matrix), np.append(0.0, np.ones(matrix.shape[1] - 1))
+    search = NewtonSearch(penalty, loss_factor, class_weights)
+    while not search.done:
+        search.step(loss_terms(design, labels, weights, search.coefficients))
+    return search.objective, search.coefficients
+
+
 def _in_batches(groups: DataFrame) -> Iterator[list[int]]:
     remaining = groups.select("fold")
     while batch := [row.fold for row in remaining.orderBy("fold").take(_GROUPS_PER_PASS)]:

@@ -9,25 +9,25 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import constant_array_sql
-from trapcast.functions.numeric import sigmoid_sql
+from trapcast.functions.arrays import per_entry_sql
+from trapcast.functions.numeric import double_sql
 from trapcast.operators.scaling import Scaling
-from trapcast.runtime import computed_once, small_table
+from trapcast.runtime import small_table
 from trapcast.schema import TABLE_SCHEMAS
 from trapcast.sources.store import StoredTable
 from trapcast.sources.tables import read_parquet
 
-# Up to this many terms are written out, which Spark compiles; more would outgrow one JVM method.
-_MAX_WRITTEN_TERMS = 64
+# Long sums are bracketed in groups, which keeps the expression tree shallow.
+_TERMS_PER_GROUP = 16
 
 
-def linear_margin_sql(features: str, coefficients: str, entry: str = "value") -> str:
-    """The first coefficient plus the others times the features, a null feature adding nothing.
-
-    ``entry`` may transform a feature's ``value`` by its ``index``.
-    """
-    terms = f"transform({features}, (value, index) -> {coefficients}[index + 1] * {entry})"
-    return f"aggregate({terms}, {coefficients}[0], (total, term) -> total + nvl(term, 0))"
+def probability_sql(terms: Sequence[str]) -> str:
+    """The probability whose log-odds are the sum of the terms, added in a fixed order."""
+    groups = [
+        f"({' + '.join(terms[start : start + _TERMS_PER_GROUP])})"
+        for start in range(0, len(terms), _TERMS_PER_GROUP)
+    ]
+    return per_entry_sql(f"1 / (1 + exp(-({' + '.join(groups)})))")
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,24 +43,17 @@ class LinearModel:
     def score(self, rows: DataFrame, features: str = "features") -> DataFrame:
         """Add the ``probability`` of label 1 to rows with unscaled features.
 
-        Terms are summed in a fixed order, so equal features give identical probabilities.
+        A null feature adds nothing, and equal features give identical probabilities.
         """
-        return computed_once(rows, f"{sigmoid_sql(self._margin_sql(features))} AS probability")
-
-    def _margin_sql(self, features: str) -> str:
         if self.coefficients is None:
-            return "double(NULL)"
-        intercept, *weights = self.coefficients
-        if len(weights) > _MAX_WRITTEN_TERMS:
-            scaled = self.scaling.entry_sql("value", "index")
-            return linear_margin_sql(features, constant_array_sql(self.coefficients), scaled)
-        slopes = weights / self.scaling.spread
+            return rows.selectExpr("*", "double(NULL) AS probability")
+        slopes = self.coefficients[1:] / self.scaling.spread
         terms = [
-            f"nvl((get({features}, {index}) - double('{center}')) * double('{slopes[index]}'), 0)"
-            for index, center in enumerate(self.scaling.center)
-            if slopes[index] != 0
+            f"coalesce((get({features}, {index}) - {double_sql(center)}) * {double_sql(slope)}, 0D)"
+            for index, (center, slope) in enumerate(zip(self.scaling.center, slopes))
         ]
-        return " + ".join([f"double('{intercept}')", *terms])
+        probability = probability_sql([double_sql(self.coefficients[0]), *terms])
+        return rows.selectExpr("*", f"{probability} AS probability")
 
     def save(self, spark: SparkSession, path: str, feature_names: Sequence[str]) -> DataFrame:
         """Replace the model at ``path`` in one step, and return its terms as read back."""

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from trapcast.models.design import Design
+
 MAX_STEPS = 200
 
 # The search ends with the first step that promises to lower the objective by less than this.
@@ -28,17 +30,16 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def loss_terms(
-    design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+    design: Design, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
 ) -> np.ndarray:
     """The summed log loss, its gradient and its Hessian, flattened into one addable vector."""
     signs = 1.0 - 2.0 * labels
-    against = signs * (design @ coefficients)
+    against = signs * design.times(coefficients)
     wrong = sigmoid(against)
     curvature = np.divide(1.0, against, out=wrong * (1.0 - wrong), where=against > _FAR_MISS)
-    curved = design * np.sqrt(weights * curvature)[:, None]
     loss = weights @ np.logaddexp(0.0, against)
-    gradient = (weights * signs * wrong) @ design
-    return np.concatenate([[loss], gradient, (curved.T @ curved).ravel()])
+    gradient = design.weighted_sum(weights * signs * wrong)
+    return np.concatenate([[loss], gradient, design.weighted_gram(weights * curvature).ravel()])
 
 
 class NewtonSearch:

@@ -8,7 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import concat_sql, or_nulls_sql
+from trapcast.functions.arrays import concat_sql
 from trapcast.operators.joins import lookup_join
 
 # Readings travel in one packet per site and stretch of this many days.
@@ -40,55 +40,68 @@ def attach_day_offsets(
     readings: DataFrame,
     offsets: Sequence[int],
     measures: Sequence[str],
-    name: str,
     *,
+    pad_absent: bool = True,
     site: str = "station",
     date: str = "obs_date",
 ) -> DataFrame:
-    """Add an array that holds, offset by offset, the ``measures`` of the site on that day.
+    """Add ``days``, which holds for each offset an array of the site's ``measures`` on that day.
 
     ``readings`` holds one row per site and date. Offsets count calendar days, negative ones
-    looking back. An absent day gives null entries; no other day stands in.
+    looking back. No other day stands in for an absent one: it gives an array of nulls, or a null
+    array without ``pad_absent``.
 
     Readings are laid out day by day in one packet per site and stretch of days, together with the
-    neighbouring days that the offsets reach, and each row cuts its slices from one packet. A
-    reading is thus shuffled once or twice instead of once per offset, and the rows only grow wide
-    after their last shuffle.
+    neighbouring days that the offsets reach, and each row cuts its days from one packet. A reading
+    is thus shuffled once or twice instead of once per offset, and the rows only grow wide after
+    their last shuffle.
     """
-    days = range(min(offsets), _STRETCH_DAYS + max(offsets))
+    absent = f"array_repeat(double(NULL), {len(measures)})" if pad_absent else "NULL"
+    layout = range(min(offsets), _STRETCH_DAYS + max(offsets))
     if offsets[0] > offsets[-1]:
-        days = days[::-1]
+        layout = layout[::-1]
 
-    def stretch(shift: int) -> str:
-        return f"date_add({date}, {shift} - pmod(unix_date({date}) + {shift}, {_STRETCH_DAYS}))"
-
-    served = ", ".join(stretch(-offset) for offset in offsets)
-    values = f"CAST(array({', '.join(measures)}) AS array<double>)"
-    on_day = or_nulls_sql("by_date[date_add(_stretch, day)]", len(measures))
-    # The outer transform names the map, so that it is built once and not for every day.
-    packet = f"""
-        transform(
-            array(map_from_entries(collect_list(_day))),
-            by_date -> flatten(transform(sequence({days[0]}, {days[-1]}), day -> {on_day}))
-        )[0]
-    """
+    # Offsets within one stretch of each other reach no packet that their two extremes miss.
+    close_together = max(offsets) - min(offsets) <= _STRETCH_DAYS
+    reaching = (min(offsets), max(offsets)) if close_together else offsets
+    served = ", ".join(_stretch_start_sql(date, -offset) for offset in reaching)
     packets = (
         readings.selectExpr(
-            site, f"struct({date}, {values}) AS _day", f"explode(array_distinct(array({served}))) AS _stretch"
+            site,
+            f"struct({date}, CAST(array({', '.join(measures)}) AS array<double>)) AS _day",
+            f"explode(array_distinct(array({served}))) AS _stretch",
         )
         .groupBy(site, "_stretch")
-        .agg(F.expr(f"{packet} AS _packet"))
+        .agg(F.expr(f"{_packet_sql(layout, absent)} AS _packet"))
     )
+    addressed = rows.selectExpr("*", f"{_stretch_start_sql(date, 0)} AS _stretch")
+    days = f"coalesce({_cut_sql(layout, offsets, date)}, array_repeat({absent}, {len(offsets)}))"
+    joined = lookup_join(addressed, packets, [site, "_stretch"])
+    return joined.selectExpr(*rows.columns, f"{days} AS days")
+
+
+def _stretch_start_sql(date: str, shift: int) -> str:
+    return f"date_add({date}, {shift} - pmod(unix_date({date}) + {shift}, {_STRETCH_DAYS}))"
+
 
-    # Offsets that lie side by side in the packet come out as one slice.
+def _packet_sql(layout: range, absent: str) -> str:
+    """The aggregate of one packet. Its outer transform only names the map, to build it once."""
+    return f"""
+        transform(
+            array(map_from_entries(collect_list(_day))),
+            by_date -> transform(
+                sequence({layout[0]}, {layout[-1]}),
+                day -> coalesce(by_date[date_add(_stretch, day)], {absent})
+            )
+        )[0]
+    """
+
+
+def _cut_sql(layout: range, offsets: Sequence[int], date: str) -> str:
+    """A row's days. Offsets that lie side by side in the packet come out as one slice."""
     slices = []
-    for _, run in groupby(enumerate(offsets), lambda entry: days.index(entry[1]) - entry[0]):
+    for _, run in groupby(enumerate(offsets), lambda entry: layout.index(entry[1]) - entry[0]):
         (_, first), *others = run
-        place = f"{days.index(first)} + {days.step} * datediff({date}, _stretch)"
-        length = (1 + len(others)) * len(measures)
-        slices.append(f"slice(_packet, ({place}) * {len(measures)} + 1, {length})")
-    entries = or_nulls_sql(concat_sql(*slices), len(offsets) * len(measures))
-
-    addressed = rows.selectExpr("*", f"{stretch(0)} AS _stretch")
-    joined = lookup_join(addressed, packets, [site, "_stretch"])
-    return joined.selectExpr(*rows.columns, f"{entries} AS {name}")
+        start = f"{layout.index(first) + 1} + {layout.step} * datediff({date}, _stretch)"
+        slices.append(f"slice(_packet, {start}, {1 + len(others)})")
+    return concat_sql(*slices)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import is_labelled
+from trapcast.operators.joins import measured_join
 from trapcast.operators.ordering import number_rows
 
 
@@ -67,11 +68,7 @@ def dictionary_of(codes: DataFrame, column: str) -> DataFrame:
 
 
 def attach_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each column; it is null for a value without a code.
-
-    Pass stored or materialized ``codes``: Spark then broadcasts them only while their files are
-    small, and beyond that shuffles both sides and splits the partition of a crowded value.
-    """
+    """Add ``<column>_code`` for each column; it is null for a value without a code."""
     for column in columns:
-        rows = rows.join(dictionary_of(codes, column), column, "left")
+        rows = measured_join(rows, dictionary_of(codes, column), [column])
     return rows

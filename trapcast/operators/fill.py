@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.functions.numeric import double_sql
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
 
 def estimate_from_neighbours(
     rows: DataFrame, series: Sequence[str], order: str, measures: Sequence[str]
@@ -19,8 +24,7 @@ def estimate_from_neighbours(
     """
     ordered = f"PARTITION BY {', '.join(series)} ORDER BY {order}"
     # Two running frames take linear time, where a frame that looks ahead would be quadratic.
-    running = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    sides = {"before": f"({ordered} {running})", "after": f"({ordered} DESC {running})"}
+    sides = {"before": f"({ordered} {_EARLIER_ROWS})", "after": f"({ordered} DESC {_EARLIER_ROWS})"}
 
     neighbours = rows.selectExpr("*", f"row_number() OVER ({ordered}) AS _at").selectExpr(
         "*", *[f"if({name} IS NULL, NULL, _at) AS _{name}_at" for name in measures]
@@ -52,6 +56,21 @@ def interpolate(
     )
 
 
+def estimate_from_peers(
+    rows: DataFrame, peers: Sequence[str], order: str, measures: Sequence[str]
+) -> DataFrame:
+    """Add ``<measure>_estimate``: the first value, by ``order``, among the row's other peers."""
+    window = f"PARTITION BY {', '.join(peers)} ORDER BY {order}"
+    estimates = [
+        f"""coalesce(
+            first({name}, true) OVER ({window} {_EARLIER_ROWS}),
+            last({name}, true) OVER ({window} DESC {_EARLIER_ROWS})
+        ) AS {name}_estimate"""
+        for name in measures
+    ]
+    return rows.selectExpr("*", *estimates)
+
+
 def fill_values_from_peers(
     readings: DataFrame,
     sites: DataFrame,
@@ -66,8 +85,8 @@ def fill_values_from_peers(
     ``readings`` holds one row per site and date, so a window sees at most one row per site of one
     group, and a large group is spread over its dates. Sites missing from ``sites`` are left out.
     """
-    peers = f"OVER (PARTITION BY {group}, {date})"
-    filled = [f"coalesce({name}, {_donated_sql(name, site)} {peers}) AS {name}" for name in measures]
+    whole_day = f"OVER (PARTITION BY {group}, {date} ORDER BY {site} {_ALL_ROWS})"
+    filled = [f"coalesce({name}, first({name}, true) {whole_day}) AS {name}" for name in measures]
     return readings.join(sites.select(site, group), site).selectExpr(site, date, *filled)
 
 
@@ -82,25 +101,44 @@ def fill_days_from_peers(
 ) -> DataFrame:
     """Like :func:`fill_values_from_peers`, but silent sites get a row too, marked ``borrowed_row``.
 
-    That holds for every date on which a site of the group reports; no other date is created.
+    That holds for every date on which a site of the group reports; no other date is created. Each
+    site has a seat in its group, and a reporting site also speaks for the empty seats after its
+    own, the first one for those before it too. So the readings are read and shuffled only once.
     """
-    members = sites.select(site, group).where(f"{group} IS NOT NULL")
-    # Stating the joins' null checks up front lets both uses of these rows share one scan.
-    own = readings.selectExpr(site, date, *measures).where(f"{date} IS NOT NULL").join(members, site)
-    donors = own.groupBy(group, date).agg(
-        *[F.expr(f"{_donated_sql(name, site)} AS _{name}_donated") for name in measures]
+    seats = sites.selectExpr(
+        site,
+        group,
+        f"row_number() OVER (PARTITION BY {group} ORDER BY {site}) AS _seat",
+        f"int(count(*) OVER (PARTITION BY {group})) AS _seats",
+    )
+    peers = f"PARTITION BY {group}, {date} ORDER BY _seat"
+    whole_day = f"OVER ({peers} {_ALL_ROWS})"
+    speakers = readings.join(seats, site).selectExpr(
+        group,
+        date,
+        *measures,
+        *[f"first({name}, true) {whole_day} AS _{name}_donated" for name in measures],
+        "_seat AS _own_seat",
+        f"if(lag(_seat) OVER ({peers}) IS NULL, 1, _seat) AS _first_seat",
+        f"coalesce(lead(_seat) OVER ({peers}) - 1, _seats) AS _last_seat",
     )
-    filled = [f"coalesce({name}, _{name}_donated) AS {name}" for name in measures]
-    reported = own.selectExpr(site, date, *measures, "true AS _reported")
+    own = "_seat = _own_seat"
+    filled = [f"coalesce(if({own}, {name}, NULL), _{name}_donated) AS {name}" for name in measures]
     return (
-        donors.join(members, group)
-        .join(reported.hint("merge"), [site, date], "left")
-        .selectExpr(site, date, "_reported IS NULL AS borrowed_row", *filled)
+        speakers.selectExpr("*", "explode(sequence(_first_seat, _last_seat)) AS _seat")
+        .join(seats, [group, "_seat"])
+        .selectExpr(site, date, f"NOT {own} AS borrowed_row", *filled)
     )
 
 
-def _donated_sql(measure: str, site: str) -> str:
-    return f"min_by({measure}, if({measure} IS NULL, NULL, {site}))"
+def estimate_from_mean(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_estimate`` to rows with a value: the mean of all the other values."""
+    totals = rows.selectExpr(*[f"(coalesce(sum({name}), 0), count({name}))" for name in measures])
+    estimates = [
+        f"try_divide({double_sql(total)} - {name}, {count - 1}) AS {name}_estimate"
+        for name, (total, count) in zip(measures, totals.first())
+    ]
+    return rows.selectExpr("*", *estimates)
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -111,5 +149,5 @@ def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 def fill_with_means(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:
     """Turn the named columns into doubles and replace their nulls by the given means."""
     return rows.withColumns(
-        {name: F.expr(f"coalesce({name}, double('{mean}'))") for name, mean in means.items()}
+        {name: F.expr(f"coalesce({name}, {double_sql(mean)})") for name, mean in means.items()}
     )

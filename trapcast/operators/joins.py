@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Equal numbers hash alike only in the same type.
 _WIDEST = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
@@ -32,6 +32,26 @@ def lookup_join(
     return routed(rows).join(routed(table).hint("merge"), ["_route", *keys], how).drop("_route")
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if a count shows it small; else it is shuffled."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def _size_in_bytes(table: DataFrame) -> int:
+    """Measure a table of numbers, text and arrays of numbers, where Spark could only guess."""
+    sizes = [f"{8 * (1 + len(table.columns))}L"]
+    for name, kind in table.dtypes:
+        if kind == "string":
+            sizes.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"coalesce(8L * array_size({name}), 0)")
+    (total,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
+    return total
+
+
+def measured_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast a table that is cheap to compute and proves small; else use :func:`lookup_join`."""
+    if _size_in_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.runtime import materialize, small_table
+from trapcast.functions.parsing import literal_sql
+from trapcast.runtime import materialize
 
 
 def number_rows(
@@ -40,17 +40,19 @@ def number_rows(
     )
 
     # One row per shuffle partition and group, however many rows there are.
-    sizes = ranged.groupBy("_group", "_range").agg(F.count("*"), F.min("_serial")).collect()
-    numbered: Counter[str] = Counter()
-    shifts = []
-    for group, range_no, size, first_serial in sorted(sizes):
-        shifts.append((group, range_no, start + numbered[group] - first_serial))
-        numbered[group] += size
+    runs = sorted(ranged.groupBy("_range", "_group").agg(F.min("_serial"), F.count("*")).collect())
+    range_shifts = [0] * (runs[-1][0] + 1 if runs else 1)
+    group_shifts: dict[str, int] = {}
+    earlier_rows = 0
+    for range_no, group, first_serial, size in runs:
+        range_shifts[range_no] = earlier_rows - first_serial
+        group_shifts.setdefault(group, start - earlier_rows)
+        earlier_rows += size
 
-    shift_table = small_table(rows.sparkSession, shifts, "_group string, _range int, _shift bigint")
-    return ranged.join(F.broadcast(shift_table), ["_group", "_range"]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    by_range = ", ".join(f"{shift}L" for shift in range_shifts)
+    by_group = ", ".join(f"{literal_sql(group)}, {shift}L" for group, shift in group_shifts.items())
+    number = f"_serial + array({by_range})[_range] + map({by_group})[_group]" if runs else "_serial"
+    return ranged.selectExpr(*rows.columns, f"{number} AS {name}")
 
 
 def first_rows(rows: DataFrame, key: str, count: int, name: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import constant_array_sql
+from trapcast.functions.arrays import per_entry_sql
+from trapcast.functions.numeric import double_sql
 from trapcast.runtime import small_table
 
 
@@ -73,14 +74,13 @@ class Scaling:
 
     def apply(self, features: str = "features", *, fill: bool) -> Column:
         """The scaled array. With ``fill``, nulls become 0, which is the training mean."""
-        scaled = self.entry_sql("value", "index")
-        entry = f"coalesce({scaled}, 0)" if fill else scaled
-        return F.expr(f"transform({features}, (value, index) -> {entry})")
-
-    def entry_sql(self, value: str, index: str) -> str:
-        """The scaled form of the value at a zero-based index of the feature array."""
-        center, spread = constant_array_sql(self.center), constant_array_sql(self.spread)
-        return f"({value} - {center}[{index}]) / {spread}[{index}]"
+        entries = [
+            f"(get({features}, {index}) - {double_sql(center)}) / {double_sql(spread)}"
+            for index, (center, spread) in enumerate(zip(self.center, self.spread))
+        ]
+        if fill:
+            entries = [f"coalesce({entry}, 0D)" for entry in entries]
+        return F.expr(per_entry_sql(f"array({', '.join(entries)})"))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The statistics as one row per feature, ready to be stored."""

@@ -2,109 +2,144 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Lock
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trapcast.operators.day_offsets import within_reach
 from trapcast.operators.fill import column_means, fill_with_means
 from trapcast.operators.nearest import SiteIndex
 from trapcast.plans import features
+from trapcast.plans.observations import canonical_trap
 from trapcast.plans.weather import gap_filled_readings, latest_readings, peer_filled_readings
 from trapcast.runtime import concurrently, materialize
 from trapcast.schema import LABEL, LAGGED_MEASURES, SAME_DAY_MEASURES
 from trapcast.sources.tables import read_table
 
+T = TypeVar("T")
+
 
 class Dataset:
     """Input tables that are loaded on first use, so that a job needs only those it reads.
 
-    ``load`` gives the DataFrame for a table name of :data:`trapcast.schema.TABLE_SCHEMAS`.
+    ``load`` gives the DataFrame for a table name of :data:`trapcast.schema.TABLE_SCHEMAS`. It is
+    called once per table, also when several threads ask.
     """
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._load = load
+        self._made: dict[str, Any] = {}
+        self._locks: dict[str, Lock] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Dataset:
         """The Parquet tables of one data folder."""
         return cls(spark, partial(read_table, spark, data_dir))
 
-    @cached_property
+    @property
     def stations(self) -> DataFrame:
         """The weather stations with their districts and positions."""
-        return self._load("stations")
+        return self._table("stations")
 
-    @cached_property
+    @property
     def weather(self) -> DataFrame:
         """The daily reports as received."""
-        return self._load("weather")
+        return self._table("weather")
 
-    @cached_property
+    @property
     def results(self) -> DataFrame:
         """The tested batches of mosquitos."""
-        return self._load("trap_results")
+        return self._table("trap_results")
 
-    @cached_property
+    @property
     def requests(self) -> DataFrame:
         """The rows to score."""
-        return self._load("trap_requests")
+        return self._table("trap_requests")
 
-    @cached_property
+    @property
     def species_flags(self) -> DataFrame:
         """The fixed species dictionary."""
-        return self._load("species_flags")
+        return self._table("species_flags")
+
+    @property
+    def codes(self) -> DataFrame:
+        """The retrospective features' species and trap dictionaries, learned from all results."""
+        return self._once("codes", lambda: features.training_codes(self.results))
 
     def locate(self, observations: DataFrame) -> DataFrame:
         """Add each observation's nearest ``station`` and its ``squared_distance``."""
-        return self._sites.attach(observations)
+        return self._once("sites", lambda: SiteIndex(self.stations)).attach(observations)
+
+    def weather_around(self, observations: DataFrame, offsets: Sequence[int]) -> DataFrame:
+        """The reports of the seasons that the observations reach by some day offsets."""
+        return self.weather.where(within_reach(observations, offsets))
 
     def same_day(self, observations: DataFrame) -> DataFrame:
         """The observations with their twelve same-day features, not yet filled."""
-        readings = latest_readings(self.weather, SAME_DAY_MEASURES)
-        return features.same_day_features(self.locate(observations), readings, self.species_flags)
+
+        def readings() -> DataFrame:
+            return latest_readings(self.weather_around(observations, [0]), SAME_DAY_MEASURES)
+
+        parts = concurrently(self.spark, [partial(self.locate, observations), readings])
+        return features.same_day_features(*parts, self.species_flags)
 
     def filled_same_day(self) -> DataFrame:
         """The results' ids, stations, labels and same-day features, with nulls filled by means."""
         columns = ("result_id", "station", *features.SAME_DAY_FEATURES, LABEL)
-        unfilled = materialize(self.same_day(self.results).select(*columns))
+        unfilled = materialize(self.same_day(self.results).selectExpr(*columns))
         return fill_with_means(unfilled, column_means(unfilled, features.SAME_DAY_FEATURES))
 
+    def filled_same_day_requests(self) -> DataFrame:
+        """The requests' ids, stations and same-day features, with the results' means for nulls."""
+        means, unfilled = concurrently(
+            self.spark,
+            [
+                lambda: column_means(self.same_day(self.results), features.SAME_DAY_FEATURES),
+                lambda: self.same_day(self.requests),
+            ],
+        )
+        return fill_with_means(unfilled.selectExpr("request_id", "station", *means), means)
+
     def lagged(self, observations: DataFrame) -> DataFrame:
         """The observations with their 57 lagged features."""
-        readings = peer_filled_readings(self.weather, self.stations, LAGGED_MEASURES)
-        return features.lagged_features(self.locate(observations), readings, self.species_flags)
 
-    def centered(self, results: DataFrame) -> DataFrame:
-        """Some or all of the results with their 267 retrospective features."""
-        return features.centered_features(self.locate(results), *self._retrospective_inputs)
+        def readings() -> DataFrame:
+            reports = self.weather_around(observations, features.LAGGED_OFFSETS)
+            return peer_filled_readings(reports, self.stations, LAGGED_MEASURES)
 
-    def centered_requests(self) -> DataFrame:
-        """The requests with their 267 retrospective features."""
-        located = self.locate(self.requests)
-        return features.centered_request_features(located, *self._retrospective_inputs)
+        parts = concurrently(self.spark, [partial(self.locate, observations), readings])
+        return features.lagged_features(*parts, self.species_flags)
 
-    @property
-    def codes(self) -> DataFrame:
-        """The species and trap dictionaries behind the retrospective features."""
-        return self._retrospective_inputs[1]
+    def centered(self, observations: DataFrame, *, store_weather: bool = False) -> DataFrame:
+        """The observations with their 267 retrospective features.
 
-    @cached_property
-    def _sites(self) -> SiteIndex:
-        return SiteIndex(self.stations)
+        ``store_weather`` fills the weather now and keeps it, for a result that is read more than
+        once. It is far smaller than the wide rows, which one join rebuilds from it.
+        """
 
-    @cached_property
-    def _retrospective_inputs(self) -> list[DataFrame]:
-        """Gap-filled weather and the dictionaries, computed once.
+        def readings() -> DataFrame:
+            reach = within_reach(observations, features.CENTERED_OFFSETS)
+            filled = gap_filled_readings(self.weather, self.stations, reach)
+            return materialize(filled) if store_weather else filled
 
-        They are far smaller than the wide rows, which one join rebuilds from them on each use.
-        """
-        weather, stations, results = self.weather, self.stations, self.results
-        return concurrently(
-            self.spark,
-            [
-                lambda: materialize(gap_filled_readings(weather, stations)),
-                lambda: materialize(features.training_codes(results)),
-            ],
-        )
+        steps = [partial(self.locate, observations), readings, lambda: self.codes]
+        return features.centered_features(*concurrently(self.spark, steps))
+
+    def centered_requests(self, *, store_weather: bool = False) -> DataFrame:
+        """The requests' retrospective features, in which satellite traps count as their parents."""
+        requests = self.requests.withColumn("trap", canonical_trap(F.col("trap")))
+        return self.centered(requests, store_weather=store_weather)
+
+    def _table(self, name: str) -> DataFrame:
+        return self._once(name, partial(self._load, name))
+
+    def _once(self, name: str, make: Callable[[], T]) -> T:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._made:
+                self._made[name] = make()
+            return self._made[name]

@@ -11,16 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.functions.arrays import concat_sql, finite_array_sql
+from trapcast.functions.arrays import finite_array_sql
 from trapcast.functions.dates import calendar_parts
 from trapcast.functions.numeric import count_weight
-from trapcast.operators.day_offsets import attach_day_offsets, within_reach
+from trapcast.operators.day_offsets import attach_day_offsets
 from trapcast.operators.encoding import attach_codes, ordinal_codes, risk_rank_codes
 from trapcast.operators.scaling import feature_moments
 from trapcast.plans.observations import (
     UNSPECIFIED_SPECIES,
     attach_same_day_readings,
-    canonical_trap,
     labelled,
     whole_catches,
     with_default_count,
@@ -61,10 +60,14 @@ LAGGED_FEATURES = (*_PLACE, *_weather_names(LAGGED_OFFSETS, LAGGED_MEASURES), *F
 CENTERED_FEATURES = (*_CENTERED_BASE, *_weather_names(CENTERED_OFFSETS, MEASURES))
 
 
+def _around_days_sql(before: str, days: str, after: str = "") -> str:
+    """One flat array of some entries, then every day's measures, then some more entries."""
+    return f"flatten(concat(array({before}), {days}, array({after})))"
+
+
 def same_day_features(located: DataFrame, readings: DataFrame, species_flags: DataFrame) -> DataFrame:
     """Add the twelve unfilled :data:`SAME_DAY_FEATURES` as columns, and ``has_reading``."""
-    reachable = readings.where(within_reach(located, [0]))
-    with_weather = attach_same_day_readings(with_default_count(located), reachable)
+    with_weather = attach_same_day_readings(with_default_count(located), readings)
     return with_weather.join(species_flags, "species", "left")
 
 
@@ -73,10 +76,9 @@ def lagged_features(located: DataFrame, readings: DataFrame, species_flags: Data
 
     ``readings`` are peer-filled. Only days before an observation affect it.
     """
-    reachable = readings.where(within_reach(located, LAGGED_OFFSETS))
-    features = concat_sql(finite_array_sql(_PLACE), "days", finite_array_sql(FLAGS))
+    features = _around_days_sql(finite_array_sql(_PLACE), "days", finite_array_sql(FLAGS))
     return (
-        attach_day_offsets(located, reachable, LAGGED_OFFSETS, LAGGED_MEASURES, "days")
+        attach_day_offsets(located, readings, LAGGED_OFFSETS, LAGGED_MEASURES)
         .join(species_flags, "species", "left")
         .selectExpr(*located.columns, "year(obs_date) AS obs_year", f"{features} AS features")
     )
@@ -94,24 +96,17 @@ def revise_lagged_features(stored: DataFrame, revised_readings: DataFrame) -> Da
     Only the revised days' entries are replaced, so the rest of the weather is never read.
     ``changed_entries`` counts the positions that differ.
     """
-    # A mark in front of each day's measures tells a revised day from one that is merely absent.
-    marked = revised_readings.withColumn("mark", F.lit(1.0))
     width = len(LAGGED_MEASURES)
-    days = [
-        f"""if(
-            days[{place * (width + 1)}] IS NULL,
-            slice(features, {len(_PLACE) + place * width + 1}, {width}),
-            slice(days, {place * (width + 1) + 2}, {width})
-        )"""
-        for place in range(len(LAGGED_OFFSETS))
-    ]
-    revised = concat_sql(
-        f"slice(features, 1, {len(_PLACE)})", *days, f"slice(features, {-len(FLAGS)}, {len(FLAGS)})"
+    stored_day = f"slice(features, {len(_PLACE) + 1} + place * {width}, {width})"
+    revised = _around_days_sql(
+        f"slice(features, 1, {len(_PLACE)})",
+        f"transform(days, (day, place) -> coalesce(day, {stored_day}))",
+        f"slice(features, {-len(FLAGS)}, {len(FLAGS)})",
     )
     differences = "size(array_remove(zip_with(features, revised, (old, new) -> old <=> new), true))"
     return (
-        attach_day_offsets(stored, marked, LAGGED_OFFSETS, ["mark", *LAGGED_MEASURES], "days")
-        .where("array_max(days) IS NOT NULL")
+        attach_day_offsets(stored, revised_readings, LAGGED_OFFSETS, LAGGED_MEASURES, pad_absent=False)
+        .where("exists(days, day -> day IS NOT NULL)")
         .transform(computed_once, f"{revised} AS revised")
         .withColumn("changed_entries", F.expr(differences))
         .where("changed_entries > 0")
@@ -131,21 +126,15 @@ def centered_features(located: DataFrame, readings: DataFrame, codes: DataFrame)
     ``readings`` are gap-filled. The week after an observation is part of its features, so they
     suit the study of past seasons and not forecasting.
     """
-    reachable = readings.where(within_reach(located, CENTERED_OFFSETS))
     encoded = attach_codes(with_default_count(located), codes, ENCODED_COLUMNS)
-    features = concat_sql(finite_array_sql(_CENTERED_BASE), "days")
+    features = _around_days_sql(finite_array_sql(_CENTERED_BASE), "days")
     return (
-        attach_day_offsets(encoded, reachable, CENTERED_OFFSETS, MEASURES, "days")
+        attach_day_offsets(encoded, readings, CENTERED_OFFSETS, MEASURES)
         .withColumns(calendar_parts(F.col("obs_date")))
         .selectExpr(*located.columns, "obs_year", f"{features} AS features")
     )
 
 
-def centered_request_features(located: DataFrame, readings: DataFrame, codes: DataFrame) -> DataFrame:
-    """:func:`centered_features` for requests, whose satellite traps count as their parents."""
-    return centered_features(located.withColumn("trap", canonical_trap(F.col("trap"))), readings, codes)
-
-
 def yearly_feature_summary(features: DataFrame) -> DataFrame:
     """Per ``obs_year``, the rows, labels and null entries of a feature table, and its means."""
     counts = features.groupBy("obs_year").agg(
@@ -167,6 +156,6 @@ def yearly_feature_summary(features: DataFrame) -> DataFrame:
 def catch_features(results: DataFrame) -> DataFrame:
     """Whole labelled catches with risk-ordered species and trap codes and a weight for size."""
     catches = materialize(labelled(whole_catches(results)).drop(*_PLACE, "batch_count"))
-    codes = materialize(risk_rank_codes(catches, ENCODED_COLUMNS, LABEL))
+    codes = risk_rank_codes(catches, ENCODED_COLUMNS, LABEL)
     encoded = attach_codes(catches, codes, ENCODED_COLUMNS)
     return encoded.withColumn("row_weight", count_weight(F.col("num_mosquitos")))

@@ -6,14 +6,13 @@ form, so nothing is refilled once per value.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from trapcast.functions.numeric import sum_or_zero
-from trapcast.operators.fill import estimate_from_neighbours
-from trapcast.plans.weather import latest_readings, with_district
+from trapcast.operators.fill import estimate_from_mean, estimate_from_neighbours, estimate_from_peers
+from trapcast.plans.weather import SEASON, latest_readings, with_district
 from trapcast.runtime import materialize
 from trapcast.schema import DISTRICT_DAY
 
@@ -22,64 +21,27 @@ def compare_fill_methods(
     reports: DataFrame, stations: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
     """The mean absolute error of the ``mean``, ``peer`` and ``interpolate`` methods per measure."""
-    readings = materialize(with_district(latest_readings(reports, measures), stations))
-    return (
-        _mean_errors(readings, measures)
-        .unionByName(_peer_errors(readings, measures))
-        .unionByName(_interpolation_errors(readings, measures))
-    )
-
-
-def _mean_errors(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    totals = readings.agg(
-        *[F.struct(F.count(name), sum_or_zero(name)).alias(name) for name in measures]
-    ).first()
-
-    def mean_of_others(name: str) -> Column:
-        count, total = totals[name]
-        return F.try_divide(total - F.col(name), F.lit(count - 1))
-
-    return _errors(readings, measures, "mean", mean_of_others)
-
-
-def _peer_errors(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """A district-day's first station with a value serves the others, and its second serves it."""
-
-    def with_donor(rows: DataFrame, rank: str, eligible: Callable[[str], Column]) -> DataFrame:
-        donors = []
-        for name in measures:
-            candidate = F.when(F.isnotnull(name) & eligible(name), F.col("station"))
-            donors.append(F.min(candidate).alias(f"{name}_{rank}_station"))
-            donors.append(F.min_by(name, candidate).alias(f"{name}_{rank}"))
-        return rows.join(rows.groupBy(*DISTRICT_DAY).agg(*donors).hint("merge"), list(DISTRICT_DAY))
-
-    def is_later(name: str) -> Column:
-        return F.col("station") > F.col(f"{name}_first_station")
-
-    def donated(name: str) -> Column:
-        return F.when(is_later(name), F.col(f"{name}_first")).otherwise(F.col(f"{name}_second"))
-
-    with_first = with_donor(readings, "first", lambda name: F.lit(True))
-    return _errors(with_donor(with_first, "second", is_later), measures, "peer", donated)
-
-
-def _interpolation_errors(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
-    seasons = readings.withColumn("obs_year", F.year("obs_date"))
-    estimated = estimate_from_neighbours(seasons, ["station", "obs_year"], "obs_date", measures)
-    return _errors(estimated, measures, "interpolate", lambda name: F.col(f"{name}_estimate"))
-
-
-def _errors(
-    rows: DataFrame, measures: Sequence[str], method: str, estimate: Callable[[str], Column]
-) -> DataFrame:
-    def summary(name: str) -> Column:
-        error = F.abs(F.col(name) - estimate(name))
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.lit(method).alias("method"),
-            F.count(name).alias("known_count"),
-            F.count(error).alias("estimated_count"),
-            F.avg(error).alias("mean_abs_error"),
-        )
-
-    return rows.agg(F.array(*map(summary, measures)).alias("summaries")).select(F.inline("summaries"))
+    listed = with_district(latest_readings(reports, measures), stations)
+    readings = materialize(listed).selectExpr("*", "year(obs_date) AS obs_year")
+    estimates = {
+        "mean": estimate_from_mean(readings, measures),
+        "peer": estimate_from_peers(readings, DISTRICT_DAY, "station", measures),
+        "interpolate": estimate_from_neighbours(readings, SEASON, "obs_date", measures),
+    }
+    errors = [_errors(method, rows, measures) for method, rows in estimates.items()]
+    return reduce(DataFrame.unionByName, errors)
+
+
+def _errors(method: str, estimated: DataFrame, measures: Sequence[str]) -> DataFrame:
+    summaries = [
+        f"""struct(
+            '{name}' AS measure,
+            '{method}' AS method,
+            count({name}) AS known_count,
+            count({name} - {name}_estimate) AS estimated_count,
+            avg(abs({name} - {name}_estimate)) AS mean_abs_error
+        )"""
+        for name in measures
+    ]
+    totals = estimated.selectExpr(f"array({', '.join(summaries)}) AS summaries")
+    return totals.selectExpr("inline(summaries)")

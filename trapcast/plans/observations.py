@@ -137,12 +137,11 @@ def attach_lagged_readings(
 
     An absent day gives an array of nulls.
     """
-    offsets, width = [-lag for lag in lags], len(measures)
+    offsets = [-lag for lag in lags]
     names = [f"lag_{lag}" if lag >= 0 else f"lead_{-lag}" for lag in lags]
     reachable = readings.where(within_reach(located, offsets))
-    return attach_day_offsets(located, reachable, offsets, measures, "days").selectExpr(
-        *located.columns,
-        *[f"slice(days, {place * width + 1}, {width}) AS {name}" for place, name in enumerate(names)],
+    return attach_day_offsets(located, reachable, offsets, measures).selectExpr(
+        *located.columns, *[f"days[{place}] AS {name}" for place, name in enumerate(names)]
     )
 
 
@@ -163,3 +162,20 @@ def weekly_district_summary(results: DataFrame, reports: DataFrame, stations: Da
             F.avg("precip_total").alias("mean_precip"),
         )
     )
+
+
+def rows_per_year(results: DataFrame, requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """The results, positives, negatives, requests and weather reports of every year with any."""
+    weather = reports.selectExpr("'weather' AS source", "obs_date")
+    return (
+        stack(results, requests)
+        .unionByName(weather, allowMissingColumns=True)
+        .groupBy(F.year("obs_date").alias("obs_year"))
+        .agg(
+            F.expr("count_if(source = 'results') AS result_rows"),
+            F.expr(f"count_if({LABEL} = 1) AS positives"),
+            F.expr(f"count_if({LABEL} = 0) AS negatives"),
+            F.expr("count_if(source = 'requests') AS request_rows"),
+            F.expr("count_if(source = 'weather') AS weather_rows"),
+        )
+    )

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from trapcast.functions.numeric import finite_sql
 from trapcast.functions.parsing import decimal_sql
 from trapcast.operators.fill import fill_days_from_peers, fill_values_from_peers, interpolate
-from trapcast.operators.joins import lookup_join
+from trapcast.operators.joins import lookup_join, measured_join
 from trapcast.operators.latest import keep_latest
+from trapcast.runtime import materialize
 from trapcast.schema import (
     DISTRICT_DAY,
     MEASURES,
@@ -22,6 +23,9 @@ from trapcast.schema import (
     WEATHER_CELLS,
 )
 
+# The rows that interpolation looks at together: at most 366.
+SEASON = ("station", "obs_year")
+
 
 @dataclass(frozen=True)
 class TraceRule:
@@ -76,17 +80,24 @@ def peer_filled_readings(
     return fill_days_from_peers(readings, stations, measures)
 
 
-def gap_filled_readings(reports: DataFrame, stations: DataFrame) -> DataFrame:
+def gap_filled_readings(
+    reports: DataFrame, stations: DataFrame, wanted_dates: Column | None = None
+) -> DataFrame:
     """Weather for retrospective work: interpolated within the year, then filled from the district.
 
     Rain and snow do not change smoothly from day to day, so they are not interpolated.
-    Interpolation looks ahead, which makes this table unfit for forecasting.
+    Interpolation looks ahead, which makes this table unfit for forecasting. ``wanted_dates`` is a
+    filter on the result that also spares the work on years without any such date.
     """
+    wanted = F.lit(True) if wanted_dates is None else wanted_dates
+    if wanted_dates is not None:
+        years = reports.where(wanted).select(F.year("obs_date")).distinct().collect()
+        reports = reports.where(F.year("obs_date").isin([year for (year,) in years]))
     smooth = [name for name in MEASURES if name not in TRACE_MEASURES]
     readings = latest_readings(reports, MEASURES, RETROSPECTIVE_TRACE)
     seasons = readings.withColumn("obs_year", F.year("obs_date"))
-    interpolated = interpolate(seasons, ["station", "obs_year"], "obs_date", smooth)
-    return fill_values_from_peers(interpolated, stations, MEASURES)
+    interpolated = interpolate(seasons, SEASON, "obs_date", smooth)
+    return fill_values_from_peers(interpolated.where(wanted), stations, MEASURES)
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def reports_bearing_on(reports: DataFrame, stations: DataFrame, station_days: Da
     """The reports that peer filling needs for some station-days: those of the same district-days."""
     district_days = with_district(station_days, stations).select(*DISTRICT_DAY).distinct()
     peers = district_days.join(stations, "district").select(*STATION_DAY)
-    return reports.join(peers, list(STATION_DAY), "left_semi")
+    return measured_join(reports, materialize(peers), STATION_DAY, "left_semi")
 
 
 def readings_by_district_day(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.functions import dates
-from trapcast.operators.day_offsets import within_reach
 from trapcast.operators.encoding import label_rates
 from trapcast.plans import observations
 from trapcast.plans.dataset import Dataset
@@ -29,7 +28,7 @@ def same_day_weather(
 ) -> DataFrame:
     """Each result with its nearest station's unfilled reading of the same day."""
     data = Dataset.from_folder(spark, data_dir)
-    reports = data.weather.where(within_reach(data.results, [0]))
+    reports = data.weather_around(data.results, [0])
     attached = observations.attach_same_day_readings(
         data.locate(data.results), latest_readings(reports, SAME_DAY_MEASURES), on_missing=on_missing
     )
@@ -84,3 +83,9 @@ def district_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly surveillance table: catches, positives, mosquitos and weather per district."""
     tables = read_tables(spark, data_dir, "trap_results", "weather", "stations")
     return observations.weekly_district_summary(*tables)
+
+
+def season_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each calendar year holds, to see which years can serve as folds or can be scored."""
+    tables = read_tables(spark, data_dir, "trap_results", "trap_requests", "weather")
+    return observations.rows_per_year(*tables)

@@ -13,11 +13,11 @@ from trapcast.models.linear import LinearModel
 from trapcast.operators.metrics import approximate_roc_auc, count_errors, roc_auc
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.observations import labelled
-from trapcast.runtime import concurrently, fresh_folder, small_table
+from trapcast.runtime import fresh_folder, small_table
 from trapcast.schema import LABEL
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.predictions import write_decisions, write_probabilities
-from trapcast.sources.tables import read_tables, table_path
+from trapcast.sources.tables import read_table, table_path
 
 
 def same_day_training_job(
@@ -46,18 +46,16 @@ def centered_prediction_job(
 def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Score a new season straight from its archived weather and request lines."""
     output = output or fresh_folder(spark, "scoring")
-    style, audit = scoring.SEASON_FILES, Audit(f"{output}/audit")
-    weather_lines, request_lines = read_tables(spark, data_dir, "weather_csv", "requests_csv")
-    data = Dataset.from_folder(spark, data_dir)
-    data.weather, data.requests = concurrently(
-        spark,
-        [
-            lambda: table_from_lines(weather_lines, "weather", style, audit),
-            lambda: table_from_lines(request_lines, "trap_requests", style, audit),
-        ],
-    )
-    model = _saved_model(spark, data_dir)
-    scored = scoring.write_predictions(data.lagged(data.requests), model, output)
+    audit = Audit(f"{output}/audit")
+    archives = {"weather": "weather_csv", "trap_requests": "requests_csv"}
+
+    def load(table: str) -> DataFrame:
+        if table not in archives:
+            return read_table(spark, data_dir, table)
+        lines = read_table(spark, data_dir, archives[table])
+        return table_from_lines(lines, table, scoring.SEASON_FILES, audit)
+
+    scored = scoring.score_season(Dataset(spark, load), table_path(data_dir, "model_terms"), output)
     return scored.select(*LINE, "id_text", "probability", "predicted")
 
 

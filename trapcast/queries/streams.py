@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trapcast.jobs.scoring import load_lagged_model
-from trapcast.operators.day_offsets import within_reach
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS
 from trapcast.plans.weather import peer_filled_readings
 from trapcast.runtime import concurrently, fresh_folder, materialize
-from trapcast.schema import LAGGED_MEASURES, SAME_DAY_MEASURES
+from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, WEATHER_CELLS
 from trapcast.sources.tables import read_table, table_path
 from trapcast.streaming import traps, weather
 from trapcast.streaming.replay import replay_files, replay_table
@@ -20,6 +20,8 @@ from trapcast.streaming.replay import replay_files, replay_table
 # A backfill's batches span whole seasons, so finer periods would only make more files.
 _PERIOD = "year"
 
+_ADDRESS = ("address", "block_no", "street", "address_number_and_street", "address_accuracy")
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load result files as they land in a folder, and return the ledger of what each gave."""
@@ -29,14 +31,14 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current-weather table, kept from a feed with late, resent and corrected reports."""
-    reports = replay_table(spark, data_dir, "weather")
+    reports = _reports(spark, data_dir, CORE_MEASURES)
     job = weather.current_weather(reports, fresh_folder(spark, "weather"), _PERIOD)
     return job.catch_up().result()
 
 
 def stream_weather_peer_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasting weather kept live, borrowed values giving way as own reports arrive."""
-    reports = replay_table(spark, data_dir, "weather")
+    reports = _reports(spark, data_dir, LAGGED_MEASURES)
     stations = read_table(spark, data_dir, "stations")
     job = weather.peer_filled_weather(reports, stations, fresh_folder(spark, "weather"), _PERIOD)
     return job.catch_up().result()
@@ -45,7 +47,11 @@ def stream_weather_peer_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_same_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live results joined to the live weather feed, whichever of the two arrives first."""
     results, reports = concurrently(
-        spark, [partial(replay_table, spark, data_dir, feed) for feed in ("trap_results", "weather")]
+        spark,
+        [
+            lambda: replay_table(spark, data_dir, "trap_results", _ADDRESS),
+            lambda: _reports(spark, data_dir, SAME_DAY_MEASURES),
+        ],
     )
     stations, output = read_table(spark, data_dir, "stations"), fresh_folder(spark, "results")
     job = weather.results_with_weather(results, reports, stations, output, _PERIOD)
@@ -54,25 +60,25 @@ def stream_same_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_catches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-catch totals, kept current as a catch's batches come back from the laboratory."""
-    results = replay_table(spark, data_dir, "trap_results")
+    results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
     job = traps.catch_totals(results, fresh_folder(spark, "catches"), _PERIOD)
     return job.catch_up().result().drop("latitude", "longitude")
 
 
 def stream_weekly_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive batches per trap and week, kept current as results arrive."""
-    results = replay_table(spark, data_dir, "trap_results")
+    results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
     return traps.weekly_positives(results, fresh_folder(spark, "weeks"), _PERIOD).catch_up().result()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive, against stored weather and the saved model."""
     data = Dataset.from_folder(spark, data_dir)
-    reports = data.weather.where(within_reach(data.requests, LAGGED_OFFSETS))
+    reports = data.weather_around(data.requests, LAGGED_OFFSETS)
     requests, readings, model = concurrently(
         spark,
         [
-            lambda: replay_table(spark, data_dir, "trap_requests"),
+            lambda: replay_table(spark, data_dir, "trap_requests", _ADDRESS),
             lambda: materialize(peer_filled_readings(reports, data.stations, LAGGED_MEASURES)),
             lambda: load_lagged_model(spark, table_path(data_dir, "model_terms")),
         ],
@@ -80,3 +86,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     output = fresh_folder(spark, "scores")
     job = traps.request_scores(requests, readings, data.stations, data.species_flags, model, output)
     return job.catch_up().result()
+
+
+def _reports(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
+    return replay_table(spark, data_dir, "weather", set(WEATHER_CELLS) - set(measures))

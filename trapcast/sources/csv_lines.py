@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trapcast.filesystem import Folder
-from trapcast.operators.joins import broadcast_if_small
+from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize
 
 _SPLIT = ["file_name", "_part", "_offset"]
@@ -56,7 +56,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
         .select(*_SPLIT, shift.alias("_shift"))
     )
-    return lines.join(broadcast_if_small(splits), _SPLIT).select(
+    return measured_join(lines, materialize(splits), _SPLIT).select(
         "file_name", (F.col("_serial") + F.col("_shift")).alias("line_no"), "line_text"
     )
 

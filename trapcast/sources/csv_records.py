@@ -21,8 +21,8 @@ from trapcast.functions.parsing import (
     literal_sql,
     unmarked_sql,
 )
-from trapcast.operators.joins import broadcast_if_small
-from trapcast.runtime import computed_once
+from trapcast.operators.joins import measured_join
+from trapcast.runtime import computed_once, materialize
 
 LINE = ("file_name", "line_no")
 
@@ -48,10 +48,24 @@ class Field:
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """The lines after the headers, divided into typed records and rejects with a ``reason``."""
+    """The lines after the headers, each with its typed ``columns`` or a ``reason`` to reject it."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
+    columns: Sequence[str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The typed records, with the file and line that each came from."""
+        return self.lines.where("reason IS NULL").selectExpr(*LINE, *self.columns)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other lines, unchanged, with their reasons."""
+        return self.lines.where("reason IS NOT NULL").selectExpr(*LINE, "reason", "line_text")
+
+    def stored(self) -> ParsedLines:
+        """The same verdicts, reached once for any number of uses."""
+        return replace(self, lines=materialize(self.lines))
 
     def quarantine(self, audit: Audit, name: str) -> DataFrame:
         """Store the rejected lines with the audit and return the accepted records.
@@ -78,7 +92,7 @@ def parse_by_header(lines: DataFrame, fields: Sequence[Field]) -> ParsedLines:
     layouts = _headers(lines).selectExpr(
         "file_name", "size(names) AS _width", f"array({places}) AS _places"
     )
-    records = split_records(lines).join(broadcast_if_small(layouts), "file_name", "left")
+    records = measured_join(split_records(lines), materialize(layouts), ["file_name"])
     return _convert(records, fields, [f"_places[{index}]" for index in range(len(fields))])
 
 
@@ -185,9 +199,8 @@ def _convert(records: DataFrame, fields: Sequence[Field], places: Sequence[str])
 
     cases = " ".join(f"WHEN {test} THEN {literal_sql(reason)}" for reason, test in faults.items())
     typed = computed_once(records.selectExpr("*", *texts), *values)
-    judged = typed.selectExpr("*", f"CASE {cases} END AS reason")
     columns = [field.column for field in fields]
-    return ParsedLines(
-        accepted=judged.where("reason IS NULL").selectExpr(*LINE, *columns),
-        rejected=judged.where("reason IS NOT NULL").selectExpr(*LINE, "reason", "line_text"),
+    judged = typed.selectExpr("*", f"CASE {cases} END AS reason").selectExpr(
+        *LINE, *columns, "reason", "if(reason IS NULL, NULL, line_text) AS line_text"
     )
+    return ParsedLines(judged, columns)

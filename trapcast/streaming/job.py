@@ -16,6 +16,9 @@ from trapcast.sources.store import StoredTable
 # How much of a table is rewritten at a time: a week suits a live feed, a year a backfill.
 Period = Literal["week", "month", "year"]
 
+# A micro-batch's number, or None for rows that did not come through the stream.
+BatchId = int | None
+
 
 def table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -43,7 +46,7 @@ class StreamJob:
     """
 
     source: DataFrame
-    process: Callable[[DataFrame, int], None]
+    process: Callable[[DataFrame, BatchId], None]
     table: StoredTable
     output: str
 
@@ -54,8 +57,10 @@ class StreamJob:
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> StreamJob:
-        """Process everything that has arrived, then stop."""
+        """Process everything that has arrived, then stop. If nothing has, the tables are empty."""
         self.start(availableNow=True).awaitTermination()
+        if not self.table.exists():
+            self.process(self.source.sparkSession.createDataFrame([], self.source.schema), None)
         return self
 
     def result(self) -> DataFrame:
@@ -79,14 +84,14 @@ class PeriodTable:
         """The stored rows of some periods."""
         return self.stored.read(periods).drop(self.stored.partition)
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
+    def replace(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Replace the periods that the rows fall in, unless this batch has been applied."""
         self.stored.replace_partitions(rows.selectExpr("*", self._period), batch_id)
 
     def upsert(
         self,
         rows: DataFrame,
-        batch_id: int,
+        batch_id: BatchId,
         combine: Callable[[DataFrame], DataFrame],
         periods: Collection[str] | None = None,
     ) -> None:

@@ -6,7 +6,7 @@ The rows are passed on unchanged and in full; they only arrive in several delive
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,21 @@ DELIVERIES = 3
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    without: Collection[str] = (),
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """A table of a data folder as a stream of about ``deliveries`` batches."""
-    rows = read_table(spark, data_dir, table)
+    """A table of a data folder as a stream of about ``deliveries`` batches.
+
+    ``without`` names columns that the job does not read, which are then not copied.
+    """
+    rows = read_table(spark, data_dir, table).drop(*without)
     landing = f"{scratch_folder(spark)}/{table}"
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return table_stream(spark, landing, table, math.ceil(files / deliveries))
+    return table_stream(spark, landing, table, math.ceil(files / deliveries)).drop(*without)
 
 
 def replay_files(

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from trapcast.functions.dates import week_start
 from trapcast.functions.numeric import decide
 from trapcast.models.linear import LinearModel
+from trapcast.operators.day_offsets import within_reach
 from trapcast.operators.nearest import SiteIndex
-from trapcast.plans.features import lagged_features
+from trapcast.plans.features import LAGGED_OFFSETS, lagged_features
 from trapcast.plans.observations import as_partial_catches, combine_catches
 from trapcast.runtime import concurrently
 from trapcast.schema import LABEL
 from trapcast.sources.csv_layouts import BY_HEADER
 from trapcast.sources.csv_lines import number_lines
 from trapcast.sources.store import StoredTable
-from trapcast.streaming.job import Period, PeriodTable, StreamJob
+from trapcast.streaming.job import BatchId, Period, PeriodTable, StreamJob
 
 
 def ingest_result_files(lines: DataFrame, output: str) -> StreamJob:
@@ -26,9 +27,9 @@ def ingest_result_files(lines: DataFrame, output: str) -> StreamJob:
         StoredTable(spark, f"{output}/{name}") for name in ("results", "quarantine", "ledger")
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         numbered = number_lines(batch)
-        parsed = BY_HEADER.results(numbered)
+        parsed = BY_HEADER.results(numbered).stored()
         concurrently(
             spark,
             [
@@ -37,36 +38,26 @@ def ingest_result_files(lines: DataFrame, output: str) -> StreamJob:
             ],
         )
         # The ledger comes last, so that it never lists a file whose rows are not stored yet.
-        ledger.append(_ledger_rows(numbered, parsed.accepted), batch_id)
+        ledger.append(_ledger_rows(batch, parsed.lines), batch_id)
 
     return StreamJob(lines, process, ledger, output)
 
 
-def _ledger_rows(lines: DataFrame, accepted: DataFrame) -> DataFrame:
-    sizes = lines.groupBy("file_name").agg(F.expr("count_if(line_no > 1) AS records"))
-    totals = accepted.groupBy("file_name").agg(
-        F.expr("count(*) AS accepted_lines"),
-        F.expr(f"count_if({LABEL} = 1) AS positives"),
-        F.expr("sum(num_mosquitos) AS num_mosquitos"),
-    )
-    return (
-        sizes.join(totals, "file_name", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_name",
-            "accepted_lines",
-            "records - accepted_lines AS rejected_lines",
-            "positives",
-            "num_mosquitos",
-        )
+def _ledger_rows(lines: DataFrame, judged: DataFrame) -> DataFrame:
+    totals = judged.groupBy("file_name").agg(
+        F.expr("count_if(reason IS NULL) AS accepted_lines"),
+        F.expr("count(reason) AS rejected_lines"),
+        F.expr(f"count_if(reason IS NULL AND {LABEL} = 1) AS positives"),
+        F.expr("sum(num_mosquitos) FILTER (WHERE reason IS NULL) AS num_mosquitos"),
     )
+    return lines.select("file_name").distinct().join(totals, "file_name", "left").fillna(0)
 
 
 def catch_totals(results: DataFrame, output: str, period: Period = "week") -> StreamJob:
     """Keep one row per whole catch while its batches come back at different times."""
     table = PeriodTable(results.sparkSession, f"{output}/catches", period)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         table.upsert(batch, batch_id, combine_catches)
 
     return StreamJob(as_partial_catches(results), process, table.stored, output)
@@ -92,7 +83,7 @@ def weekly_positives(results: DataFrame, output: str, period: Period = "week") -
             F.expr("min(first_positive) AS first_positive"),
         )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         table.upsert(batch, batch_id, combine)
 
     return StreamJob(contributions, process, table.stored, output)
@@ -113,8 +104,9 @@ def request_scores(
     predictions = StoredTable(requests.sparkSession, f"{output}/predictions")
     sites = SiteIndex(stations)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        features = lagged_features(sites.attach(batch), readings, species_flags)
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
+        reachable = readings.where(within_reach(batch, LAGGED_OFFSETS))
+        features = lagged_features(sites.attach(batch), reachable, species_flags)
         scored = model.score(features).select("request_id", "station", "probability")
         predictions.append(scored.withColumn("predicted", decide(F.col("probability"))), batch_id)
 

@@ -15,7 +15,7 @@ from trapcast.plans.observations import attach_same_day_readings
 from trapcast.plans.weather import FORECAST_TRACE, TraceRule, typed_reports
 from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, STATION_DAY
 from trapcast.sources.store import StoredTable
-from trapcast.streaming.job import Period, PeriodTable, StreamJob
+from trapcast.streaming.job import BatchId, Period, PeriodTable, StreamJob
 
 
 def current_weather(reports: DataFrame, output: str, period: Period = "week") -> StreamJob:
@@ -29,11 +29,12 @@ def current_weather(reports: DataFrame, output: str, period: Period = "week") ->
             *[F.expr(f"max_by({name}, reading_id) AS {name}") for name in CORE_MEASURES],
         )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         typed = typed_reports(batch, CORE_MEASURES).selectExpr("*", "1L AS report_count")
         table.upsert(typed, batch_id, combine)
 
-    return StreamJob(reports, process, table.stored, output)
+    needed = reports.select("reading_id", *STATION_DAY, *CORE_MEASURES)
+    return StreamJob(needed, process, table.stored, output)
 
 
 def peer_filled_weather(
@@ -49,7 +50,7 @@ def peer_filled_weather(
     filled = PeriodTable(spark, f"{output}/weather", period)
     quarantine = StoredTable(spark, f"{output}/quarantine")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         quarantine.append(batch.join(stations, "station", "left_anti"), batch_id)
         periods = own.periods_of(batch)
         _keep_readings(own, batch, batch_id, periods, LAGGED_MEASURES, FORECAST_TRACE)
@@ -74,7 +75,7 @@ def results_with_weather(
         reports.select("reading_id", *STATION_DAY, *SAME_DAY_MEASURES), allowMissingColumns=True
     )
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: BatchId) -> None:
         periods = joined.periods_of(batch)
         new_reports = batch.where("reading_id IS NOT NULL")
         _keep_readings(readings, new_reports, batch_id, None, SAME_DAY_MEASURES)
@@ -91,7 +92,7 @@ def results_with_weather(
 def _keep_readings(
     table: PeriodTable,
     reports: DataFrame,
-    batch_id: int,
+    batch_id: BatchId,
     periods: Collection[str] | None,
     measures: Sequence[str],
     trace: TraceRule | None = None,
