@@ -73,7 +73,7 @@ def tables(seed: int = 7) -> dict[str, list[tuple]]:
     update_rows = _with_ids(draw, updates)
     request_lines = [(draw.choice(["7", " 08 ", "", "a,b"]), *visit) for visit in requests]
     terms = [
-        (f"term {place}", place, draw.uniform(0, 60), draw.choice([20.0, -30.0]), draw.gauss(0, 0.3))
+        (str(place), place, draw.uniform(0, 60), draw.choice([20.0, -30.0]), draw.gauss(0, 0.3))
         for place in range(-1, 60)
         if place not in (5, 6, 7, 55)
     ]
@@ -157,8 +157,8 @@ def _files(draw: random.Random, layout: tuple, rows: list[tuple]) -> list[tuple]
         header = csv_line([names[place] for place in columns], draw.choice([0, csv.QUOTE_ALL]))
         lines.append((file_name, 1, header))
         for number, row in enumerate(draw.sample(rows, len(rows) // 3), start=2):
-            fields = [draw.choice(ODD_FIELDS) if draw.random() < 0.03 else row[at] for at in columns]
-            text = csv_line(fields, draw.choice([0] * 9 + [csv.QUOTE_ALL])).replace("\n", "")
+            cells = [draw.choice(ODD_FIELDS) if draw.random() < 0.03 else row[at] for at in columns]
+            text = csv_line(cells, draw.choice([0] * 9 + [csv.QUOTE_ALL])).replace("\n", "")
             faults = ["", header, text + ",", text[: len(text) // 3], f'x"{text}', f'"a"b{text}']
             lines.append((file_name, number, draw.choice(faults) if draw.random() < 0.1 else text))
     draw.shuffle(lines)

@@ -66,7 +66,8 @@ def test_every_rejected_line_has_its_reason(table, tmp_path):
     parsed = csv_layouts.BY_HEADER.requests(lines)
 
     found = dict(parsed.rejected.select("line_text", "reason").collect())
-    assert found == {text: why for text, why in reasons.items() if why} | {"x": "no readable header"}
+    assert found.pop("x") == "no readable header"
+    assert found == {text: reason for text, reason in reasons.items() if reason}
     assert parsed.accepted.count() == 1
 
     strict = Audit(str(tmp_path), strict=True)
@@ -77,7 +78,7 @@ def test_every_rejected_line_has_its_reason(table, tmp_path):
 
 def test_prediction_files_are_ordered_and_replaced_whole(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    scored = spark.range(101).selectExpr("id AS request_id", "id / 100 AS probability").repartition(3)
+    scored = spark.range(100, -1, -1).selectExpr("id AS request_id", "id / 100 AS probability")
 
     write_probabilities(scored, str(tmp_path))
     assert len(written_parts(spark, tmp_path)) > 1

@@ -24,7 +24,8 @@ def test_applying_the_same_updates_again_only_confirms_them(spark, awkward_dir,
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
-    merged = run_sql(f"SELECT 0 AS reading_id, * FROM ({sql.statement('weather_upsert')})", awkward_dir)
+    upsert = sql.statement("weather_upsert")
+    merged = run_sql(f"SELECT 0 AS reading_id, * FROM ({upsert})", awkward_dir)
     old = stated("features_lagged", awkward_dir).sort_by("result_id")
     new = stated("features_lagged", awkward_dir, weather=merged).sort_by("result_id")
     before, after = (np.array(rows["features"].to_pylist(), dtype=object) for rows in (old, new))

@@ -41,7 +41,8 @@ def test_clustered_tied_and_remote_sites(table, bound):
     draw = np.random.default_rng(1)
     lattice, cluster = draw.integers(0, 8, (100, 2)), 3.3 + draw.normal(size=(60, 2)) * 1e-9
     sites = np.vstack([lattice, cluster, [[1e6, -1e6]]])
-    points = np.vstack([draw.integers(-4, 24, (300, 2)) / 2, cluster + 1e-10, [[1e9, 0], [1e200, 0]]])
+    remote = [[1e9, 0], [1e200, 0]]
+    points = np.vstack([draw.integers(-4, 24, (300, 2)) / 2, cluster + 1e-10, remote])
     unplaced = [(-1, None, 0.0), (-2, 0.0, nan), (-3, inf, 0.0)]
 
     index = SiteIndex(

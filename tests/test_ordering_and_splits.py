@@ -21,7 +21,7 @@ def test_numbers_run_on_across_ranges_and_restart_per_group(spark, configure):
 
 @pytest.mark.parametrize(
     ("rows", "share", "held_out"),
-    [(0, 0.33, 0), (1, 0.1, 1), (10, 0.33, 4), (300, 0.33, 99), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)],
+    [(0, 1, 0), (1, 0.1, 1), (10, 0.33, 4), (300, 0.33, 99), (100, 0.07, 7), (9, 0, 0), (9, 1, 9)],
 )
 def test_a_holdout_has_its_exact_size(spark, rows, share, held_out):
     ids = spark.range(rows)

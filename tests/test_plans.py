@@ -52,7 +52,8 @@ def test_a_crowded_key_is_split_even_against_an_aggregate(spark, plan, configure
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "md5(string(id))")
+    crowded = "if(id % 3 = 0, 0, id % 999) AS key"
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(crowded, "md5(string(id))")
     totals = spark.range(999).groupBy(F.col("id").alias("key")).count()
     assert "SortMergeJoin(skew=true)" in plan(lookup_join(rows, totals, ["key"]))
 

@@ -37,9 +37,9 @@ def test_exact_auc_counts_pairs_across_score_ranges(table, configure):
     rows += [("tied", None, 1), ("tied", 0.2, None), ("tied", 0.2, 2)]
     rows += [("one class", 0.3, 1), (None, None, 0)]
 
-    found = {name: rest for name, *rest in roc_auc(table(rows, SCORES), "score", "label", ["name"]).collect()}
+    found = roc_auc(table(rows, SCORES), "score", "label", ["name"]).collect()
 
-    assert found == {
+    assert {name: figures for name, *figures in found} == {
         "large": [labels.sum(), 3000 - labels.sum(), approx(auc(scores, labels), abs=1e-12)],
         "tied": [2, 2, 0.875],
         "one class": [1, 0, None],

@@ -47,9 +47,17 @@ class Folder:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(Folder):
+    """A folder made here under a new random name, and removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/trapcast-scratch-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -39,8 +39,12 @@ class Inputs:
         return cls(*[table_path(data_dir, table) for table in tables])
 
     def open(self, spark: SparkSession, style: CsvStyle, audit: Audit) -> Dataset:
-        """The inputs as tables. CSV files are read in ``style``, with rejects going to ``audit``."""
-        paths = {"weather": self.weather, "trap_results": self.results, "trap_requests": self.requests}
+        """The inputs as tables. CSV files are read in ``style``, and rejects go to ``audit``."""
+        paths = {
+            "weather": self.weather,
+            "trap_results": self.results,
+            "trap_requests": self.requests,
+        }
 
         def load(table: str) -> DataFrame:
             if table == "stations":

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.audit import Audit
 from trapcast.operators.day_offsets import within_reach
+from trapcast.operators.fill import fill_days_from_peers
 from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import apply_updates
 from trapcast.operators.ordering import number_rows
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS, revise_lagged_features
-from trapcast.plans.weather import latest_reports, peer_filled_readings, reports_bearing_on
+from trapcast.plans.weather import FORECAST_TRACE, latest_reports, reports_bearing_on, typed_reports
 from trapcast.runtime import materialize
 from trapcast.schema import LABEL, LAGGED_MEASURES, STATION_DAY
 from trapcast.sources.csv_layouts import BY_HEADER, as_observations
@@ -27,14 +26,13 @@ def yearly_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition="obs_year")
 
 
-def _created(table: StoredTable, first_rows: Callable[[], DataFrame]) -> StoredTable:
-    return table if table.exists() else table.replace(first_rows())
-
-
 def open_results_table(results: DataFrame, path: str) -> StoredTable:
     """The stored results at ``path``. A new table starts as ``results``, from no known file."""
-    origin = ("string(NULL) AS file_name", "bigint(NULL) AS line_no")
-    return _created(StoredTable(results.sparkSession, path), lambda: results.selectExpr("*", *origin))
+    table = StoredTable(results.sparkSession, path)
+    if not table.exists():
+        origin = ("string(NULL) AS file_name", "bigint(NULL) AS line_no")
+        table.replace(results.selectExpr("*", *origin))
+    return table
 
 
 def append_result_lines(table: StoredTable, lines: DataFrame, audit: Audit) -> None:
@@ -49,10 +47,10 @@ def append_result_lines(table: StoredTable, lines: DataFrame, audit: Audit) -> N
 
 def open_weather_table(reports: DataFrame, path: str) -> StoredTable:
     """The stored weather at ``path``. A new table starts with each station-day's last report."""
-    return _created(
-        yearly_table(reports.sparkSession, path),
-        lambda: latest_reports(reports).withColumn("obs_year", F.year("obs_date")),
-    )
+    table = yearly_table(reports.sparkSession, path)
+    if not table.exists():
+        table.replace(latest_reports(reports).withColumn("obs_year", F.year("obs_date")))
+    return table
 
 
 def merge_weather_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
@@ -70,8 +68,11 @@ def merge_weather_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
 
 def open_lagged_table(data: Dataset, path: str) -> StoredTable:
     """The stored lagged features at ``path``. A new table is built from all the results."""
-    columns = ("result_id", *STATION_DAY, "obs_year", "features", LABEL)
-    return _created(yearly_table(data.spark, path), lambda: data.lagged(data.results).select(*columns))
+    table = yearly_table(data.spark, path)
+    if not table.exists():
+        columns = ("result_id", *STATION_DAY, "obs_year", "features", LABEL)
+        table.replace(data.lagged(data.results).select(*columns))
+    return table
 
 
 def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame) -> DataFrame:
@@ -82,9 +83,8 @@ def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame)
     """
     reports = latest_reports(reports_bearing_on(data.weather, data.stations, updates))
     merged = apply_updates(reports, latest_reports(updates, "update_id"), STATION_DAY)
-    revised = materialize(
-        peer_filled_readings(merged.withColumn("reading_id", F.lit(0)), data.stations, LAGGED_MEASURES)
-    )
+    readings = typed_reports(merged, LAGGED_MEASURES, FORECAST_TRACE)
+    revised = materialize(fill_days_from_peers(readings, data.stations, LAGGED_MEASURES))
     days_later = [-offset for offset in LAGGED_OFFSETS]
     candidates = table.read().where(within_reach(revised, days_later))
     changed = materialize(revise_lagged_features(candidates, revised))

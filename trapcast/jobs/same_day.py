@@ -1,4 +1,4 @@
-"""The same-day job: how well do a catch's size, species and that day's weather predict the virus?"""
+"""The same-day job: predict the virus from a catch's size, its species and that day's weather."""
 
 from __future__ import annotations
 
@@ -25,7 +25,12 @@ HOLDOUT_SHARE = 0.2
 
 
 def run(
-    spark: SparkSession, inputs: Inputs, output: str, *, strict: bool = False, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str,
+    *,
+    strict: bool = False,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Fit the twelve-feature model on 80% of the labelled rows, and score all of them.
 

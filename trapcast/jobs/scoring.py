@@ -11,6 +11,7 @@ from trapcast.audit import Audit
 from trapcast.functions.numeric import decide
 from trapcast.jobs.inputs import Inputs
 from trapcast.models.linear import LinearModel
+from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_FEATURES
 from trapcast.runtime import concurrently, materialize
 from trapcast.sources.csv_layouts import BY_HEADER, BY_POSITION
@@ -68,7 +69,12 @@ def score(features: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def write_predictions(
-    features: DataFrame, model: LinearModel, output: str, *, single_file: bool = False, below: bool = False
+    features: DataFrame,
+    model: LinearModel,
+    output: str,
+    *,
+    single_file: bool = False,
+    below: bool = False,
 ) -> DataFrame:
     """Score requests, write both prediction files, and return ``probability`` and ``predicted``."""
     scored = score(features, model)
@@ -76,7 +82,9 @@ def write_predictions(
         features.sparkSession,
         [
             lambda: write_probabilities(scored, f"{output}/probabilities", single_file=single_file),
-            lambda: write_decisions(scored, f"{output}/decisions", below=below, single_file=single_file),
+            lambda: write_decisions(
+                scored, f"{output}/decisions", below=below, single_file=single_file
+            ),
         ],
     )
     return scored.withColumn("predicted", decide(F.col("probability")))

@@ -6,6 +6,7 @@ import math
 import pickle
 from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -162,7 +163,7 @@ class TrainingSet:
             return totals
 
         def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_parcel(combined(pair for block in _unpack(batches) for pair in measure(block)))
+            yield _to_parcel(combined(chain.from_iterable(map(measure, _unpack(batches)))))
 
         def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _to_parcel(combined(_from_partials(batches)))
@@ -176,7 +177,9 @@ class TrainingSet:
             )
         return combined(_from_partials(partials.toArrow().to_batches()))
 
-    def score(self, scores: Callable[[Block], Iterable[tuple[int, np.ndarray | None]]]) -> DataFrame:
+    def score(
+        self, scores: Callable[[Block], Iterable[tuple[int, np.ndarray | None]]]
+    ) -> DataFrame:
         """The examples with a ``model_no`` and its ``score`` in place of their features.
 
         ``scores`` gives, for a block, the number and the scores of each model that applies to it;

@@ -71,7 +71,8 @@ class Design(NamedTuple):
         weighted_own = self.own * weights[:, None]
         rooted_shared = self.shared * np.sqrt(self._per_run(weights))[:, None]
         mixed = self._per_run(weighted_own).T @ self.shared
-        gram = np.block([[weighted_own.T @ self.own, mixed], [mixed.T, rooted_shared.T @ rooted_shared]])
+        own, shared = weighted_own.T @ self.own, rooted_shared.T @ rooted_shared
+        gram = np.block([[own, mixed], [mixed.T, shared]])
         place = np.argsort(np.argsort(self.is_shared, kind="stable"))
         return gram.take(place, axis=0).take(place, axis=1)
 

@@ -23,8 +23,8 @@ from trapcast.models.newton import NewtonSearch, loss_terms
 from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize, small_table
 
-# The most feature values, 8 MB of them, that one task fits on its own.
-MAX_VALUES_PER_TASK = 2**20
+# The most feature values, 32 MB of them, that one task fits on its own.
+MAX_VALUES_PER_TASK = 2**22
 
 _GROUPS_PER_PASS = 1000
 _FIT_SCHEMA = "fold bigint, objective double, coefficients array<double>"
@@ -45,9 +45,8 @@ def fit_by_group(
     the intercept first. The last two are null for a group with only one class.
     """
     labelled = examples(rows, key, label, F.col(group))
-    sizes = materialize(
-        labelled.groupBy("fold").agg(F.expr("count(*) AS row_count"), F.expr("sum(label) AS positives"))
-    )
+    counts = (F.expr("count(*) AS row_count"), F.expr("sum(label) AS positives"))
+    sizes = materialize(labelled.groupBy("fold").agg(*counts))
 
     def fit_in_task(table: pa.Table) -> pa.Table:
         objective, coefficients = _fit_one(table, loss_factor)
@@ -69,8 +68,8 @@ def fit_by_group(
 
 def score_by_group(rows: DataFrame, models: DataFrame, group: str, width: int) -> DataFrame:
     """Add each row's ``probability`` under its group's stored model; null without a model."""
-    terms = [f"features[{index}] * coefficients[{index + 1}]" for index in range(width)]
-    probability = F.expr(probability_sql(["coefficients[0]", *terms]))
+    terms = [f"get(features, {index}) * get(coefficients, {index + 1})" for index in range(width)]
+    probability = F.expr(probability_sql(["get(coefficients, 0)", *terms]))
     joined = measured_join(rows, models.select(group, "coefficients"), [group])
     return joined.withColumn("probability", probability).drop("coefficients")
 

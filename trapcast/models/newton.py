@@ -59,7 +59,7 @@ class NewtonSearch:
         self._steps = 0
 
     def step(self, terms: np.ndarray) -> None:
-        """Move to the Newton point, or part of the way back if the last move raised the objective."""
+        """Move to the Newton point, or partly back if the last move raised the objective."""
         self._steps += 1
         if self._steps > MAX_STEPS or not np.isfinite(terms).all():
             raise ArithmeticError("logistic regression does not converge; check for huge features")

@@ -1,4 +1,4 @@
-"""A k-d tree held in plain arrays, with which a task finds the nearest site for a batch of points."""
+"""A k-d tree in plain arrays, with which a task finds the nearest sites of a batch of points."""
 
 from __future__ import annotations
 

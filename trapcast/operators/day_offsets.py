@@ -23,7 +23,7 @@ def within_reach(rows: DataFrame, offsets: Sequence[int], date: str = "obs_date"
 
     It is made of one range per calendar year of the rows, so Spark can push it down to a scan.
     """
-    days = rows.where(f"{date} IS NOT NULL").selectExpr(f"year({date}) AS year", f"unix_date({date}) AS day")
+    days = rows.selectExpr(f"year({date}) AS year", f"unix_date({date}) AS day").dropna()
     spans = sorted(days.groupBy("year").agg(F.min("day"), F.max("day")).drop("year").collect())
     if len(spans) > _MAX_DATE_RANGES:
         spans = [(spans[0][0], spans[-1][1])]

@@ -143,7 +143,8 @@ def estimate_from_mean(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """Each column's mean over its non-null values, or 0 for a column without any."""
-    return rows.selectExpr(*[f"coalesce(avg({name}), 0) AS {name}" for name in columns]).first().asDict()
+    means = rows.selectExpr(*[f"coalesce(avg({name}), 0) AS {name}" for name in columns])
+    return means.first().asDict()
 
 
 def fill_with_means(rows: DataFrame, means: Mapping[str, float]) -> DataFrame:

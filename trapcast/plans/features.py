@@ -65,7 +65,9 @@ def _around_days_sql(before: str, days: str, after: str = "") -> str:
     return f"flatten(concat(array({before}), {days}, array({after})))"
 
 
-def same_day_features(located: DataFrame, readings: DataFrame, species_flags: DataFrame) -> DataFrame:
+def same_day_features(
+    located: DataFrame, readings: DataFrame, species_flags: DataFrame
+) -> DataFrame:
     """Add the twelve unfilled :data:`SAME_DAY_FEATURES` as columns, and ``has_reading``."""
     with_weather = attach_same_day_readings(with_default_count(located), readings)
     return with_weather.join(species_flags, "species", "left")
@@ -90,7 +92,7 @@ def lacks_lagged_weather(features: str = "features") -> Column:
     return F.array_max(weather).isNull()
 
 
-def revise_lagged_features(stored: DataFrame, revised_readings: DataFrame) -> DataFrame:
+def revise_lagged_features(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The stored lagged rows that revised readings change, with new ``features``.
 
     Only the revised days' entries are replaced, so the rest of the weather is never read.
@@ -105,7 +107,7 @@ def revise_lagged_features(stored: DataFrame, revised_readings: DataFrame) -> Da
     )
     differences = "size(array_remove(zip_with(features, revised, (old, new) -> old <=> new), true))"
     return (
-        attach_day_offsets(stored, revised_readings, LAGGED_OFFSETS, LAGGED_MEASURES, pad_absent=False)
+        attach_day_offsets(stored, revisions, LAGGED_OFFSETS, LAGGED_MEASURES, pad_absent=False)
         .where("exists(days, day -> day IS NOT NULL)")
         .transform(computed_once, f"{revised} AS revised")
         .withColumn("changed_entries", F.expr(differences))
@@ -142,12 +144,13 @@ def yearly_feature_summary(features: DataFrame) -> DataFrame:
         F.expr(f"count_if({LABEL} IN (0, 1)) AS labelled"),
         F.expr(f"count_if({LABEL} = 1) AS positives"),
     )
+    in_order = "sort_array(collect_list(struct(feature_no, mean_value)))"
     entries = (
         feature_moments(features, by=["obs_year"])
         .groupBy("obs_year")
         .agg(
             F.expr("sum(null_count) AS null_entries"),
-            F.expr("sort_array(collect_list((feature_no, mean_value))).mean_value AS feature_means"),
+            F.expr(f"{in_order}.mean_value AS feature_means"),
         )
     )
     return counts.join(entries, "obs_year")

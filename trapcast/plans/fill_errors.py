@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from trapcast.operators.fill import estimate_from_mean, estimate_from_neighbours, estimate_from_peers
+from trapcast.operators import fill
 from trapcast.plans.weather import SEASON, latest_readings, with_district
 from trapcast.runtime import materialize
 from trapcast.schema import DISTRICT_DAY
@@ -24,9 +24,9 @@ def compare_fill_methods(
     listed = with_district(latest_readings(reports, measures), stations)
     readings = materialize(listed).selectExpr("*", "year(obs_date) AS obs_year")
     estimates = {
-        "mean": estimate_from_mean(readings, measures),
-        "peer": estimate_from_peers(readings, DISTRICT_DAY, "station", measures),
-        "interpolate": estimate_from_neighbours(readings, SEASON, "obs_date", measures),
+        "mean": fill.estimate_from_mean(readings, measures),
+        "peer": fill.estimate_from_peers(readings, DISTRICT_DAY, "station", measures),
+        "interpolate": fill.estimate_from_neighbours(readings, SEASON, "obs_date", measures),
     }
     errors = [_errors(method, rows, measures) for method, rows in estimates.items()]
     return reduce(DataFrame.unionByName, errors)

@@ -145,7 +145,9 @@ def attach_lagged_readings(
     )
 
 
-def weekly_district_summary(results: DataFrame, reports: DataFrame, stations: DataFrame) -> DataFrame:
+def weekly_district_summary(
+    results: DataFrame, reports: DataFrame, stations: DataFrame
+) -> DataFrame:
     """Catches, positives, mosquitos and the catch days' weather per district and week."""
     measures = ("tavg", "precip_total")
     catches = SiteIndex(stations).attach(whole_catches(results))

@@ -57,7 +57,8 @@ def typed_reports(
             return f"coalesce({decimal_sql(name)}, {traced}) AS {name}"
         return f"{decimal_sql(name)} AS {name}"
 
-    return reports.selectExpr(*STATION_DAY, "reading_id", *map(number, measures))
+    keys = [name for name in (*STATION_DAY, "reading_id") if name in types]
+    return reports.selectExpr(*keys, *map(number, measures))
 
 
 def latest_readings(
@@ -105,8 +106,10 @@ def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(stations.select("station", "district"), "station")
 
 
-def reports_bearing_on(reports: DataFrame, stations: DataFrame, station_days: DataFrame) -> DataFrame:
-    """The reports that peer filling needs for some station-days: those of the same district-days."""
+def reports_bearing_on(
+    reports: DataFrame, stations: DataFrame, station_days: DataFrame
+) -> DataFrame:
+    """The reports that peer filling needs for some station-days: those of their districts."""
     district_days = with_district(station_days, stations).select(*DISTRICT_DAY).distinct()
     peers = district_days.join(stations, "district").select(*STATION_DAY)
     return measured_join(reports, materialize(peers), STATION_DAY, "left_semi")
@@ -128,10 +131,11 @@ def readings_by_district_day(
         F.array_except("station_slots", "reporting.station"),
         lambda station: _slot(station, measures, reported=False),
     )
+    arrays = [f"slots.{name}" for name in ("reported", *measures)]
     return (
         lookup_join(days, rosters, ["district"])
         .withColumn("slots", F.sort_array(F.concat("reporting", silent)))
-        .select(*DISTRICT_DAY, "station_slots", *[f"slots.{name}" for name in ("reported", *measures)])
+        .select(*DISTRICT_DAY, "station_slots", *arrays)
     )
 
 

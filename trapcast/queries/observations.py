@@ -28,10 +28,9 @@ def same_day_weather(
 ) -> DataFrame:
     """Each result with its nearest station's unfilled reading of the same day."""
     data = Dataset.from_folder(spark, data_dir)
-    reports = data.weather_around(data.results, [0])
-    attached = observations.attach_same_day_readings(
-        data.locate(data.results), latest_readings(reports, SAME_DAY_MEASURES), on_missing=on_missing
-    )
+    readings = latest_readings(data.weather_around(data.results, [0]), SAME_DAY_MEASURES)
+    located = data.locate(data.results)
+    attached = observations.attach_same_day_readings(located, readings, on_missing=on_missing)
     return attached.select("result_id", "station", "has_reading", *SAME_DAY_MEASURES)
 
 

@@ -64,7 +64,8 @@ def score_requests(
 ) -> DataFrame:
     """Write every request's probability under the saved model, and return the file's rows."""
     output = output or fresh_folder(spark, "probabilities")
-    written = write_probabilities(_scored_requests(spark, data_dir), output, single_file=single_file)
+    scored = _scored_requests(spark, data_dir)
+    written = write_probabilities(scored, output, single_file=single_file)
     return written.read().toDF("request_id", "probability")
 
 

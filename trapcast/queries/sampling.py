@@ -56,8 +56,8 @@ def head_rows(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFr
     data = Dataset.from_folder(spark, data_dir)
     results = labelled(data.results).select("result_id", *CATCH, "latitude", "longitude", LABEL)
     head = materialize(data.locate(first_rows(results, "result_id", count, "row_no")))
-    offset = F.explode(F.lit(list(LAGGED_OFFSETS)))
-    needed = head.withColumn("offset", offset).withColumn("obs_date", F.date_add("obs_date", "offset"))
+    days = F.array(*[F.date_add("obs_date", offset) for offset in LAGGED_OFFSETS])
+    needed = head.select("station", F.explode(days).alias("obs_date"))
     reports = reports_bearing_on(data.weather, data.stations, needed)
     readings = peer_filled_readings(reports, data.stations, LAGGED_MEASURES)
     features = lagged_features(head, readings, data.species_flags)

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from a data folder. Each returns its table once it has caught up."""
+"""The streaming jobs, backfilled from a data folder. Each returns its finished table."""
 
 from __future__ import annotations
 
@@ -68,7 +68,8 @@ def stream_merge_catches(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive batches per trap and week, kept current as results arrive."""
     results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
-    return traps.weekly_positives(results, fresh_folder(spark, "weeks"), _PERIOD).catch_up().result()
+    job = traps.weekly_positives(results, fresh_folder(spark, "weeks"), _PERIOD)
+    return job.catch_up().result()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trapcast.filesystem import Folder
+from trapcast.filesystem import TemporaryFolder
 
 T = TypeVar("T")
 
+_current_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scratch", default=None)
+
 
 @functools.cache
 def _single_machine_folder() -> str:
@@ -44,11 +47,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trapcast-{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
-    path = fresh_folder(spark, "scratch")
-    Folder(spark, path).create_temporary()
-    return path
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path for intermediate files, which last until the application ends at most."""
+    folder = _current_scratch.get() or TemporaryFolder(spark, shared_folder(spark))
+    return f"{folder.path}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop this thread's intermediate files at the block's end, so that a stream leaves none."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _current_scratch.set(folder)
+    try:
+        yield
+    finally:
+        _current_scratch.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -57,7 +71,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and push filters down.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

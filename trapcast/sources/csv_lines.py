@@ -67,8 +67,8 @@ def write_files(lines: DataFrame, folder: str) -> None:
     A file whose first line was not archived starts with an empty one, so that no record is taken
     for its header.
     """
-    first_line = F.coalesce(F.max(F.when(F.col("line_no") == 1, F.col("line_text"))), F.lit(""))
-    headers = lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), first_line.alias("line_text"))
+    first_line = F.expr("coalesce(max(if(line_no = 1, line_text, NULL)), '') AS line_text")
+    headers = lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), first_line)
     (
         headers.unionByName(lines.where("line_no > 1"))
         .repartitionByRange("file_name", "line_no")

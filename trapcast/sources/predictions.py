@@ -32,7 +32,12 @@ def write_probabilities(scored: DataFrame, path: str, *, single_file: bool = Fal
 
 
 def write_decisions(
-    scored: DataFrame, path: str, *, cut: float = 0.5, below: bool = False, single_file: bool = False
+    scored: DataFrame,
+    path: str,
+    *,
+    cut: float = 0.5,
+    below: bool = False,
+    single_file: bool = False,
 ) -> StoredTable:
     """Replace the output at ``path`` by ``True`` above the cut, or ``below`` it, else ``False``."""
     decision = decide(F.col("probability"), cut, below=below)

@@ -28,6 +28,7 @@ from trapcast.filesystem import Folder
 class _Manifest:
     version: int = 0
     schema: dict | None = None
+    partition: str | None = None
     folders: list[str] = field(default_factory=list)
     last_batch: int = -1
 
@@ -116,6 +117,8 @@ class StoredTable:
         combine: Callable[[list[str], list[str]], list[str]],
     ) -> StoredTable:
         current = self._manifest()
+        if current.version and current.partition != self.partition:
+            raise ValueError(f"{self.path} is divided by {current.partition}, not {self.partition}")
         if batch_id is not None and batch_id <= current.last_batch:
             return self
         version = current.version + 1
@@ -123,6 +126,7 @@ class StoredTable:
         manifest = _Manifest(
             version=version,
             schema=rows.schema.jsonValue(),
+            partition=self.partition,
             folders=combine(current.folders, written),
             last_batch=current.last_batch if batch_id is None else batch_id,
         )

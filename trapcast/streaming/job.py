@@ -9,6 +9,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trapcast.runtime import short_lived_scratch
 from trapcast.schema import TABLE_SCHEMAS
 from trapcast.sources.csv_lines import locate_lines
 from trapcast.sources.store import StoredTable
@@ -30,7 +31,8 @@ def table_stream(
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files landing in a folder. A file must appear whole, by a rename."""
-    return locate_lines(spark.readStream.options(**_batch_size(files_per_batch)).text(folder), folder)
+    text = spark.readStream.options(**_batch_size(files_per_batch)).text(folder)
+    return locate_lines(text, folder)
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, int]:
@@ -52,7 +54,12 @@ class StreamJob:
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.source.writeStream.foreachBatch(self.process)
+
+        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(batch.sparkSession):
+                self.process(batch, batch_id)
+
+        writer = self.source.writeStream.foreachBatch(process_and_tidy)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -72,7 +79,9 @@ class StreamJob:
 class PeriodTable:
     """A stored table divided by the week, month or year of one of its date columns."""
 
-    def __init__(self, spark: SparkSession, path: str, period: Period, date: str = "obs_date") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, period: Period, date: str = "obs_date"
+    ) -> None:
         self.stored = StoredTable(spark, path, partition=f"in_{period}")
         self._period = f"trunc({date}, '{period}') AS {self.stored.partition}"
 
@@ -100,5 +109,5 @@ class PeriodTable:
         ``periods`` must include those of the rows, which are the default.
         """
         if self.stored.exists():
-            rows = rows.unionByName(self.read(self.periods_of(rows) if periods is None else periods))
+            rows = rows.unionByName(self.read(periods or self.periods_of(rows)))
         self.replace(combine(rows), batch_id)

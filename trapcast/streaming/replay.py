@@ -11,7 +11,8 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.runtime import scratch_folder
+from trapcast.filesystem import TemporaryFolder
+from trapcast.runtime import scratch_path, shared_folder
 from trapcast.sources.csv_lines import locate_lines, write_files
 from trapcast.sources.tables import read_table
 from trapcast.streaming.job import StreamJob, table_stream
@@ -31,7 +32,7 @@ def replay_table(
     ``without`` names columns that the job does not read, which are then not copied.
     """
     rows = read_table(spark, data_dir, table).drop(*without)
-    landing = f"{scratch_folder(spark)}/{table}"
+    landing = scratch_path(spark)
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(landing)
     files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
     return table_stream(spark, landing, table, math.ceil(files / deliveries)).drop(*without)
@@ -42,7 +43,7 @@ def replay_files(
 ) -> StreamJob:
     """Land archived files whole, a delivery at a time, resuming a job on their lines after each."""
     spark = lines.sparkSession
-    landing = scratch_folder(spark)
+    landing = TemporaryFolder(spark, shared_folder(spark)).path
     text = spark.readStream.schema("value string, file_name string").text(landing)
     job = define_job(locate_lines(text, landing))
     for delivery in range(deliveries):

@@ -21,7 +21,7 @@ from trapcast.streaming.job import BatchId, Period, PeriodTable, StreamJob
 
 
 def ingest_result_files(lines: DataFrame, output: str) -> StreamJob:
-    """Load result files into ``results`` and ``quarantine``, with a ``ledger`` row for each file."""
+    """Load result files into ``results`` and ``quarantine``, with a ``ledger`` row per file."""
     spark = lines.sparkSession
     results, quarantine, ledger = (
         StoredTable(spark, f"{output}/{name}") for name in ("results", "quarantine", "ledger")

@@ -61,7 +61,11 @@ def peer_filled_weather(
 
 
 def results_with_weather(
-    results: DataFrame, reports: DataFrame, stations: DataFrame, output: str, period: Period = "week"
+    results: DataFrame,
+    reports: DataFrame,
+    stations: DataFrame,
+    output: str,
+    period: Period = "week",
 ) -> StreamJob:
     """Keep every result joined to its nearest station's last report of the same day.
 
