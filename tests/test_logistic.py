@@ -69,9 +69,9 @@ def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, monkeypat
     rows = as_table(table, features, labels, parts).repartition(5)
     expected = Logistic(features[parts != 2], labels[parts != 2], 10, "filled")
 
-    with as_training_set(rows) as training:
-        [model] = fit_logistic(training, [(SETTING, [0, 1])])
-        predicted = predict(training, [(model, training.folds)]).toArrow().sort_by("row_id")
+    training = as_training_set(rows)
+    [model] = fit_logistic(training, [(SETTING, [0, 1])])
+    predicted = predict(training, [(model, training.folds)]).toArrow().sort_by("row_id")
 
     assert model.coefficients == approx(expected.coefficients, abs=1e-6)
     assert model.coefficients[3:].tolist() == [0, 0]
@@ -85,21 +85,14 @@ def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, monkeypat
 
 def test_the_optimum_is_the_one_that_mllib_approaches(table, sample):
     features, labels, _ = sample
-    with as_training_set(as_table(table, features, labels, 0 * labels).coalesce(1)) as training:
-        [model] = fit_logistic(training, [(SETTING, [0])])
-        scaled = training.scaled_rows(model.scaling)
-        estimator = LogisticRegression(regParam=1 / (10 * 600), standardization=False, tol=1e-10)
-        theirs = estimator.fit(scaled.withColumn("features", array_to_vector(scaled.features)))
+    training = as_training_set(as_table(table, features, labels, 0 * labels).coalesce(1))
+    [model] = fit_logistic(training, [(SETTING, [0])])
+    scaled = training.scaled_rows(model.scaling)
+    estimator = LogisticRegression(regParam=1 / (10 * 600), standardization=False, tol=1e-10)
+    theirs = estimator.fit(scaled.withColumn("features", array_to_vector(scaled.features)))
     assert model.coefficients == approx([theirs.intercept, *theirs.coefficients], abs=1e-4)
 
 
-def test_a_fit_survives_the_loss_of_its_cached_blocks(spark, table, sample):
-    with as_training_set(as_table(table, *sample).coalesce(2)) as training:
-        spark.catalog.clearCache()
-        [model] = fit_logistic(training, [(SETTING, training.folds)])
-    assert model.objective == approx(Logistic(*sample[:2], 10, "filled").objective)
-
-
 @pytest.mark.parametrize("seed", range(6))
 def test_the_search_converges_despite_outliers_and_separable_classes(seed):
     draw = np.random.default_rng(seed)
@@ -115,8 +108,8 @@ def test_the_search_converges_despite_outliers_and_separable_classes(seed):
 def test_a_fold_has_no_auc_if_either_side_lacks_a_class(table, sample):
     features, labels, parts = sample
     rows = as_table(table, features, labels * (parts == 0), parts).coalesce(1)
-    with as_training_set(rows) as training:
-        aucs, [refit] = validate_logistic(training, [SETTING], refit=True)
+    training = as_training_set(rows)
+    aucs, [refit] = validate_logistic(training, [SETTING], refit=True)
     assert aucs == [{0: None, 1: None, 2: None}]
     assert refit.coefficients is not None
 

@@ -64,3 +64,18 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, plan, configure):
     wide = narrow.withColumn("note", F.lit("x" * 100))
     assert "Broadcast" in plan(measured_join(rows, narrow, ["id"], max_broadcast_bytes=1000))
     assert "Broadcast" not in plan(measured_join(rows, wide, ["id"], max_broadcast_bytes=1000))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_a_mass_of_copies_and_changes_no_row(spark, configure, how):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    keys = "CASE id % 3 WHEN 0 THEN 5 WHEN 1 THEN NULL ELSE int(id % 1000) END AS key"
+    rows, table = spark.range(1_500_000).selectExpr("id", keys), spark.range(900).toDF("key")
+
+    def checksums(joined: DataFrame) -> list:
+        return joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()
+
+    _, sizes, sums = zip(*checksums(lookup_join(rows, table, ["key"], how, salt_by="id")))
+    _, plain_sizes, plain_sums = zip(*checksums(rows.join(table, "key", how)))
+    assert (sum(sizes), sum(sums)) == (sum(plain_sizes), sum(plain_sums))
+    assert max(sizes) < 1_500_000 / 4

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from trapcast.audit import Audit
 from trapcast.operators.ordering import number_rows
 from trapcast.plans.dataset import Dataset
-from trapcast.runtime import concurrently
 from trapcast.sources.csv_layouts import CsvStyle, as_observations
 from trapcast.sources.csv_lines import read_lines
 from trapcast.sources.csv_records import LINE
@@ -67,13 +66,5 @@ def table_from_lines(lines: DataFrame, table: str, style: CsvStyle, audit: Audit
         "trap_results": (style.results, "result_id"),
         "trap_requests": (style.requests, "request_id"),
     }[table]
-    parsed = parse(lines)
-    records = parsed.accepted if table == "weather" else as_observations(parsed.accepted)
-    numbered, _ = concurrently(
-        lines.sparkSession,
-        [
-            lambda: number_rows(records, LINE, position),
-            lambda: parsed.quarantine(audit, f"rejected_{table}_lines"),
-        ],
-    )
-    return numbered
+    records = parse(lines).quarantine(audit, f"rejected_{table}_lines")
+    return number_rows(records if table == "weather" else as_observations(records), LINE, position)

@@ -71,8 +71,8 @@ def run(
 def fit_and_save(data: Dataset, path: str) -> DataFrame:
     """Fit the lagged model on all labelled rows, save it at ``path`` and return its terms."""
     rows = examples(data.lagged(labelled(data.results)), "result_id", LABEL, F.lit(TRAIN))
-    with TrainingSet(rows, len(LAGGED_FEATURES)) as training:
-        [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
+    training = TrainingSet(rows, len(LAGGED_FEATURES))
+    [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
     return model.save(data.spark, path, LAGGED_FEATURES)
 
 
@@ -81,8 +81,8 @@ def _validate_and_refit(
 ) -> tuple[LogisticModel, float | None]:
     held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
     fits = [(LAGGED_MODEL, [TRAIN]), (LAGGED_MODEL, [TRAIN, HOLDOUT])]
-    with TrainingSet(examples(results, "result_id", LABEL, held_out), len(LAGGED_FEATURES)) as rows:
-        trial, model = fit_logistic(rows, fits)
-        validated = predict(rows, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
-        holdout = report(roc_auc(validated, "score", "label", ["split"]), report_path).first()
+    rows = TrainingSet(examples(results, "result_id", LABEL, held_out), len(LAGGED_FEATURES))
+    trial, model = fit_logistic(rows, fits)
+    validated = predict(rows, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
+    holdout = report(roc_auc(validated, "score", "label", ["split"]), report_path).first()
     return model, holdout.auc if holdout else None

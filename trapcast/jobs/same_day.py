@@ -63,13 +63,13 @@ def run(
 def _fit_and_score(table: DataFrame, seed: int, output: str) -> DataFrame:
     spark = table.sparkSession
     held_out = exact_holdout(table, "result_id", HOLDOUT_SHARE, seed)
-    with TrainingSet(examples(table, "result_id", LABEL, held_out), len(SAME_DAY_FEATURES)) as rows:
-        [model] = fit_logistic(rows, [(SAME_DAY_MODEL, [TRAIN])])
-        model.save(spark, f"{output}/model", SAME_DAY_FEATURES)
-        scored = predict(rows, [(model, [TRAIN, HOLDOUT])]).select(
-            F.col("row_id").alias("result_id"),
-            F.col("label").alias(LABEL),
-            split_name(F.col("fold") == HOLDOUT).alias("split"),
-            F.col("score").alias("probability"),
-        )
-        return StoredTable(spark, f"{output}/predictions").replace(scored).read()
+    rows = TrainingSet(examples(table, "result_id", LABEL, held_out), len(SAME_DAY_FEATURES))
+    [model] = fit_logistic(rows, [(SAME_DAY_MODEL, [TRAIN])])
+    model.save(spark, f"{output}/model", SAME_DAY_FEATURES)
+    scored = predict(rows, [(model, [TRAIN, HOLDOUT])]).select(
+        F.col("row_id").alias("result_id"),
+        F.col("label").alias(LABEL),
+        split_name(F.col("fold") == HOLDOUT).alias("split"),
+        F.col("score").alias("probability"),
+    )
+    return StoredTable(spark, f"{output}/predictions").replace(scored).read()

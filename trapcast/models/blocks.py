@@ -1,4 +1,4 @@
-"""Labelled rows cached as small matrices, for algorithms that pass over them many times."""
+"""Labelled rows stored as small matrices, for algorithms that pass over them many times."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trapcast.models.design import Design, dense_matrix
 from trapcast.operators.scaling import Scaling
+from trapcast.runtime import materialize
 
 T = TypeVar("T")
 
@@ -23,7 +24,6 @@ T = TypeVar("T")
 TRAIN, HOLDOUT = 0, 1
 
 _VALUES_PER_BLOCK = 2**20
-_BYTES_PER_TASK = 2**29
 _PARTIALS_PER_MERGE = 16
 
 # A fixed layout cannot depend on the cluster, so its number of partitions follows from these.
@@ -33,6 +33,15 @@ _FEWEST_TASKS = 8
 
 _PARCEL_SCHEMA = "size bigint, content binary"
 
+# Parcels are large and already compressed. Small row groups let a large file be read in parallel.
+_PARCEL_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**22),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.statistics.truncate.length": "16",
+}
+
 
 class Block(NamedTuple):
     """Some rows of one fold."""
@@ -93,19 +102,27 @@ def examples(
 
 
 class TrainingSet:
-    """The rows of :func:`examples`, packed and cached until the ``with`` block ends.
+    """The rows of :func:`examples`, packed into blocks and stored in the shared folder.
+
+    Packing happens once; a later pass then copies whole blocks to NumPy instead of converting row
+    by row. The blocks are a small fraction of the rows' size, and outlive any executor.
 
-    Packing happens once; a later pass then copies whole blocks to NumPy instead of converting
-    row by row. The cache keeps its lineage, so blocks lost with an executor are rebuilt.
+    With ``partitions`` the rows are first arranged by their ids alone; see :meth:`in_fixed_order`.
     """
 
-    def __init__(self, rows: DataFrame, width: int) -> None:
+    def __init__(self, rows: DataFrame, width: int, partitions: int | None = None) -> None:
         self.spark = rows.sparkSession
         self.width = width
-        self._cached = rows.mapInArrow(_pack, _PARCEL_SCHEMA)
-        self._blocks = self._cached
-        self._tasks = 0
-        self._summaries: dict[int, Summary] = {}
+        self._partitions = partitions
+        if partitions:
+            rows = rows.repartition(partitions, "row_id").sortWithinPartitions("fold", "row_id")
+        packed = rows.mapInArrow(_pack, _PARCEL_SCHEMA).selectExpr(
+            "*", "spark_partition_id() AS origin", "monotonically_increasing_id() AS serial"
+        )
+        self._blocks = materialize(packed, **_PARCEL_FILE_OPTIONS)
+        self._tasks = self._blocks.rdd.getNumPartitions()
+        found = self.aggregate(lambda block: [(block.fold, _summarise(block))], _merge)
+        self._summaries = {fold: Summary(*found[fold]) for fold in sorted(found)}
 
     @classmethod
     def in_fixed_order(cls, rows: DataFrame, width: int, row_count: int) -> TrainingSet:
@@ -114,28 +131,7 @@ class TrainingSet:
             math.ceil(8 * width * row_count / _BYTES_PER_SORT),
             min(row_count // _ROWS_WORTH_A_TASK + 1, _FEWEST_TASKS),
         )
-        ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("fold", "row_id")
-        return cls(ordered, width)
-
-    def __enter__(self) -> TrainingSet:
-        self._cached.persist()
-        try:
-            self._tasks = self._cached.rdd.getNumPartitions()
-            found = self.aggregate(lambda block: [(block.fold, _summarise(block))], _merge)
-        except BaseException:
-            self._cached.unpersist()
-            raise
-        self._summaries = {fold: Summary(*found[fold]) for fold in sorted(found)}
-
-        # Each task returns a whole partial result, so later passes use no more than they need.
-        size = 8 * self.width * self.summary(self.folds).rows
-        enough = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-        if self._tasks > enough:
-            self._blocks, self._tasks = self._cached.coalesce(enough), enough
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._cached.unpersist()
+        return cls(rows, width, partitions)
 
     @property
     def folds(self) -> list[int]:
@@ -223,7 +219,11 @@ class TrainingSet:
                     }
                 )
 
-        return self._cached.mapInArrow(
+        blocks = self._blocks
+        if self._partitions:
+            blocks = blocks.repartitionById(self._partitions, "origin")
+            blocks = blocks.sortWithinPartitions("serial")
+        return blocks.mapInArrow(
             unpack_rows, "fold bigint, row_id bigint, label int, features array<double>"
         )
 

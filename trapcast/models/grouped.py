@@ -98,8 +98,8 @@ def _fit_across_tasks(
     labelled: DataFrame, groups: Sequence[int], width: int, loss_factor: float
 ) -> DataFrame:
     setting = LogisticSetting(loss_factor, Spread.NONE)
-    with TrainingSet(labelled.where(f"fold IN ({', '.join(map(str, groups))})"), width) as training:
-        models = fit_logistic(training, [(setting, [group]) for group in groups])
+    training = TrainingSet(labelled.where(f"fold IN ({', '.join(map(str, groups))})"), width)
+    models = fit_logistic(training, [(setting, [group]) for group in groups])
     fits = [(group, model.objective, _uncentered(model)) for group, model in zip(groups, models)]
     return materialize(small_table(labelled.sparkSession, fits, _FIT_SCHEMA))
 

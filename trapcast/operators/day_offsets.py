@@ -42,6 +42,7 @@ def attach_day_offsets(
     measures: Sequence[str],
     *,
     pad_absent: bool = True,
+    salt_by: str | None = None,
     site: str = "station",
     date: str = "obs_date",
 ) -> DataFrame:
@@ -49,7 +50,7 @@ def attach_day_offsets(
 
     ``readings`` holds one row per site and date. Offsets count calendar days, negative ones
     looking back. No other day stands in for an absent one: it gives an array of nulls, or a null
-    array without ``pad_absent``.
+    array without ``pad_absent``. ``salt_by`` names the rows' id, by which busy sites are spread.
 
     Readings are laid out day by day in one packet per site and stretch of days, together with the
     neighbouring days that the offsets reach, and each row cuts its days from one packet. A reading
@@ -76,7 +77,7 @@ def attach_day_offsets(
     )
     addressed = rows.selectExpr("*", f"{_stretch_start_sql(date, 0)} AS _stretch")
     days = f"coalesce({_cut_sql(layout, offsets, date)}, array_repeat({absent}, {len(offsets)}))"
-    joined = lookup_join(addressed, packets, [site, "_stretch"])
+    joined = lookup_join(addressed, packets, [site, "_stretch"], salt_by=salt_by)
     return joined.selectExpr(*rows.columns, f"{days} AS days")
 
 

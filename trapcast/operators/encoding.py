@@ -67,8 +67,10 @@ def dictionary_of(codes: DataFrame, column: str) -> DataFrame:
     )
 
 
-def attach_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+def attach_codes(
+    rows: DataFrame, codes: DataFrame, columns: Sequence[str], *, salt_by: str | None = None
+) -> DataFrame:
     """Add ``<column>_code`` for each column; it is null for a value without a code."""
     for column in columns:
-        rows = measured_join(rows, dictionary_of(codes, column), [column])
+        rows = measured_join(rows, dictionary_of(codes, column), [column], salt_by=salt_by)
     return rows

@@ -1,27 +1,45 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins of many rows to a table of unique keys that stay balanced when one key is crowded."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.runtime import small_table
+
+How = Literal["left", "inner", "left_semi", "left_anti"]
+
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+# A key with fewer rows than this is never worth salting, and a sample of this rate finds the rest.
+MIN_ROWS_PER_SALT = 50_000
+_SAMPLE_RATE = 0.01
+
 # Equal numbers hash alike only in the same type.
 _WIDEST = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: How = "left",
+    *,
+    salt_by: str | None = None,
 ) -> DataFrame:
-    """Join rows that may crowd on one key to a table that is too large to broadcast.
+    """Join to a table that is too large to broadcast.
 
     Adaptive execution splits a crowded partition only if both sides come straight from a
     shuffle, which a table just aggregated on ``keys`` does not. Joining on a hash of the keys as
     well gives it that shuffle, and gives the sort a cheap first key. The hint keeps Spark from
     broadcasting a derived table on the strength of its much smaller compressed source.
+
+    Adaptive execution goes by compressed bytes, so it overlooks a mass of near-identical rows.
+    Given the rows' id as ``salt_by``, crowded keys are also found by count and spread by that id.
     """
 
     def routed(side: DataFrame) -> DataFrame:
@@ -29,7 +47,47 @@ def lookup_join(
         widened = (f"{_WIDEST.get(types[key], '')}({key})" for key in keys)
         return side.selectExpr("*", f"xxhash64({', '.join(widened)}) AS _route")
 
-    return routed(rows).join(routed(table).hint("merge"), ["_route", *keys], how).drop("_route")
+    rows, table = routed(rows), routed(table)
+    if salt_by and (crowded := _crowded_routes(rows, salt_by)):
+        salts = F.broadcast(small_table(rows.sparkSession, crowded, "_route bigint, _salts int"))
+        rows = _salted(rows, salts, f"pmod(hash({salt_by}), nvl(_salts, 1))")
+        table = _salted(table, salts, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    return rows.join(table.hint("merge"), ["_route", *keys], how).drop("_route")
+
+
+def measured_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: How = "left",
+    *,
+    salt_by: str | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast a table that is cheap to compute and proves small; else use :func:`lookup_join`."""
+    if _size_in_bytes(table) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how, salt_by=salt_by)
+
+
+def _crowded_routes(rows: DataFrame, row_id: str) -> list[tuple[int, int]]:
+    """The routes that would fill over a quarter of a partition, each with the salts it needs.
+
+    The sample decides only where rows are sent. Every row is joined, whatever it finds.
+    """
+    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fewest = MIN_ROWS_PER_SALT * _SAMPLE_RATE
+    # Unlike DataFrame.sample, a draw by hash is pushed down to the scan.
+    sample = rows.where(f"xxhash64({row_id}) / pow(2, 64) + 0.5 < {_SAMPLE_RATE}")
+    counts = sample.rollup("_route").count()
+    largest = dict(counts.where(f"count > {fewest}").sort(F.desc("count")).take(shares + 1))
+    per_salt = max(largest.pop(None, 0) / shares, fewest)
+    return [(route, math.ceil(n / per_salt)) for route, n in largest.items() if n > per_salt]
+
+
+def _salted(side: DataFrame, salts: DataFrame, salt: str) -> DataFrame:
+    marked = side.join(salts, "_route", "left").selectExpr("*", f"{salt} AS _salt")
+    return marked.withColumn("_route", F.xxhash64("_route", "_salt")).drop("_salts", "_salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -42,16 +100,3 @@ def _size_in_bytes(table: DataFrame) -> int:
             sizes.append(f"coalesce(8L * array_size({name}), 0)")
     (total,) = table.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()
     return total
-
-
-def measured_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
-) -> DataFrame:
-    """Broadcast a table that is cheap to compute and proves small; else use :func:`lookup_join`."""
-    if _size_in_bytes(table) <= max_broadcast_bytes:
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup_join(rows, table, keys, how)

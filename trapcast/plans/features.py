@@ -20,6 +20,7 @@ from trapcast.operators.scaling import feature_moments
 from trapcast.plans.observations import (
     UNSPECIFIED_SPECIES,
     attach_same_day_readings,
+    id_column,
     labelled,
     whole_catches,
     with_default_count,
@@ -79,8 +80,9 @@ def lagged_features(located: DataFrame, readings: DataFrame, species_flags: Data
     ``readings`` are peer-filled. Only days before an observation affect it.
     """
     features = _around_days_sql(finite_array_sql(_PLACE), "days", finite_array_sql(FLAGS))
+    key = id_column(located)
     return (
-        attach_day_offsets(located, readings, LAGGED_OFFSETS, LAGGED_MEASURES)
+        attach_day_offsets(located, readings, LAGGED_OFFSETS, LAGGED_MEASURES, salt_by=key)
         .join(species_flags, "species", "left")
         .selectExpr(*located.columns, "year(obs_date) AS obs_year", f"{features} AS features")
     )
@@ -128,10 +130,11 @@ def centered_features(located: DataFrame, readings: DataFrame, codes: DataFrame)
     ``readings`` are gap-filled. The week after an observation is part of its features, so they
     suit the study of past seasons and not forecasting.
     """
-    encoded = attach_codes(with_default_count(located), codes, ENCODED_COLUMNS)
+    key = id_column(located)
+    encoded = attach_codes(with_default_count(located), codes, ENCODED_COLUMNS, salt_by=key)
     features = _around_days_sql(finite_array_sql(_CENTERED_BASE), "days")
     return (
-        attach_day_offsets(encoded, readings, CENTERED_OFFSETS, MEASURES)
+        attach_day_offsets(encoded, readings, CENTERED_OFFSETS, MEASURES, salt_by=key)
         .withColumns(calendar_parts(F.col("obs_date")))
         .selectExpr(*located.columns, "obs_year", f"{features} AS features")
     )
@@ -160,5 +163,5 @@ def catch_features(results: DataFrame) -> DataFrame:
     """Whole labelled catches with risk-ordered species and trap codes and a weight for size."""
     catches = materialize(labelled(whole_catches(results)).drop(*_PLACE, "batch_count"))
     codes = risk_rank_codes(catches, ENCODED_COLUMNS, LABEL)
-    encoded = attach_codes(catches, codes, ENCODED_COLUMNS)
+    encoded = attach_codes(catches, codes, ENCODED_COLUMNS, salt_by="result_id")
     return encoded.withColumn("row_weight", count_weight(F.col("num_mosquitos")))

@@ -36,6 +36,12 @@ def labelled(results: DataFrame) -> DataFrame:
     return results.where(is_labelled(LABEL))
 
 
+def id_column(observations: DataFrame) -> str | None:
+    """The name of the observations' id, if they have one."""
+    present = [name for name in ("result_id", "request_id") if name in observations.columns]
+    return present[0] if present else None
+
+
 def with_default_count(observations: DataFrame) -> DataFrame:
     """Give a table without ``num_mosquitos`` the default count; leave any other unchanged."""
     if "num_mosquitos" in observations.columns:
@@ -119,7 +125,8 @@ def attach_same_day_readings(
     if on_missing not in get_args(OnMissing):
         raise ValueError(f"on_missing must be one of {get_args(OnMissing)}, not {on_missing!r}")
     marked = readings.select(*STATION_DAY, F.lit(True).alias("has_reading"), *measures)
-    joined = lookup_join(located, marked, STATION_DAY).fillna({"has_reading": False})
+    joined = lookup_join(located, marked, STATION_DAY, salt_by=id_column(located))
+    joined = joined.fillna({"has_reading": False})
     if on_missing == "drop":
         return joined.where("has_reading")
     if on_missing == "fail":
@@ -140,7 +147,8 @@ def attach_lagged_readings(
     offsets = [-lag for lag in lags]
     names = [f"lag_{lag}" if lag >= 0 else f"lead_{-lag}" for lag in lags]
     reachable = readings.where(within_reach(located, offsets))
-    return attach_day_offsets(located, reachable, offsets, measures).selectExpr(
+    attached = attach_day_offsets(located, reachable, offsets, measures, salt_by=id_column(located))
+    return attached.selectExpr(
         *located.columns, *[f"days[{place}] AS {name}" for place, name in enumerate(names)]
     )
 
@@ -150,7 +158,7 @@ def weekly_district_summary(
 ) -> DataFrame:
     """Catches, positives, mosquitos and the catch days' weather per district and week."""
     measures = ("tavg", "precip_total")
-    catches = SiteIndex(stations).attach(whole_catches(results))
+    catches = SiteIndex(stations).attach(whole_catches(results).drop("result_id"))
     readings = peer_filled_readings(reports.where(within_reach(results, [0])), stations, measures)
     return (
         with_district(attach_same_day_readings(catches, readings, measures), stations)

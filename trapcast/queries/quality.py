@@ -8,6 +8,7 @@ from trapcast.audit import Audit
 from trapcast.plans import quality
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import CENTERED_OFFSETS
+from trapcast.runtime import materialize
 from trapcast.sources.tables import read_table, read_tables
 
 
@@ -46,8 +47,9 @@ def check_weather_cells(
 ) -> DataFrame:
     """Each station's cells counted by kind. The unreadable ones are quarantined with the audit."""
     reports = read_table(spark, data_dir, "weather")
-    (audit or Audit.lenient(spark)).check("unreadable_cells", quality.unreadable_cells(reports))
-    return quality.cell_profile(reports)
+    audit = audit or Audit.lenient(spark)
+    with audit.checking(unreadable_cells=quality.unreadable_cells(reports)):
+        return materialize(quality.cell_profile(reports))
 
 
 def check_weather_coverage(

@@ -65,14 +65,14 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute a result once and cut its lineage, in a way that survives lost executors.
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and push filters down.
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.options(**parquet_options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -72,8 +72,9 @@ class ParsedLines:
 
         A strict audit stops at a missing or unreadable value, but not at a misshapen line.
         """
-        audit.check(name, self.rejected, fatal=F.col("reason").rlike("^(missing|unreadable) "))
-        return self.accepted
+        stored = self.stored()
+        audit.check(name, stored.rejected, fatal=F.col("reason").rlike("^(missing|unreadable) "))
+        return stored.accepted
 
 
 def parse_by_position(lines: DataFrame, fields: Sequence[Field]) -> ParsedLines:
@@ -92,7 +93,8 @@ def parse_by_header(lines: DataFrame, fields: Sequence[Field]) -> ParsedLines:
     layouts = _headers(lines).selectExpr(
         "file_name", "size(names) AS _width", f"array({places}) AS _places"
     )
-    records = measured_join(split_records(lines), materialize(layouts), ["file_name"])
+    with_layout = measured_join(lines, materialize(layouts), ["file_name"], salt_by="line_no")
+    records = split_records(with_layout)
     return _convert(records, fields, [f"_places[{index}]" for index in range(len(fields))])
 
 
