@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import Logistic
-from trapcast.models import blocks
+from trapcast.models import parcels
 from trapcast.models.blocks import TrainingSet, examples
 from trapcast.models.design import Design
 from trapcast.models.grouped import fit_by_group, score_by_group
@@ -62,7 +62,7 @@ def test_a_design_behaves_like_its_plain_matrix(run_length):
 
 
 def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, monkeypatch, tmp_path):
-    monkeypatch.setattr(blocks, "_PARTIALS_PER_MERGE", 2)
+    monkeypatch.setattr(parcels, "_PARTIALS_PER_MERGE", 2)
     features, labels, parts = sample[0].copy(), *sample[1:]
     features[::5, 0] = np.nan
     features[parts != 2, 2] = np.nan

@@ -9,13 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
-from trapcast.operators.fill import (
-    column_means,
-    fill_days_from_peers,
-    fill_values_from_peers,
-    fill_with_means,
-    interpolate,
-)
+from trapcast.operators.fill import column_means, fill_with_means, interpolate
+from trapcast.operators.peers import PeerGroups
 from trapcast.plans.observations import attach_same_day_readings
 
 READINGS = "station bigint, obs_date date, a double, b double"
@@ -41,17 +36,29 @@ def test_interpolation_runs_by_position_within_each_series(table):
         assert [row.x for row in found if row.name == name] == expected
 
 
-def test_peers_donate_per_measure_and_never_across_groups_or_days(table):
+@pytest.mark.parametrize("bound", [100, 1], ids=["window", "aggregation"])
+def test_peers_donate_per_measure_and_never_across_groups_or_days(table, bound):
     sites = table([(1, 7), (2, 7), (3, 7), (4, 7), (5, 8)], "station bigint, district bigint")
+    peers = PeerGroups(sites, max_sites_per_window=bound)
     own = [(3, 3.0, 30.0), (2, 2.0, None), (1, None, None), (5, None, 50.0), (99, 9.0, 9.0)]
-    readings = table([(station, june(1), *values) for station, *values in own], READINGS)
-    expected = [(1, 2.0, 30.0), (2, 2.0, 30.0), (3, 3.0, 30.0), (5, None, 50.0)]
-
-    values = fill_values_from_peers(readings, sites, ["a", "b"]).drop("obs_date")
-    assert sorted(values.collect()) == expected
-    days = fill_days_from_peers(readings, sites, ["a", "b"]).collect()
-    assert {(row.station, row.a, row.b) for row in days} == {*expected, (4, 2.0, 30.0)}
-    assert [row.station for row in days if row.borrowed_row] == [4]
+    rows = [(station, june(1), *values) for station, *values in own] + [(3, june(2), 6.0, None)]
+    readings = table(rows, READINGS)
+
+    def by_day(result, *columns: str) -> dict:
+        found = result.select("station", F.day("obs_date"), *columns).collect()
+        assert len({row[:2] for row in found}) == len(found)
+        return {row[:2]: row[2:] for row in found}
+
+    filled = {(1, 1): (2, 30), (2, 1): (2, 30), (3, 1): (3, 30), (5, 1): (None, 50)}
+    filled[3, 2] = (6, None)
+    borrowed = {(4, 1): (2, 30)} | {(station, 2): (6, None) for station in (1, 2, 4)}
+    assert by_day(peers.fill_values(readings, ["a", "b"]), "a", "b") == filled
+    days = peers.fill_days(readings, ["a", "b"])
+    assert by_day(days.where("NOT borrowed_row"), "a", "b") == filled
+    assert by_day(days.where("borrowed_row"), "a", "b") == borrowed
+
+    estimates = by_day(peers.estimate(readings, ["a", "b"]), "a_estimate", "b_estimate")
+    assert (estimates[2, 1], estimates[3, 1], estimates[3, 2]) == ((3, 30), (2, None), (None, None))
 
 
 def test_means_are_not_truncated_and_an_empty_column_becomes_zero(table):

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from trapcast.audit import Audit
 from trapcast.operators.day_offsets import within_reach
-from trapcast.operators.fill import fill_days_from_peers
 from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import apply_updates
 from trapcast.operators.ordering import number_rows
+from trapcast.operators.peers import PeerGroups
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS, revise_lagged_features
 from trapcast.plans.weather import FORECAST_TRACE, latest_reports, reports_bearing_on, typed_reports
@@ -84,7 +84,7 @@ def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame)
     reports = latest_reports(reports_bearing_on(data.weather, data.stations, updates))
     merged = apply_updates(reports, latest_reports(updates, "update_id"), STATION_DAY)
     readings = typed_reports(merged, LAGGED_MEASURES, FORECAST_TRACE)
-    revised = materialize(fill_days_from_peers(readings, data.stations, LAGGED_MEASURES))
+    revised = materialize(PeerGroups(data.stations).fill_days(readings, LAGGED_MEASURES))
     days_later = [-offset for offset in LAGGED_OFFSETS]
     candidates = table.read().where(within_reach(revised, days_later))
     changed = materialize(revise_lagged_features(candidates, revised))

@@ -3,45 +3,31 @@
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import chain
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.models import parcels
 from trapcast.models.design import Design, dense_matrix
+from trapcast.models.summary import Summary
 from trapcast.operators.scaling import Scaling
 from trapcast.runtime import materialize
 
-T = TypeVar("T")
-
 # The folds that a held-out test gives when it is false and when it is true.
 TRAIN, HOLDOUT = 0, 1
 
 _VALUES_PER_BLOCK = 2**20
-_PARTIALS_PER_MERGE = 16
 
 # A fixed layout cannot depend on the cluster, so its number of partitions follows from these.
 _BYTES_PER_SORT = 2**27
 _ROWS_WORTH_A_TASK = 16_384
 _FEWEST_TASKS = 8
 
-_PARCEL_SCHEMA = "size bigint, content binary"
-
-# Parcels are large and already compressed. Small row groups let a large file be read in parallel.
-_PARCEL_FILE_OPTIONS = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.block.size": str(2**22),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.statistics.truncate.length": "16",
-}
-
 
 class Block(NamedTuple):
     """Some rows of one fold."""
@@ -52,52 +38,26 @@ class Block(NamedTuple):
     weights: np.ndarray
     design: Design
 
-
-class Summary(NamedTuple):
-    """Row counts and weights by label, and each feature's moments over its known values."""
-
-    class_rows: np.ndarray
-    class_weights: np.ndarray
-    known: np.ndarray
-    mean: np.ndarray
-    squared_deviations: np.ndarray
-
     @property
-    def rows(self) -> int:
-        """The number of rows."""
-        return int(self.class_rows.sum())
-
-    @property
-    def has_both_classes(self) -> bool:
-        """Whether each label has some weight, without which no classifier can be fitted."""
-        return bool((self.class_weights > 0).all())
-
-    def scaling(self, *, fill_first: bool) -> Scaling:
-        """Standardisation by these rows; ``fill_first`` takes deviations after mean filling."""
-        mean = np.where(self.known > 0, self.mean, np.nan)
-        spread_over = np.maximum(self.rows if fill_first else self.known, 1)
-        return Scaling.from_moments(mean, np.sqrt(self.squared_deviations / spread_over))
+    def features(self) -> np.ndarray:
+        """The plain feature matrix, with NaN for null."""
+        return self.design.dense()[:, 1:]
 
 
 def examples(
-    rows: DataFrame,
-    key: str,
-    label: str,
-    fold: Column,
-    weight: Column | None = None,
-    features: Column | None = None,
+    rows: DataFrame, key: str, label: str, fold: Column, weight: Column | None = None
 ) -> DataFrame:
     """Name the parts of labelled rows as every fitting function expects them.
 
     ``fold`` is an integer or boolean with few values, such as a year, from which fits choose their
-    rows. Weights default to 1 and the features to the column ``features``.
+    rows. Weights default to 1, and the features are the array column ``features``.
     """
     return rows.select(
         fold.cast("bigint").alias("fold"),
         F.col(key).cast("bigint").alias("row_id"),
         F.col(label).cast("int").alias("label"),
         (F.lit(1) if weight is None else weight).cast("double").alias("weight"),
-        (F.col("features") if features is None else features).alias("features"),
+        "features",
     )
 
 
@@ -116,13 +76,12 @@ class TrainingSet:
         self._partitions = partitions
         if partitions:
             rows = rows.repartition(partitions, "row_id").sortWithinPartitions("fold", "row_id")
-        packed = rows.mapInArrow(_pack, _PARCEL_SCHEMA).selectExpr(
+        packed = rows.mapInArrow(_pack, parcels.SCHEMA).selectExpr(
             "*", "spark_partition_id() AS origin", "monotonically_increasing_id() AS serial"
         )
-        self._blocks = materialize(packed, **_PARCEL_FILE_OPTIONS)
-        self._tasks = self._blocks.rdd.getNumPartitions()
-        found = self.aggregate(lambda block: [(block.fold, _summarise(block))], _merge)
-        self._summaries = {fold: Summary(*found[fold]) for fold in sorted(found)}
+        self._blocks = materialize(packed, **parcels.PARQUET_OPTIONS)
+        found = self.aggregate(_summarise, _merge_summaries)
+        self._summaries = {fold: Summary.from_vector(found[fold]) for fold in sorted(found)}
 
     @classmethod
     def in_fixed_order(cls, rows: DataFrame, width: int, row_count: int) -> TrainingSet:
@@ -140,38 +99,16 @@ class TrainingSet:
 
     def summary(self, folds: Collection[int]) -> Summary:
         """The statistics of some folds' rows, which need no further pass."""
-        nothing = (np.zeros(2), np.zeros(2), *np.zeros((3, self.width)))
         present = [self._summaries[fold] for fold in sorted(folds) if fold in self._summaries]
-        return Summary(*reduce(_merge, present, nothing))
+        return reduce(Summary.merged, present, Summary.empty(self.width))
 
     def aggregate(
-        self, measure: Callable[[Block], Iterable[tuple[int, T]]], combine: Callable[[T, T], T]
-    ) -> dict[int, T]:
-        """One pass: combine, by key, the values that ``measure`` gives for each block.
-
-        Tasks' results are merged in a tree, so no process receives more than a few of them.
-        """
-
-        def combined(pairs: Iterable[tuple[int, T]]) -> dict[int, T]:
-            totals: dict[int, T] = {}
-            for key, value in pairs:
-                totals[key] = combine(totals[key], value) if key in totals else value
-            return totals
-
-        def measure_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_parcel(combined(chain.from_iterable(map(measure, _unpack(batches)))))
-
-        def merge_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _to_parcel(combined(_from_partials(batches)))
-
-        partials, tasks = self._blocks.mapInArrow(measure_blocks, _PARCEL_SCHEMA), self._tasks
-        while tasks > _PARTIALS_PER_MERGE:
-            tasks = math.ceil(tasks / _PARTIALS_PER_MERGE)
-            routed = partials.withColumn("target", F.spark_partition_id() % tasks)
-            partials = routed.repartitionById(tasks, "target").mapInArrow(
-                merge_partials, _PARCEL_SCHEMA
-            )
-        return combined(_from_partials(partials.toArrow().to_batches()))
+        self,
+        measure: Callable[[Block], parcels.KeyedArrays],
+        combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    ) -> dict[int, np.ndarray]:
+        """One pass: combine, by key, the values that ``measure`` gives for each block."""
+        return parcels.aggregate(self._blocks, lambda arrays: measure(_block(arrays)), combine)
 
     def score(
         self, scores: Callable[[Block], Iterable[tuple[int, np.ndarray | None]]]
@@ -183,7 +120,7 @@ class TrainingSet:
         """
 
         def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
+            for block in map(_block, parcels.unwrap(batches)):
                 size = len(block.ids)
                 for model_no, values in scores(block):
                     yield pa.record_batch(
@@ -206,8 +143,8 @@ class TrainingSet:
         """The examples as rows again, their ``features`` scaled and with 0 for null."""
 
         def unpack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack(batches):
-                scaled = (block.design.dense()[:, 1:] - scaling.center) / scaling.spread
+            for block in map(_block, parcels.unwrap(batches)):
+                scaled = (block.features - scaling.center) / scaling.spread
                 scaled[np.isnan(scaled)] = 0.0
                 starts = np.arange(0, scaled.size + 1, scaled.shape[1], dtype=np.int32)
                 yield pa.record_batch(
@@ -238,58 +175,17 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = math.ceil(members.size * matrix.shape[1] / _VALUES_PER_BLOCK)
             for piece in np.array_split(members, pieces):
                 design = Design.of(matrix[piece])
-                yield _to_parcel((int(fold), *(column[piece] for column in columns), *design))
-
-
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for fold, ids, labels, weights, *design in _from_parcels(batches):
-        yield Block(fold, ids, labels, weights, Design(*design))
+                yield parcels.wrap([fold, *(column[piece] for column in columns), *design])
 
 
-def _from_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    return (pair for totals in _from_parcels(batches) for pair in totals.items())
+def _block(arrays: Sequence[np.ndarray]) -> Block:
+    fold, ids, labels, weights, *design = arrays
+    return Block(int(fold), ids, labels, weights, Design(*design))
 
 
-def _to_parcel(arrays: object) -> pa.RecordBatch:
-    """NumPy arrays, in plain containers, as one compressed row."""
-    content = pickle.dumps(arrays, protocol=5)
-    compressed = pa.compress(content, "lz4", asbytes=True)
-    return pa.record_batch({"size": [len(content)], "content": [compressed]})
+def _summarise(block: Block) -> parcels.KeyedArrays:
+    yield block.fold, Summary.of(block.features, block.labels, block.weights).to_vector()
 
 
-def _from_parcels(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    for batch in batches:
-        for size, content in zip(batch["size"].to_pylist(), batch["content"]):
-            yield pickle.loads(pa.decompress(content.as_buffer(), size, "lz4"))
-
-
-def _summarise(block: Block) -> tuple:
-    """A block's :class:`Summary`, measured from its lowest values so that constants stay exact."""
-    values = block.design.dense()[:, 1:]
-    missing = np.isnan(values)
-    known = len(values) - missing.sum(axis=0)
-    origin = np.nan_to_num(np.fmin.reduce(values, axis=0))
-    deviations = np.where(missing, 0.0, values - origin)
-    shift = deviations.sum(axis=0) / np.maximum(known, 1)
-    deviations = np.where(missing, 0.0, deviations - shift)
-    return (
-        np.bincount(block.labels, minlength=2),
-        np.bincount(block.labels, block.weights, minlength=2),
-        known,
-        origin + shift,
-        np.einsum("ij,ij->j", deviations, deviations),
-    )
-
-
-def _merge(left: tuple, right: tuple) -> tuple:
-    """The :class:`Summary` of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
-    a, b = Summary(*left), Summary(*right)
-    known = a.known + b.known
-    share, gap = b.known / np.maximum(known, 1), b.mean - a.mean
-    return (
-        a.class_rows + b.class_rows,
-        a.class_weights + b.class_weights,
-        known,
-        a.mean + gap * share,
-        a.squared_deviations + b.squared_deviations + a.known * share * gap * gap,
-    )
+def _merge_summaries(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return Summary.from_vector(left).merged(Summary.from_vector(right)).to_vector()

@@ -1,0 +1,84 @@
+"""NumPy arrays as compressed DataFrame rows, and their aggregation across tasks."""
+
+from __future__ import annotations
+
+import io
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SCHEMA = "size bigint, content binary"
+
+# Parcels are large and already compressed. Small row groups let a large file be read in parallel.
+PARQUET_OPTIONS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(2**22),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.statistics.truncate.length": "16",
+}
+
+_PARTIALS_PER_MERGE = 16
+
+KeyedArrays = Iterable[tuple[int, np.ndarray]]
+
+
+def wrap(arrays: Iterable[np.typing.ArrayLike]) -> pa.RecordBatch:
+    """Some arrays as one row."""
+    content = io.BytesIO()
+    for array in arrays:
+        np.save(content, array, allow_pickle=False)
+    compressed = pa.compress(content.getbuffer(), "lz4", asbytes=True)
+    return pa.record_batch({"size": [content.tell()], "content": [compressed]})
+
+
+def unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The arrays of each row."""
+    for batch in batches:
+        for size, compressed in zip(batch["size"].to_pylist(), batch["content"]):
+            content = io.BytesIO(pa.decompress(compressed.as_buffer(), size, "lz4", asbytes=True))
+            arrays = []
+            while content.tell() < size:
+                arrays.append(np.load(content))
+            yield arrays
+
+
+def aggregate(
+    parcels: DataFrame,
+    measure: Callable[[Sequence[np.ndarray]], KeyedArrays],
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> dict[int, np.ndarray]:
+    """One pass: combine the values that ``measure`` gives for each parcel, under a few keys.
+
+    The tasks' results are merged in a tree, so no process receives more than a few of them.
+    """
+
+    def combined(pairs: KeyedArrays) -> dict[int, np.ndarray]:
+        totals: dict[int, np.ndarray] = {}
+        for key, value in pairs:
+            totals[key] = combine(totals[key], value) if key in totals else value
+        return totals
+
+    def one_per_task(rows: DataFrame, pairs_of: Callable[..., KeyedArrays]) -> DataFrame:
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = combined(chain.from_iterable(map(pairs_of, unwrap(batches))))
+            yield wrap([list(totals), *totals.values()])
+
+        return rows.mapInArrow(task, SCHEMA)
+
+    partials, tasks = one_per_task(parcels, measure), parcels.rdd.getNumPartitions()
+    while tasks > _PARTIALS_PER_MERGE:
+        tasks = math.ceil(tasks / _PARTIALS_PER_MERGE)
+        routed = partials.withColumn("target", F.spark_partition_id() % tasks)
+        partials = one_per_task(routed.repartitionById(tasks, "target"), _keyed)
+    return combined(chain.from_iterable(map(_keyed, unwrap(partials.toArrow().to_batches()))))
+
+
+def _keyed(partial: Sequence[np.ndarray]) -> KeyedArrays:
+    keys, *values = partial
+    return zip(keys.tolist(), values, strict=True)

@@ -1,4 +1,4 @@
-"""Gap filling: from neighbours in time, from peers in a group, and from column means."""
+"""Gap filling from neighbours in time and from column means."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from trapcast.functions.numeric import double_sql
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def estimate_from_neighbours(
@@ -56,81 +55,6 @@ def interpolate(
     )
 
 
-def estimate_from_peers(
-    rows: DataFrame, peers: Sequence[str], order: str, measures: Sequence[str]
-) -> DataFrame:
-    """Add ``<measure>_estimate``: the first value, by ``order``, among the row's other peers."""
-    window = f"PARTITION BY {', '.join(peers)} ORDER BY {order}"
-    estimates = [
-        f"""coalesce(
-            first({name}, true) OVER ({window} {_EARLIER_ROWS}),
-            last({name}, true) OVER ({window} DESC {_EARLIER_ROWS})
-        ) AS {name}_estimate"""
-        for name in measures
-    ]
-    return rows.selectExpr("*", *estimates)
-
-
-def fill_values_from_peers(
-    readings: DataFrame,
-    sites: DataFrame,
-    measures: Sequence[str],
-    *,
-    site: str = "station",
-    group: str = "district",
-    date: str = "obs_date",
-) -> DataFrame:
-    """Fill each null measure from the lowest-numbered site of the group that has it that day.
-
-    ``readings`` holds one row per site and date, so a window sees at most one row per site of one
-    group, and a large group is spread over its dates. Sites missing from ``sites`` are left out.
-    """
-    whole_day = f"OVER (PARTITION BY {group}, {date} ORDER BY {site} {_ALL_ROWS})"
-    filled = [f"coalesce({name}, first({name}, true) {whole_day}) AS {name}" for name in measures]
-    return readings.join(sites.select(site, group), site).selectExpr(site, date, *filled)
-
-
-def fill_days_from_peers(
-    readings: DataFrame,
-    sites: DataFrame,
-    measures: Sequence[str],
-    *,
-    site: str = "station",
-    group: str = "district",
-    date: str = "obs_date",
-) -> DataFrame:
-    """Like :func:`fill_values_from_peers`, but silent sites get a row too, marked ``borrowed_row``.
-
-    That holds for every date on which a site of the group reports; no other date is created. Each
-    site has a seat in its group, and a reporting site also speaks for the empty seats after its
-    own, the first one for those before it too. So the readings are read and shuffled only once.
-    """
-    seats = sites.selectExpr(
-        site,
-        group,
-        f"row_number() OVER (PARTITION BY {group} ORDER BY {site}) AS _seat",
-        f"int(count(*) OVER (PARTITION BY {group})) AS _seats",
-    )
-    peers = f"PARTITION BY {group}, {date} ORDER BY _seat"
-    whole_day = f"OVER ({peers} {_ALL_ROWS})"
-    speakers = readings.join(seats, site).selectExpr(
-        group,
-        date,
-        *measures,
-        *[f"first({name}, true) {whole_day} AS _{name}_donated" for name in measures],
-        "_seat AS _own_seat",
-        f"if(lag(_seat) OVER ({peers}) IS NULL, 1, _seat) AS _first_seat",
-        f"coalesce(lead(_seat) OVER ({peers}) - 1, _seats) AS _last_seat",
-    )
-    own = "_seat = _own_seat"
-    filled = [f"coalesce(if({own}, {name}, NULL), _{name}_donated) AS {name}" for name in measures]
-    return (
-        speakers.selectExpr("*", "explode(sequence(_first_seat, _last_seat)) AS _seat")
-        .join(seats, [group, "_seat"])
-        .selectExpr(site, date, f"NOT {own} AS borrowed_row", *filled)
-    )
-
-
 def estimate_from_mean(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add ``<measure>_estimate`` to rows with a value: the mean of all the other values."""
     totals = rows.selectExpr(*[f"(coalesce(sum({name}), 0), count({name}))" for name in measures])

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table of unique keys that stay balanced when one key is crowded."""
+"""Joins of many rows to a lookup table that stay balanced when one key is crowded."""
 
 from __future__ import annotations
 

@@ -11,22 +11,22 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from trapcast.operators import fill
-from trapcast.plans.weather import SEASON, latest_readings, with_district
+from trapcast.operators.fill import estimate_from_mean, estimate_from_neighbours
+from trapcast.operators.peers import PeerGroups
+from trapcast.plans.weather import SEASON, latest_readings
 from trapcast.runtime import materialize
-from trapcast.schema import DISTRICT_DAY
 
 
 def compare_fill_methods(
     reports: DataFrame, stations: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
     """The mean absolute error of the ``mean``, ``peer`` and ``interpolate`` methods per measure."""
-    listed = with_district(latest_readings(reports, measures), stations)
+    listed = latest_readings(reports, measures).join(stations.select("station"), "station")
     readings = materialize(listed).selectExpr("*", "year(obs_date) AS obs_year")
     estimates = {
-        "mean": fill.estimate_from_mean(readings, measures),
-        "peer": fill.estimate_from_peers(readings, DISTRICT_DAY, "station", measures),
-        "interpolate": fill.estimate_from_neighbours(readings, SEASON, "obs_date", measures),
+        "mean": estimate_from_mean(readings, measures),
+        "peer": PeerGroups(stations).estimate(readings, measures),
+        "interpolate": estimate_from_neighbours(readings, SEASON, "obs_date", measures),
     }
     errors = [_errors(method, rows, measures) for method, rows in estimates.items()]
     return reduce(DataFrame.unionByName, errors)

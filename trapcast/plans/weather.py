@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import finite_sql
 from trapcast.functions.parsing import decimal_sql
-from trapcast.operators.fill import fill_days_from_peers, fill_values_from_peers, interpolate
-from trapcast.operators.joins import lookup_join, measured_join
+from trapcast.operators.fill import interpolate
+from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import keep_latest
+from trapcast.operators.peers import PeerGroups
 from trapcast.runtime import materialize
 from trapcast.schema import (
     DISTRICT_DAY,
@@ -78,7 +79,7 @@ def peer_filled_readings(
 ) -> DataFrame:
     """Weather fit for forecasting: gaps and absent days are filled within the district and day."""
     readings = latest_readings(reports, measures, FORECAST_TRACE)
-    return fill_days_from_peers(readings, stations, measures)
+    return PeerGroups(stations).fill_days(readings, measures)
 
 
 def gap_filled_readings(
@@ -98,7 +99,7 @@ def gap_filled_readings(
     readings = latest_readings(reports, MEASURES, RETROSPECTIVE_TRACE)
     seasons = readings.withColumn("obs_year", F.year("obs_date"))
     interpolated = interpolate(seasons, SEASON, "obs_date", smooth)
-    return fill_values_from_peers(interpolated.where(wanted), stations, MEASURES)
+    return PeerGroups(stations).fill_values(interpolated.where(wanted), MEASURES)
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def readings_by_district_day(
     )
     arrays = [f"slots.{name}" for name in ("reported", *measures)]
     return (
-        lookup_join(days, rosters, ["district"])
+        measured_join(days, rosters, ["district"])
         .withColumn("slots", F.sort_array(F.concat("reporting", silent)))
         .select(*DISTRICT_DAY, "station_slots", *arrays)
     )

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.operators.fill import fill_days_from_peers
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.nearest import SiteIndex
+from trapcast.operators.peers import PeerGroups
 from trapcast.plans.observations import attach_same_day_readings
 from trapcast.plans.weather import FORECAST_TRACE, TraceRule, typed_reports
 from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, STATION_DAY
@@ -49,13 +49,13 @@ def peer_filled_weather(
     own = PeriodTable(spark, f"{output}/own_readings", period)
     filled = PeriodTable(spark, f"{output}/weather", period)
     quarantine = StoredTable(spark, f"{output}/quarantine")
+    peers = PeerGroups(stations)
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         quarantine.append(batch.join(stations, "station", "left_anti"), batch_id)
         periods = own.periods_of(batch)
         _keep_readings(own, batch, batch_id, periods, LAGGED_MEASURES, FORECAST_TRACE)
-        refilled = fill_days_from_peers(own.read(periods), stations, LAGGED_MEASURES)
-        filled.replace(refilled, batch_id)
+        filled.replace(peers.fill_days(own.read(periods), LAGGED_MEASURES), batch_id)
 
     return StreamJob(reports, process, filled.stored, output)
 
