@@ -46,3 +46,9 @@ def test_scoring_raw_files_equals_scoring_the_loaded_tables(results, awkward_dir
     columns = ["file_name", "line_no", "id_text", "probability", "predicted"]
     expected = requests.join(scores, "request_id").select(columns)
     assert_same_rows(results("csv_scoring_job", awkward_dir), expected)
+
+
+def test_older_models_can_have_their_week_based_day(spark, awkward_dir):
+    table = QUERIES["features_centered"](spark, awkward_dir, week_based_days=True)
+    days = table.selectExpr("result_id", "int(features[9]) AS week_based_day").toArrow()
+    assert_same_rows(days, stated("calendar_parts", awkward_dir).select(days.column_names))

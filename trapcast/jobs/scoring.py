@@ -32,7 +32,7 @@ def run(
     single_file: bool = False,
     below: bool = False,
 ) -> DataFrame:
-    """Score a season's requests from its weather with the lagged model saved at ``model``.
+    """Score a season's requests from its weather with a saved lagged model.
 
     Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit`` under ``output``. Returns
     each request's ``probability`` and ``predicted``.

@@ -10,7 +10,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import finite_sql, squared_length
@@ -133,12 +133,19 @@ def _visit(searches: DataFrame, boxes: DataFrame) -> DataFrame:
 
     seen = ranked(squared_length(to_site("x"), to_site("y")))
     conceivable = ranked(squared_length(to_edge("x"), to_edge("y")))
+    # The child with its parent's name always stays, so that no point runs out of rows.
+    worth_a_look = F.isnull("_best") | (conceivable < F.col("_best")) | F.expr("box = parent")
     return (
         searches.join(boxes, "parent")
-        .withColumn("_best", F.min(F.least("_best", seen)).over(Window.partitionBy("_x", "_y")))
-        .groupBy("_x", "_y", "_best")
-        .agg(F.collect_list(F.when(conceivable < F.col("_best"), F.col("box"))).alias("open"))
-        .select("_x", "_y", "_best", F.explode_outer("open").alias("parent"))
+        .where(worth_a_look)
+        .groupBy("_x", "_y")
+        .agg(
+            F.min(F.least("_best", seen)).alias("_best"),
+            F.collect_list(conceivable).alias("open"),
+        )
+        .selectExpr(
+            "_x", "_y", "_best", "explode_outer(filter(open, box -> box < _best).site) AS parent"
+        )
     )
 
 

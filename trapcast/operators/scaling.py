@@ -88,7 +88,7 @@ class Scaling:
             (feature_no, None if np.isnan(center) else center, spread)
             for feature_no, (center, spread) in enumerate(zip(self.center, self.spread), start=1)
         ]
-        return small_table(spark, rows, "feature_no int, center double, spread double")
+        return small_table(spark, rows, "feature_no int, center double, spread double").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Scaling:

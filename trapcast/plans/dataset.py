@@ -8,13 +8,12 @@ from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trapcast.operators.day_offsets import within_reach
 from trapcast.operators.fill import column_means, fill_with_means
 from trapcast.operators.nearest import SiteIndex
 from trapcast.plans import features
-from trapcast.plans.observations import canonical_trap
+from trapcast.plans.observations import with_canonical_traps
 from trapcast.plans.weather import gap_filled_readings, latest_readings, peer_filled_readings
 from trapcast.runtime import concurrently, materialize
 from trapcast.schema import LABEL, LAGGED_MEASURES, SAME_DAY_MEASURES
@@ -115,7 +114,9 @@ class Dataset:
         parts = concurrently(self.spark, [partial(self.locate, observations), readings])
         return features.lagged_features(*parts, self.species_flags)
 
-    def centered(self, observations: DataFrame, *, store_weather: bool = False) -> DataFrame:
+    def centered(
+        self, observations: DataFrame, *, store_weather: bool = False, week_based_days: bool = False
+    ) -> DataFrame:
         """The observations with their 267 retrospective features.
 
         ``store_weather`` fills the weather now and keeps it, for a result that is read more than
@@ -128,12 +129,12 @@ class Dataset:
             return materialize(filled) if store_weather else filled
 
         steps = [partial(self.locate, observations), readings, lambda: self.codes]
-        return features.centered_features(*concurrently(self.spark, steps))
+        parts = concurrently(self.spark, steps)
+        return features.centered_features(*parts, week_based_days=week_based_days)
 
     def centered_requests(self, *, store_weather: bool = False) -> DataFrame:
         """The requests' retrospective features, in which satellite traps count as their parents."""
-        requests = self.requests.withColumn("trap", canonical_trap(F.col("trap")))
-        return self.centered(requests, store_weather=store_weather)
+        return self.centered(with_canonical_traps(self.requests), store_weather=store_weather)
 
     def _table(self, name: str) -> DataFrame:
         return self._once(name, partial(self._load, name))

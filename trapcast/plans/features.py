@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.functions import dates
 from trapcast.functions.arrays import finite_array_sql
-from trapcast.functions.dates import calendar_parts
 from trapcast.functions.numeric import count_weight
 from trapcast.operators.day_offsets import attach_day_offsets
 from trapcast.operators.encoding import attach_codes, ordinal_codes, risk_rank_codes
@@ -124,18 +124,24 @@ def training_codes(results: DataFrame) -> DataFrame:
     return ordinal_codes(results, ENCODED_COLUMNS, reserved={"species": UNSPECIFIED_SPECIES})
 
 
-def centered_features(located: DataFrame, readings: DataFrame, codes: DataFrame) -> DataFrame:
+def centered_features(
+    located: DataFrame, readings: DataFrame, codes: DataFrame, *, week_based_days: bool = False
+) -> DataFrame:
     """Add the 267 :data:`CENTERED_FEATURES` as the array ``features``, and ``obs_year``.
 
     ``readings`` are gap-filled. The week after an observation is part of its features, so they
-    suit the study of past seasons and not forecasting.
+    suit the study of past seasons and not forecasting. ``week_based_days`` puts the day number
+    that older models were trained on in place of the day of year.
     """
+    calendar = dates.calendar_parts(F.col("obs_date"))
+    if week_based_days:
+        calendar["day_of_year"] = dates.week_based_day(F.col("obs_date"))
     key = id_column(located)
     encoded = attach_codes(with_default_count(located), codes, ENCODED_COLUMNS, salt_by=key)
     features = _around_days_sql(finite_array_sql(_CENTERED_BASE), "days")
     return (
         attach_day_offsets(encoded, readings, CENTERED_OFFSETS, MEASURES, salt_by=key)
-        .withColumns(calendar_parts(F.col("obs_date")))
+        .withColumns(calendar)
         .selectExpr(*located.columns, "obs_year", f"{features} AS features")
     )
 

@@ -28,6 +28,8 @@ TRAP_ALIASES = {"T234": "T235"}
 UNSPECIFIED_SPECIES = "UNSPECIFIED CULEX"
 DEFAULT_COUNT = 1
 
+_ID_COLUMNS = ("result_id", "request_id", "row_id")
+
 OnMissing = Literal["keep", "drop", "fail"]
 
 
@@ -38,7 +40,7 @@ def labelled(results: DataFrame) -> DataFrame:
 
 def id_column(observations: DataFrame) -> str | None:
     """The name of the observations' id, if they have one."""
-    present = [name for name in ("result_id", "request_id") if name in observations.columns]
+    present = [name for name in _ID_COLUMNS if name in observations.columns]
     return present[0] if present else None
 
 
@@ -54,6 +56,11 @@ def canonical_trap(trap: Column) -> Column:
     return canonical_name(trap, SATELLITE_SUFFIXES, TRAP_ALIASES)
 
 
+def with_canonical_traps(requests: DataFrame) -> DataFrame:
+    """The requests with each trap under the name that the training data would know."""
+    return requests.withColumn("trap", canonical_trap(F.col("trap")))
+
+
 def request_trap_names(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Each requested trap with its canonical name, and whether the results know that name."""
     known = results.select(F.col("trap").alias("canonical_trap"), F.lit(True).alias("known"))

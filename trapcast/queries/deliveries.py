@@ -19,7 +19,12 @@ from trapcast.sources.tables import read_table
 def load_weather_csv(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Weather lines as a typed table, their fields bound by position."""
+    """Weather lines as a typed table, their fields bound by position.
+
+    An empty field or ``M`` is null. A line is left out if its quoting is broken, it has other than
+    22 fields, or its station, date or a numeric measure cannot be read. Repeated and unlisted
+    stations stay.
+    """
     parsed = csv_layouts.BY_POSITION.weather(read_table(spark, data_dir, "weather_csv"))
     return parsed.quarantine(audit or Audit.lenient(spark), "rejected_lines")
 
@@ -27,7 +32,11 @@ def load_weather_csv(
 def load_results_csv(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Trap-result lines as a typed table, whatever each file's column order."""
+    """Trap-result lines as a typed table, whatever each file's column order.
+
+    A line needs a readable date, place, count and label, and as many fields as its own header. The
+    other columns stay text, and are null where a file lacks them.
+    """
     parsed = csv_layouts.BY_HEADER.results(read_table(spark, data_dir, "results_csv"))
     return parsed.quarantine(audit or Audit.lenient(spark), "rejected_lines")
 
@@ -35,13 +44,21 @@ def load_results_csv(
 def load_requests_csv(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Request lines as a typed table, with ids kept as text and the default count supplied."""
+    """Request lines as a typed table, with ids kept as text and the default count supplied.
+
+    A line needs a readable date and place, and as many fields as its own header. An id that was
+    sent twice gives two rows.
+    """
     parsed = csv_layouts.BY_HEADER.requests(read_table(spark, data_dir, "requests_csv"))
     return with_default_count(parsed.quarantine(audit or Audit.lenient(spark), "rejected_lines"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's column types, to show which files turn numbers into text."""
+    """Each file's column types, to show which files turn numbers into text.
+
+    One row per header field of each file: ``bigint`` or ``double`` if every value fits, else
+    ``string``. Missing marks count as null in weather files only.
+    """
     null_marks = {"weather": MISSING_MARKS, "results": (), "requests": ()}
     by_source = {
         source: infer_types(read_table(spark, data_dir, f"{source}_csv"), marks)
@@ -51,7 +68,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that a positional reader drops for broken quoting or a wrong number of fields."""
+    """The lines that a positional reader drops for broken quoting or a wrong number of fields.
+
+    Lines are measured against the usual layout of their kind, not against their file's header, so
+    every line of a file with an extra column is listed.
+    """
     layouts = {
         "weather": csv_layouts.WEATHER_FIELDS,
         "results": csv_layouts.RESULT_FIELDS,

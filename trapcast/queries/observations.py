@@ -18,7 +18,10 @@ from trapcast.sources.tables import read_table, read_tables
 
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each result's nearest station, by squared distance in raw degrees."""
+    """Each result's nearest station, by squared distance in raw degrees.
+
+    Ties go to the lowest station number. A result without finite coordinates stays, with nulls.
+    """
     data = Dataset.from_folder(spark, data_dir)
     return data.locate(data.results).select("result_id", "station", "squared_distance")
 
@@ -26,7 +29,11 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_day_weather(
     spark: SparkSession, data_dir: str, *, on_missing: observations.OnMissing = "keep"
 ) -> DataFrame:
-    """Each result with its nearest station's unfilled reading of the same day."""
+    """Each result with its nearest station's unfilled reading of the same day.
+
+    ``has_reading`` is false where that station sent nothing that day; ``on_missing`` keeps such
+    rows, drops them or fails on them.
+    """
     data = Dataset.from_folder(spark, data_dir)
     readings = latest_readings(data.weather_around(data.results, [0]), SAME_DAY_MEASURES)
     located = data.locate(data.results)
@@ -41,7 +48,11 @@ def chosen_lag_weather(
     lags: Sequence[int] = (1, 3, 7, 14),
     measures: Sequence[str] = LAGGED_MEASURES,
 ) -> DataFrame:
-    """Each result with its station's peer-filled weather of some chosen earlier days."""
+    """Each result with its station's peer-filled weather of some chosen earlier days.
+
+    Each lag gives one array of the measures, all null if that day is absent. Lags count calendar
+    days, not rows.
+    """
     data = Dataset.from_folder(spark, data_dir)
     located = data.locate(data.results).select("result_id", "station", "obs_date")
     readings = peer_filled_readings(data.weather, data.stations, measures)
@@ -49,12 +60,19 @@ def chosen_lag_weather(
 
 
 def merge_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per whole catch, combining the batches of equal date, species and trap."""
+    """One row per whole catch, combining the batches of equal date, species and trap.
+
+    Counts are added up, and a catch is positive if any batch is. It takes the id and place of its
+    first batch.
+    """
     return observations.whole_catches(read_table(spark, data_dir, "trap_results"))
 
 
 def canonical_trap_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested trap's name in the training data, and whether it occurs there."""
+    """Each requested trap's name in the training data, and whether it occurs there.
+
+    A satellite trap such as ``T002A`` goes by its parent's name, and ``T234`` by ``T235``.
+    """
     requests, results = read_tables(spark, data_dir, "trap_requests", "trap_results")
     return observations.request_trap_names(requests, results)
 
@@ -68,18 +86,29 @@ def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results and requests in one table of the modelling columns."""
+    """Results and requests in one table of the modelling columns.
+
+    Ids are unique only together with ``source``. Requests get a count of 1 and a null label.
+    """
     return observations.stack(*read_tables(spark, data_dir, "trap_results", "trap_requests"))
 
 
 def positives_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches, positives and the positive rate per species and per trap."""
+    """Batches, positives and the positive rate per species and per trap.
+
+    The rate is over labelled batches, and null without any. Rows without a species count for their
+    trap only.
+    """
     rates = label_rates(read_table(spark, data_dir, "trap_results"), ENCODED_COLUMNS, LABEL)
     return rates.withColumnsRenamed({"dictionary": "group_kind", "category": "group_value"})
 
 
 def district_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly surveillance table: catches, positives, mosquitos and weather per district."""
+    """The weekly surveillance table: catches, positives, mosquitos and weather per district.
+
+    Split batches count as one catch. Weeks start on Monday, and the weather means weigh each catch
+    once.
+    """
     tables = read_tables(spark, data_dir, "trap_results", "weather", "stations")
     return observations.weekly_district_summary(*tables)
 

@@ -23,7 +23,10 @@ from trapcast.sources.tables import read_table, table_path
 def same_day_training_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Fit the same-day model on 80% of the labelled results and report its AUC on both splits."""
+    """Fit the same-day model on 80% of the labelled results and report its AUC on both splits.
+
+    See :func:`trapcast.jobs.same_day.run`, which also takes CSV files and can stop at faulty input.
+    """
     output = output or fresh_folder(spark, "same-day")
     return same_day.run(spark, Inputs.from_folder(data_dir), output)
 
@@ -31,20 +34,30 @@ def same_day_training_job(
 def lagged_prediction_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Validate and refit the lagged model, and write probabilities and decisions for requests."""
+    """Validate and refit the lagged model, and write probabilities and decisions for requests.
+
+    See :func:`trapcast.jobs.lagged.run`, which also takes CSV files and can stop at faulty input.
+    """
     return lagged.run(spark, Inputs.from_folder(data_dir), output or fresh_folder(spark, "lagged"))
 
 
 def centered_prediction_job(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Validate the retrospective model by year, refit it, and write probabilities for requests."""
+    """Validate the retrospective model by year, refit it, and write probabilities for requests.
+
+    See :func:`trapcast.jobs.centered.run`, which also takes CSV files and can stop at faulty input.
+    """
     output = output or fresh_folder(spark, "centered")
     return centered.run(spark, Inputs.from_folder(data_dir), output)
 
 
 def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Score a new season straight from its archived weather and request lines."""
+    """Score a new season straight from its archived weather and request lines.
+
+    One row per readable request line; both prediction files and the rejected lines go under
+    ``output``. :func:`trapcast.jobs.scoring.run` does the same from two folders of files.
+    """
     output = output or fresh_folder(spark, "scoring")
     audit = Audit(f"{output}/audit")
     archives = {"weather": "weather_csv", "trap_requests": "requests_csv"}
@@ -62,7 +75,10 @@ def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None =
 def score_requests(
     spark: SparkSession, data_dir: str, *, output: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Write every request's probability under the saved model, and return the file's rows."""
+    """Write every request's probability under the saved model, and return the file's rows.
+
+    A null feature adds nothing to the score, so every request gets a probability.
+    """
     output = output or fresh_folder(spark, "probabilities")
     scored = _scored_requests(spark, data_dir)
     written = write_probabilities(scored, output, single_file=single_file)
@@ -77,7 +93,10 @@ def threshold_decisions(
     cut: float = 0.5,
     below: bool = False,
 ) -> DataFrame:
-    """Write a True or False for every request, and return it with both sides of the cut."""
+    """Write a True or False for every request, and return it with both sides of the cut.
+
+    Both comparisons are strict. The file says True above the cut, or below it with ``below``.
+    """
     scored = _scored_requests(spark, data_dir)
     output = output or fresh_folder(spark, "decisions")
     written = write_decisions(scored, output, cut=cut, below=below).read()
@@ -90,7 +109,10 @@ def threshold_decisions(
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact AUC over all labelled results, of the saved model and of catch size alone."""
+    """The exact AUC over all labelled results, of the saved model and of catch size alone.
+
+    Catch size is the baseline that a model has to beat; rows without a count are left out of it.
+    """
     scorers = {"model": "probability", "count": "double(num_mosquitos)"}
     pairs = ", ".join(f"'{scorer}', {score}" for scorer, score in scorers.items())
     scores = _scored_results(spark, data_dir).selectExpr(
@@ -102,7 +124,10 @@ def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_auc_by_trap_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's exact AUC for every trap and year, to show where it ranks badly."""
+    """The saved model's exact AUC for every trap and year, to show where it ranks badly.
+
+    A trap-year with only one class stays, with a null AUC.
+    """
     return roc_auc(_scored_results(spark, data_dir), "probability", LABEL, ["trap", "obs_year"])
 
 
@@ -113,7 +138,10 @@ def roc_auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved model's false alarms and misses per year."""
+    """The saved model's false alarms and misses per year.
+
+    A labelled result is predicted positive when its probability exceeds 0.5.
+    """
     predicted = decide(F.col("probability"))
     return count_errors(_scored_results(spark, data_dir), predicted, LABEL, ["obs_year"])
 

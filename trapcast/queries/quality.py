@@ -15,7 +15,11 @@ from trapcast.sources.tables import read_table, read_tables
 def check_unknown_stations(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Stations that send weather reports or updates but are not on the station list."""
+    """Stations that send weather reports or updates but are not on the station list.
+
+    One row per feed and station, with its number of reports and their first and last date. Feature
+    building ignores these reports, so a new station missing from the list would go unnoticed.
+    """
     stations = read_table(spark, data_dir, "stations")
     by_source = {
         source: quality.unknown_stations(read_table(spark, data_dir, source), stations)
@@ -28,7 +32,11 @@ def check_unknown_stations(
 def check_duplicate_readings(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Station-days reported more than once, telling plain resends from conflicting versions."""
+    """Station-days reported more than once, telling plain resends from conflicting versions.
+
+    Versions are compared as exact text over all twenty cells. Only conflicts make the order of
+    arrival matter.
+    """
     findings = quality.resent_and_conflicting_reports(read_table(spark, data_dir, "weather"))
     return (audit or Audit.lenient(spark)).check("repeated_station_days", findings)
 
@@ -36,7 +44,11 @@ def check_duplicate_readings(
 def check_complete_days(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Days on which a district reports, but not exactly once from each of its stations."""
+    """Days on which a district reports, but not exactly once from each of its stations.
+
+    Each row lists the day's missing and repeated stations. A day on which the whole district is
+    silent is not a finding here; see :func:`check_weather_coverage`.
+    """
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     findings = quality.incomplete_district_days(reports, stations)
     return (audit or Audit.lenient(spark)).check("incomplete_days", findings)
@@ -45,7 +57,11 @@ def check_complete_days(
 def check_weather_cells(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Each station's cells counted by kind. The unreadable ones are quarantined with the audit."""
+    """Each station's cells counted by kind. The unreadable ones are quarantined with the audit.
+
+    One row per station and measure, over all reports including repeats: numbers with their range,
+    missing marks, traces, and other text.
+    """
     reports = read_table(spark, data_dir, "weather")
     audit = audit or Audit.lenient(spark)
     with audit.checking(unreadable_cells=quality.unreadable_cells(reports)):
@@ -55,7 +71,11 @@ def check_weather_cells(
 def check_weather_coverage(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Station-days within a week of a result or request for which the feed has no report."""
+    """Station-days within a week of a result or request for which the feed has no report.
+
+    Each row counts the results and requests affected, and says whether another station of the
+    district could stand in.
+    """
     data = Dataset.from_folder(spark, data_dir)
     findings = quality.uncovered_station_days(
         data.results, data.requests, data.weather, data.stations, CENTERED_OFFSETS
@@ -66,7 +86,11 @@ def check_weather_coverage(
 def check_unknown_categories(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Species and traps that the encoders cannot translate, found before a long run meets them."""
+    """Species and traps that the encoders cannot translate, found before a long run meets them.
+
+    Species are checked against the fixed flags, and requests also against the codes that the
+    results would give. Text is compared exactly, and a null species is always a finding.
+    """
     data = Dataset.from_folder(spark, data_dir)
     no_flags = quality.categories_without_flags(data.results, data.requests, data.species_flags)
     findings = no_flags.unionByName(quality.categories_without_code(data.requests, data.results))

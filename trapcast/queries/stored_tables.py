@@ -18,7 +18,11 @@ from trapcast.sources.tables import read_table, read_tables
 def append_new_results(
     spark: SparkSession, data_dir: str, *, output: str | None = None, audit: Audit | None = None
 ) -> DataFrame:
-    """The stored results after a season's files have been appended, no line of them twice."""
+    """The stored results after a season's files have been appended, no line of them twice.
+
+    New rows carry their file and line, and continue the ids in that order. Rows that look alike all
+    stay, because the batches of one catch do.
+    """
     results, lines = read_tables(spark, data_dir, "trap_results", "results_csv")
     table = maintenance.open_results_table(results, output or fresh_folder(spark, "results"))
     maintenance.append_result_lines(table, lines, audit or Audit(f"{table.path}/audit"))
@@ -28,7 +32,11 @@ def append_new_results(
 
 
 def weather_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """The stored weather after revised and back-filled reports have been merged into it."""
+    """The stored weather after revised and back-filled reports have been merged into it.
+
+    An update replaces its station-day whole. ``outcome`` says whether a row was kept, inserted,
+    confirmed or revised.
+    """
     reports, updates = read_tables(spark, data_dir, "weather", "weather_updates")
     table = maintenance.open_weather_table(reports, output or fresh_folder(spark, "weather"))
     return maintenance.merge_weather_updates(table, updates)
@@ -37,7 +45,11 @@ def weather_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
 def refresh_lagged_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Bring the stored lagged features up to date with the weather updates; list what changed."""
+    """Bring the stored lagged features up to date with the weather updates; list what changed.
+
+    A revision reaches catches up to seven days later, also at stations that borrowed the value.
+    Afterwards the table equals a full rebuild.
+    """
     data = Dataset.from_folder(spark, data_dir)
     updates = read_table(spark, data_dir, "weather_updates")
     table = maintenance.open_lagged_table(data, output or fresh_folder(spark, "lagged"))
@@ -48,7 +60,11 @@ def refresh_lagged_features(
 def feature_store_by_year(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store the 267-feature training table by year, and summarise what each stored year holds."""
+    """Store the 267-feature training table by year, and summarise what each stored year holds.
+
+    The summary is computed from the stored files: row and label counts, null entries and each
+    feature's mean.
+    """
     data = Dataset.from_folder(spark, data_dir)
     table = maintenance.store_centered_features(data, output or fresh_folder(spark, "centered"))
     return yearly_feature_summary(table.read())

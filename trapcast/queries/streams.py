@@ -24,13 +24,19 @@ _ADDRESS = ("address", "block_no", "street", "address_number_and_street", "addre
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load result files as they land in a folder, and return the ledger of what each gave."""
+    """Load result files as they land in a folder, and return the ledger of what each gave.
+
+    Accepted and rejected lines add up to a file's lines after its header.
+    """
     ingest = partial(traps.ingest_result_files, output=fresh_folder(spark, "ingest"))
     return replay_files(read_table(spark, data_dir, "results_csv"), ingest).result()
 
 
 def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-weather table, kept from a feed with late, resent and corrected reports."""
+    """The current-weather table, kept from a feed with late, resent and corrected reports.
+
+    The highest ``reading_id`` wins even if a lower one arrives after it.
+    """
     reports = _reports(spark, data_dir, CORE_MEASURES)
     job = weather.current_weather(reports, fresh_folder(spark, "weather"), _PERIOD)
     return job.catch_up().result()
@@ -45,7 +51,10 @@ def stream_weather_peer_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_same_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live results joined to the live weather feed, whichever of the two arrives first."""
+    """Live results joined to the live weather feed, whichever of the two arrives first.
+
+    A result appears at once, and gains or changes its weather when a report or correction comes.
+    """
     results, reports = concurrently(
         spark,
         [
@@ -66,7 +75,10 @@ def stream_merge_catches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_positives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive batches per trap and week, kept current as results arrive."""
+    """Positive batches per trap and week, kept current as results arrive.
+
+    Weeks start on Monday and go by the day of the catch, however late its result comes.
+    """
     results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
     job = traps.weekly_positives(results, fresh_folder(spark, "weeks"), _PERIOD)
     return job.catch_up().result()

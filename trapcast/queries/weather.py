@@ -12,7 +12,11 @@ from trapcast.sources.tables import read_table, read_tables
 
 
 def weather_latest(spark: SparkSession, data_dir: str, *, audit: Audit | None = None) -> DataFrame:
-    """One typed reading per station and day, the last report winning whole."""
+    """One typed reading per station and day, the last report winning whole.
+
+    An earlier report never fills a later one's gaps. Cells that are not plain decimals become null,
+    and unlisted stations stay.
+    """
     reports = read_table(spark, data_dir, "weather")
     (audit or Audit.lenient(spark)).check_all(
         repeated_station_days=quality.repeated_station_days(reports),
@@ -24,7 +28,11 @@ def weather_latest(spark: SparkSession, data_dir: str, *, audit: Audit | None =
 def weather_peer_filled(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Weather for forecasting, with missing values and days taken from the station's district."""
+    """Weather for forecasting, with missing values and days taken from the station's district.
+
+    Every listed station gets a row for each day on which its district reports. The lowest-numbered
+    station with a value donates it, measure by measure. A trace of rain is 0.001 inches.
+    """
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     checks = quality.feed_checks(reports, stations, FORECAST_MEASURES)
     (audit or Audit.lenient(spark)).check_all(**checks)
@@ -34,7 +42,10 @@ def weather_peer_filled(
 def weather_gap_filled(
     spark: SparkSession, data_dir: str, *, audit: Audit | None = None
 ) -> DataFrame:
-    """Weather for retrospective work, interpolated within the year and then filled by district."""
+    """Weather for retrospective work, interpolated within the year and then filled by district.
+
+    No row is added, and known values never change. A trace of rain or snow is 0.005 inches.
+    """
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     checks = {
         "incomplete_days": quality.incomplete_district_days(reports, stations),
@@ -45,12 +56,19 @@ def weather_gap_filled(
 
 
 def weather_by_district_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district-day's readings side by side, with one array slot per station."""
+    """Each district-day's readings side by side, with one array slot per station.
+
+    Slots follow the station numbers. ``reported`` tells a silent station from one whose values are
+    missing; nothing is filled.
+    """
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     return weather.readings_by_district_day(reports, stations, SAME_DAY_MEASURES)
 
 
 def fill_method_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely the mean, a peer station and interpolation would restore known readings."""
+    """How closely the mean, a peer station and interpolation would restore known readings.
+
+    One row per measure and method, with how many values the method can estimate at all.
+    """
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     return compare_fill_methods(reports, stations, SAME_DAY_MEASURES)
