@@ -27,6 +27,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._system.exists(self._hadoop_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in the folder."""
         stream = self._system.open(self._hadoop_path(self._path, name))
@@ -44,7 +48,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
+        if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 
 

@@ -8,13 +8,15 @@ manifest that lists the table's current folders is published::
     table/data/commit=00000001-3fa2c1d0/obs_year=2007/part-....parquet
     table/data/commit=00000002-9b41e77a/obs_year=2009/part-....parquet
 
-Nothing is ever deleted here. A table has one writer at a time.
+Nothing is ever deleted here. A table has one writer at a time. After many appends,
+``table.replace(table.read())`` compacts it.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -33,6 +35,10 @@ class _Manifest:
     last_batch: int = -1
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -56,7 +62,7 @@ class StoredTable:
         return self._manifest().version > 0
 
     def folders(self) -> list[str]:
-        """The folders that hold the current rows. Any other may be removed by a retention job."""
+        """The folders that hold the current rows. Others under ``data`` may be removed."""
         return [f"{self._data}/{folder}" for folder in self._manifest().folders]
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
@@ -106,9 +112,19 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/_manifests")
 
     def _manifest(self) -> _Manifest:
+        """The newest manifest. Versions have no gaps, so bisection finds it without a listing."""
         folder = self._manifests
-        names = [name for name in folder.names() if name.endswith(".json")]
-        return _Manifest(**json.loads(folder.read_text(names[-1]))) if names else _Manifest()
+
+        def absent(version: int) -> bool:
+            return not folder.has(_manifest_name(version))
+
+        beyond = 1
+        while not absent(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
+        if newest == 0:
+            return _Manifest()
+        return _Manifest(**json.loads(folder.read_text(_manifest_name(newest))))
 
     def _commit(
         self,
@@ -130,7 +146,7 @@ class StoredTable:
             folders=combine(current.folders, written),
             last_batch=current.last_batch if batch_id is None else batch_id,
         )
-        self._manifests.publish_text(f"{version:08d}.json", json.dumps(asdict(manifest)))
+        self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
         return self
 
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
