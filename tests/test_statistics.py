@@ -27,6 +27,14 @@ def test_scaling_handles_gaps_constants_and_empty_features(spark, table):
     assert [row[0] for row in unfilled] == [[2.0, 0.0, None], [None, approx(2.0), None]]
 
 
+def test_steadied_statistics_ignore_the_last_bits():
+    center, spread = np.array([2010.37, 0.1, np.nan]), np.array([2.3, 1.0, 1.0])
+    exact = Scaling(center, spread).steadied()
+    noisy = Scaling(center * (1 + 1e-15), spread * (1 - 1e-15)).steadied()
+    np.testing.assert_array_equal([noisy.center, noisy.spread], [exact.center, exact.spread])
+    np.testing.assert_allclose([exact.center, exact.spread], [center, spread], rtol=0, atol=1e-6)
+
+
 def test_exact_auc_counts_pairs_across_score_ranges(table, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = np.random.default_rng(5)

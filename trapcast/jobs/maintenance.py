@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.audit import Audit
-from trapcast.operators.day_offsets import within_reach
+from trapcast.operators.day_offsets import days_reached, within_reach
 from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import apply_updates
 from trapcast.operators.ordering import number_rows
@@ -78,15 +78,19 @@ def open_lagged_table(data: Dataset, path: str) -> StoredTable:
 def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame) -> DataFrame:
     """Make the stored features agree with the weather after ``updates``; return the changed rows.
 
-    Weather is merged and refilled only for the district-days that the updates touch, and only
-    years with a changed row are rewritten.
+    Weather is merged and refilled only for the district-days that the updates touch, only the
+    catches of the following week are compared, and only years with a changed row are rewritten.
     """
     reports = latest_reports(reports_bearing_on(data.weather, data.stations, updates))
     merged = apply_updates(reports, latest_reports(updates, "update_id"), STATION_DAY)
     readings = typed_reports(merged, LAGGED_MEASURES, FORECAST_TRACE)
     revised = materialize(PeerGroups(data.stations).fill_days(readings, LAGGED_MEASURES))
     days_later = [-offset for offset in LAGGED_OFFSETS]
-    candidates = table.read().where(within_reach(revised, days_later))
+    affected_days = materialize(days_reached(revised, days_later))
+    their_seasons = table.read().where(within_reach(revised, days_later))
+    candidates = measured_join(
+        their_seasons, affected_days, STATION_DAY, "left_semi", salt_by="result_id"
+    )
     changed = materialize(revise_lagged_features(candidates, revised))
 
     their_years = table.read(table.partitions_of(changed))

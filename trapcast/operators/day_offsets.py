@@ -35,6 +35,14 @@ def within_reach(rows: DataFrame, offsets: Sequence[int], date: str = "obs_date"
     return F.expr(" OR ".join(ranges) or "false")
 
 
+def days_reached(
+    rows: DataFrame, offsets: Sequence[int], site: str = "station", date: str = "obs_date"
+) -> DataFrame:
+    """The distinct sites and dates that the rows reach by the offsets."""
+    shifted = ", ".join(f"date_add({date}, {offset})" for offset in offsets)
+    return rows.selectExpr(site, f"explode(array({shifted})) AS {date}").distinct()
+
+
 def attach_day_offsets(
     rows: DataFrame,
     readings: DataFrame,
@@ -57,6 +65,8 @@ def attach_day_offsets(
     is thus shuffled once or twice instead of once per offset, and the rows only grow wide after
     their last shuffle.
     """
+    if not offsets or not measures:
+        raise ValueError("at least one day offset and one measure are needed")
     absent = f"array_repeat(double(NULL), {len(measures)})" if pad_absent else "NULL"
     layout = range(min(offsets), _STRETCH_DAYS + max(offsets))
     if offsets[0] > offsets[-1]:

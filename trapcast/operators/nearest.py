@@ -24,6 +24,8 @@ MAX_BROADCAST_SITES = 500_000
 # The distributed search cuts each box into this many parts per side.
 _CUTS = 4
 
+_NO_SITE = "CAST(NULL AS struct<distance: double, site: bigint>)"
+
 
 class SiteIndex:
     """Sites with integer ids, prepared once for any number of searches.
@@ -48,7 +50,7 @@ class SiteIndex:
         listed = self._sites.limit(max_broadcast_sites + 1).toArrow()
         self._best: Column | None = None
         if listed.num_rows == 0:
-            self._best = F.lit(None).cast("struct<distance:double,site:bigint>")
+            self._best = F.expr(_NO_SITE)
         elif listed.num_rows <= max_broadcast_sites:
             self._best = _search_broadcast_tree(sites.sparkSession, listed.sort_by("site"))
 
@@ -97,8 +99,8 @@ def _search_by_joins(points: DataFrame, sites: DataFrame) -> DataFrame:
     A box is named after its lowest site, whose distance bounds the search from above.
     """
     members = sites.groupBy("x", "y").agg(F.min("site").alias("site"))
-    members = members.withColumns({"parent": F.lit(0).cast("bigint"), "cell": F.lit(0)})
-    searches = points.withColumns({"parent": F.lit(0).cast("bigint"), "_best": F.lit(None)})
+    members = members.selectExpr("*", "0L AS parent", "0L AS cell")
+    searches = materialize(points.selectExpr("*", "0L AS parent", f"{_NO_SITE} AS _best"))
     settled = []
     while not settled or not searches.isEmpty():
         members = materialize(members)

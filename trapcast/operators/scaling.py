@@ -72,6 +72,15 @@ class Scaling:
             known_share[index] = feature.value_count / (feature.value_count + feature.null_count)
         return cls.from_moments(mean, deviation, known_share if fill_first else 1.0)
 
+    def steadied(self) -> Scaling:
+        """The statistics to seven digits of the spread, free of the noise of summation order.
+
+        A tree's threshold can fall exactly on a feature value, and then the last bit decides.
+        """
+        spread = self.spread.astype(np.float32).astype(float)
+        step = spread / 2**24
+        return Scaling(np.rint(self.center / step) * step, spread)
+
     def apply(self, features: str = "features", *, fill: bool) -> Column:
         """The scaled array. With ``fill``, nulls become 0, which is the training mean."""
         entries = [

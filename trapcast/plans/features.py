@@ -108,10 +108,11 @@ def revise_lagged_features(stored: DataFrame, revisions: DataFrame) -> DataFrame
         f"slice(features, {-len(FLAGS)}, {len(FLAGS)})",
     )
     differences = "size(array_remove(zip_with(features, revised, (old, new) -> old <=> new), true))"
+    with_revisions = attach_day_offsets(
+        stored, revisions, LAGGED_OFFSETS, LAGGED_MEASURES, pad_absent=False, salt_by="result_id"
+    )
     return (
-        attach_day_offsets(stored, revisions, LAGGED_OFFSETS, LAGGED_MEASURES, pad_absent=False)
-        .where("exists(days, day -> day IS NOT NULL)")
-        .transform(computed_once, f"{revised} AS revised")
+        computed_once(with_revisions, f"{revised} AS revised")
         .withColumn("changed_entries", F.expr(differences))
         .where("changed_entries > 0")
         .withColumn("features", F.col("revised"))

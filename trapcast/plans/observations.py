@@ -14,6 +14,7 @@ from trapcast.functions.numeric import is_labelled, sum_or_zero
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
 from trapcast.operators.joins import lookup_join
 from trapcast.operators.nearest import SiteIndex
+from trapcast.operators.unions import tagged_union
 from trapcast.plans.weather import peer_filled_readings, with_district
 from trapcast.schema import LABEL, SAME_DAY_MEASURES, STATION_DAY
 
@@ -76,13 +77,11 @@ def request_trap_names(requests: DataFrame, results: DataFrame) -> DataFrame:
 def stack(results: DataFrame, requests: DataFrame) -> DataFrame:
     """Results and requests in one table of the modelling columns, told apart by ``source``."""
     shared = (*CATCH, "latitude", "longitude", "address_accuracy", "num_mosquitos")
-    from_results = results.select(
-        F.lit("results").alias("source"), F.col("result_id").alias("row_id"), *shared, LABEL
-    )
-    from_requests = with_default_count(requests).select(
-        F.lit("requests").alias("source"), F.col("request_id").alias("row_id"), *shared
-    )
-    return from_results.unionByName(from_requests, allowMissingColumns=True)
+    by_source = {
+        "results": results.selectExpr("result_id AS row_id", *shared, LABEL),
+        "requests": with_default_count(requests).selectExpr("request_id AS row_id", *shared),
+    }
+    return tagged_union("source", by_source)
 
 
 def as_partial_catches(results: DataFrame) -> DataFrame:
@@ -183,10 +182,13 @@ def weekly_district_summary(
 
 def rows_per_year(results: DataFrame, requests: DataFrame, reports: DataFrame) -> DataFrame:
     """The results, positives, negatives, requests and weather reports of every year with any."""
-    weather = reports.selectExpr("'weather' AS source", "obs_date")
+    by_source = {
+        "results": results.select("obs_date", LABEL),
+        "requests": requests.select("obs_date"),
+        "weather": reports.select("obs_date"),
+    }
     return (
-        stack(results, requests)
-        .unionByName(weather, allowMissingColumns=True)
+        tagged_union("source", by_source)
         .groupBy(F.year("obs_date").alias("obs_year"))
         .agg(
             F.expr("count_if(source = 'results') AS result_rows"),

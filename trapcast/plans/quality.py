@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from trapcast.functions.parsing import decimal_sql
 from trapcast.operators.checks import repeated_keys, repeated_versions, unknown_values
 from trapcast.operators.nearest import SiteIndex
+from trapcast.operators.unions import tagged_union
 from trapcast.plans.observations import UNSPECIFIED_SPECIES, request_trap_names, stack
 from trapcast.plans.weather import with_district
 from trapcast.schema import (
@@ -27,12 +27,6 @@ from trapcast.schema import (
 _USUAL_CELL = "|".join([r"-?+[0-9]{1,9}+\.?+[0-9]{0,9}+", *MISSING_MARKS])
 
 
-def tagged_union(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack tables by column name, with each table's key in a first column called ``tag``."""
-    tagged = [table.select(F.lit(name).alias(tag), "*") for name, table in tables.items()]
-    return reduce(DataFrame.unionByName, tagged)
-
-
 def unknown_stations(reports: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations that report but are not listed, with their row count and first and last date."""
     first, last = F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date")

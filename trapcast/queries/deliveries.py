@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapcast.audit import Audit
+from trapcast.operators.unions import tagged_union
 from trapcast.plans.observations import with_default_count
-from trapcast.plans.quality import tagged_union
 from trapcast.schema import MISSING_MARKS
 from trapcast.sources import csv_layouts
 from trapcast.sources.csv_records import infer_types, ragged_lines

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapcast.audit import Audit
+from trapcast.operators.unions import tagged_union
 from trapcast.plans import quality
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import CENTERED_OFFSETS
@@ -25,7 +26,7 @@ def check_unknown_stations(
         source: quality.unknown_stations(read_table(spark, data_dir, source), stations)
         for source in ("weather", "weather_updates")
     }
-    findings = quality.tagged_union("source", by_source)
+    findings = tagged_union("source", by_source)
     return (audit or Audit.lenient(spark)).check("unknown_stations", findings)
 
 

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from trapcast.operators.day_offsets import days_reached
 from trapcast.operators.ordering import first_rows, number_rows
 from trapcast.operators.splits import DEFAULT_SEED, exact_holdout, shuffle_and_cut, stable_holdout
 from trapcast.plans.dataset import Dataset
@@ -56,9 +56,7 @@ def head_rows(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFr
     data = Dataset.from_folder(spark, data_dir)
     results = labelled(data.results).select("result_id", *CATCH, "latitude", "longitude", LABEL)
     head = materialize(data.locate(first_rows(results, "result_id", count, "row_no")))
-    days = F.array(*[F.date_add("obs_date", offset) for offset in LAGGED_OFFSETS])
-    needed = head.select("station", F.explode(days).alias("obs_date"))
-    reports = reports_bearing_on(data.weather, data.stations, needed)
+    reports = reports_bearing_on(data.weather, data.stations, days_reached(head, LAGGED_OFFSETS))
     readings = peer_filled_readings(reports, data.stations, LAGGED_MEASURES)
     features = lagged_features(head, readings, data.species_flags)
     return features.select("result_id", "row_no", "features", LABEL)
