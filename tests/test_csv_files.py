@@ -162,6 +162,13 @@ def test_the_centered_job_reads_csv_with_inferred_types(spark, season, tmp_path)
     assert list(map(int, ids)) == list(range(1, len(from_parquet) + 1))
     assert list(map(float, probabilities)) == approx([row.probability for row in from_parquet])
 
+    fitted = written_records(spark, tmp_path / "probabilities")
+    rescore = command("score", season, "parquet", tmp_path / "later", f"--model={tmp_path}/model")
+    with pytest.raises(ValueError, match="267 features, not 57"):
+        main(rescore)
+    assert main([*rescore, f"--dictionaries={tmp_path}/dictionaries"]) == 0
+    assert written_records(spark, tmp_path / "later/probabilities") == fitted
+
 
 def test_a_strict_job_stops_before_it_writes_predictions(spark, season, tmp_path, caplog):
     assert main(command("lagged", season, "parquet", tmp_path, "--strict")) == 1

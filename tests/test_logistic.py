@@ -134,7 +134,7 @@ def test_small_and_large_groups_reach_the_same_optimum(table, sample):
     models = fit_by_group(rows, "part", "id", "label", 4, 100, max_values_per_task=4 * 200)
 
     found = {row.part: row for row in models.collect()}
-    by_id = score_by_group(rows, models, "part", 4).toArrow().sort_by("id")
+    by_id = score_by_group(rows, models, "part", "id", 4).toArrow().sort_by("id")
     scored = by_id["probability"].to_numpy()
     assert found[0].row_count > 200 > found[1].row_count
     assert found[2][1:] == ((parts == 2).sum(), 0, None, None)

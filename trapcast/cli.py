@@ -21,7 +21,8 @@ _OPTIONS = {
     "weather": {"required": True, "help": "the weather reports"},
     "results": {"required": True, "help": "the tested batches to learn from"},
     "requests": {"required": True, "help": "the rows to score"},
-    "model": {"required": True, "help": "a saved lagged model"},
+    "model": {"required": True, "help": "a saved lagged or centered model"},
+    "dictionaries": {"help": "the dictionaries saved with a centered model"},
     "output": {"required": True, "help": "the folder to write under"},
     "file-format": {
         "choices": ("parquet", "csv"),
@@ -45,7 +46,10 @@ _JOBS = {
         ("results", "requests", "species-flags", "seed", "single-file", "below"),
     ),
     "centered": (centered.run, ("results", "requests", "single-file", "renumber")),
-    "score": (scoring.run, ("requests", "model", "species-flags", "single-file", "below")),
+    "score": (
+        scoring.run,
+        ("requests", "model", "dictionaries", "species-flags", "single-file", "below"),
+    ),
 }
 
 

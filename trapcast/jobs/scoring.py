@@ -12,11 +12,12 @@ from trapcast.functions.numeric import decide
 from trapcast.jobs.inputs import Inputs
 from trapcast.models.linear import LinearModel
 from trapcast.plans.dataset import Dataset
-from trapcast.plans.features import LAGGED_FEATURES
+from trapcast.plans.features import CENTERED_FEATURES, LAGGED_FEATURES
 from trapcast.runtime import concurrently, materialize
 from trapcast.sources.csv_layouts import BY_HEADER, BY_POSITION
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.predictions import write_decisions, write_probabilities
+from trapcast.sources.store import StoredTable
 
 # Stations always send the same columns, while request files vary with whoever exported them.
 SEASON_FILES = replace(BY_HEADER, weather=BY_POSITION.weather)
@@ -28,29 +29,34 @@ def run(
     output: str,
     *,
     model: str,
+    dictionaries: str | None = None,
     strict: bool = False,
     single_file: bool = False,
     below: bool = False,
 ) -> DataFrame:
-    """Score a season's requests from its weather with a saved lagged model.
+    """Score a season's requests from its weather with a saved model.
 
+    The model is a lagged one, or a retrospective one if the path of its ``dictionaries`` is given.
     Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit`` under ``output``. Returns
     each request's ``probability`` and ``predicted``.
     """
     data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
-    return score_season(data, model, output, single_file=single_file, below=below)
+    features, saved = season_features(data, model, dictionaries)
+    return write_predictions(features, saved, output, single_file=single_file, below=below)
 
 
-def score_season(
-    data: Dataset, model: str, output: str, *, single_file: bool = False, below: bool = False
-) -> DataFrame:
-    """:func:`run` for tables from any source."""
-    saved, requests, _ = concurrently(
-        data.spark,
-        [lambda: load_lagged_model(data.spark, model), lambda: data.requests, lambda: data.weather],
-    )
-    features = data.lagged(requests)
-    return write_predictions(features, saved, output, single_file=single_file, below=below)
+def season_features(
+    data: Dataset, model: str, dictionaries: str | None = None
+) -> tuple[DataFrame, LinearModel]:
+    """The requests with the features that a saved model needs, and that model."""
+    spark = data.spark
+    width = len(CENTERED_FEATURES if dictionaries else LAGGED_FEATURES)
+    saved = LinearModel.load(spark, model, width)
+    requests, _ = concurrently(spark, [lambda: data.requests, lambda: data.weather])
+    if not dictionaries:
+        return data.lagged(requests), saved
+    data.use_codes(StoredTable(spark, dictionaries).read())
+    return data.centered_requests(), saved
 
 
 def load_lagged_model(spark: SparkSession, path: str) -> LinearModel:

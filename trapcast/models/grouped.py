@@ -66,11 +66,13 @@ def fit_by_group(
     return models.withColumnRenamed("fold", group)
 
 
-def score_by_group(rows: DataFrame, models: DataFrame, group: str, width: int) -> DataFrame:
+def score_by_group(
+    rows: DataFrame, models: DataFrame, group: str, key: str, width: int
+) -> DataFrame:
     """Add each row's ``probability`` under its group's stored model; null without a model."""
     terms = [f"get(features, {index}) * get(coefficients, {index + 1})" for index in range(width)]
     probability = F.expr(probability_sql(["get(coefficients, 0)", *terms]))
-    joined = measured_join(rows, models.select(group, "coefficients"), [group])
+    joined = measured_join(rows, models.select(group, "coefficients"), [group], salt_by=key)
     return joined.withColumn("probability", probability).drop("coefficients")
 
 

@@ -68,7 +68,11 @@ class LinearModel:
     def load(cls, spark: SparkSession, path: str, width: int) -> LinearModel:
         """Read a model of ``width`` features that :meth:`save` wrote, or plain Parquet terms."""
         saved = StoredTable(spark, path)
-        terms = saved.read() if saved.exists() else read_parquet(spark, path, "model_terms")
+        if not saved.exists():
+            return cls.from_terms(read_parquet(spark, path, "model_terms"), width)
+        terms = saved.read()
+        if (found := terms.count() - 1) != width:
+            raise ValueError(f"the model at {path} has {found} features, not {width}")
         return cls.from_terms(terms, width)
 
     @classmethod

@@ -70,6 +70,10 @@ class Dataset:
         """The retrospective features' species and trap dictionaries, learned from all results."""
         return self._once("codes", lambda: features.training_codes(self.results))
 
+    def use_codes(self, codes: DataFrame) -> None:
+        """Encode by the dictionaries saved with a model, so that no results are needed."""
+        self._made["codes"] = codes
+
     def locate(self, observations: DataFrame) -> DataFrame:
         """Add each observation's nearest ``station`` and its ``squared_distance``."""
         return self._once("sites", lambda: SiteIndex(self.stations)).attach(observations)

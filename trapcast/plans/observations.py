@@ -12,7 +12,7 @@ from trapcast.functions.dates import week_start
 from trapcast.functions.names import canonical_name
 from trapcast.functions.numeric import is_labelled, sum_or_zero
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
-from trapcast.operators.joins import lookup_join
+from trapcast.operators.joins import lookup_join, measured_join
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.unions import tagged_union
 from trapcast.plans.weather import peer_filled_readings, with_district
@@ -118,6 +118,12 @@ def whole_catches(results: DataFrame) -> DataFrame:
     return combine_catches(as_partial_catches(results))
 
 
+def attach_district(located: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the ``district`` of each row's station; it is null for a row without one."""
+    districts = stations.select("station", "district")
+    return measured_join(located, districts, ["station"], salt_by=id_column(located))
+
+
 def attach_same_day_readings(
     located: DataFrame,
     readings: DataFrame,

@@ -112,8 +112,8 @@ def reports_bearing_on(
 ) -> DataFrame:
     """The reports that peer filling needs for some station-days: those of their districts."""
     district_days = with_district(station_days, stations).select(*DISTRICT_DAY).distinct()
-    peers = district_days.join(stations, "district").select(*STATION_DAY)
-    return measured_join(reports, materialize(peers), STATION_DAY, "left_semi")
+    peers = materialize(district_days.join(stations, "district").select(*STATION_DAY))
+    return measured_join(reports, peers, STATION_DAY, "left_semi", salt_by="reading_id")
 
 
 def readings_by_district_day(

@@ -68,7 +68,9 @@ def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None =
         lines = read_table(spark, data_dir, archives[table])
         return table_from_lines(lines, table, scoring.SEASON_FILES, audit)
 
-    scored = scoring.score_season(Dataset(spark, load), table_path(data_dir, "model_terms"), output)
+    terms = table_path(data_dir, "model_terms")
+    features, model = scoring.season_features(Dataset(spark, load), terms)
+    scored = scoring.write_predictions(features, model, output)
     return scored.select(*LINE, "id_text", "probability", "predicted")
 
 
