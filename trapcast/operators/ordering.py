@@ -55,6 +55,15 @@ def number_rows(
     return ranged.selectExpr(*rows.columns, f"{number} AS {name}")
 
 
+def range_number_sql(value: str, bounds: Sequence[str]) -> str:
+    """How many of some ascending SQL literals are at or below a value, by binary search."""
+    if not bounds:
+        return "0"
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(bounds).bit_length())))
+    passes = f"get(array({', '.join(bounds)}), passed + step - 1) <= {value}"
+    return f"aggregate(array({steps}), 0, (passed, step) -> passed + if({passes}, step, 0))"
+
+
 def first_rows(rows: DataFrame, key: str, count: int, name: str) -> DataFrame:
     """The ``count`` rows with the lowest unique key, numbered from 1 in a new int column."""
     others = [column for column in rows.columns if column != key]
