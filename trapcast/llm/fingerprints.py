@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize
 
-# Never an empty array: a text without terms gives the empty term, which no lexicon holds.
-_TERMS = r"array_distinct(split(lower(coalesce(text, '')), r'[^\p{L}\p{M}\p{N}]+'))"
+# Never an empty array: a text without terms gives the empty term, which no lexicon holds. Naming
+# a-z first spares most characters the lookup of their Unicode category.
+_TERMS = r"array_distinct(split(lower(coalesce(text, '')), r'[^a-z\p{L}\p{M}\p{N}]+'))"
 
 _SEPARATOR = "-"
 _MAX_SUBSETS = 32
@@ -94,7 +95,7 @@ class Lexicon:
 
     def _fingerprint_sql(self) -> str:
         subsets = len(self.setting.subset_shares)
-        members = [f"filter(codes, code -> (code & {1 << no}L) <> 0L)" for no in range(subsets)]
+        members = [f"filter(codes, code -> bit_get(code, {no}) = 1Y)" for no in range(subsets)]
         signature = "if(size(kept) = 0, '', hex(xxhash64(kept)))"
         signatures = f"transform(array({', '.join(['codes', *members])}), kept -> {signature})"
         exact = f"concat(hex(digest), '{_SEPARATOR * subsets}')"
