@@ -54,11 +54,11 @@ class Lexicon:
 
     @classmethod
     def of(cls, docs: DataFrame, setting: IMatchSetting = IMatchSetting()) -> Lexicon:
-        """Count over every row, null texts and repeats included. Tasks combine their counts first."""
+        """Count over every row, null texts and repeats included. Tasks add their counts first."""
         holders = docs.selectExpr(f"explode({_TERMS}) AS term").groupBy("term").count()
         in_band = f"ln({docs.count()} / count) BETWEEN {setting.min_idf} AND {setting.max_idf}"
         subset_bits = [
-            f"if(xxhash64(term, {setting.seed}, {no}) / pow(2, 64) + 0.5 <= {share}, {1 << no}L, 0L)"
+            f"if(xxhash64(term, {setting.seed}, {no}) / pow(2, 64) < {share - 0.5}, {1 << no}L, 0L)"
             for no, share in enumerate(setting.subset_shares)
         ]
         code = " | ".join([f"shiftleft(bigint(hash(term)), {_MAX_SUBSETS})", *subset_bits])
@@ -70,28 +70,33 @@ class Lexicon:
 
         It joins the signatures with hyphens: first that of the whole lexicon, then one for each
         subset, left blank where the text has no term of it. Terms are regrouped by ``keys`` and
-        the text's hash, so keys may be null or repeated; rows that are already partitioned by
-        some of the keys are not shuffled while the lexicon is small enough to broadcast.
+        hashes of the whole row, so keys may be null or repeated; rows that are already partitioned
+        by some of the keys are not shuffled while the lexicon is small enough to broadcast.
         """
-        carried = [docs[f"`{name}`"] for name in docs.drop("text", "fingerprint").columns]
-        groups = [f"key_{no}" for no in range(len(keys))]
-        texts = docs.select(
-            *(docs[key].alias(group) for key, group in zip(keys, groups, strict=True)),
-            F.expr("xxhash64(coalesce(text, '')) AS digest"),
-            F.struct(*carried).alias("row"),
-            "text",
-        )
+        row = F.struct(*[f"`{name}`" for name in docs.drop("text", "fingerprint").columns])
+        identity = {f"key_{no}": F.col(key) for no, key in enumerate(keys)} | {
+            "digest": F.expr("xxhash64(coalesce(text, ''))"),
+            "row_digest": F.xxhash64(F.to_json(row)),
+        }
+        named = [column.alias(name) for name, column in identity.items()]
+        texts = docs.select(*named, row.alias("row"), "text")
+        # The other columns travel with a text's first term only.
         terms = texts.selectExpr("*", f"posexplode({_TERMS}) AS (place, term)").selectExpr(
-            *groups, "digest", "term", "if(place = 0, row, NULL) AS row"
+            *identity, "term", "if(place = 0, row, NULL) AS row"
         )
-        signed = (
-            measured_join(terms, self.terms, ["term"], salt_by=", ".join([*groups, "digest"]))
+        return (
+            measured_join(terms, self.terms, ["term"], salt_by="digest, row_digest")
             .where("code IS NOT NULL OR row IS NOT NULL")
-            .groupBy(*groups, "digest")
-            .agg(F.sort_array(F.collect_set("code")).alias("codes"), F.collect_list("row").alias("rows"))
-            .selectExpr("rows", f"{self._fingerprint_sql()} AS fingerprint")
+            .groupBy(*identity)
+            .agg(
+                F.expr("sort_array(collect_set(code)) AS codes"),
+                F.expr("first(row, true) AS row"),
+                F.expr("count(row) AS repeats"),
+            )
+            .selectExpr("row", "repeats", f"{self._fingerprint_sql()} AS fingerprint")
+            .selectExpr("*", "explode(sequence(1L, repeats))")
+            .select("row.*", "fingerprint")
         )
-        return signed.select(F.explode("rows").alias("row"), "fingerprint").select("row.*", "fingerprint")
 
     def _fingerprint_sql(self) -> str:
         subsets = len(self.setting.subset_shares)
