@@ -14,9 +14,9 @@ ODD_TEXTS = [
     "a",
     "two words",
     "It's we'LL they've  two  spaces\n\n new\r\nline  ",
-    "ΟΔΟΣ İstanbul STRAẞE ǅ é ́x",
-    "no  break  　 wide\u0085 next \x1c \x00 nul",
-    "﻿😀😀 𝔘nicode 漢字かな 12345 ½ �",
+    "ΟΔΟΣ İstanbul STRAẞE ǅ e\u0301 \u0301x",
+    "no\u00a0 break\u2003 \u3000 wide\u0085 next \x1c \x00 nul",
+    "\ufeff😀😀 𝔘nicode 漢字かな 12345 ½ \ufffd",
     "<|endoftext|>a\n\n <|endoftext|> <|startoftext|><|ENDOFTEXT|> <|endoftext",
     "aaaaaaa ======== ......... 000000000 hahahahaha",
     "x" * 30_000,

@@ -59,7 +59,8 @@ def test_likeness_falls_as_more_terms_change(lexicon, documents):
     ]
     own = F.lit(lexicon.fingerprint(documents(TEXTS[:1])).first().fingerprint)
     signed = lexicon.fingerprint(documents(variants)).orderBy("doc_id")
-    same, near, half, other = (row[0] for row in signed.select(likeness(own, signed.fingerprint)).collect())
+    alike = signed.select(likeness(own, signed.fingerprint)).collect()
+    same, near, half, other = (share for (share,) in alike)
     assert 1 == same > near > 0.5 > half > other >= 0
 
 

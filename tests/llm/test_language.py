@@ -31,7 +31,10 @@ def model(examples):
 
 def test_proportions_and_the_language_set_are_recovered(model, documents):
     mixtures = [{"aa": 1.0}, {"aa": 0.3, "bb": 0.7}, {"aa": 0.2, "bb": 0.3, "cc": 0.5}]
-    texts = [" ".join(written_in(name, int(900 * share)) for name, share in mix.items()) for mix in mixtures]
+    texts = [
+        " ".join(written_in(name, int(900 * share)) for name, share in mixture.items())
+        for mixture in mixtures
+    ]
     rows = by_id(model.identify(documents([*texts, written_in("aa", 300) + " vozul"])))
     for no, mixture in enumerate([*mixtures, {"aa": 1.0}]):
         assert rows[no].languages == pytest.approx(mixture, abs=0.03)
@@ -71,7 +74,8 @@ def test_proportions_equal_a_search_over_a_grid():
     fits = np.log(np.column_stack([grid, 1 - grid]) @ np.exp(log_likelihoods)).sum(axis=1)
     inferred = infer_mixtures(log_likelihoods, np.array([300]), language_cost=1)
     assert inferred[0, 0] == pytest.approx(grid[fits.argmax()], abs=0.002)
-    assert infer_mixtures(log_likelihoods, np.array([300]), language_cost=1e4).tolist() == [[1], [0]]
+    frugal = infer_mixtures(log_likelihoods, np.array([300]), language_cost=1e4)
+    assert frugal.tolist() == [[1], [0]]
 
 
 def test_held_out_documents_of_the_corpus_get_their_language(spark, corpus_dir):

@@ -29,9 +29,10 @@ def test_a_source_without_weight_is_unused_even_if_the_budget_is_not_met(table):
 
 
 def test_weights_cycle_by_code_point_with_null_last(table):
-    names = ["", "B", "a", "src10", "src2", "￿", "😀", None]
+    names = ["", "B", "a", "src10", "src2", "\uffff", "😀", None]
     sources = mixing.source_sizes(table([(1, "w", name) for name in reversed(names)], DOCS))
-    weights = dict(mixing.with_cycling_weights(sources, (1, 2, 3)).select("source", "weight").collect())
+    weighted = mixing.with_cycling_weights(sources, (1, 2, 3))
+    weights = dict(weighted.select("source", "weight").collect())
     assert [weights[name] for name in names] == [1, 2, 3, 1, 2, 3, 1, 2]
 
 
@@ -52,7 +53,8 @@ def test_copies_follow_the_rate_whatever_the_partitioning(table):
 def test_sizes_count_words_between_ascii_white_space(documents):
     docs = documents(ODD_TEXTS)
     rows = by_id(mixing.mix(docs, queries.standard_mix_plan(docs)))
-    assert [rows[no].size for no in sorted(rows)] == [len((t or "").encode().split()) for t in ODD_TEXTS]
+    for no, text in enumerate(ODD_TEXTS):
+        assert rows[no].size == len((text or "").encode().split())
 
 
 def test_each_source_of_the_corpus_comes_near_its_target(spark, corpus_dir, corpus_texts):

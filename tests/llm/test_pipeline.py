@@ -33,7 +33,8 @@ def write_folder(table, folder: Path, docs: list[tuple], labels: list[tuple]) ->
 def test_each_stage_does_its_part(spark, table, tmp_path):
     rows = [(no, text, "en", "ab"[no % 2], len(text or "")) for no, text in TEXTS.items()]
     rows += [rows[3], (None, prose(999), None, None, None)]
-    data_dir = write_folder(table, tmp_path, rows, [(no, 1, int(no % 10 == 0)) for no in range(200)])
+    labels = [(no, 1, int(no % 10 == 0)) for no in range(200)]
+    data_dir = write_folder(table, tmp_path, rows, labels)
 
     docs, outputs = read_documents(spark, data_dir), []
     for _, stage in corpus_pipeline.STAGES:

@@ -21,7 +21,8 @@ def counted_by_hand(text: str) -> list:
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     return [
         len(words),
         sum(map(len, words)),
@@ -67,5 +68,6 @@ def test_the_corpus_loses_its_junk_and_keeps_its_prose(spark, corpus_dir, corpus
     rows = by_id(queries.quality_verdicts(spark, corpus_dir))
     for no, text in corpus_texts.items():
         assert [rows[no][name] for name in STATISTICS] == counted_by_hand(text)
-    labels = [row for row in read_labels(spark, corpus_dir).collect() if not rows[row.doc_id].base_failed]
+    judged = read_labels(spark, corpus_dir).collect()
+    labels = [row for row in judged if not rows[row.doc_id].base_failed]
     assert sum(rows[row.doc_id].kept != row.quality for row in labels) <= 0.01 * len(labels)

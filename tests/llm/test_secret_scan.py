@@ -45,7 +45,7 @@ def satisfies(query: Query | str, text: str) -> bool:
 
 def test_spans_equal_a_plain_scan(documents):
     draw = random.Random(2)
-    parts = ["token", "PASSWD", "api_key", " ", "=", ":", '"', "AKIA", "ABCD1234", HEX[:13], "😀", "\n"]
+    parts = ["token", "PASSWD", "api_key", *' =:"', "AKIA", "ABCD1234", HEX[:13], "😀", "\n"]
     texts = [*ODD_TEXTS, *EXAMPLES, *("".join(draw.choices(parts, k=40)) for _ in range(500))]
     rows = by_id(find_secrets(documents(texts)))
     for no, text in enumerate(texts):
@@ -60,7 +60,8 @@ def test_a_failing_match_still_consumes_its_text(documents):
 
 
 def test_only_rules_without_mandatory_trigrams_scan_everything():
-    assert [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
+    unindexed = [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANY_TEXT]
+    assert unindexed == ["hex"]
     assert trigram_query("AKIA[A-Z]+").trigrams == {"aki", "kia"}
     assert trigram_query("api_?key").trigrams == {"api", "pik", "ike", "key", "pi_", "i_k", "_ke"}
     assert trigram_query("secret|.") == trigram_query("(secret)*") == ANY_TEXT
@@ -91,8 +92,8 @@ def test_a_stored_index_narrows_the_search_and_finds_the_same(spark, documents,
 
 
 def test_masks_cover_overlapping_spans_and_nothing_else(documents):
-    texts = [f"é😀 token={HEX} ﻿{ACCESS}﻿.", HEX, EXAMPLES[-1], *ODD_TEXTS]
-    expected = ["é😀 # ﻿#﻿.", "#", "é# " * 20_000, *ODD_TEXTS]
+    texts = [f"é😀 token={HEX} \ufeff{ACCESS}\ufeff.", HEX, EXAMPLES[-1], *ODD_TEXTS]
+    expected = ["é😀 # \ufeff#\ufeff.", "#", "é# " * 20_000, *ODD_TEXTS]
     rows = by_id(redact_secrets(documents(texts), mask="#"))
     assert [rows[no].text for no in sorted(rows)] == expected
 

@@ -44,7 +44,8 @@ def test_slots_are_gapless_and_stable_with_a_crowded_key(table, configure):
     assert len(placed) == len(rows)
     assert len({row.shard for row in placed if row.doc_id is None}) == 1
     configure({"spark.sql.shuffle.partitions": "3"})
-    assert Counter(assign_shards(docs.repartition(7), equal_weights(4)).collect()) == Counter(placed)
+    again = assign_shards(docs.repartition(7), equal_weights(4)).collect()
+    assert Counter(again) == Counter(placed)
 
 
 def test_no_documents_give_a_readable_folder(documents, tmp_path):
@@ -56,5 +57,6 @@ def test_the_files_hold_every_document_once(spark, corpus_dir, corpus_texts, tmp
     assert len(list(tmp_path.glob("out/shard=*"))) == 24
     assert_gapless(rows.values())
     for no, text in corpus_texts.items():
-        assert (rows[no].size, rows[no].text_crc32) == (len(text.encode()) + 8, zlib.crc32(text.encode()))
+        assert rows[no].size == len(text.encode()) + 8
+        assert rows[no].text_crc32 == zlib.crc32(text.encode())
         assert rows[no].grown_shard in (rows[no].shard, 24)

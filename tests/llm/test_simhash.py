@@ -26,7 +26,7 @@ from trapcast.llm.simhash import (
 def fingerprint_by_hand(text: str) -> int:
     words = text.encode().lower().split()
     shingles = [words[at : at + 3] for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(b" ".join(s), seed=42).intdigest() for s in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(s), 42) for s in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -55,12 +55,15 @@ def test_fingerprints_of_odd_texts():
 def test_trees_find_exactly_the_close_pairs(radius):
     values = wandering_fingerprints(2000)
     trees = np.arange(len(values)) % 3
-    found = [pair for batch in BKForest(values, trees).search(values, trees, radius) for pair in zip(*batch)]
+    batches = BKForest(values, trees).search(values, trees, radius)
+    found = [pair for batch in batches for pair in zip(*batch)]
     is_pair = (hamming(values[:, None], values[None, :]) <= radius) & (trees[:, None] == trees)
     assert sorted(found) == list(zip(*np.nonzero(is_pair)))
 
 
-@pytest.mark.parametrize(("fingerprints", "tables"), [(0, 4), (10**6, 4), (10**9, 10), (10**11, 20)])
+@pytest.mark.parametrize(
+    ("fingerprints", "tables"), [(0, 4), (10**6, 4), (10**9, 10), (10**11, 20)]
+)
 def test_close_fingerprints_share_a_shard_at_every_scale(fingerprints, tables):
     masks = shard_masks(fingerprints, SimHashSetting())
     assert len(masks) == tables
@@ -81,7 +84,8 @@ def test_components_of_a_long_chain_and_a_hub(table):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (7, 7)]
     roots = component_roots(table(links, "a bigint, b bigint")).collect()
-    expected = [(node, 0) for node in range(1, 300)] + [(n, 1000) for n in [*range(1001, 3000), 5000]]
+    expected = [(node, 0) for node in range(1, 300)]
+    expected += [(node, 1000) for node in [*range(1001, 3000), 5000]]
     assert sorted(roots) == expected
 
 

@@ -51,7 +51,7 @@ def with_kernel_columns(
 
 
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
-    """Cut texts or lists into runs of at most ``size`` bytes or items; a longer one stands alone."""
+    """Cut texts or lists into runs of up to ``size`` bytes or items; a longer one stands alone."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     reached = offsets(measure(values).to_numpy() + 1)
     start = 0

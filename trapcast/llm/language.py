@@ -87,8 +87,10 @@ def fit_languages(docs: DataFrame, setting: LanguageSetting = LanguageSetting())
     Tasks sum their own counts first, so a dominant language crowds no partition. More languages
     than the setting allows are refused, since the model is broadcast.
     """
-    examples = docs.where("lang IS NOT NULL AND text <> ''").select("lang", whole_text().alias("text"))
-    counts = examples.mapInArrow(partial(_count_ngrams, setting), "lang string, bucket bigint, n bigint")
+    examples = docs.select("lang", whole_text().alias("text"))
+    counts = examples.where("lang IS NOT NULL AND text <> ''").mapInArrow(
+        partial(_count_ngrams, setting), "lang string, bucket bigint, n bigint"
+    )
     counts = materialize(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     found = counts.select("lang").distinct().orderBy("lang").take(setting.max_languages + 1)
     if len(found) > setting.max_languages:
@@ -126,7 +128,9 @@ def infer_mixtures(
         if not len(texts):
             break
         trial, reached = _maximise_likelihood(
-            likelihoods[:, growing.repeat(segment_counts)], segment_counts[texts], rank[:, texts] < size
+            likelihoods[:, growing.repeat(segment_counts)],
+            segment_counts[texts],
+            rank[:, texts] < size,
         )
         penalised = reached - size * costs[texts]
         growing[texts] = gains = penalised > best[texts]
@@ -183,4 +187,5 @@ def _count_ngrams(
                 np.add.at(totals[language.as_py()], np.concatenate(ngrams, dtype=np.intp), 1)
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]})
+        columns = {"lang": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]}
+        yield pa.record_batch(columns)

@@ -101,7 +101,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """
     kernel = partial(_assess, rules)
     base_failed = (
-        f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
+        f"n_words < {rules.min_words}"
+        f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
     kept = f"NOT ({base_failed}) AND 100 * lost_chars <= {rules.max_lost_percent} * word_chars"
     assessed = with_kernel_columns(docs, whole_text(), lambda: kernel, _ASSESSMENT)

@@ -104,7 +104,8 @@ def shard_placement(
     ``grown_shard`` is where a document would lie with one more shard.
     """
     docs = read_documents(spark, data_dir)
-    stored = sharding.write_shards(docs, output or scratch_path(spark), sharding.equal_weights(shards))
+    path = output or scratch_path(spark)
+    stored = sharding.write_shards(docs, path, sharding.equal_weights(shards))
     grown = sharding.shard_of(F.col("doc_id"), sharding.equal_weights(shards + 1))
     return stored.withColumn("grown_shard", grown).selectExpr(
         "doc_id",
@@ -149,7 +150,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=4)
     identified = fit_languages(docs.where(~held_out)).identify(docs)
     n_languages = F.size("languages").alias("n_languages")
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_languages)
+    marked = identified.withColumn("held_out", held_out)
+    return marked.select("doc_id", "held_out", "lang_pred", "score", n_languages)
 
 
 def _in_fold(fold: int, of: int) -> Column:

@@ -37,7 +37,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -121,10 +122,12 @@ def _spans_sql(text: str, rule: Rule, place: int) -> str:
     """Spark gives no match positions, so they are summed from the gaps' and matches' lengths."""
     pattern = literal_sql(rule.pattern)
     gaps = f"slice(split({text}, {pattern}), 1, size(hits))"
-    ends = _running_sql(f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))", "{} + {}")
+    strides = f"zip_with({gaps}, hits, (gap, hit) -> length(gap) + length(hit))"
+    ends = _running_sql(strides, "{} + {}")
     start = "stop - length(hits[i])"
     secret = f"named_struct('kind', {literal_sql(rule.kind)}, 'start', {start}, 'end', stop)"
-    spans = f"transform({ends}, (stop, i) -> struct({start} AS at, {place} AS rule, {secret} AS secret))"
+    sortable = f"struct({start} AS at, {place} AS rule, {secret} AS secret)"
+    spans = f"transform({ends}, (stop, i) -> {sortable})"
     passing = _let_sql(
         f"filter({spans}, (span, i) -> length(tested[i]) >= {rule.min_length})",
         tested=f"regexp_extract_all({text}, {pattern}, {rule.group})",
@@ -135,7 +138,7 @@ def _spans_sql(text: str, rule: Rule, place: int) -> str:
 
 
 def _running_sql(values: str, combine: str) -> str:
-    """Running totals of a non-empty array, by doubling strides: n log n work instead of n squared."""
+    """Running totals of a non-empty array, in n log n work by doubling the reach of each step."""
     reached = combine.format("total", "totals[k - shiftleft(1, power)]")
     step = f"transform(totals, (total, k) -> if(k < shiftleft(1, power), total, {reached}))"
     powers = "sequence(0, int(log2(size(items))))"

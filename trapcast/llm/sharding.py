@@ -58,7 +58,7 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float], key: str = "doc
 
     earlier = Window.partitionBy("shard").orderBy("range")
     sizes = placed.groupBy("shard", "range").count()
-    shifts = sizes.select("shard", "range", (F.sum("count").over(earlier) - sizes["count"]).alias("shift"))
+    shifts = sizes.withColumn("shift", F.sum("count").over(earlier) - F.col("count"))
     within = Window.partitionBy("shard", "range").orderBy("order", F.col("document")[key])
     return (
         placed.withColumn("place", F.row_number().over(within))

@@ -91,7 +91,7 @@ def drop_near_duplicates(docs: DataFrame, setting: SimHashSetting = SimHashSetti
     Null ids come last. Rows that tie, such as repeated ones, are told apart by a hash of their
     content, so reruns agree.
     """
-    identity = ["doc_id IS NULL AS lacks_id", "coalesce(doc_id, 0) AS id", "xxhash64(text) AS digest"]
+    identity = ["doc_id IS NULL AS lacks_id", "nvl(doc_id, 0) AS id", "xxhash64(text) AS digest"]
     keys = ["lacks_id", "id", "digest"]
     hashed = with_simhash(docs.selectExpr(*identity, "text"), setting.shingle_words)
     groups = _least_per_group(hashed, f"struct({', '.join(keys)})", setting)
@@ -99,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, setting: SimHashSetting = SimHashSetti
 
     others = F.xxhash64(F.to_json(F.col("document").dropFields("text")))
     rows = docs.selectExpr("struct(*) AS document", *identity)
-    numbered = rows.withColumn("repeat", F.row_number().over(Window.partitionBy(keys).orderBy(others)))
+    among_repeats = Window.partitionBy(keys).orderBy(others)
+    numbered = rows.withColumn("repeat", F.row_number().over(among_repeats))
     return numbered.where("repeat = 1").join(keepers, keys, "left_semi").select("document.*")
 
 
@@ -112,7 +113,8 @@ def spanning_links(fingerprints: DataFrame, setting: SimHashSetting) -> DataFram
     masks = shard_masks(fingerprints.count(), setting)
     shards = ", ".join(f"xxhash64({mask}L, simhash & {mask}L)" for mask in masks)
     members = fingerprints.selectExpr("simhash", f"explode(array({shards})) AS shard")
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / setting.max_tree_size).alias("trees"))
+    trees = F.ceil(F.count("*") / setting.max_tree_size).alias("trees")
+    sizes = members.groupBy("shard").agg(trees)
     visits = (
         measured_join(members, materialize(sizes.where("trees > 1")), ["shard"])
         .selectExpr("*", "pmod(xxhash64(simhash), coalesce(trees, 1)) AS own")

@@ -78,7 +78,7 @@ class NgramFeatures:
     ratios: np.ndarray
 
     def extractor(self) -> Callable[[pa.Array], _Sparse]:
-        """A function from texts to their features. It holds a lookup table, so build it per task."""
+        """A function from texts to their features. It holds a large table, so build it once."""
         width = len(self.buckets)
         column_of = np.full(2**self.setting.hash_bits, -1, np.int32)
         column_of[self.buckets] = np.arange(width)
@@ -89,7 +89,8 @@ class NgramFeatures:
             cells = []
             for buckets in ngrams:
                 hits = np.flatnonzero(is_chosen.take(buckets))
-                cells.append(bounds[1:].searchsorted(hits, "right") << 32 | column_of[buckets[hits]])
+                text = bounds[1:].searchsorted(hits, "right")
+                cells.append(text << 32 | column_of[buckets[hits]])
             cells, counts = np.unique(np.concatenate(cells), return_counts=True)
             rows, columns = np.divmod(cells, 2**32)
             frequencies = counts / (np.diff(bounds)[rows] + _LENGTH_PRIOR)
@@ -193,7 +194,8 @@ def _telling_ngrams(
     """The buckets to use as features, with their clean and toxic counts."""
     by_chance = [f"((clean + toxic) * {share}D)" for share in shares]
     evidence = (
-        f"2 * (clean * ln(greatest(clean, 1) / {by_chance[0]}) + toxic * ln(toxic / {by_chance[1]}))"
+        f"2 * clean * ln(greatest(clean, 1) / {by_chance[0]})"
+        f" + 2 * toxic * ln(toxic / {by_chance[1]})"
     )
     chosen = (
         counts.where(f"bucket <> {_ANY_TEXT} AND toxic > {by_chance[1]}")
@@ -221,8 +223,9 @@ def _sample_features(
 
     drawn = examples.selectExpr("text", "toxic", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
     drawn = drawn.where(f"draw <= if(toxic = 1, {rates[1]}D, {rates[0]}D)")
+    schema = "slots array<int>, values array<double>"
     sample = (
-        with_kernel_columns(drawn, F.col("text"), start_kernel, "slots array<int>, values array<double>")
+        with_kernel_columns(drawn, F.col("text"), start_kernel, schema)
         .select("draw", "toxic", "slots", "values")
         .orderBy("draw", "values")
         .limit(features.setting.max_examples)
