@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+from dataclasses import replace
 from pathlib import Path
 
 import pandas as pd
@@ -13,7 +14,7 @@ from pytest import approx
 from tests import awkward
 from trapcast.audit import Audit, DataQualityError
 from trapcast.cli import main
-from trapcast.jobs import centered, same_day
+from trapcast.jobs import centered, same_day, scoring
 from trapcast.jobs.inputs import Inputs
 from trapcast.sources import csv_layouts
 from trapcast.sources.csv_lines import read_lines
@@ -145,6 +146,33 @@ def test_the_same_day_job_reads_csv_by_position(spark, season, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/auc").read().count() == 2
 
 
+def test_a_saved_same_day_model_scores_as_the_fitting_run_did(spark, season, tmp_path):
+    paths = inputs(season, "parquet")
+    # A request counts as a batch of one, so every third result is made one and then requested.
+    results = pd.read_parquet(paths.results, dtype_backend="pyarrow")
+    results.loc[::3, "num_mosquitos"] = 1
+    results.to_parquet(tmp_path / "results")
+    results[::3].rename(columns={"result_id": "request_id"}).to_parquet(tmp_path / "requests")
+    paths = replace(paths, results=f"{tmp_path}/results", requests=f"{tmp_path}/requests")
+
+    fitted = same_day.run(spark, paths, str(tmp_path)).toPandas()
+    again = scoring.run(spark, paths, f"{tmp_path}/later", model=f"{tmp_path}/model").toPandas()
+    both = fitted.merge(again, left_on="result_id", right_on="request_id")
+    assert len(both) > 10
+    assert both.probability_x.to_numpy() == approx(both.probability_y.to_numpy())
+
+
+def test_the_yearly_report_survives_a_failed_refit(spark, season, tmp_path, monkeypatch):
+    def fail(*arguments, **options):
+        raise ArithmeticError("stopped by the test")
+
+    monkeypatch.setattr(centered, "fit_logistic", fail)
+    with pytest.raises(ArithmeticError, match="stopped by the test"):
+        centered.run(spark, inputs(season, "parquet"), str(tmp_path))
+    assert StoredTable(spark, f"{tmp_path}/auc").read().where("auc IS NOT NULL").count() > 1
+    assert not (tmp_path / "model").exists()
+
+
 def test_a_model_fitted_on_csv_files_scores_parquet_alike(spark, season, tmp_path):
     assert main(command("lagged", season, "csv", tmp_path, "--single-file")) == 0
     [fitted] = written_parts(spark, tmp_path / "probabilities")

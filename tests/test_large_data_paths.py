@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
+import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows, stated
 from trapcast.operators import joins
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.peers import PeerGroups
+from trapcast.plans.weather import for_each_station
 from trapcast.queries.catalog import QUERIES
 from trapcast.runtime import concurrently
 
@@ -18,18 +23,49 @@ NAMES = (
     "fill_method_errors",
     "weather_by_district_day",
     "load_results_csv",
+    "check_complete_days",
 )
 
 
-def test_results_hold_when_everything_counts_as_too_large(spark, awkward_dir, monkeypatch):
+@pytest.fixture(autouse=True)
+def everything_counts_as_too_large(monkeypatch):
     monkeypatch.setitem(SiteIndex.__init__.__kwdefaults__, "max_broadcast_sites", 1)
     monkeypatch.setitem(PeerGroups.__init__.__kwdefaults__, "max_sites_per_window", 1)
-    monkeypatch.setitem(joins.measured_join.__kwdefaults__, "max_broadcast_bytes", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 10)
     monkeypatch.setattr(joins, "_SAMPLE_RATE", 0.5)
 
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_results_hold(spark, awkward_dir):
     def run(name: str):
         return QUERIES[name](spark, awkward_dir).toArrow()
 
     for name, rows in zip(NAMES, concurrently(spark, [partial(run, name) for name in NAMES])):
         assert_same_rows(rows, stated(name, awkward_dir))
+
+
+def test_a_tenth_of_the_rows_at_one_point_crowd_no_partition(spark, configure):
+    stations = spark.range(10).selectExpr("id AS station", "100 * id AS latitude", "0 AS longitude")
+    rows = spark.range(40_000).selectExpr(
+        "id", "if(id % 10 = 0, 0D, double(id % 901)) AS latitude", "double(id % 10) AS longitude"
+    )
+    index = SiteIndex(stations)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    found = index.attach(rows, "id")
+    sizes = partition_sizes(found)
+    assert sum(sizes) == 40_000 and max(sizes) < 2 * 40_000 / 40
+    assert found.selectExpr("count_if(station = ceil((latitude - 50) / 100))").first()[0] == 40_000
+
+
+def test_one_huge_district_crowds_no_partition(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    stations = spark.range(6000).selectExpr("id AS station", "if(id < 5000, 0, id) AS district")
+    days = stations.selectExpr("district", "explode(sequence(1, 20)) AS day").distinct()
+    expanded = for_each_station(days, stations)
+    sizes = partition_sizes(expanded)
+    assert sum(sizes) == expanded.distinct().count() == 120_000
+    assert max(sizes) < 2 * 120_000 / 8

@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.brute_force import Logistic
-from trapcast.models import parcels
-from trapcast.models.blocks import TrainingSet, examples
-from trapcast.models.design import Design
 from trapcast.models.grouped import fit_by_group, score_by_group
 from trapcast.models.linear import LinearModel
 from trapcast.models.logistic import LogisticSetting, Spread, fit_logistic, predict
-from trapcast.models.newton import NewtonSearch, loss_terms
+from trapcast.models.newton import fit_in_memory
+from trapcast.models.training import TrainingSet, examples
 from trapcast.models.validation import rank_settings, validate_logistic
 from trapcast.operators.scaling import Scaling
 
@@ -40,29 +38,28 @@ def as_table(table, features, labels, parts):
 
 
 def as_training_set(rows) -> TrainingSet:
-    return TrainingSet(examples(rows, "id", "label", F.col("part")), 4)
+    return TrainingSet.stored(examples(rows, "id", "label", F.col("part")), 4)
 
 
-@pytest.mark.parametrize("run_length", [1, 7])
-def test_a_design_behaves_like_its_plain_matrix(run_length):
-    draw = np.random.default_rng(4)
-    matrix = draw.normal(size=(9, 6)).repeat(run_length, axis=0)
-    matrix[:, [1, 4]] = draw.normal(size=(len(matrix), 2))
-    matrix[:run_length, 2] = np.nan
-    origin, vector, weights = draw.random(6), draw.random(6), draw.random(len(matrix))
+def test_sums_over_tasks_equal_those_of_the_whole_matrix(table, sample):
+    features, labels, parts = sample
+    training = as_training_set(as_table(table, features, labels, parts).repartition(5))
+    sums = training.sum_by_key([0, 2], lambda batch: [(batch.fold, batch.labels @ batch.features)])
+    assert sums.keys() == {0, 2}
+    for fold, total in sums.items():
+        assert total == approx(labels[parts == fold] @ features[parts == fold])
 
-    design = Design.of(matrix)
 
-    np.testing.assert_array_equal(design.dense(), matrix)
-    assert run_length == 1 or design.shared.shape == (9, 4)
-    centered, plain = design.centered(origin), np.nan_to_num(matrix - origin)
-    assert centered.times(vector) == approx(plain @ vector)
-    assert centered.weighted_sum(weights) == approx(weights @ plain)
-    assert centered.weighted_gram(weights) == approx(plain.T * weights @ plain)
+def test_a_start_from_other_models_leads_to_the_same_optimum(table, sample):
+    features, labels, parts = sample
+    training = as_training_set(as_table(table, features, labels, parts).coalesce(1))
+    _, fold_models = validate_logistic(training, [SETTING])
+    [model] = fit_logistic(training, [(SETTING, training.folds)], start_from=fold_models)
+    expected = Logistic(features, labels, 10, "filled")
+    assert model.coefficients == approx(expected.coefficients, abs=1e-6)
 
 
-def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, monkeypatch, tmp_path):
-    monkeypatch.setattr(parcels, "_PARTIALS_PER_MERGE", 2)
+def test_each_fit_learns_from_its_own_folds_only(spark, table, sample, tmp_path):
     features, labels, parts = sample[0].copy(), *sample[1:]
     features[::5, 0] = np.nan
     features[parts != 2, 2] = np.nan
@@ -87,7 +84,7 @@ def test_the_optimum_is_the_one_that_mllib_approaches(table, sample):
     features, labels, _ = sample
     training = as_training_set(as_table(table, features, labels, 0 * labels).coalesce(1))
     [model] = fit_logistic(training, [(SETTING, [0])])
-    scaled = training.scaled_rows(model.scaling)
+    scaled = training.rows([0]).withColumn("features", model.scaling.apply(fill=True))
     estimator = LogisticRegression(regParam=1 / (10 * 600), standardization=False, tol=1e-10)
     theirs = estimator.fit(scaled.withColumn("features", array_to_vector(scaled.features)))
     assert model.coefficients == approx([theirs.intercept, *theirs.coefficients], abs=1e-4)
@@ -98,10 +95,7 @@ def test_the_search_converges_despite_outliers_and_separable_classes(seed):
     draw = np.random.default_rng(seed)
     features = draw.standard_cauchy((300, 4))
     labels = (features[:, 0] + seed * draw.logistic(size=300) > 3).astype(int)
-    design = Design.of(np.column_stack([np.ones(300), features]))
-    search = NewtonSearch(np.array([0.0, 1, 1, 1, 1]), 100, np.bincount(labels))
-    while not search.done:
-        search.step(loss_terms(design, labels, np.ones(300), search.coefficients))
+    search = fit_in_memory(features, labels, np.ones(300), 100)
     assert search.objective == approx(Logistic(features, labels, 100, "none").objective, rel=1e-7)
 
 
@@ -109,7 +103,8 @@ def test_a_fold_has_no_auc_if_either_side_lacks_a_class(table, sample):
     features, labels, parts = sample
     rows = as_table(table, features, labels * (parts == 0), parts).coalesce(1)
     training = as_training_set(rows)
-    aucs, [refit] = validate_logistic(training, [SETTING], refit=True)
+    aucs, fold_models = validate_logistic(training, [SETTING])
+    [refit] = fit_logistic(training, [(SETTING, training.folds)], start_from=fold_models)
     assert aucs == [{0: None, 1: None, 2: None}]
     assert refit.coefficients is not None
 

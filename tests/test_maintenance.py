@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, run_sql, stated
 from trapcast.jobs.maintenance import yearly_table
@@ -39,3 +44,35 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     assert stored_tables.refresh_lagged_features(spark, awkward_dir, output=str(tmp_path)).isEmpty()
     stored = yearly_table(spark, str(tmp_path)).read()
     assert_same_rows(stored.select(*new.column_names).toArrow(), new)
+
+
+def test_a_later_delivery_to_a_peer_keeps_an_earlier_revision(spark, sample_dir, tmp_path):
+    data_dir, output = tmp_path / "data", str(tmp_path / "features")
+    data_dir.mkdir()
+    for file in Path(sample_dir).iterdir():
+        shutil.copyfile(file, data_dir / file.name)
+    [peers] = run_sql(
+        """SELECT min(station), max(station) FROM stations
+           GROUP BY district HAVING count(*) > 1 LIMIT 1""",
+        sample_dir,
+    ).to_pylist()
+
+    deliveries = []
+    for station, tmax in zip(peers.values(), ("111", "112"), strict=True):
+        july = f"""
+            SELECT reading_id AS update_id, * EXCLUDE (reading_id) REPLACE ('{tmax}' AS tmax)
+            FROM weather WHERE station = {station} AND month(obs_date) = 7
+        """
+        deliveries.append(run_sql(july, sample_dir))
+        pq.write_table(deliveries[-1], data_dir / "weather_updates.parquet")
+        changed = stored_tables.refresh_lagged_features(spark, str(data_dir), output=output)
+        assert not changed.isEmpty()
+
+    merged = run_sql(
+        f"SELECT 0 AS reading_id, * FROM ({sql.statement('weather_upsert')})",
+        sample_dir,
+        weather_updates=pa.concat_tables(deliveries),
+    )
+    rebuilt = stated("features_lagged", sample_dir, weather=merged)
+    stored = yearly_table(spark, output).read()
+    assert_same_rows(stored.select(*rebuilt.column_names).toArrow(), rebuilt)

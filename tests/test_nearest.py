@@ -9,13 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trapcast.operators import box_tree
+from trapcast.operators import box_tree, nearest
 from trapcast.operators.nearest import SiteIndex
 
 SITES = "station bigint, latitude double, longitude double"
 POINTS = "id bigint, latitude double, longitude double"
 
-both_searches = pytest.mark.parametrize("bound", [10_000, 1], ids=["broadcast", "distributed"])
+both_searches = pytest.mark.parametrize("bound", [10_000, 20], ids=["broadcast", "distributed"])
 
 
 def squared_distances(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
@@ -37,7 +37,9 @@ def test_the_tree_finds_the_first_of_the_nearest_sites(sites, points):
 
 
 @both_searches
-def test_clustered_tied_and_remote_sites(table, bound):
+def test_clustered_tied_and_remote_sites(table, monkeypatch, bound):
+    monkeypatch.setattr(nearest, "SITES_PER_TILE", 7)
+    monkeypatch.setattr(nearest, "POINTS_PER_VISIT", 40)
     draw = np.random.default_rng(1)
     lattice, cluster = draw.integers(0, 8, (100, 2)), 3.3 + draw.normal(size=(60, 2)) * 1e-9
     sites = np.vstack([lattice, cluster, [[1e6, -1e6]]])
@@ -66,3 +68,20 @@ def test_large_site_ids_survive_beside_unplaced_rows(table):
     index = SiteIndex(table([(2**62 + 1, 0.0, 0.0)], SITES))
     found = index.attach(table([(1, 3.0, 4.0), (2, None, None)], POINTS).coalesce(1)).collect()
     assert [row[3:] for row in found] == [(2**62 + 1, 25.0), (None, None)]
+
+
+def test_a_remembered_point_is_not_searched_again(table, monkeypatch):
+    sites = table([(1, 0.0, 0.0), (2, 9.0, 9.0)], SITES)
+    index = SiteIndex(sites, remember=True, max_broadcast_sites=1)
+    searched, search = [], nearest._Tiles.search
+
+    def counted(tiles, points):
+        searched.append(points.count())
+        return search(tiles, points)
+
+    monkeypatch.setattr(nearest._Tiles, "search", counted)
+    rows = [(1, 1.0, 1.0), (2, 8.0, 8.0), (3, 2.0, 2.0)]
+    for size in (2, 3, 3):
+        found = sorted(index.attach(table(rows[:size], POINTS)).collect())
+        assert [row.station for row in found] == [1, 2, 1][:size]
+    assert searched == [2, 1]

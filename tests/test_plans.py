@@ -38,6 +38,16 @@ def test_lagged_features_scan_the_weather_once_and_in_part(spark, sample_dir, pl
     assert re.search(r"WindowGroupLimit.*Partial", text)
 
 
+def test_centered_features_shuffle_the_weather_four_times(spark, sample_dir, plan):
+    lines = plan(features.features_centered(spark, sample_dir)).splitlines()
+    [scan] = [no for no, line in enumerate(lines) if "FileScan" in line and "reading_id" in line]
+    above, depth = [], len(lines[scan])
+    for line in reversed(lines[: scan + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            above, depth = [*above, line], indent
+    assert 0 < sum(" Exchange " in line for line in above) <= 4
+
+
 def test_exact_auc_needs_no_broadcast_and_no_single_task(spark, sample_dir, plan, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     text = plan(predictions.roc_auc_by_trap_year(spark, sample_dir))

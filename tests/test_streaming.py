@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_same_rows, stated
+from tests.compare import assert_same_rows, run_sql, stated
+from trapcast.queries import deliveries, streams
+from trapcast.queries.catalog import QUERIES
+from trapcast.runtime import concurrently
 from trapcast.sources.store import StoredTable
 from trapcast.streaming import traps, weather
-from trapcast.streaming.job import StreamJob, line_stream, table_stream
-from trapcast.streaming.replay import replay_table
+from trapcast.streaming.job import Layout, StreamJob, line_stream, table_stream
 
 DAY, NEXT_YEAR = date(2011, 6, 1), date(2012, 6, 1)
 
@@ -40,31 +43,93 @@ def land_reports(folder: Path, *rows: tuple) -> None:
     land(folder, ["reading_id", "station", "obs_date", "tmax"], *rows)
 
 
-def stop_after_storing(job: StreamJob, last_batch: int) -> None:
-    """Run until a batch is stored, and fail before the checkpoint learns of it."""
+def failing_after(job: StreamJob, last_batch: int) -> StreamJob:
+    """The job, made to fail when a batch is stored and before the checkpoint learns of it."""
 
     def process(batch, batch_id):
         job.process(batch, batch_id)
         if batch_id == last_batch:
             raise RuntimeError("stopped by the test")
 
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        replace(job, process=process).catch_up()
+    return replace(job, process=process)
+
+
+def test_every_query_resumes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    names = [name for name in QUERIES if name.startswith("stream_")]
+    start = StreamJob.start
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, awkward_dir, output=f"{tmp_path}/{name}").toArrow()
 
+    def run_until_stopped(name: str) -> None:
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            run(name)
 
-@pytest.mark.parametrize(
-    ("define", "feed", "statement"),
-    [
-        (weather.current_weather, "weather", "stream_weather_latest"),
-        (traps.catch_totals, "trap_results", "merge_split_records"),
-        (traps.weekly_positives, "trap_results", "stream_weekly_positives"),
-    ],
-)
-def test_totals_count_a_replayed_batch_once(spark, awkward_dir, tmp_path, define, feed, statement):
-    stream = replay_table(spark, awkward_dir, feed)
-    stop_after_storing(define(stream, str(tmp_path)), last_batch=1)
-    resumed = define(stream, str(tmp_path)).catch_up()
-    assert_same_rows(resumed.result().toArrow(), stated(statement, awkward_dir))
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "start", lambda job, **how: start(failing_after(job, 1), **how))
+        concurrently(spark, [partial(run_until_stopped, name) for name in names])
+    for name, rows in zip(names, concurrently(spark, [partial(run, name) for name in names])):
+        assert_same_rows(rows, stated(name, awkward_dir))
+
+    assert len(names) == 7
+    quarantine = StoredTable(spark, f"{tmp_path}/stream_weather_peer_filled/quarantine").read()
+    unlisted = run_sql("SELECT * FROM weather ANTI JOIN stations USING (station)", awkward_dir)
+    assert unlisted.num_rows > 0
+    assert_same_rows(quarantine.select(unlisted.column_names).toArrow(), unlisted)
+
+
+def test_a_late_row_rewrites_one_piece_and_storage_stays_level(spark, landing, tmp_path):
+    reports = table_stream(spark, str(landing), "weather")
+    job = weather.current_weather(reports, str(tmp_path), Layout("week", 4))
+    land_reports(landing, *[(0, no, day, "1") for no in range(40) for day in (DAY, NEXT_YEAR)])
+    folders, files = set(job.catch_up().table.folders()), []
+    for resend in range(1, 5):
+        land_reports(landing, (resend, 7, DAY, "2"))
+        assert len(folders) == 8 and len(folders - set(job.catch_up().table.folders())) == 1
+        files.append(len(list((tmp_path / "weather").rglob("*"))))
+    assert files[1] == files[2] == files[3]
+    assert job.result().selectExpr("count(*)", "sum(report_count)").first() == (80, 84)
+
+
+def test_filling_resumes_if_the_job_stops_between_tables(spark, stations, landing, tmp_path):
+    def define() -> StreamJob:
+        reports = table_stream(spark, str(landing), "weather")
+        return weather.peer_filled_weather(reports, stations, str(tmp_path))
+
+    land_reports(landing, (5, 1, DAY, "80"), (6, 99, DAY, "1"))
+    obstacle = tmp_path / "weather"
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException):
+        define().catch_up()
+    assert StoredTable(spark, f"{tmp_path}/own_readings").exists()
+    obstacle.unlink()
+
+    filled = define().catch_up().result().select("station", "borrowed_row", "tmax")
+    assert sorted(filled.collect()) == [(1, False, 80), (2, True, 80)]
+    assert StoredTable(spark, f"{tmp_path}/quarantine").read().count() == 1
+
+
+def test_streamed_files_are_judged_as_the_batch_load_judges_them(spark, table, tmp_path):
+    # Files made up for the test, with carriage returns and a byte-order mark in odd places.
+    header, record = "Date,Latitude,Longitude,NumMosquitos,WnvPresent,Trap", "2015-6-1,1,2,5,0"
+    files = {
+        "quoted.csv": [header, f'{record},"two\rlines"'],
+        "marked.csv": [f"\ufeff{header}", f"{record},plain"],
+        "trailing.csv": [header, f'{record},"closed"\r', f"{record},open\r"],
+    }
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)]
+    archive = table(lines, "file_name string, line_no bigint, line_text string")
+    archive.write.parquet(f"{tmp_path}/results_csv.parquet")
+
+    ledger = streams.stream_csv_ingest(spark, str(tmp_path), output=f"{tmp_path}/out").collect()
+    loaded = deliveries.load_results_csv(spark, str(tmp_path))
+    streamed = StoredTable(spark, f"{tmp_path}/out/results").read().select(loaded.columns)
+    assert sorted(streamed.collect()) == sorted(loaded.collect())
+    assert sorted(row[:3] for row in ledger) == [
+        ("marked.csv", 0, 1),
+        ("quoted.csv", 1, 0),
+        ("trailing.csv", 1, 1),
+    ]
 
 
 def test_borrowed_values_follow_corrections_and_give_way(spark, stations, landing, tmp_path):
@@ -96,7 +161,8 @@ def test_a_report_reaches_results_before_and_after_it(spark, stations, landing,
     land(feeds["trap_results"], columns, (1, DAY, 0.1, 0.1), (2, DAY, None, 0.1))
     assert joined() == [(1, False, None), (2, False, None)]
     land_reports(feeds["weather"], (5, 1, DAY, "80"), (6, 1, NEXT_YEAR, "90"))
-    stop_after_storing(job, last_batch=1)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        failing_after(job, last_batch=1).catch_up()
     land(feeds["trap_results"], columns, (3, NEXT_YEAR, 0.1, 0.1))
     assert joined() == [(1, True, 80), (2, False, None), (3, True, 90)]
 

@@ -21,8 +21,8 @@ _OPTIONS = {
     "weather": {"required": True, "help": "the weather reports"},
     "results": {"required": True, "help": "the tested batches to learn from"},
     "requests": {"required": True, "help": "the rows to score"},
-    "model": {"required": True, "help": "a saved lagged or centered model"},
-    "dictionaries": {"help": "the dictionaries saved with a centered model"},
+    "model": {"required": True, "help": "a saved logistic model, or saved trees, network or SVM"},
+    "dictionaries": {"help": "the dictionaries saved with a model of the centered features"},
     "output": {"required": True, "help": "the folder to write under"},
     "file-format": {
         "choices": ("parquet", "csv"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +43,30 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._path, name)
+        draft = self._draft()
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self._publish(draft, name)
+
+    def publish_folder(self, name: str, write: Callable[[str], object]) -> None:
+        """Unless it exists, have ``write`` fill a folder that appears whole or not at all."""
+        if not self.has(name):
+            draft = self._draft()
+            write(draft.toString())
+            self._publish(draft, name)
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that the caller has made itself in this run."""
+        self._system.delete(self._hadoop_path(self._path, name), True)
+
+    def _draft(self) -> JavaObject:
+        return self._hadoop_path(self._path, f".draft-{uuid.uuid4().hex}")
+
+    def _publish(self, draft: JavaObject, name: str) -> None:
+        target = self._hadoop_path(self._path, name)
         if self.has(name) or not self._system.rename(draft, target):
             raise FileExistsError(target.toString())
 

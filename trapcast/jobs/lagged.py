@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from trapcast.audit import Audit, report
 from trapcast.jobs.inputs import Inputs
-from trapcast.jobs.scoring import request_ids, write_predictions
+from trapcast.jobs.scoring import probabilities, request_ids, write_predictions
 from trapcast.jobs.settings import LAGGED_MODEL
-from trapcast.models.blocks import HOLDOUT, TRAIN, TrainingSet, examples
 from trapcast.models.logistic import LogisticModel, fit_logistic, predict
+from trapcast.models.training import HOLDOUT, TRAIN, TrainingSet, examples
 from trapcast.operators.metrics import roc_auc
 from trapcast.operators.splits import DEFAULT_SEED, exact_holdout
 from trapcast.plans import quality
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_FEATURES, lacks_lagged_weather
 from trapcast.plans.observations import labelled
-from trapcast.runtime import concurrently, materialize
+from trapcast.runtime import concurrently, keep_only_result, materialize, short_lived_scratch
 from trapcast.schema import LABEL, LAGGED_MEASURES, STATION_DAY
 from trapcast.sources.csv_layouts import BY_HEADER
 
@@ -39,6 +39,23 @@ def run(
     Writes ``probabilities``, ``decisions``, ``model``, ``auc`` and ``audit`` under ``output``.
     Returns each request's ``probability`` and ``predicted``, with the ``holdout_auc``.
     """
+    scored = keep_only_result(spark, lambda: _fit_and_score(spark, inputs, output, strict, seed))
+    decided = write_predictions(scored, output, single_file=single_file, below=below)
+    return decided.selectExpr("* EXCEPT (holdout_auc)", "holdout_auc")
+
+
+def fit_and_save(data: Dataset, path: str) -> DataFrame:
+    """Fit the lagged model on all labelled rows, save it at ``path`` and return its terms."""
+    with short_lived_scratch(data.spark):
+        rows = examples(data.lagged(labelled(data.results)), "result_id", LABEL, F.lit(TRAIN))
+        training = TrainingSet.stored(rows, len(LAGGED_FEATURES))
+        [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
+    return model.save(data.spark, path, LAGGED_FEATURES)
+
+
+def _fit_and_score(
+    spark: SparkSession, inputs: Inputs, output: str, strict: bool, seed: int
+) -> DataFrame:
     audit = Audit(f"{output}/audit", strict)
     data = inputs.open(spark, BY_HEADER, audit)
 
@@ -64,18 +81,10 @@ def run(
         model, holdout_auc = _validate_and_refit(results, seed, f"{output}/auc")
         model.save(spark, f"{output}/model", LAGGED_FEATURES)
 
-    scored = write_predictions(requests, model, output, single_file=single_file, below=below)
+    scored = probabilities(requests, model)
     return scored.withColumn("holdout_auc", F.lit(holdout_auc).cast("double"))
 
 
-def fit_and_save(data: Dataset, path: str) -> DataFrame:
-    """Fit the lagged model on all labelled rows, save it at ``path`` and return its terms."""
-    rows = examples(data.lagged(labelled(data.results)), "result_id", LABEL, F.lit(TRAIN))
-    training = TrainingSet(rows, len(LAGGED_FEATURES))
-    [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
-    return model.save(data.spark, path, LAGGED_FEATURES)
-
-
 def _validate_and_refit(
     results: DataFrame, seed: int, report_path: str
 ) -> tuple[LogisticModel, float | None]:

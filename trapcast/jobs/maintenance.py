@@ -75,16 +75,19 @@ def open_lagged_table(data: Dataset, path: str) -> StoredTable:
     return table
 
 
-def refresh_lagged_table(table: StoredTable, data: Dataset, updates: DataFrame) -> DataFrame:
-    """Make the stored features agree with the weather after ``updates``; return the changed rows.
-
-    Weather is merged and refilled only for the district-days that the updates touch, only the
-    catches of the following week are compared, and only years with a changed row are rewritten.
+def refresh_lagged_table(
+    table: StoredTable, weather: StoredTable, stations: DataFrame, updates: DataFrame
+) -> DataFrame:
+    """Merge ``updates`` into the stored weather and make the stored features agree with it.
+
+    Returns the changed rows. Refilling reads the stored weather, so earlier deliveries stay in
+    force. Only the district-days that the updates touch are refilled, only the catches of the
+    following week are compared, and only years with a changed row are rewritten.
     """
-    reports = latest_reports(reports_bearing_on(data.weather, data.stations, updates))
-    merged = apply_updates(reports, latest_reports(updates, "update_id"), STATION_DAY)
+    current = merge_weather_updates(weather, updates).where(within_reach(updates, [0]))
+    merged = reports_bearing_on(current, stations, updates)
     readings = typed_reports(merged, LAGGED_MEASURES, FORECAST_TRACE)
-    revised = materialize(PeerGroups(data.stations).fill_days(readings, LAGGED_MEASURES))
+    revised = materialize(PeerGroups(stations).fill_days(readings, LAGGED_MEASURES))
     days_later = [-offset for offset in LAGGED_OFFSETS]
     affected_days = materialize(days_reached(revised, days_later))
     their_seasons = table.read().where(within_reach(revised, days_later))

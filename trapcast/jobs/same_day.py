@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.audit import Audit, report
-from trapcast.functions.arrays import finite_array_sql
 from trapcast.jobs.inputs import Inputs
 from trapcast.jobs.settings import SAME_DAY_MODEL
-from trapcast.models.blocks import HOLDOUT, TRAIN, TrainingSet, examples
 from trapcast.models.logistic import fit_logistic, predict
+from trapcast.models.training import HOLDOUT, TRAIN, TrainingSet, examples
 from trapcast.operators.metrics import roc_auc
 from trapcast.operators.splits import DEFAULT_SEED, exact_holdout, split_name
 from trapcast.plans import quality
-from trapcast.plans.features import SAME_DAY_FEATURES
+from trapcast.plans.features import SAME_DAY_FEATURES, with_same_day_array
 from trapcast.plans.observations import labelled
-from trapcast.runtime import materialize
+from trapcast.runtime import materialize, short_lived_scratch
 from trapcast.schema import LABEL, SAME_DAY_MEASURES, STATION_DAY
 from trapcast.sources.csv_layouts import BY_POSITION
 from trapcast.sources.store import StoredTable
@@ -37,27 +36,32 @@ def run(
     Writes ``model``, ``predictions``, ``auc`` and ``audit`` under ``output``. Returns each row's
     label, ``split`` and ``probability``, with the AUC of its split.
     """
+    with short_lived_scratch(spark):
+        predictions = _check_and_fit(spark, inputs, output, strict, seed)
+        aucs = report(roc_auc(predictions, "probability", LABEL, ["split"]), f"{output}/auc")
+    both_splits = F.broadcast(aucs.selectExpr("split", "auc AS split_auc"))
+    return predictions.join(both_splits, "split").select(*predictions.columns, "split_auc")
+
+
+def _check_and_fit(
+    spark: SparkSession, inputs: Inputs, output: str, strict: bool, seed: int
+) -> DataFrame:
     audit = Audit(f"{output}/audit", strict)
     data = inputs.open(spark, BY_POSITION, audit)
-    results = labelled(data.results)
-    features = f"{finite_array_sql(SAME_DAY_FEATURES)} AS features"
     with audit.checking(
         repeated_station_days=quality.repeated_station_days(data.weather),
         unreadable_cells=quality.unreadable_cells(data.weather, SAME_DAY_MEASURES),
         unknown_species=quality.species_without_flags(data.results, data.species_flags),
     ):
-        columns = ("result_id", *STATION_DAY, "has_reading", LABEL, features)
-        table = materialize(data.same_day(results).selectExpr(*columns))
+        rows = with_same_day_array(data.same_day(labelled(data.results)))
+        columns = ("result_id", *STATION_DAY, "has_reading", LABEL, "features")
+        table = materialize(rows.select(*columns))
 
     with audit.noting(
         rows_without_reading=table.where("NOT has_reading").select("result_id", *STATION_DAY),
         rows_without_label=quality.rows_without_label(data.results),
     ):
-        predictions = _fit_and_score(table, seed, output)
-
-    aucs = report(roc_auc(predictions, "probability", LABEL, ["split"]), f"{output}/auc")
-    both_splits = F.broadcast(aucs.selectExpr("split", "auc AS split_auc"))
-    return predictions.join(both_splits, "split").select(*predictions.columns, "split_auc")
+        return _fit_and_score(table, seed, output)
 
 
 def _fit_and_score(table: DataFrame, seed: int, output: str) -> DataFrame:

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from trapcast.audit import Audit
 from trapcast.functions.numeric import decide
 from trapcast.jobs.inputs import Inputs
+from trapcast.models.estimators import Classifier
 from trapcast.models.linear import LinearModel
 from trapcast.plans.dataset import Dataset
-from trapcast.plans.features import CENTERED_FEATURES, LAGGED_FEATURES
-from trapcast.runtime import concurrently, materialize
+from trapcast.plans.features import (
+    CENTERED_FEATURES,
+    LAGGED_FEATURES,
+    SAME_DAY_FEATURES,
+    with_same_day_array,
+)
+from trapcast.runtime import concurrently, keep_only_result, materialize
 from trapcast.sources.csv_layouts import BY_HEADER, BY_POSITION
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.predictions import write_decisions, write_probabilities
@@ -22,6 +28,8 @@ from trapcast.sources.store import StoredTable
 # Stations always send the same columns, while request files vary with whoever exported them.
 SEASON_FILES = replace(BY_HEADER, weather=BY_POSITION.weather)
 
+SavedModel = LinearModel | Classifier
+
 
 def run(
     spark: SparkSession,
@@ -36,29 +44,55 @@ def run(
 ) -> DataFrame:
     """Score a season's requests from its weather with a saved model.
 
-    The model is a lagged one, or a retrospective one if the path of its ``dictionaries`` is given.
-    Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit`` under ``output``. Returns
-    each request's ``probability`` and ``predicted``.
+    Any model that this library saves will do; one of the retrospective features also needs the path
+    of its ``dictionaries``. Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit``
+    under ``output``. Returns each request's ``probability`` and ``predicted``, and the ``margin``
+    of trees, a network or support vectors.
     """
-    data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
-    features, saved = season_features(data, model, dictionaries)
-    return write_predictions(features, saved, output, single_file=single_file, below=below)
+
+    def score_season() -> DataFrame:
+        data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
+        return probabilities(*season_features(data, model, dictionaries))
+
+    scored = keep_only_result(spark, score_season)
+    return write_predictions(scored, output, single_file=single_file, below=below)
 
 
 def season_features(
     data: Dataset, model: str, dictionaries: str | None = None
-) -> tuple[DataFrame, LinearModel]:
+) -> tuple[DataFrame, SavedModel]:
     """The requests with the features that a saved model needs, and that model."""
     spark = data.spark
-    width = len(CENTERED_FEATURES if dictionaries else LAGGED_FEATURES)
-    saved = LinearModel.load(spark, model, width)
+    saved = load_model(spark, model)
+    width = len(saved.scaling.center)
+    feature_sets = [CENTERED_FEATURES] if dictionaries else [LAGGED_FEATURES, SAME_DAY_FEATURES]
+    if width not in map(len, feature_sets):
+        expected = " or ".join(str(len(names)) for names in feature_sets)
+        raise ValueError(f"the model at {model} has {width} features, not {expected}")
+
     requests, _ = concurrently(spark, [lambda: data.requests, lambda: data.weather])
-    if not dictionaries:
+    if width == len(SAME_DAY_FEATURES):
+        return with_same_day_array(data.same_day(requests)), saved
+    if width == len(LAGGED_FEATURES):
         return data.lagged(requests), saved
     data.use_codes(StoredTable(spark, dictionaries).read())
     return data.centered_requests(), saved
 
 
+def load_model(spark: SparkSession, path: str) -> SavedModel:
+    """The model of whatever kind that was saved at ``path``, or a file of lagged terms."""
+    saved = StoredTable(spark, path)
+    if not saved.exists():
+        return load_lagged_model(spark, path)
+    table = saved.read()
+    if "weight" in table.columns:
+        return LinearModel.from_terms(table, table.count() - 1)
+    classifier = Classifier.load(spark, path)
+    if classifier.model is None:
+        raise ValueError("the model was never fitted, as its training rows lacked a class")
+    return classifier
+
+
 def load_lagged_model(spark: SparkSession, path: str) -> LinearModel:
     """The model of the 57 lagged features that a job saved at ``path``, or a file of its terms."""
     return LinearModel.load(spark, path, len(LAGGED_FEATURES))
@@ -69,23 +103,24 @@ def request_ids(requests: DataFrame) -> list[str]:
     return [name for name in ("request_id", *LINE, "id_text") if name in requests.columns]
 
 
-def score(features: DataFrame, model: LinearModel) -> DataFrame:
-    """Each request's ``probability``, computed once for all the outputs that sort it."""
-    return materialize(model.score(features).select(*request_ids(features), "probability"))
+def probabilities(features: DataFrame, model: SavedModel) -> DataFrame:
+    """Each request's ids and ``probability``, with the ``margin`` if the model has one."""
+    requests = features.select(*request_ids(features), "features")
+    scored = model.predict(requests) if isinstance(model, Classifier) else model.score(requests)
+    return scored.drop("features")
+
+
+def score(features: DataFrame, model: SavedModel) -> DataFrame:
+    """The :func:`probabilities`, computed once for all the outputs that sort them."""
+    return materialize(probabilities(features, model))
 
 
 def write_predictions(
-    features: DataFrame,
-    model: LinearModel,
-    output: str,
-    *,
-    single_file: bool = False,
-    below: bool = False,
+    scored: DataFrame, output: str, *, single_file: bool = False, below: bool = False
 ) -> DataFrame:
-    """Score requests, write both prediction files, and return ``probability`` and ``predicted``."""
-    scored = score(features, model)
+    """Write both prediction files from stored scores, and add ``predicted`` to those."""
     concurrently(
-        features.sparkSession,
+        scored.sparkSession,
         [
             lambda: write_probabilities(scored, f"{output}/probabilities", single_file=single_file),
             lambda: write_decisions(

@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.models.blocks import TrainingSet, examples
-from trapcast.models.design import Design, dense_matrix
 from trapcast.models.linear import probability_sql
 from trapcast.models.logistic import LogisticModel, LogisticSetting, Spread, fit_logistic
-from trapcast.models.newton import NewtonSearch, loss_terms
+from trapcast.models.newton import fit_in_memory
+from trapcast.models.training import TrainingSet, examples, feature_matrix
 from trapcast.operators.joins import measured_join
-from trapcast.runtime import materialize, small_table
+from trapcast.runtime import materialize, short_lived_scratch, small_table
 
 # The most feature values, 32 MB of them, that one task fits on its own.
 MAX_VALUES_PER_TASK = 2**22
@@ -78,14 +77,10 @@ def score_by_group(
 
 def _fit_one(table: pa.Table, loss_factor: float) -> tuple[float | None, np.ndarray | None]:
     labels, weights = table["label"].to_numpy(), table["weight"].to_numpy()
-    class_weights = np.bincount(labels, weights, minlength=2)
-    if not class_weights.all():
+    if not np.bincount(labels, weights, minlength=2).all():
         return None, None
-    matrix = dense_matrix(table["features"].combine_chunks())
-    design, penalty = Design.of(matrix), np.append(0.0, np.ones(matrix.shape[1] - 1))
-    search = NewtonSearch(penalty, loss_factor, class_weights)
-    while not search.done:
-        search.step(loss_terms(design, labels, weights, search.coefficients))
+    features = feature_matrix(table["features"].combine_chunks())
+    search = fit_in_memory(features, labels, weights, loss_factor)
     return search.objective, search.coefficients
 
 
@@ -100,8 +95,10 @@ def _fit_across_tasks(
     labelled: DataFrame, groups: Sequence[int], width: int, loss_factor: float
 ) -> DataFrame:
     setting = LogisticSetting(loss_factor, Spread.NONE)
-    training = TrainingSet(labelled.where(f"fold IN ({', '.join(map(str, groups))})"), width)
-    models = fit_logistic(training, [(setting, [group]) for group in groups])
+    their_rows = labelled.where(f"fold IN ({', '.join(map(str, groups))})")
+    with short_lived_scratch(labelled.sparkSession):
+        training = TrainingSet.stored(their_rows, width)
+        models = fit_logistic(training, [(setting, [group]) for group in groups])
     fits = [(group, model.objective, _uncentered(model)) for group, model in zip(groups, models)]
     return materialize(small_table(labelled.sparkSession, fits, _FIT_SCHEMA))
 

@@ -1,6 +1,6 @@
 """The arithmetic of one Newton step for L2-penalised logistic regression.
 
-The loss and its derivatives are sums over rows, so tasks compute them per block and Spark adds
+The loss and its derivatives are sums over rows, so tasks compute them per batch and Spark adds
 them up. Only the small linear system is solved in one place.
 """
 
@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from trapcast.models.design import Design
-
 MAX_STEPS = 200
 
 # The search ends with the first step that promises to lower the objective by less than this.
@@ -29,24 +27,36 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -margins))
 
 
+def with_intercept(features: np.ndarray, center: np.ndarray | float = 0.0) -> np.ndarray:
+    """A column of ones before the features minus their center, with 0 for NaN."""
+    design = np.empty((len(features), 1 + features.shape[1]))
+    design[:, 0] = 1.0
+    np.subtract(features, center, out=design[:, 1:])
+    np.copyto(design, 0.0, where=np.isnan(design))
+    return design
+
+
 def loss_terms(
-    design: Design, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+    design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
 ) -> np.ndarray:
-    """The summed log loss, its gradient and its Hessian, flattened into one addable vector."""
+    """The summed log loss, its gradient and its Hessian's lower half, as one addable vector."""
     signs = 1.0 - 2.0 * labels
-    against = signs * design.times(coefficients)
+    against = signs * (design @ coefficients)
     wrong = sigmoid(against)
     curvature = np.divide(1.0, against, out=wrong * (1.0 - wrong), where=against > _FAR_MISS)
     loss = weights @ np.logaddexp(0.0, against)
-    gradient = design.weighted_sum(weights * signs * wrong)
-    return np.concatenate([[loss], gradient, design.weighted_gram(weights * curvature).ravel()])
+    gradient = (weights * signs * wrong) @ design
+    rooted = design * np.sqrt(weights * curvature)[:, None]
+    hessian = rooted.T @ rooted
+    return np.concatenate([[loss], gradient, hessian[np.tri(len(hessian), dtype=bool)]])
 
 
 class NewtonSearch:
     """Minimises ``penalty @ coefficients**2 / 2 + loss_factor * loss``.
 
     Feed :meth:`step` the :func:`loss_terms` of all rows at ``coefficients`` until ``done``. The
-    first coefficient is the intercept, which starts at the log-odds of the class weights.
+    first coefficient is the intercept, which starts at the log-odds of the class weights. A better
+    start may be put in ``coefficients`` before the first step.
     """
 
     def __init__(self, penalty: np.ndarray, loss_factor: float, class_weights: np.ndarray) -> None:
@@ -64,14 +74,16 @@ class NewtonSearch:
         if self._steps > MAX_STEPS or not np.isfinite(terms).all():
             raise ArithmeticError("logistic regression does not converge; check for huge features")
         size, at = len(self._penalty), self.coefficients
-        loss, gradient, hessian = np.split(self._loss_factor * terms, [1, 1 + size])
+        loss, gradient, lower_half = np.split(self._loss_factor * terms, [1, 1 + size])
         objective = loss[0] + self._penalty @ at**2 / 2
         gradient = gradient + self._penalty * at
         if objective > self.objective * (1 + _SUMMATION_NOISE):
             self._step_back(objective, gradient)
             return
 
-        hessian = hessian.reshape(size, size) + np.diag(self._penalty)
+        hessian = np.diag(self._penalty)
+        hessian[np.tri(size, dtype=bool)] += lower_half
+        hessian += np.tril(hessian, -1).T
         unit = 1 / np.sqrt(hessian.diagonal())
         move = unit * np.linalg.solve(hessian * np.outer(unit, unit), unit * gradient)
         gain = gradient @ move / 2
@@ -85,3 +97,14 @@ class NewtonSearch:
         start_slope, end_slope = self._accepted_gradient @ move, gradient @ move
         share = (objective - self.objective - end_slope) / (start_slope - end_slope)
         self.coefficients = self._accepted + np.clip(share, 0.01, 0.5) * move
+
+
+def fit_in_memory(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, loss_factor: float
+) -> NewtonSearch:
+    """The finished search for a bounded number of rows of both classes, with a free intercept."""
+    design, penalty = with_intercept(features), np.append(0.0, np.ones(features.shape[1]))
+    search = NewtonSearch(penalty, loss_factor, np.bincount(labels, weights))
+    while not search.done:
+        search.step(loss_terms(design, labels, weights, search.coefficients))
+    return search

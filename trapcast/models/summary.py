@@ -5,8 +5,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trapcast.operators.scaling import Scaling
+from trapcast.operators.scaling import Scaling, feature_moments
+from trapcast.runtime import concurrently
 
 
 class Summary(NamedTuple):
@@ -18,37 +21,11 @@ class Summary(NamedTuple):
     mean: np.ndarray
     squared_deviations: np.ndarray
 
-    @classmethod
-    def of(cls, features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Summary:
-        """Summarise a matrix, measuring from its lowest values so that constants stay exact."""
-        missing = np.isnan(features)
-        known = len(features) - missing.sum(axis=0)
-        origin = np.nan_to_num(np.fmin.reduce(features, axis=0))
-        deviations = np.where(missing, 0.0, features - origin)
-        shift = deviations.sum(axis=0) / np.maximum(known, 1)
-        deviations = np.where(missing, 0.0, deviations - shift)
-        return cls(
-            np.bincount(labels, minlength=2),
-            np.bincount(labels, weights, minlength=2),
-            known,
-            origin + shift,
-            np.einsum("ij,ij->j", deviations, deviations),
-        )
-
     @classmethod
     def empty(cls, width: int) -> Summary:
         """The summary of no rows."""
         return cls(*np.zeros((2, 2)), *np.zeros((3, width)))
 
-    @classmethod
-    def from_vector(cls, vector: np.ndarray) -> Summary:
-        """The inverse of :meth:`to_vector`."""
-        return cls(*vector[:4].reshape(2, 2), *vector[4:].reshape(3, -1))
-
-    def to_vector(self) -> np.ndarray:
-        """All the figures in one array, to send between tasks."""
-        return np.concatenate(self)
-
     def merged(self, other: Summary) -> Summary:
         """The summary of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         known = self.known + other.known
@@ -76,3 +53,18 @@ class Summary(NamedTuple):
         mean = np.where(self.known > 0, self.mean, np.nan)
         spread_over = np.maximum(self.rows if fill_first else self.known, 1)
         return Scaling.from_moments(mean, np.sqrt(self.squared_deviations / spread_over))
+
+
+def summarise_folds(examples: DataFrame, width: int) -> dict[int, Summary]:
+    """The summary of each ``fold`` of rows with a ``label``, a ``weight`` and ``features``."""
+    by_label = examples.groupBy("fold", "label").agg(F.count("*"), F.sum("weight"))
+    by_feature = feature_moments(examples, by=["fold"]).where("value_count > 0")
+    classes, features = concurrently(examples.sparkSession, [by_label.collect, by_feature.collect])
+    summaries = {row.fold: Summary.empty(width) for row in classes}
+    for fold, label, rows, weight in classes:
+        summaries[fold].class_rows[label], summaries[fold].class_weights[label] = rows, weight
+    for feature in features:
+        summary, place = summaries[feature.fold], feature.feature_no - 1
+        summary.known[place], summary.mean[place] = feature.value_count, feature.mean_value
+        summary.squared_deviations[place] = feature.value_count * feature.std_value**2
+    return summaries

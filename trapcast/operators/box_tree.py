@@ -42,20 +42,21 @@ def nearest(
     box = np.zeros_like(point)
     for low, high, lowest_site in levels:
         place, site = points.take(point, axis=1), lowest_site[box]
-        distance = _squared_length(place - sites.take(site, axis=1))
+        distance = squared_length(place - sites.take(site, axis=1))
         best_site[point[distance < best[point]]] = no_site
         np.minimum.at(best, point, distance)
         to_beat = best[point]
         np.minimum.at(best_site, point, np.where(distance == to_beat, site, no_site))
 
         edge = place.clip(low.take(box, axis=1), high.take(box, axis=1))
-        reach = _squared_length(place - edge)
+        reach = squared_length(place - edge)
         still_open = (reach < to_beat) | ((reach == to_beat) & (site < best_site[point]))
         point = point[still_open].repeat(2)
         box = (2 * box[still_open, None] + (0, 1)).ravel()
     return best_site, best
 
 
-def _squared_length(difference: np.ndarray) -> np.ndarray:
+def squared_length(difference: np.ndarray) -> np.ndarray:
+    """The squared length of each column of a 2 x n array; infinite on overflow."""
     with np.errstate(over="ignore"):
         return difference[0] * difference[0] + difference[1] * difference[1]

@@ -17,21 +17,32 @@ _STRETCH_DAYS = 32
 # A filter with more date ranges than this costs more than it saves, and becomes one wide range.
 _MAX_DATE_RANGES = 32
 
+# A first and a last day, counted from 1970.
+Span = tuple[int, int]
+
 
 def within_reach(rows: DataFrame, offsets: Sequence[int], date: str = "obs_date") -> Column:
-    """A filter that keeps every date the rows can reach by the offsets, and drops other seasons.
+    """A filter that keeps every date the rows can reach by the offsets, and drops other seasons."""
+    return within(reached_spans(rows, offsets, date), date)
 
-    It is made of one range per calendar year of the rows, so Spark can push it down to a scan.
-    """
+
+def reached_spans(rows: DataFrame, offsets: Sequence[int], date: str = "obs_date") -> list[Span]:
+    """The days that the rows can reach by the offsets, as one span per calendar year of theirs."""
     days = rows.selectExpr(f"year({date}) AS year", f"unix_date({date}) AS day").dropna()
     spans = sorted(days.groupBy("year").agg(F.min("day"), F.max("day")).drop("year").collect())
     if len(spans) > _MAX_DATE_RANGES:
         spans = [(spans[0][0], spans[-1][1])]
-    ranges = [
-        f"{date} >= date_from_unix_date({first + min(offsets)}) "
-        f"AND {date} <= date_from_unix_date({last + max(offsets)})"
-        for first, last in spans
-    ]
+    return [(first + min(offsets), last + max(offsets)) for first, last in spans]
+
+
+def within(spans: Sequence[Span], date: str = "obs_date", *, whole_years: bool = False) -> Column:
+    """A filter for the spans, or for all the years they touch, that Spark pushes down to a scan."""
+    ranges = []
+    for span in spans:
+        first, last = (f"date_from_unix_date({day})" for day in span)
+        if whole_years:
+            first, last = f"trunc({first}, 'year')", f"make_date(year({last}), 12, 31)"
+        ranges.append(f"{date} >= {first} AND {date} <= {last}")
     return F.expr(" OR ".join(ranges) or "false")
 
 

@@ -62,14 +62,19 @@ def measured_join(
     how: How = "left",
     *,
     salt_by: str | None = None,
-    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    max_broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Broadcast a table that is cheap to compute and proves small; else use :func:`lookup_join`."""
-    if _size_in_bytes(table) <= max_broadcast_bytes:
+    if fits_broadcast(table, max_broadcast_bytes):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how, salt_by=salt_by)
 
 
+def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether a pass over the table proves it small enough to broadcast."""
+    return _size_in_bytes(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
+
+
 def _crowded_routes(rows: DataFrame, row_id: str) -> list[tuple[int, int]]:
     """The routes that would fill over a quarter of a partition, each with the salts it needs.
 

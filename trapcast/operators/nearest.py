@@ -1,36 +1,45 @@
 """Exact nearest-site assignment that never pairs every point with every site.
 
 A site list of checked size is broadcast as a search tree, and the rows are not shuffled at all.
-A longer list stays distributed and is searched by the same rule, one tree level per join.
+A longer list stays distributed in tiles, and each distinct point visits the few tiles that could
+hold its nearest site. The same tree searches those.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
+from collections.abc import Iterator
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trapcast.functions.numeric import finite_sql, squared_length
+from trapcast.functions.numeric import finite_sql
 from trapcast.operators import box_tree
-from trapcast.operators.joins import lookup_join
-from trapcast.runtime import materialize
+from trapcast.operators.joins import measured_join
+from trapcast.operators.ordering import number_rows
+from trapcast.runtime import keep_only_result, materialize
 
 # The tree of this many sites takes about 50 MB.
 MAX_BROADCAST_SITES = 500_000
 
-# The distributed search cuts each box into this many parts per side.
-_CUTS = 4
+# The most sites, and about the most points, that meet in one task of the distributed search.
+SITES_PER_TILE = 100_000
+POINTS_PER_VISIT = 200_000
 
 _NO_SITE = "CAST(NULL AS struct<distance: double, site: bigint>)"
 
+# Sites in id order: their ids, their coordinates as a 2 x n array, and the tree over those.
+_Tree = tuple[np.ndarray, np.ndarray, list[box_tree.Level]]
+
 
 class SiteIndex:
     """Sites with integer ids, prepared once for any number of searches.
 
-    Sites without finite coordinates are ignored.
+    Sites without finite coordinates are ignored. With ``remember``, a distributed search keeps its
+    answers, so that no point is searched twice; they last as long as other intermediate files.
     """
 
     def __init__(
@@ -39,53 +48,119 @@ class SiteIndex:
         *,
         site: str = "station",
         coordinates: tuple[str, str] = ("latitude", "longitude"),
+        remember: bool = False,
         max_broadcast_sites: int = MAX_BROADCAST_SITES,
     ) -> None:
         self._site = site
         self._x, self._y = map(finite_sql, coordinates)
-        self._sites = sites.selectExpr(
-            f"bigint({site}) AS site", f"{self._x} AS x", f"{self._y} AS y"
-        ).dropna()
-        # One row more than the bound is enough to tell that the list is too long to broadcast.
-        listed = self._sites.limit(max_broadcast_sites + 1).toArrow()
-        self._best: Column | None = None
-        if listed.num_rows == 0:
-            self._best = F.expr(_NO_SITE)
-        elif listed.num_rows <= max_broadcast_sites:
-            self._best = _search_broadcast_tree(sites.sparkSession, listed.sort_by("site"))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
+        self._remember, self._lock = remember, Lock()
+        self._answers: DataFrame | None = None
+        placed = sites.selectExpr(f"bigint({site}) AS site", f"{self._x} AS x", f"{self._y} AS y")
+        placed = placed.dropna()
+        count = placed.count()
+        self._tiles, self._best = None, F.expr(_NO_SITE)
+        if count > max_broadcast_sites:
+            self._tiles = _Tiles(placed, count, max_broadcast_sites)
+        elif count:
+            self._best = _search_broadcast_tree(placed)
+
+    def attach(self, rows: DataFrame, salt_by: str | None = None) -> DataFrame:
         """Add the nearest site's id and its ``squared_distance`` in raw coordinates.
 
         Ties go to the lowest id. Both columns are null for a row without finite coordinates, and
-        when there is no site.
+        when there is no site. ``salt_by`` names the rows' id, by which a busy point is spread.
         """
         placed = rows.selectExpr("*", f"{self._x} AS _x", f"{self._y} AS _y")
-        if self._best is not None:
-            found = placed.withColumn("_best", self._best)
+        if self._tiles:
+            answers = self._search_tiles(placed.select("_x", "_y").dropna().distinct())
+            found = measured_join(placed, answers, ["_x", "_y"], salt_by=salt_by)
         else:
-            points = placed.select("_x", "_y").dropna().distinct()
-            found = lookup_join(placed, _search_by_joins(points, self._sites), ["_x", "_y"])
-        return found.selectExpr(
-            *rows.columns, f"_best.site AS {self._site}", "_best.distance AS squared_distance"
-        )
-
+            best = placed.withColumn("_best", self._best)
+            found = best.selectExpr("*", "_best.site AS _site", "_best.distance AS _distance")
+        outputs = (f"_site AS {self._site}", "_distance AS squared_distance")
+        return found.selectExpr(*rows.columns, *outputs)
+
+    def _search_tiles(self, points: DataFrame) -> DataFrame:
+        with self._lock:
+            known = self._answers
+            if known is not None:
+                points = points.join(known, ["_x", "_y"], "left_anti")
+                if points.isEmpty():
+                    return known
+            found = keep_only_result(points.sparkSession, lambda: self._tiles.search(points))
+            answers = found if known is None else known.unionByName(found)
+            self._answers = answers if self._remember else None
+            return answers
+
+
+class _Tiles:
+    """A long site list cut into strips along x, and each strip into tiles along y.
+
+    Only the tiles' boxes and a bounded, evenly spread choice of scouts are broadcast. The nearest
+    scout limits how far a point has to look, which rules out nearly all tiles.
+    """
 
-def _search_broadcast_tree(spark: SparkSession, sites: pa.Table) -> Column:
-    site_places = np.stack([sites["x"].to_numpy(), sites["y"].to_numpy()])
-    tree = spark.sparkContext.broadcast(
-        (sites["site"].to_numpy(), site_places, box_tree.build(site_places))
-    )
+    def __init__(self, sites: DataFrame, count: int, max_scouts: int) -> None:
+        spark = sites.sparkSession
+        per_strip = SITES_PER_TILE * math.ceil(math.sqrt(count / SITES_PER_TILE))
+
+        def in_tile_order() -> DataFrame:
+            distinct = sites.groupBy("x", "y").agg(F.min("site").alias("site"))
+            along_x = number_rows(distinct, ["x", "y"], "rank", start=0)
+            strips = along_x.selectExpr("* EXCEPT (rank)", f"rank div {per_strip} AS strip")
+            along_y = number_rows(strips, ["strip", "y", "x"], "rank", start=0)
+            return along_y.selectExpr("* EXCEPT (strip)", f"rank div {SITES_PER_TILE} AS tile")
+
+        self._sites = keep_only_result(spark, in_tile_order)
+        scouts = self._sites.where(f"rank % {math.ceil(count / max_scouts)} = 0").toArrow()
+        boxes = self._sites.groupBy("tile").agg(F.min("x"), F.min("y"), F.max("x"), F.max("y"))
+        corners = np.array([box[1:] for box in sorted(boxes.collect())]).reshape(-1, 2, 2, 1)
+        self._overview = spark.sparkContext.broadcast((_build(scouts), corners))
+
+    def search(self, points: DataFrame) -> DataFrame:
+        """Each distinct ``_x`` and ``_y`` with its nearest ``_site`` and its ``_distance``."""
+        overview = self._overview
+
+        def choose_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scouts, corners = overview.value
+            for batch in batches:
+                places = _places(batch, "_x", "_y")
+                _, limit = _nearest(scouts, places)
+                visitors = [
+                    np.flatnonzero(box_tree.squared_length(places - places.clip(*box)) <= limit)
+                    for box in corners
+                ]
+                tiles = np.arange(len(corners)).repeat(list(map(len, visitors)))
+                yield batch.take(np.concatenate(visitors)).append_column("tile", pa.array(tiles))
+
+        visits = materialize(points.mapInArrow(choose_tiles, "_x double, _y double, tile bigint"))
+        # A much visited tile is copied, and its visitors are dealt among the copies.
+        needed = F.ceil(F.count("*") / POINTS_PER_VISIT)
+        copies = visits.groupBy("tile").agg(needed.alias("copies"))
+
+        def by_copy(side: DataFrame, copy: str) -> GroupedData:
+            dealt = side.join(F.broadcast(copies), "tile")
+            return dealt.selectExpr(*side.columns, f"{copy} AS copy").groupBy("tile", "copy")
+
+        visitors = by_copy(visits, "pmod(xxhash64(_x, _y), copies)")
+        hosts = by_copy(self._sites, "explode(sequence(0L, copies - 1))")
+        schema = "_x double, _y double, _distance double, _site bigint"
+        offers = visitors.cogroup(hosts).applyInArrow(_search_tile, schema)
+        best = offers.groupBy("_x", "_y").agg(F.expr("min(struct(_distance, _site)) AS best"))
+        return best.select("_x", "_y", "best.*")
+
+
+def _search_broadcast_tree(sites: DataFrame) -> Column:
+    tree = sites.sparkSession.sparkContext.broadcast(_build(sites.toArrow()))
 
     @F.arrow_udf("distance double, site bigint")
     def nearest_site(x: pa.Array, y: pa.Array) -> pa.Array:
-        ids, places, levels = tree.value
         pairs = x.to_numpy(zero_copy_only=False) + 1j * y.to_numpy(zero_copy_only=False)
         unplaced = np.isnan(pairs)
         distinct, row_to_point = np.unique(np.where(unplaced, 0, pairs), return_inverse=True)
-        index, distance = box_tree.nearest(places, levels, np.stack([distinct.real, distinct.imag]))
+        site, distance = _nearest(tree.value, np.stack([distinct.real, distinct.imag]))
         return pa.StructArray.from_arrays(
-            [distance[row_to_point], ids[index][row_to_point]],
+            [distance[row_to_point], site[row_to_point]],
             names=["distance", "site"],
             mask=pa.array(unplaced),
         )
@@ -93,74 +168,22 @@ def _search_broadcast_tree(spark: SparkSession, sites: pa.Table) -> Column:
     return nearest_site("_x", "_y")
 
 
-def _search_by_joins(points: DataFrame, sites: DataFrame) -> DataFrame:
-    """Descend a tree of ever smaller boxes of sites, keeping few boxes open for each point.
+def _search_tile(points: pa.Table, sites: pa.Table) -> pa.Table:
+    site, distance = _nearest(_build(sites), _places(points, "_x", "_y"))
+    return pa.table({"_x": points["_x"], "_y": points["_y"], "_distance": distance, "_site": site})
 
-    A box is named after its lowest site, whose distance bounds the search from above.
-    """
-    members = sites.groupBy("x", "y").agg(F.min("site").alias("site"))
-    members = members.selectExpr("*", "0L AS parent", "0L AS cell")
-    searches = materialize(points.selectExpr("*", "0L AS parent", f"{_NO_SITE} AS _best"))
-    settled = []
-    while not settled or not searches.isEmpty():
-        members = materialize(members)
-        boxes = materialize(_bounding_boxes(members))
-        visited = materialize(_visit(searches, boxes))
-        settled.append(visited.where(F.isnull("parent")).drop("parent"))
-        searches = visited.where(F.isnotnull("parent"))
-        members = _subdivide(members, boxes)
-    return reduce(DataFrame.unionByName, settled)
-
-
-def _bounding_boxes(members: DataFrame) -> DataFrame:
-    return members.groupBy("parent", "cell").agg(
-        F.min("site").alias("box"),
-        *[F.min_by(axis, "site").alias(f"site_{axis}") for axis in "xy"],
-        *[F.min(axis).alias(f"low_{axis}") for axis in "xy"],
-        *[F.max(axis).alias(f"high_{axis}") for axis in "xy"],
-    )
-
-
-def _visit(searches: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Look into the children of each open box. A point with none left open gets a null parent."""
-
-    def to_site(axis: str) -> Column:
-        return F.col(f"_{axis}") - F.col(f"site_{axis}")
-
-    def to_edge(axis: str) -> Column:
-        return F.col(f"_{axis}") - F.greatest(f"low_{axis}", F.least(f"_{axis}", f"high_{axis}"))
-
-    def ranked(distance: Column) -> Column:
-        return F.struct(distance.alias("distance"), F.col("box").alias("site"))
-
-    seen = ranked(squared_length(to_site("x"), to_site("y")))
-    conceivable = ranked(squared_length(to_edge("x"), to_edge("y")))
-    # The child with its parent's name always stays, so that no point runs out of rows.
-    worth_a_look = F.isnull("_best") | (conceivable < F.col("_best")) | F.expr("box = parent")
-    return (
-        searches.join(boxes, "parent")
-        .where(worth_a_look)
-        .groupBy("_x", "_y")
-        .agg(
-            F.min(F.least("_best", seen)).alias("_best"),
-            F.collect_list(conceivable).alias("open"),
-        )
-        .selectExpr(
-            "_x", "_y", "_best", "explode_outer(filter(open, box -> box < _best).site) AS parent"
-        )
-    )
+
+def _build(sites: pa.Table) -> _Tree:
+    in_order = sites.sort_by("site")
+    places = _places(in_order, "x", "y")
+    return in_order["site"].to_numpy(), places, box_tree.build(places)
 
 
-def _subdivide(members: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Cut each box of several sites by its own extent, so dense clusters get finer cells."""
+def _nearest(tree: _Tree, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ids, places, levels = tree
+    index, distance = box_tree.nearest(places, levels, points)
+    return ids[index], distance
 
-    def part(axis: str) -> Column:
-        low, high = F.col(f"low_{axis}"), F.col(f"high_{axis}")
-        share = F.nanvl(F.try_divide(F.col(axis) - low, high - low), F.lit(1.0))
-        return F.least(F.floor(share * _CUTS), F.lit(_CUTS - 1))
 
-    divisible = boxes.where("low_x < high_x OR low_y < high_y")
-    cell = part("x") * _CUTS + part("y")
-    return members.join(divisible, ["parent", "cell"]).select(
-        "x", "y", "site", F.col("box").alias("parent"), cell.alias("cell")
-    )
+def _places(rows: pa.Table | pa.RecordBatch, x: str, y: str) -> np.ndarray:
+    return np.stack([rows[x].to_numpy(), rows[y].to_numpy()])

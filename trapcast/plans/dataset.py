@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from functools import partial
 from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trapcast.operators.day_offsets import within_reach
+from trapcast.operators.day_offsets import reached_spans, within_reach
 from trapcast.operators.fill import column_means, fill_with_means
 from trapcast.operators.nearest import SiteIndex
+from trapcast.operators.peers import PeerGroups
 from trapcast.plans import features
-from trapcast.plans.observations import with_canonical_traps
+from trapcast.plans.observations import id_column, with_canonical_traps
 from trapcast.plans.weather import gap_filled_readings, latest_readings, peer_filled_readings
 from trapcast.runtime import concurrently, materialize
 from trapcast.schema import LABEL, LAGGED_MEASURES, SAME_DAY_MEASURES
@@ -26,7 +28,8 @@ class Dataset:
     """Input tables that are loaded on first use, so that a job needs only those it reads.
 
     ``load`` gives the DataFrame for a table name of :data:`trapcast.schema.TABLE_SCHEMAS`. It is
-    called once per table, also when several threads ask.
+    called once per table, also when several threads ask. What the dataset keeps lasts as long as
+    the intermediate files of the place where it was created.
     """
 
     def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]) -> None:
@@ -34,6 +37,7 @@ class Dataset:
         self._load = load
         self._made: dict[str, Any] = {}
         self._locks: dict[str, Lock] = {}
+        self._home = copy_context()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Dataset:
@@ -65,6 +69,11 @@ class Dataset:
         """The fixed species dictionary."""
         return self._table("species_flags")
 
+    @property
+    def peers(self) -> PeerGroups:
+        """The stations of each district, which stand in for each other."""
+        return self._once("peers", lambda: PeerGroups(self.stations))
+
     @property
     def codes(self) -> DataFrame:
         """The retrospective features' species and trap dictionaries, learned from all results."""
@@ -76,7 +85,8 @@ class Dataset:
 
     def locate(self, observations: DataFrame) -> DataFrame:
         """Add each observation's nearest ``station`` and its ``squared_distance``."""
-        return self._once("sites", lambda: SiteIndex(self.stations)).attach(observations)
+        sites = self._once("sites", lambda: SiteIndex(self.stations, remember=True))
+        return self._home.copy().run(sites.attach, observations, id_column(observations))
 
     def weather_around(self, observations: DataFrame, offsets: Sequence[int]) -> DataFrame:
         """The reports of the seasons that the observations reach by some day offsets."""
@@ -113,7 +123,7 @@ class Dataset:
 
         def readings() -> DataFrame:
             reports = self.weather_around(observations, features.LAGGED_OFFSETS)
-            return peer_filled_readings(reports, self.stations, LAGGED_MEASURES)
+            return peer_filled_readings(reports, self.peers, LAGGED_MEASURES)
 
         parts = concurrently(self.spark, [partial(self.locate, observations), readings])
         return features.lagged_features(*parts, self.species_flags)
@@ -128,8 +138,8 @@ class Dataset:
         """
 
         def readings() -> DataFrame:
-            reach = within_reach(observations, features.CENTERED_OFFSETS)
-            filled = gap_filled_readings(self.weather, self.stations, reach)
+            reach = reached_spans(observations, features.CENTERED_OFFSETS)
+            filled = gap_filled_readings(self.weather, self.peers, reach)
             return materialize(filled) if store_weather else filled
 
         steps = [partial(self.locate, observations), readings, lambda: self.codes]
@@ -146,5 +156,5 @@ class Dataset:
     def _once(self, name: str, make: Callable[[], T]) -> T:
         with self._locks.setdefault(name, Lock()):
             if name not in self._made:
-                self._made[name] = make()
+                self._made[name] = self._home.copy().run(make)
             return self._made[name]

@@ -74,6 +74,11 @@ def same_day_features(
     return with_weather.join(species_flags, "species", "left")
 
 
+def with_same_day_array(rows: DataFrame) -> DataFrame:
+    """Add the :data:`SAME_DAY_FEATURES` columns as the array ``features``."""
+    return rows.selectExpr("*", f"{finite_array_sql(SAME_DAY_FEATURES)} AS features")
+
+
 def lagged_features(located: DataFrame, readings: DataFrame, species_flags: DataFrame) -> DataFrame:
     """Add the 57 :data:`LAGGED_FEATURES` as the array ``features``, and ``obs_year``.
 

@@ -14,6 +14,7 @@ from trapcast.functions.numeric import is_labelled, sum_or_zero
 from trapcast.operators.day_offsets import attach_day_offsets, within_reach
 from trapcast.operators.joins import lookup_join, measured_join
 from trapcast.operators.nearest import SiteIndex
+from trapcast.operators.peers import PeerGroups
 from trapcast.operators.unions import tagged_union
 from trapcast.plans.weather import peer_filled_readings, with_district
 from trapcast.schema import LABEL, SAME_DAY_MEASURES, STATION_DAY
@@ -170,8 +171,9 @@ def weekly_district_summary(
 ) -> DataFrame:
     """Catches, positives, mosquitos and the catch days' weather per district and week."""
     measures = ("tavg", "precip_total")
-    catches = SiteIndex(stations).attach(whole_catches(results).drop("result_id"))
-    readings = peer_filled_readings(reports.where(within_reach(results, [0])), stations, measures)
+    catches = SiteIndex(stations).attach(whole_catches(results), "result_id").drop("result_id")
+    reached = reports.where(within_reach(results, [0]))
+    readings = peer_filled_readings(reached, PeerGroups(stations), measures)
     return (
         with_district(attach_same_day_readings(catches, readings, measures), stations)
         .groupBy("district", week_start(F.col("obs_date")).alias("week_start"))

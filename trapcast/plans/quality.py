@@ -12,7 +12,8 @@ from trapcast.operators.checks import repeated_keys, repeated_versions, unknown_
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.unions import tagged_union
 from trapcast.plans.observations import UNSPECIFIED_SPECIES, request_trap_names, stack
-from trapcast.plans.weather import with_district
+from trapcast.plans.weather import for_each_station, with_district
+from trapcast.runtime import materialize
 from trapcast.schema import (
     DISTRICT_DAY,
     LABEL,
@@ -62,7 +63,7 @@ def incomplete_district_days(reports: DataFrame, stations: DataFrame) -> DataFra
         return F.sort_array(F.collect_list(F.when(condition, F.col("station"))))
 
     return (
-        faulty.join(stations.select("district", "station"), "district")
+        for_each_station(faulty, stations)
         .join(per_station, list(STATION_DAY), "left")
         .groupBy(*DISTRICT_DAY, "row_count")
         .agg(
@@ -111,10 +112,30 @@ def unreadable_cells(reports: DataFrame, measures: Sequence[str] = MEASURES) ->
 def feed_checks(
     reports: DataFrame, stations: DataFrame, measures: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """The checks, by name, that a weather feed goes through before it is used for forecasting."""
+    """The checks, by name, that a weather feed goes through before it is used for forecasting.
+
+    One count per station-day serves both checks of keys. It is stored in short form: a row for
+    each repeated day, and one for all of a station's other days.
+    """
+    counted = materialize(
+        reports.groupBy(*STATION_DAY)
+        .count()
+        .groupBy("station", F.expr("if(count > 1, obs_date, NULL) AS repeated"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.min("obs_date").alias("first_date"),
+            F.max("obs_date").alias("last_date"),
+        )
+    )
+    by_station = counted.groupBy("station").agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+    )
+    repeated = counted.selectExpr("station", "repeated AS obs_date", "row_count")
     return {
-        "unknown_stations": unknown_stations(reports, stations),
-        "repeated_station_days": repeated_station_days(reports),
+        "unknown_stations": by_station.join(stations, "station", "left_anti"),
+        "repeated_station_days": repeated.where("obs_date IS NOT NULL"),
         "unreadable_cells": unreadable_cells(reports, measures),
     }
 
@@ -146,7 +167,7 @@ def uncovered_station_days(
     """
     per_visit_day = (
         SiteIndex(stations)
-        .attach(stack(results, requests))
+        .attach(stack(results, requests), "row_id")
         .groupBy(*STATION_DAY)
         .agg(
             F.count_if(F.col("source") == "results").alias("result_rows"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from trapcast.functions.numeric import finite_sql
 from trapcast.functions.parsing import decimal_sql
+from trapcast.operators.day_offsets import Span, within
 from trapcast.operators.fill import interpolate
-from trapcast.operators.joins import measured_join
+from trapcast.operators.joins import fits_broadcast, lookup_join, measured_join
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.peers import PeerGroups
 from trapcast.runtime import materialize
@@ -75,31 +76,32 @@ def latest_reports(reports: DataFrame, position: str = "reading_id") -> DataFram
 
 
 def peer_filled_readings(
-    reports: DataFrame, stations: DataFrame, measures: Sequence[str]
+    reports: DataFrame, peers: PeerGroups, measures: Sequence[str]
 ) -> DataFrame:
     """Weather fit for forecasting: gaps and absent days are filled within the district and day."""
-    readings = latest_readings(reports, measures, FORECAST_TRACE)
-    return PeerGroups(stations).fill_days(readings, measures)
+    return peers.fill_days(latest_readings(reports, measures, FORECAST_TRACE), measures)
 
 
 def gap_filled_readings(
-    reports: DataFrame, stations: DataFrame, wanted_dates: Column | None = None
+    reports: DataFrame, peers: PeerGroups, wanted: Sequence[Span] | None = None
 ) -> DataFrame:
     """Weather for retrospective work: interpolated within the year, then filled from the district.
 
     Rain and snow do not change smoothly from day to day, so they are not interpolated.
-    Interpolation looks ahead, which makes this table unfit for forecasting. ``wanted_dates`` is a
-    filter on the result that also spares the work on years without any such date.
+    Interpolation looks ahead, which makes this table unfit for forecasting. ``wanted`` limits the
+    result to some spans of days, and spares the work on years without any of them.
     """
-    wanted = F.lit(True) if wanted_dates is None else wanted_dates
-    if wanted_dates is not None:
-        years = reports.where(wanted).select(F.year("obs_date")).distinct().collect()
-        reports = reports.where(F.year("obs_date").isin([year for (year,) in years]))
+    if wanted is not None:
+        reports = reports.where(within(wanted, whole_years=True))
+    typed = typed_reports(reports, MEASURES, RETROSPECTIVE_TRACE)
+    # One shuffle by season serves both the choice of each day's last report and the interpolation.
+    seasons = typed.withColumn("obs_year", F.year("obs_date")).repartition(*SEASON)
+    readings = keep_latest(seasons, (*SEASON, "obs_date"), "reading_id")
     smooth = [name for name in MEASURES if name not in TRACE_MEASURES]
-    readings = latest_readings(reports, MEASURES, RETROSPECTIVE_TRACE)
-    seasons = readings.withColumn("obs_year", F.year("obs_date"))
-    interpolated = interpolate(seasons, SEASON, "obs_date", smooth)
-    return PeerGroups(stations).fill_values(interpolated.where(wanted), MEASURES)
+    interpolated = interpolate(readings, SEASON, "obs_date", smooth)
+    if wanted is not None:
+        interpolated = interpolated.where(within(wanted))
+    return peers.fill_values(interpolated, MEASURES)
 
 
 def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
@@ -107,13 +109,22 @@ def with_district(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(stations.select("station", "district"), "station")
 
 
+def for_each_station(district_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Repeat each row for every ``station`` of its district, by which a large one is spread."""
+    members = stations.select("district", "station")
+    if fits_broadcast(members):
+        return district_rows.join(F.broadcast(members), "district")
+    return lookup_join(members, district_rows, ["district"], "inner", salt_by="station")
+
+
 def reports_bearing_on(
     reports: DataFrame, stations: DataFrame, station_days: DataFrame
 ) -> DataFrame:
     """The reports that peer filling needs for some station-days: those of their districts."""
     district_days = with_district(station_days, stations).select(*DISTRICT_DAY).distinct()
-    peers = materialize(district_days.join(stations, "district").select(*STATION_DAY))
-    return measured_join(reports, peers, STATION_DAY, "left_semi", salt_by="reading_id")
+    peers = materialize(for_each_station(district_days, stations).select(*STATION_DAY))
+    position = "reading_id" if "reading_id" in reports.columns else None
+    return measured_join(reports, peers, STATION_DAY, "left_semi", salt_by=position)
 
 
 def readings_by_district_day(
@@ -134,7 +145,7 @@ def readings_by_district_day(
     )
     arrays = [f"slots.{name}" for name in ("reported", *measures)]
     return (
-        measured_join(days, rosters, ["district"])
+        measured_join(days, rosters, ["district"], salt_by="obs_date")
         .withColumn("slots", F.sort_array(F.concat("reporting", silent)))
         .select(*DISTRICT_DAY, "station_slots", *arrays)
     )

@@ -55,7 +55,7 @@ def chosen_lag_weather(
     """
     data = Dataset.from_folder(spark, data_dir)
     located = data.locate(data.results).select("result_id", "station", "obs_date")
-    readings = peer_filled_readings(data.weather, data.stations, measures)
+    readings = peer_filled_readings(data.weather, data.peers, measures)
     return observations.attach_lagged_readings(located, readings, lags, measures).drop("obs_date")
 
 

@@ -70,7 +70,7 @@ def csv_scoring_job(spark: SparkSession, data_dir: str, *, output: str | None =
 
     terms = table_path(data_dir, "model_terms")
     features, model = scoring.season_features(Dataset(spark, load), terms)
-    scored = scoring.write_predictions(features, model, output)
+    scored = scoring.write_predictions(scoring.score(features, model), output)
     return scored.select(*LINE, "id_text", "probability", "predicted")
 
 

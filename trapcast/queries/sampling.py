@@ -57,6 +57,6 @@ def head_rows(spark: SparkSession, data_dir: str, *, count: int = 100) -> DataFr
     results = labelled(data.results).select("result_id", *CATCH, "latitude", "longitude", LABEL)
     head = materialize(data.locate(first_rows(results, "result_id", count, "row_no")))
     reports = reports_bearing_on(data.weather, data.stations, days_reached(head, LAGGED_OFFSETS))
-    readings = peer_filled_readings(reports, data.stations, LAGGED_MEASURES)
+    readings = peer_filled_readings(reports, data.peers, LAGGED_MEASURES)
     features = lagged_features(head, readings, data.species_flags)
     return features.select("result_id", "row_no", "features", LABEL)

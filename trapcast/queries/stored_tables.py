@@ -48,12 +48,14 @@ def refresh_lagged_features(
     """Bring the stored lagged features up to date with the weather updates; list what changed.
 
     A revision reaches catches up to seven days later, also at stations that borrowed the value.
-    Afterwards the table equals a full rebuild.
+    The merged weather is kept beside the features, so after any number of deliveries the table
+    equals a full rebuild.
     """
     data = Dataset.from_folder(spark, data_dir)
     updates = read_table(spark, data_dir, "weather_updates")
     table = maintenance.open_lagged_table(data, output or fresh_folder(spark, "lagged"))
-    changed = maintenance.refresh_lagged_table(table, data, updates)
+    weather = maintenance.open_weather_table(data.weather, f"{table.path}/weather")
+    changed = maintenance.refresh_lagged_table(table, weather, data.stations, updates)
     return changed.select("result_id", "features", "changed_entries")
 
 

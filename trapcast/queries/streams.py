@@ -1,4 +1,8 @@
-"""The streaming jobs, backfilled from a data folder. Each returns its finished table."""
+"""The streaming jobs, backfilled from a data folder. Each returns its finished table.
+
+A job keeps its tables, its checkpoint and the deliveries that have landed under ``output``. Run
+again with the same ``output``, it resumes where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -11,95 +15,131 @@ from trapcast.jobs.scoring import load_lagged_model
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS
 from trapcast.plans.weather import peer_filled_readings
-from trapcast.runtime import concurrently, fresh_folder, materialize
+from trapcast.runtime import concurrently, fresh_folder, materialize, short_lived_scratch
 from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, WEATHER_CELLS
 from trapcast.sources.tables import read_table, table_path
 from trapcast.streaming import traps, weather
+from trapcast.streaming.job import Layout
 from trapcast.streaming.replay import replay_files, replay_table
 
-# A backfill's batches span whole seasons, so finer periods would only make more files.
-_PERIOD = "year"
+_FEED_ROWS_PER_BUCKET = 50_000_000
 
 _ADDRESS = ("address", "block_no", "street", "address_number_and_street", "address_accuracy")
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Load result files as they land in a folder, and return the ledger of what each gave.
 
     Accepted and rejected lines add up to a file's lines after its header.
     """
-    ingest = partial(traps.ingest_result_files, output=fresh_folder(spark, "ingest"))
-    return replay_files(read_table(spark, data_dir, "results_csv"), ingest).result()
+    output = output or fresh_folder(spark, "ingest")
+    lines = read_table(spark, data_dir, "results_csv")
+    ingest = partial(traps.ingest_result_files, output=output)
+    return replay_files(lines, f"{output}/landing", ingest).result()
 
 
-def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weather_latest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The current-weather table, kept from a feed with late, resent and corrected reports.
 
     The highest ``reading_id`` wins even if a lower one arrives after it.
     """
-    reports = _reports(spark, data_dir, CORE_MEASURES)
-    job = weather.current_weather(reports, fresh_folder(spark, "weather"), _PERIOD)
+    output = output or fresh_folder(spark, "weather")
+    reports = _reports(spark, data_dir, output, CORE_MEASURES)
+    job = weather.current_weather(reports, output, _layout(spark, data_dir, "weather"))
     return job.catch_up().result()
 
 
-def stream_weather_peer_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecasting weather kept live, borrowed values giving way as own reports arrive."""
-    reports = _reports(spark, data_dir, LAGGED_MEASURES)
-    stations = read_table(spark, data_dir, "stations")
-    job = weather.peer_filled_weather(reports, stations, fresh_folder(spark, "weather"), _PERIOD)
-    return job.catch_up().result()
+def stream_weather_peer_filled(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Forecasting weather kept live, borrowed values giving way as own reports arrive.
+
+    Reports of unlisted stations go to ``quarantine`` with all their cells.
+    """
+    output = output or fresh_folder(spark, "weather")
+    reports = _reports(spark, data_dir, output, WEATHER_CELLS)
+    stations, layout = read_table(spark, data_dir, "stations"), _layout(spark, data_dir, "weather")
+    job = weather.peer_filled_weather(reports, stations, output, layout)
+    return job.catch_up().result().drop("district")
 
 
-def stream_same_day_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_same_day_weather(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Live results joined to the live weather feed, whichever of the two arrives first.
 
     A result appears at once, and gains or changes its weather when a report or correction comes.
     """
-    results, reports = concurrently(
+    output = output or fresh_folder(spark, "results")
+    results, reports, layout = concurrently(
         spark,
         [
-            lambda: replay_table(spark, data_dir, "trap_results", _ADDRESS),
-            lambda: _reports(spark, data_dir, SAME_DAY_MEASURES),
+            lambda: _trap_rows(spark, data_dir, output, "trap_results"),
+            lambda: _reports(spark, data_dir, output, SAME_DAY_MEASURES),
+            lambda: _layout(spark, data_dir, "trap_results"),
         ],
     )
-    stations, output = read_table(spark, data_dir, "stations"), fresh_folder(spark, "results")
-    job = weather.results_with_weather(results, reports, stations, output, _PERIOD)
+    stations = read_table(spark, data_dir, "stations")
+    job = weather.results_with_weather(results, reports, stations, output, layout)
     return job.catch_up().result().select("result_id", "station", "has_reading", *SAME_DAY_MEASURES)
 
 
-def stream_merge_catches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_catches(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Whole-catch totals, kept current as a catch's batches come back from the laboratory."""
-    results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
-    job = traps.catch_totals(results, fresh_folder(spark, "catches"), _PERIOD)
+    output = output or fresh_folder(spark, "catches")
+    results = _trap_rows(spark, data_dir, output, "trap_results")
+    job = traps.catch_totals(results, output, _layout(spark, data_dir, "trap_results"))
     return job.catch_up().result().drop("latitude", "longitude")
 
 
-def stream_weekly_positives(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_positives(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Positive batches per trap and week, kept current as results arrive.
 
     Weeks start on Monday and go by the day of the catch, however late its result comes.
     """
-    results = replay_table(spark, data_dir, "trap_results", _ADDRESS)
-    job = traps.weekly_positives(results, fresh_folder(spark, "weeks"), _PERIOD)
+    output = output or fresh_folder(spark, "weeks")
+    results = _trap_rows(spark, data_dir, output, "trap_results")
+    job = traps.weekly_positives(results, output, _layout(spark, data_dir, "trap_results"))
     return job.catch_up().result()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Requests scored as they arrive, against stored weather and the saved model."""
+    output = output or fresh_folder(spark, "scores")
     data = Dataset.from_folder(spark, data_dir)
     reports = data.weather_around(data.requests, LAGGED_OFFSETS)
-    requests, readings, model = concurrently(
-        spark,
-        [
-            lambda: replay_table(spark, data_dir, "trap_requests", _ADDRESS),
-            lambda: materialize(peer_filled_readings(reports, data.stations, LAGGED_MEASURES)),
-            lambda: load_lagged_model(spark, table_path(data_dir, "model_terms")),
-        ],
-    )
-    output = fresh_folder(spark, "scores")
-    job = traps.request_scores(requests, readings, data.stations, data.species_flags, model, output)
-    return job.catch_up().result()
+    with short_lived_scratch(spark):
+        requests, readings, model = concurrently(
+            spark,
+            [
+                lambda: _trap_rows(spark, data_dir, output, "trap_requests"),
+                lambda: materialize(peer_filled_readings(reports, data.peers, LAGGED_MEASURES)),
+                lambda: load_lagged_model(spark, table_path(data_dir, "model_terms")),
+            ],
+        )
+        known = (data.stations, data.species_flags)
+        return traps.request_scores(requests, readings, *known, model, output).catch_up().result()
+
+
+def _reports(spark: SparkSession, data_dir: str, output: str, cells: Sequence[str]) -> DataFrame:
+    unused = set(WEATHER_CELLS) - set(cells)
+    return replay_table(spark, data_dir, "weather", f"{output}/landing", unused)
+
+
+def _trap_rows(spark: SparkSession, data_dir: str, output: str, table: str) -> DataFrame:
+    return replay_table(spark, data_dir, table, f"{output}/landing", _ADDRESS)
 
 
-def _reports(spark: SparkSession, data_dir: str, measures: Sequence[str]) -> DataFrame:
-    return replay_table(spark, data_dir, "weather", set(WEATHER_CELLS) - set(measures))
+def _layout(spark: SparkSession, data_dir: str, feed: str) -> Layout:
+    """Months, since a backfill's batches span seasons, in as many buckets as the feed calls for."""
+    return Layout("month", read_table(spark, data_dir, feed).count() // _FEED_ROWS_PER_BUCKET + 1)

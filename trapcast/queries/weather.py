@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trapcast.audit import Audit
+from trapcast.operators.peers import PeerGroups
 from trapcast.plans import quality, weather
 from trapcast.plans.fill_errors import compare_fill_methods
 from trapcast.schema import CORE_MEASURES, FORECAST_MEASURES, SAME_DAY_MEASURES
@@ -36,7 +37,7 @@ def weather_peer_filled(
     reports, stations = read_tables(spark, data_dir, "weather", "stations")
     checks = quality.feed_checks(reports, stations, FORECAST_MEASURES)
     (audit or Audit.lenient(spark)).check_all(**checks)
-    return weather.peer_filled_readings(reports, stations, FORECAST_MEASURES)
+    return weather.peer_filled_readings(reports, PeerGroups(stations), FORECAST_MEASURES)
 
 
 def weather_gap_filled(
@@ -52,7 +53,7 @@ def weather_gap_filled(
         "unreadable_cells": quality.unreadable_cells(reports),
     }
     (audit or Audit.lenient(spark)).check_all(**checks)
-    return weather.gap_filled_readings(reports, stations)
+    return weather.gap_filled_readings(reports, PeerGroups(stations))
 
 
 def weather_by_district_day(spark: SparkSession, data_dir: str) -> DataFrame:

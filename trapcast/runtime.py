@@ -6,9 +6,9 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -55,7 +55,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Drop this thread's intermediate files at the block's end, so that a stream leaves none."""
+    """Drop the intermediate files that a block makes, also in threads it starts, at its end."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     outer = _current_scratch.set(folder)
     try:
@@ -65,14 +65,23 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Compute a result once and cut its lineage, in a way that survives lost executors.
 
     Unlike a checkpoint, the Parquet copy lets later steps prune columns and push filters down.
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.options(**parquet_options).parquet(path)
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize`, but drop the intermediate files that led to the result."""
+    path = scratch_path(spark)
+    with short_lived_scratch(spark):
+        frame = compute()
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -100,7 +109,7 @@ def concurrently(
     The threads inherit the caller's job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [_start(spark, pool, action) for action in actions]
         return [future.result() for future in running]
 
 
@@ -108,6 +117,10 @@ def concurrently(
 def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
     """Run a Spark action while a ``with`` block runs, and wait for it at the block's end."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(action))
+        running = _start(spark, pool, action)
         yield
         running.result()
+
+
+def _start(spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[], T]) -> Future[T]:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))

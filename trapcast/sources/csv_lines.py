@@ -15,12 +15,18 @@ from trapcast.filesystem import Folder
 from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize
 
+# Only a line feed ends a line, with or without a carriage return before it. Left to itself, Spark
+# would also end one at a bare carriage return, which may stand inside a quoted field.
+LINE_BREAK = "\n"
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 _SPLIT = ["file_name", "_part", "_offset"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, a folder of files or a glob."""
-    return number_lines(locate_lines(spark.read.text(path), path))
+    return number_lines(locate_lines(spark.read.text(path, lineSep=LINE_BREAK), path))
 
 
 def locate_lines(text: DataFrame, path: str) -> DataFrame:
@@ -39,7 +45,7 @@ def locate_lines(text: DataFrame, path: str) -> DataFrame:
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("_part"),
         F.col("_metadata.file_block_start").alias("_offset"),
-        F.col("value").alias("line_text"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
 
 
@@ -62,19 +68,28 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def write_files(lines: DataFrame, folder: str) -> None:
-    """Turn archived lines back into text files under ``folder``, a large file in several parts.
+    """Turn archived lines back into text files in a new ``folder``, a large file in several parts.
 
     A file whose first line was not archived starts with an empty one, so that no record is taken
-    for its header.
+    for its header. Reading drops a line's last carriage return and a part's first byte-order mark,
+    so where the archived text itself has one there, a second is written.
     """
+    starts_part = "monotonically_increasing_id() % shiftleft(1L, 33) = 0 OR line_no = 1"
+    is_marked = F.col("starts_part") & F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    protected = F.concat_ws(
+        "",
+        F.when(is_marked, _BYTE_ORDER_MARK),
+        "line_text",
+        F.when(F.col("line_text").endswith("\r"), "\r"),
+    )
     first_line = F.expr("coalesce(max(if(line_no = 1, line_text, NULL)), '') AS line_text")
     headers = lines.groupBy("file_name").agg(F.lit(1).alias("line_no"), first_line)
     (
         headers.unionByName(lines.where("line_no > 1"))
         .repartitionByRange("file_name", "line_no")
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line_text")
+        .withColumn("starts_part", F.expr(starts_part))
+        .select("file_name", protected)
         .write.partitionBy("file_name")
-        .mode("append")
         .text(folder)
     )

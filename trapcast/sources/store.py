@@ -8,15 +8,14 @@ manifest that lists the table's current folders is published::
     table/data/commit=00000001-3fa2c1d0/obs_year=2007/part-....parquet
     table/data/commit=00000002-9b41e77a/obs_year=2009/part-....parquet
 
-Nothing is ever deleted here. A table has one writer at a time. After many appends,
-``table.replace(table.read())`` compacts it.
+A table has one writer at a time. After many appends, ``table.replace(table.read())`` compacts it.
+Only an :class:`ExpiringTable` deletes anything, and only what it has written itself.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 
@@ -112,19 +111,11 @@ class StoredTable:
         return Folder(self.spark, f"{self.path}/_manifests")
 
     def _manifest(self) -> _Manifest:
-        """The newest manifest. Versions have no gaps, so bisection finds it without a listing."""
         folder = self._manifests
-
-        def absent(version: int) -> bool:
-            return not folder.has(_manifest_name(version))
-
-        beyond = 1
-        while not absent(beyond):
-            beyond *= 2
-        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=absent) - 1
-        if newest == 0:
+        published = [name for name in folder.names() if name.endswith(".json")]
+        if not published:
             return _Manifest()
-        return _Manifest(**json.loads(folder.read_text(_manifest_name(newest))))
+        return _Manifest(**json.loads(folder.read_text(published[-1])))
 
     def _commit(
         self,
@@ -146,9 +137,12 @@ class StoredTable:
             folders=combine(current.folders, written),
             last_batch=current.last_batch if batch_id is None else batch_id,
         )
-        self._manifests.publish_text(_manifest_name(version), json.dumps(asdict(manifest)))
+        self._publish(manifest)
         return self
 
+    def _publish(self, manifest: _Manifest) -> None:
+        self._manifests.publish_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
+
     def _write(self, rows: DataFrame, commit: str) -> list[str]:
         target = f"{self._data}/{commit}"
         rows.write.save(target, self.file_format, partitionBy=self.partition, **self.options)
@@ -156,3 +150,33 @@ class StoredTable:
             return [commit]
         names = Folder(self.spark, target).names()
         return [f"{commit}/{name}" for name in names if name.startswith(f"{self.partition}=")]
+
+
+@dataclass(frozen=True)
+class ExpiringTable(StoredTable):
+    """A table whose storage does not grow with the number of writes, as a stream needs.
+
+    What this object has written is removed once its last ``kept_versions`` versions no longer
+    need it, so a reader has that many writes' time. Files of an earlier run are left alone.
+    """
+
+    kept_versions: int = 2
+    _own_versions: list[_Manifest] = field(default_factory=list, init=False, repr=False)
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False)
+
+    def _write(self, rows: DataFrame, commit: str) -> list[str]:
+        written = super()._write(rows, commit)
+        self._own_folders.update([commit, *written])
+        return written
+
+    def _publish(self, manifest: _Manifest) -> None:
+        super()._publish(manifest)
+        self._own_versions.append(manifest)
+        while len(self._own_versions) > max(self.kept_versions, 1):
+            self._manifests.discard(_manifest_name(self._own_versions.pop(0).version))
+        needed = {folder for version in self._own_versions for folder in version.folders}
+        commits = {folder.partition("/")[0] for folder in needed}
+        data = Folder(self.spark, self._data)
+        for folder in self._own_folders - needed - commits:
+            data.discard(folder)
+            self._own_folders.remove(folder)

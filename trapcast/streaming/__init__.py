@@ -2,5 +2,6 @@
 
 Reports can come more than a year late and must still count, so no watermark could ever release
 Spark's own state. The stored table is the state instead: each micro-batch rewrites only the
-periods it touches, in one commit that also records the batch's number.
+pieces it touches, in one commit that also records the batch's number, and the pieces that it
+supersedes expire.
 """

@@ -1,4 +1,4 @@
-"""What every streaming job shares: its sources, its checkpoint and its tables divided by period."""
+"""What every streaming job shares: its sources, its checkpoint and its tables of pieces."""
 
 from __future__ import annotations
 
@@ -11,11 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trapcast.runtime import short_lived_scratch
 from trapcast.schema import TABLE_SCHEMAS
-from trapcast.sources.csv_lines import locate_lines
-from trapcast.sources.store import StoredTable
-
-# How much of a table is rewritten at a time: a week suits a live feed, a year a backfill.
-Period = Literal["week", "month", "year"]
+from trapcast.sources.csv_lines import LINE_BREAK, locate_lines
+from trapcast.sources.store import ExpiringTable, StoredTable
 
 # A micro-batch's number, or None for rows that did not come through the stream.
 BatchId = int | None
@@ -31,8 +28,8 @@ def table_stream(
 
 def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the text files landing in a folder. A file must appear whole, by a rename."""
-    text = spark.readStream.options(**_batch_size(files_per_batch)).text(folder)
-    return locate_lines(text, folder)
+    reader = spark.readStream.options(**_batch_size(files_per_batch))
+    return locate_lines(reader.text(folder, lineSep=LINE_BREAK), folder)
 
 
 def _batch_size(files_per_batch: int | None) -> dict[str, int]:
@@ -76,38 +73,54 @@ class StreamJob:
         return rows.drop(self.table.partition) if self.table.partition else rows
 
 
-class PeriodTable:
-    """A stored table divided by the week, month or year of one of its date columns."""
+@dataclass(frozen=True)
+class Layout:
+    """A table has one piece per period and bucket of its key, and a late row rewrites one piece.
+
+    Choose the buckets so that a piece holds a few million rows at most. A table keeps the layout
+    that it was created with.
+    """
+
+    period: Literal["week", "month", "year"] = "week"
+    buckets: int = 16
+
+
+class PieceTable:
+    """A stored table divided by the period of a date column and the hash of a ``key`` column."""
 
     def __init__(
-        self, spark: SparkSession, path: str, period: Period, date: str = "obs_date"
+        self, spark: SparkSession, path: str, layout: Layout, key: str, date: str = "obs_date"
     ) -> None:
-        self.stored = StoredTable(spark, path, partition=f"in_{period}")
-        self._period = f"trunc({date}, '{period}') AS {self.stored.partition}"
+        self._name = f"{layout.period}_by_{layout.buckets}"
+        self.stored = ExpiringTable(spark, path, partition=self._name)
+        period = f"unix_date(trunc({date}, '{layout.period}'))"
+        bucket = f"pmod(xxhash64(string({key})), {layout.buckets})"
+        self._piece = f"{period} * {layout.buckets}L + {bucket} AS {self._name}"
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
-        """The periods that the rows fall in."""
-        return self.stored.partitions_of(rows.selectExpr(self._period))
+    def pieces_of(self, rows: DataFrame) -> list[str]:
+        """The pieces that the rows fall in."""
+        return self.stored.partitions_of(rows.selectExpr(self._piece))
 
-    def read(self, periods: Collection[str]) -> DataFrame:
-        """The stored rows of some periods."""
-        return self.stored.read(periods).drop(self.stored.partition)
+    def read(self, pieces: Collection[str]) -> DataFrame:
+        """The stored rows of some pieces."""
+        return self.stored.read(pieces).drop(self._name)
 
     def replace(self, rows: DataFrame, batch_id: BatchId) -> None:
-        """Replace the periods that the rows fall in, unless this batch has been applied."""
-        self.stored.replace_partitions(rows.selectExpr("*", self._period), batch_id)
+        """Replace the pieces that the rows fall in, unless this batch has been applied."""
+        by_piece = rows.selectExpr("*", self._piece).hint("rebalance", self._name)
+        self.stored.replace_partitions(by_piece, batch_id)
 
     def upsert(
         self,
         rows: DataFrame,
         batch_id: BatchId,
         combine: Callable[[DataFrame], DataFrame],
-        periods: Collection[str] | None = None,
+        pieces: Collection[str] | None = None,
     ) -> None:
-        """Rewrite periods as ``combine`` of their stored rows and the new ``rows``.
+        """Rewrite pieces as ``combine`` of their stored rows and the new ``rows``.
 
-        ``periods`` must include those of the rows, which are the default.
+        ``pieces`` must include those of the rows, which are the default.
         """
         if self.stored.exists():
-            rows = rows.unionByName(self.read(periods or self.periods_of(rows)))
+            rows = rows.unionByName(self.read(self.pieces_of(rows) if pieces is None else pieces))
         self.replace(combine(rows), batch_id)

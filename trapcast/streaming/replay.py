@@ -1,19 +1,20 @@
 """Stored history as a stream, to backfill a streaming job or to check it against its batch twin.
 
-The rows are passed on unchanged and in full; they only arrive in several deliveries.
+The rows are passed on unchanged and in full; they only arrive in several deliveries. What has
+landed stays as it is, so a stopped backfill can be resumed.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.filesystem import TemporaryFolder
-from trapcast.runtime import scratch_path, shared_folder
-from trapcast.sources.csv_lines import locate_lines, write_files
+from trapcast.filesystem import Folder
+from trapcast.sources.csv_lines import LINE_BREAK, locate_lines, write_files
 from trapcast.sources.tables import read_table
 from trapcast.streaming.job import StreamJob, table_stream
 
@@ -24,29 +25,36 @@ def replay_table(
     spark: SparkSession,
     data_dir: str,
     table: str,
+    landing: str,
     without: Collection[str] = (),
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """A table of a data folder as a stream of about ``deliveries`` batches.
+    """A table of a data folder as a stream of about ``deliveries`` batches from ``landing``.
 
-    ``without`` names columns that the job does not read, which are then not copied.
+    ``without`` names columns that the job neither reads nor keeps, which are then not copied.
     """
     rows = read_table(spark, data_dir, table).drop(*without)
-    landing = scratch_path(spark)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(landing)
-    files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return table_stream(spark, landing, table, math.ceil(files / deliveries)).drop(*without)
+
+    def write(path: str) -> None:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(path)
+
+    Folder(spark, landing).publish_folder(table, write)
+    landed = f"{landing}/{table}"
+    files = len(spark.read.schema(rows.schema).parquet(landed).inputFiles())
+    return table_stream(spark, landed, table, math.ceil(files / deliveries)).drop(*without)
 
 
 def replay_files(
-    lines: DataFrame, define_job: Callable[[DataFrame], StreamJob], deliveries: int = DELIVERIES
+    lines: DataFrame,
+    landing: str,
+    define_job: Callable[[DataFrame], StreamJob],
+    deliveries: int = DELIVERIES,
 ) -> StreamJob:
     """Land archived files whole, a delivery at a time, resuming a job on their lines after each."""
     spark = lines.sparkSession
-    landing = TemporaryFolder(spark, shared_folder(spark)).path
-    text = spark.readStream.schema("value string, file_name string").text(landing)
-    job = define_job(locate_lines(text, landing))
+    reader = spark.readStream.schema("value string, delivery int, file_name string")
     for delivery in range(deliveries):
-        write_files(lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == delivery), landing)
-        job.catch_up()
+        its_lines = lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == delivery)
+        Folder(spark, landing).publish_folder(f"{delivery=}", partial(write_files, its_lines))
+        job = define_job(locate_lines(reader.text(landing, lineSep=LINE_BREAK), landing)).catch_up()
     return job

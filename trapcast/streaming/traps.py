@@ -16,15 +16,15 @@ from trapcast.runtime import concurrently
 from trapcast.schema import LABEL
 from trapcast.sources.csv_layouts import BY_HEADER
 from trapcast.sources.csv_lines import number_lines
-from trapcast.sources.store import StoredTable
-from trapcast.streaming.job import BatchId, Period, PeriodTable, StreamJob
+from trapcast.sources.store import ExpiringTable
+from trapcast.streaming.job import BatchId, Layout, PieceTable, StreamJob
 
 
 def ingest_result_files(lines: DataFrame, output: str) -> StreamJob:
     """Load result files into ``results`` and ``quarantine``, with a ``ledger`` row per file."""
     spark = lines.sparkSession
     results, quarantine, ledger = (
-        StoredTable(spark, f"{output}/{name}") for name in ("results", "quarantine", "ledger")
+        ExpiringTable(spark, f"{output}/{name}") for name in ("results", "quarantine", "ledger")
     )
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
@@ -53,9 +53,9 @@ def _ledger_rows(lines: DataFrame, judged: DataFrame) -> DataFrame:
     return lines.select("file_name").distinct().join(totals, "file_name", "left").fillna(0)
 
 
-def catch_totals(results: DataFrame, output: str, period: Period = "week") -> StreamJob:
+def catch_totals(results: DataFrame, output: str, layout: Layout = Layout()) -> StreamJob:
     """Keep one row per whole catch while its batches come back at different times."""
-    table = PeriodTable(results.sparkSession, f"{output}/catches", period)
+    table = PieceTable(results.sparkSession, f"{output}/catches", layout, "trap")
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         table.upsert(batch, batch_id, combine_catches)
@@ -63,9 +63,9 @@ def catch_totals(results: DataFrame, output: str, period: Period = "week") -> St
     return StreamJob(as_partial_catches(results), process, table.stored, output)
 
 
-def weekly_positives(results: DataFrame, output: str, period: Period = "week") -> StreamJob:
+def weekly_positives(results: DataFrame, output: str, layout: Layout = Layout()) -> StreamJob:
     """Keep each trap's batches, positives and mosquitos per week of the catch."""
-    table = PeriodTable(results.sparkSession, f"{output}/weeks", period, date="week_start")
+    table = PieceTable(results.sparkSession, f"{output}/weeks", layout, "trap", date="week_start")
     contributions = results.withColumn("week_start", week_start(F.col("obs_date"))).selectExpr(
         "trap",
         "week_start",
@@ -101,12 +101,12 @@ def request_scores(
 
     ``readings`` is stored peer-filled weather, of which a batch reads only the dates it reaches.
     """
-    predictions = StoredTable(requests.sparkSession, f"{output}/predictions")
+    predictions = ExpiringTable(requests.sparkSession, f"{output}/predictions")
     sites = SiteIndex(stations)
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         reachable = readings.where(within_reach(batch, LAGGED_OFFSETS))
-        features = lagged_features(sites.attach(batch), reachable, species_flags)
+        features = lagged_features(sites.attach(batch, "request_id"), reachable, species_flags)
         scored = model.score(features).select("request_id", "station", "probability")
         predictions.append(scored.withColumn("predicted", decide(F.col("probability"))), batch_id)
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,15 +11,18 @@ from trapcast.operators.latest import keep_latest
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.peers import PeerGroups
 from trapcast.plans.observations import attach_same_day_readings
-from trapcast.plans.weather import FORECAST_TRACE, TraceRule, typed_reports
+from trapcast.plans.weather import FORECAST_TRACE, typed_reports, with_district
+from trapcast.runtime import materialize
 from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, STATION_DAY
-from trapcast.sources.store import StoredTable
-from trapcast.streaming.job import BatchId, Period, PeriodTable, StreamJob
+from trapcast.sources.store import ExpiringTable
+from trapcast.streaming.job import BatchId, Layout, PieceTable, StreamJob
 
+_last_reports = partial(keep_latest, keys=STATION_DAY, position="reading_id")
 
-def current_weather(reports: DataFrame, output: str, period: Period = "week") -> StreamJob:
+
+def current_weather(reports: DataFrame, output: str, layout: Layout = Layout()) -> StreamJob:
     """Keep each station-day's last report, typed, with the number of reports received for it."""
-    table = PeriodTable(reports.sparkSession, f"{output}/weather", period)
+    table = PieceTable(reports.sparkSession, f"{output}/weather", layout, "station")
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*STATION_DAY).agg(
@@ -38,7 +40,7 @@ def current_weather(reports: DataFrame, output: str, period: Period = "week") ->
 
 
 def peer_filled_weather(
-    reports: DataFrame, stations: DataFrame, output: str, period: Period = "week"
+    reports: DataFrame, stations: DataFrame, output: str, layout: Layout = Layout()
 ) -> StreamJob:
     """Keep forecasting weather filled from each district's other stations.
 
@@ -46,16 +48,18 @@ def peer_filled_weather(
     report or follow its donor's correction. Reports of unlisted stations go to ``quarantine``.
     """
     spark = reports.sparkSession
-    own = PeriodTable(spark, f"{output}/own_readings", period)
-    filled = PeriodTable(spark, f"{output}/weather", period)
-    quarantine = StoredTable(spark, f"{output}/quarantine")
+    own = PieceTable(spark, f"{output}/own_readings", layout, "district")
+    filled = PieceTable(spark, f"{output}/weather", layout, "district")
+    quarantine = ExpiringTable(spark, f"{output}/quarantine")
     peers = PeerGroups(stations)
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         quarantine.append(batch.join(stations, "station", "left_anti"), batch_id)
-        periods = own.periods_of(batch)
-        _keep_readings(own, batch, batch_id, periods, LAGGED_MEASURES, FORECAST_TRACE)
-        filled.replace(peers.fill_days(own.read(periods), LAGGED_MEASURES), batch_id)
+        readings = with_district(typed_reports(batch, LAGGED_MEASURES, FORECAST_TRACE), stations)
+        pieces = own.pieces_of(readings)
+        own.upsert(readings, batch_id, _last_reports, pieces)
+        refilled = peers.fill_days(own.read(pieces).drop("district"), LAGGED_MEASURES)
+        filled.replace(with_district(refilled, stations), batch_id)
 
     return StreamJob(reports, process, filled.stored, output)
 
@@ -65,41 +69,31 @@ def results_with_weather(
     reports: DataFrame,
     stations: DataFrame,
     output: str,
-    period: Period = "week",
+    layout: Layout = Layout(),
 ) -> StreamJob:
     """Keep every result joined to its nearest station's last report of the same day.
 
-    Both feeds run through one query, so a period is rejoined whichever of them touches it.
+    Both feeds run through one query, so a piece is rejoined whichever of them touches it.
     """
     spark = results.sparkSession
-    readings = PeriodTable(spark, f"{output}/readings", period)
-    joined = PeriodTable(spark, f"{output}/results", period)
+    readings = PieceTable(spark, f"{output}/readings", layout, "station")
+    joined = PieceTable(spark, f"{output}/results", layout, "station")
     sites = SiteIndex(stations)
     feeds = results.select("result_id", "obs_date", "latitude", "longitude").unionByName(
         reports.select("reading_id", *STATION_DAY, *SAME_DAY_MEASURES), allowMissingColumns=True
     )
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
-        periods = joined.periods_of(batch)
-        new_reports = batch.where("reading_id IS NOT NULL")
-        _keep_readings(readings, new_reports, batch_id, None, SAME_DAY_MEASURES)
+        new_reports = typed_reports(batch.where("reading_id IS NOT NULL"), SAME_DAY_MEASURES)
+        reported = readings.pieces_of(new_reports)
+        readings.upsert(new_reports, batch_id, _last_reports, reported)
 
         new_results = batch.where("result_id IS NOT NULL").drop("station")
-        located = sites.attach(new_results).select("result_id", *STATION_DAY)
+        located = sites.attach(new_results, "result_id")
+        located = materialize(located.select("result_id", *STATION_DAY))
+        pieces = {*reported, *joined.pieces_of(located)}
         if joined.stored.exists():
-            located = located.unionByName(joined.read(periods).select(*located.columns))
-        joined.replace(attach_same_day_readings(located, readings.read(periods)), batch_id)
+            located = located.unionByName(joined.read(pieces).select(*located.columns))
+        joined.replace(attach_same_day_readings(located, readings.read(pieces)), batch_id)
 
     return StreamJob(feeds, process, joined.stored, output)
-
-
-def _keep_readings(
-    table: PeriodTable,
-    reports: DataFrame,
-    batch_id: BatchId,
-    periods: Collection[str] | None,
-    measures: Sequence[str],
-    trace: TraceRule | None = None,
-) -> None:
-    last_report = partial(keep_latest, keys=STATION_DAY, position="reading_id")
-    table.upsert(typed_reports(reports, measures, trace), batch_id, last_report, periods)
