@@ -6,25 +6,29 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.samples import ODD_TEXTS, by_id
 from trapcast.llm import queries
 from trapcast.llm.bpe import BpeCodec
 from trapcast.llm.token_automaton import TokenAutomaton
-from trapcast.llm.token_counts import RaggedMerger, count_tokens, symbol_ids
-from trapcast.llm.vocabulary import ChunkMemo, Vocabulary, tokenizer_file
+from trapcast.llm.token_counts import RaggedMerger, count_tokens
+from trapcast.llm.vocabulary import Vocabulary, tokenizer_file
 
 
 def scrambled_texts() -> list[str]:
     draw = random.Random(5)
-    parts = [*" \n\t'sSat.1é́   Σ😀", " ", " ", "'ll", "the", "<|endoftext|>"]
+    parts = [*" \n\t'sSat.,1Яé\u0301\u00a0\u2028\u1680Σ😀", " ", " ", "'ll", "the", "<|endoftext|>"]
     points = [point for point in range(0x30000) if not 0xD800 <= point < 0xE000]
     mixed = ["".join(draw.choices(parts, k=30)) for _ in range(500)]
-    exotic = ["".join(chr(draw.choice(points)) + draw.choice(parts) for _ in range(30)) for _ in range(200)]
+    exotic = [
+        "".join(chr(draw.choice(points)) + draw.choice(parts) for _ in range(30))
+        for _ in range(200)
+    ]
     return mixed + exotic
 
 
@@ -42,19 +46,19 @@ def library_ids(name: str, texts) -> list[list[int]]:
 
 
 @st.composite
-def toy_vocabularies(draw) -> Vocabulary:
-    ids, merges = {"a": 0, "b": 1, "c": 2}, []
-    for _ in range(draw(st.integers(0, 25))):
-        left, right = (draw(st.sampled_from(list(ids))) for _ in range(2))
-        if left + right not in ids and len(left + right) <= 8:
-            ids[left + right] = len(ids)
-            merges.append((ids[left], ids[right], ids[left + right]))
-    return Vocabulary(ids, np.array(merges, np.int64).reshape(-1, 3), "", None)
-
-
-def merge_by_hand(vocabulary: Vocabulary, word: str) -> list[int]:
-    tokens = [vocabulary.ids[symbol] for symbol in word]
-    for left, right, merged in vocabulary.merges.tolist():
+def toy_vocabularies(draw) -> tuple[list[bytes], list[tuple[int, int, int]]]:
+    labels, merges = [bytes([byte]) for byte in range(256)], []
+    for _ in range(draw(st.integers(1, 25))):
+        left, right = (draw(st.sampled_from([*b"abc", *range(256, len(labels))])) for _ in range(2))
+        if (merged := labels[left] + labels[right]) not in labels and len(merged) <= 8:
+            merges.append((left, right, len(labels)))
+            labels.append(merged)
+    return labels, merges
+
+
+def merge_by_hand(merges: list[tuple[int, int, int]], word: str) -> list[int]:
+    tokens = list(word.encode())
+    for left, right, merged in merges:
         for at in range(len(tokens)):
             if tokens[at : at + 2] == [left, right]:
                 tokens[at : at + 2] = [merged]
@@ -64,10 +68,13 @@ def merge_by_hand(vocabulary: Vocabulary, word: str) -> list[int]:
 @settings(max_examples=200, deadline=None)
 @given(toy_vocabularies(), st.lists(st.text("abc", min_size=1, max_size=30), max_size=20))
 def test_both_methods_equal_merging_by_hand_for_any_merge_list(vocabulary, words):
-    words = [*words, *(one + other for one in vocabulary.ids for other in vocabulary.ids)]
-    expected = [merge_by_hand(vocabulary, word) for word in words]
-    assert list(map(TokenAutomaton.compile(vocabulary).encode, words)) == expected
-    counts = RaggedMerger(symbol_ids(vocabulary), vocabulary.merges).count(words)
+    labels, merges = vocabulary
+    tokens = [*"abc", *(label.decode() for label in labels[256:])]
+    words = [*words, *(one + other for one in tokens for other in tokens)]
+    expected = [merge_by_hand(merges, word) for word in words]
+    automaton = TokenAutomaton.compile(labels, range(256), merges)
+    assert automaton.encode(pa.array(words)).to_pylist() == expected
+    counts = RaggedMerger(np.array([range(256)] * 2), np.array(merges)).count(pa.array(words))
     assert counts.tolist() == list(map(len, expected))
 
 
@@ -80,7 +87,7 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(codec, do
 
 def test_any_ids_decode_as_the_library_does(codec, table):
     draw = random.Random(1)
-    lists = [[draw.randrange(limit) for _ in range(9)] for limit in (256, 50_400) for _ in range(99)]
+    lists = [draw.choices(range(limit), k=9) for limit in (256, 50_400) for _ in range(99)]
     rows = [*enumerate(lists), (-1, None), (-2, [None, -7, 64, 50256])]
     decoded = by_id(codec.decode(table(rows, "doc_id bigint, token_ids array<int>")))
     library = Tokenizer.from_file(tokenizer_file(queries.ENCODING_TOKENIZER))
@@ -113,9 +120,21 @@ def test_a_vocabulary_that_drops_white_space_is_no_codec(spark):
         BpeCodec(spark, tokenizer_file(queries.COUNTING_TOKENIZER))
 
 
-def test_a_full_memo_forgets_and_still_answers(monkeypatch):
-    monkeypatch.setattr(ChunkMemo, "_MAX_BYTES", 300)
-    asked = []
-    memo = ChunkMemo(lambda new: asked.extend(new) or map(len, new))
-    assert [memo(["a", "bb"]), memo(["bb", "ccc"]), memo(["a"])] == [[1, 2], [2, 3], [1]]
-    assert asked == ["a", "bb", "ccc", "a"]
+def test_a_batch_without_any_word_has_no_tokens(codec, documents):
+    docs = count_tokens(documents([None, ""]), tokenizer_file(queries.COUNTING_TOKENIZER))
+    rows = codec.encode(docs, decode_again=True).select("n_tokens", "token_ids", "decoded_text")
+    assert rows.collect() == [(0, [], "")] * 2
+
+
+def test_other_splitting_rules_are_followed_or_refused(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.ENCODING_TOKENIZER))
+    path = f"{tmp_path}/changed.json"
+    tokenizer.normalizer = normalizers.NFD()
+    tokenizer.save(path)
+    words = Vocabulary.read(path).splitter.split(pa.array(["café noir"])).words
+    assert words.to_pylist() == ["cafe", "\u0301", " noir"]
+
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    tokenizer.save(path)
+    with pytest.raises(ValueError, match="do not end before"):
+        Vocabulary.read(path)

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trapcast.llm.batches import Kernel, offsets, whole_text, with_kernel_columns
+from trapcast.llm.batches import offsets, pieces, whole_text, with_kernel_columns
 from trapcast.llm.token_automaton import TokenAutomaton
-from trapcast.llm.vocabulary import PIECE_BYTES, ChunkMemo, Vocabulary, WordSplitter, chunks
+from trapcast.llm.vocabulary import Vocabulary
+from trapcast.llm.word_splitting import PIECE_BYTES, SplitTexts
 
 
 class BpeCodec:
@@ -27,9 +24,11 @@ class BpeCodec:
         vocabulary = Vocabulary.read(tokenizer_path)
         if vocabulary.word_end:
             raise ValueError("a vocabulary with word ends drops white space and cannot be decoded")
+        labels, symbols = vocabulary.token_bytes(), vocabulary.byte_ids()[0].tolist()
+        automaton = TokenAutomaton.compile(labels, symbols, vocabulary.merges.tolist())
         self._splitter = vocabulary.splitter
-        self._tables = spark.sparkContext.broadcast(tuple(TokenAutomaton.compile(vocabulary)))
-        self._labels = spark.sparkContext.broadcast(pa.array([*vocabulary.token_bytes(), b""]))
+        self._tables = spark.sparkContext.broadcast(tuple(automaton))
+        self._labels = spark.sparkContext.broadcast(pa.array([*labels, b""]))
 
     def encode(self, docs: DataFrame, *, decode_again: bool = False) -> DataFrame:
         """Add ``token_ids``; a null or empty text has none.
@@ -39,18 +38,12 @@ class BpeCodec:
         """
         splitter, tables, labels = self._splitter, self._tables, self._labels
 
-        def start_kernel() -> Kernel:
-            encode_chunk = partial(_encode_chunk, splitter, TokenAutomaton(*tables.value))
-            memo = ChunkMemo(partial(map, encode_chunk))
-
-            def kernel(texts: pa.Array) -> list[pa.Array]:
-                ids = _encode(memo, texts)
-                return [ids, _decode(labels.value, ids)] if decode_again else [ids]
-
-            return kernel
+        def kernel(texts: pa.Array) -> list[pa.Array]:
+            ids = _encode(TokenAutomaton(*tables.value), splitter.split(texts))
+            return [ids, _decode(labels.value, ids)] if decode_again else [ids]
 
         schema = "token_ids array<int>" + (", decoded_text string" if decode_again else "")
-        return with_kernel_columns(docs, whole_text(), start_kernel, schema, PIECE_BYTES)
+        return with_kernel_columns(docs, whole_text(), lambda: kernel, schema, PIECE_BYTES)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded_text``, the labels of the arcs that ``token_ids`` names, end to end.
@@ -67,20 +60,13 @@ class BpeCodec:
         return with_kernel_columns(rows, ids, lambda: kernel, "decoded_text string")
 
 
-def _encode_chunk(splitter: WordSplitter, automaton: TokenAutomaton, chunk: str) -> bytes:
-    ids = array("i")
-    for word in splitter.split(chunk):
-        ids.fromlist(automaton.encode(word) if isinstance(word, str) else [word])
-    return ids.tobytes()
-
-
-def _encode(encode_chunks: Callable[[list[str]], list[bytes]], texts: pa.Array) -> pa.Array:
-    distinct, occurrences, text_bounds = chunks(texts)
-    packed = encode_chunks(distinct)
-    ids = np.frombuffer(b"".join(packed), np.int32)
-    by_chunk = pa.ListArray.from_arrays(offsets(list(map(len, packed))) // ids.itemsize, ids)
-    in_order = by_chunk.take(occurrences)
-    return pa.ListArray.from_arrays(in_order.offsets.take(text_bounds), in_order.values)
+def _encode(automaton: TokenAutomaton, texts: SplitTexts) -> pa.Array:
+    batches = [automaton.encode(texts.words[piece]) for piece in pieces(texts.words)]
+    by_word = pa.chunked_array(batches, pa.list_(pa.int32())).combine_chunks()
+    ids, word_bounds = by_word.values.to_numpy().copy(), by_word.offsets.to_numpy()
+    ids[word_bounds[list(texts.special_ids)]] = list(texts.special_ids.values())
+    by_chunk = pa.ListArray.from_arrays(word_bounds[texts.chunk_bounds], ids).take(texts.chunks)
+    return pa.ListArray.from_arrays(by_chunk.offsets.take(texts.text_bounds), by_chunk.values)
 
 
 def _decode(labels: pa.Array, ids: pa.Array) -> pa.Array:

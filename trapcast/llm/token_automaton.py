@@ -6,87 +6,115 @@ DFA" (2024). Arcs are labelled with tokens, and all arcs with one label lead to
 
 from __future__ import annotations
 
-from array import array
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
-from trapcast.llm.vocabulary import Vocabulary
+import numpy as np
+import pyarrow as pa
+
+from trapcast.llm.batches import utf8_bytes
 
-_START = 0
 _NO_TOKEN = -1
 
+# The trie branches on half a byte, which keeps its dense table small. Node 0 is a dead end.
+_BRANCHES = 16
+_ROOT = 1
+
 
 class TokenAutomaton(NamedTuple):
     """The transition table, and a trie that finds the labels which a word can continue with.
 
-    A state has arcs for nearly all tokens, so its row lists only the column ranges that it lacks:
-    ``gaps[row_starts[state] : row_starts[state + 1]]`` holds their starts and ends in order.
+    The table has a row for each state and a ``column`` for each token, and ``row_after`` holds the
+    first cell of the row that a token leads to. Nearly every cell has an arc, so only the ``gaps``
+    are stored: the starts and ends of the runs of cells without one, in order.
     """
 
-    column: array
-    target: array
-    row_starts: array
-    gaps: array
-    trie: dict[tuple[int, str], int]
-    longest_label: array
-    shorter_label: array
-    label_length: array
+    column: np.ndarray
+    row_after: np.ndarray
+    gaps: np.ndarray
+    label_length: np.ndarray
+    trie: np.ndarray
+    longest_label: np.ndarray
+    shorter_label: np.ndarray
 
     @classmethod
-    def compile(cls, vocabulary: Vocabulary) -> TokenAutomaton:
-        """Start from one state with a loop for each byte, and add one gadget per merge.
+    def compile(
+        cls, labels: Sequence[bytes], symbols: Sequence[int], merges: Sequence[Sequence[int]]
+    ) -> TokenAutomaton:
+        """Start from one state with a loop for each one-byte symbol, and add one gadget per merge.
 
         The gadget for ``left right -> merged`` adds an arc ``merged`` beside each path
         ``left right``. It then leads ``left`` to a copy of its target that lacks ``right``.
         """
-        merges = vocabulary.merges.tolist()
-        symbols = [token for spelling, token in vocabulary.ids.items() if len(spelling) == 1]
         column, removed_by_merge = _arrange_columns(symbols, merges)
-        row_after: dict[int, tuple[int, ...]] = dict.fromkeys(symbols, ())
+        target: dict[int, tuple[int, ...]] = dict.fromkeys(symbols, ())
         for (left, right, merged), removed in zip(merges, removed_by_merge, strict=True):
-            reachable = left in row_after and right in row_after
-            if reachable and not bisect_right(row_after[left], column[right]) % 2:
-                row_after[merged] = row_after[right]
-                row_after[left] = _with_gap(row_after[left], *removed)
-
-        states = {row: state for state, row in enumerate(dict.fromkeys([(), *row_after.values()]))}
-        labels = {token: text for text, token in vocabulary.ids.items() if token in row_after}
-        tokens = range(max(labels) + 1)
+            reachable = left in target and right in target
+            if reachable and not bisect_right(target[left], column[right]) % 2:
+                target[merged] = target[right]
+                target[left] = _with_gap(target[left], *removed)
+
+        # A state is known by its gaps. One entry beyond the tokens gives the start for "no token".
+        tokens = range(len(labels) + 1)
+        states = dict.fromkeys([(), *target.values()])
+        rows = {state: number * len(tokens) for number, state in enumerate(states)}
+        gaps = np.fromiter(chain.from_iterable(rows), np.int64)
         return cls(
-            array("i", (column.get(token, 0) for token in tokens)),
-            array("i", (states[row_after.get(token, ())] for token in tokens)),
-            array("i", accumulate(map(len, states), initial=0)),
-            array("i", chain.from_iterable(states)),
-            *_label_trie(labels),
-            array("i", (len(labels.get(token, "")) for token in tokens)),
+            np.array([column.get(token, 0) for token in tokens]),
+            np.array([rows[target.get(token, ())] for token in tokens]),
+            gaps + np.repeat(list(rows.values()), list(map(len, rows))),
+            np.array([*map(len, labels), 0]),
+            *_label_trie({token: labels[token] for token in target}),
         )
 
-    def encode(self, word: str) -> list[int]:
-        """The labels of the one path from the start that spells the word.
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """For each non-empty word, the labels of the one path from the start that spells it.
 
-        The longest label is tried first, and a dead end takes the last arc back. No two paths
-        spell the same prefix, so each position is entered at most once and the time is linear.
+        All words take a step at a time. The longest label is tried first, and a dead end takes
+        the last arc back. No two paths spell the same prefix, so each position is entered at most
+        once and the work is linear.
         """
-        column, target, row_starts, gaps, trie, longest_label, shorter_label, length = self
-        path, state, position, end = [], _START, 0, len(word)
-        while position < end:
-            node, ahead = 0, position
-            while ahead < end and (child := trie.get((node, word[ahead]))):
-                node, ahead = child, ahead + 1
-            token = longest_label[node]
-            while bisect_right(gaps, column[token], row_starts[state], row_starts[state + 1]) % 2:
-                while shorter_label[token] == _NO_TOKEN:
-                    token = path.pop()
-                    position -= length[token]
-                    state = target[path[-1]] if path else _START
-                token = shorter_label[token]
-            path.append(token)
-            position += length[token]
-            state = target[token]
-        return path
+        data, bounds = utf8_bytes(words)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[bounds] = True
+        tried = self._longest_labels(data, is_bound)
+        came_by = np.full(len(data), _NO_TOKEN)
+
+        at = bounds[:-1]
+        while len(at):
+            token, previous = tried[at], came_by[at]
+            is_dead_end = token == _NO_TOKEN
+            cell = self.row_after[previous] + self.column[token]
+            has_arc = ~is_dead_end & (self.gaps.searchsorted(cell, "right") & 1 == 0)
+
+            retrying = (at - is_dead_end * self.label_length[previous])[~has_arc]
+            tried[retrying] = self.shorter_label[tried[retrying]]
+            ahead = at + self.label_length[token]
+            goes_on = has_arc & ~is_bound[ahead]
+            came_by[ahead[goes_on]] = token[goes_on]
+            at = np.concatenate([ahead[goes_on], retrying])
+
+        on_path = np.flatnonzero((is_bound[:-1] | (came_by != _NO_TOKEN)) & (tried != _NO_TOKEN))
+        labels = tried[on_path].astype(np.int32)
+        return pa.ListArray.from_arrays(on_path.searchsorted(bounds), labels)
+
+    def _longest_labels(self, data: np.ndarray, is_bound: np.ndarray) -> np.ndarray:
+        """At each position, the longest label that starts there and ends within the word."""
+        deepest = np.empty(len(data), np.intp)
+        starts, node, depth = np.arange(len(data)), _ROOT, 0
+        while len(starts):
+            byte = data[depth:].take(starts)
+            for half in (byte >> 4, byte & 15):
+                node = self.trie.take(node * _BRANCHES + half)
+            alive = np.flatnonzero(node > 0)
+            starts, node, depth = starts.take(alive), node.take(alive), depth + 1
+            deepest[starts] = node
+            inside = np.flatnonzero(~is_bound[depth:].take(starts))
+            starts, node = starts.take(inside), node.take(inside)
+        return self.longest_label.take(deepest)
 
 
 def _arrange_columns(
@@ -124,17 +152,19 @@ def _with_gap(row: tuple[int, ...], start: int, end: int) -> tuple[int, ...]:
     return row[:before] + opened + closed + row[after:]
 
 
-def _label_trie(labels: dict[int, str]) -> tuple[dict[tuple[int, str], int], array, array]:
+def _label_trie(labels: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A trie of the labels, the longest label that leads to each node, and each label's next."""
-    trie: dict[tuple[int, str], int] = {}
-    longest = array("i", [_NO_TOKEN])
-    shorter = array("i", [_NO_TOKEN]) * (max(labels) + 1)
+    children: dict[int, int] = {}
+    longest = [_NO_TOKEN] * (_ROOT + 1)
+    shorter = np.full(max(labels) + 1, _NO_TOKEN)
     for token in sorted(labels, key=lambda token: len(labels[token])):
-        node = 0
-        for symbol in labels[token]:
-            if (node, symbol) not in trie:
-                trie[node, symbol] = len(longest)
-                longest.append(longest[node])
-            node = trie[node, symbol]
+        node = _ROOT
+        for byte in labels[token]:
+            for half in divmod(byte, _BRANCHES):
+                parent, node = node, children.setdefault(node * _BRANCHES + half, len(longest))
+                if node == len(longest):
+                    longest.append(longest[parent])
         shorter[token], longest[node] = longest[node], token
-    return trie, longest, shorter
+    trie = np.zeros(len(longest) * _BRANCHES, np.int32)
+    trie[list(children)] = list(children.values())
+    return trie, np.array(longest), shorter

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from trapcast.llm.batches import Kernel, offsets, owners, run_sums, whole_text, with_kernel_columns
-from trapcast.llm.vocabulary import PIECE_BYTES, ChunkMemo, Vocabulary, WordSplitter, chunks
+from trapcast.llm.batches import (
+    Kernel,
+    offsets,
+    owners,
+    pieces,
+    run_sums,
+    utf8_bytes,
+    whole_text,
+    with_kernel_columns,
+)
+from trapcast.llm.vocabulary import Vocabulary
+from trapcast.llm.word_splitting import PIECE_BYTES
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -21,49 +29,42 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     vocabulary = Vocabulary.read(tokenizer_path)
     splitter = vocabulary.splitter
-    tables = docs.sparkSession.sparkContext.broadcast((symbol_ids(vocabulary), vocabulary.merges))
+    tables = docs.sparkSession.sparkContext.broadcast((vocabulary.byte_ids(), vocabulary.merges))
 
     def start_kernel() -> Kernel:
-        memo = ChunkMemo(partial(_count_chunks, splitter, RaggedMerger(*tables.value)))
+        merger = RaggedMerger(*tables.value)
 
         def kernel(texts: pa.Array) -> list[np.ndarray]:
-            distinct, occurrences, text_bounds = chunks(texts)
-            return [run_sums(np.array(memo(distinct), np.int64)[occurrences], text_bounds)]
+            words, _, chunk_bounds, chunks, text_bounds = splitter.split(texts)
+            per_word = np.empty(len(words), np.int64)
+            for piece in pieces(words):
+                per_word[piece] = merger.count(words[piece])
+            return [run_sums(run_sums(per_word, chunk_bounds)[chunks], text_bounds)]
 
         return kernel
 
     return with_kernel_columns(docs, whole_text(), start_kernel, "n_tokens bigint", PIECE_BYTES)
 
 
-def symbol_ids(vocabulary: Vocabulary) -> np.ndarray:
-    """By a symbol's code point, its id inside a word (row 0) and at a word's end (row 1)."""
-    symbols = [spelling for spelling in vocabulary.ids if len(spelling) == 1]
-    table = np.zeros((2, ord(max(symbols)) + 1), np.int64)
-    for symbol in symbols:
-        table[:, ord(symbol)] = vocabulary.ids[symbol], vocabulary.ids[symbol + vocabulary.word_end]
-    return table
-
-
 class RaggedMerger:
     """Applies BPE merges to a batch of words in rounds."""
 
-    def __init__(self, symbols: np.ndarray, merges: np.ndarray) -> None:
+    def __init__(self, byte_ids: np.ndarray, merges: np.ndarray) -> None:
         left, right, self._merged = merges.T
-        self._inner_ids, self._final_ids = symbols
+        self._inner_ids, self._final_ids = byte_ids
         self._pairs = pd.Index(left << 32 | right)
         self._no_rank = len(merges)
 
-    def count(self, words: list[str]) -> np.ndarray:
+    def count(self, words: pa.Array) -> np.ndarray:
         """How many symbols of each non-empty word survive.
 
         In a round, every word merges all occurrences of its own lowest-ranked pair, and the words
         that have no pair left drop out. ``ranks`` holds each symbol's rank with its successor.
         """
-        counts = np.array(list(map(len, words)), np.int64)
-        last = offsets(counts)[1:] - 1
-        points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        symbols = self._inner_ids[points]
-        symbols[last] = self._final_ids[points[last]]
+        data, bounds = utf8_bytes(words)
+        counts, last = np.diff(bounds), bounds[1:] - 1
+        symbols = self._inner_ids[data]
+        symbols[last] = self._final_ids[data[last]]
         ranks = self._rank(symbols, np.roll(symbols, -1))
 
         active = np.arange(len(words))
@@ -80,7 +81,8 @@ class RaggedMerger:
             symbols[chosen] = self._merged[ranks[chosen]]
             ranks[chosen] = -1
             survives[chosen + 1] = False
-            symbols, ranks, active = symbols[survives], ranks[survives], active[merging]
+            kept = np.flatnonzero(survives)
+            symbols, ranks, active = symbols[kept], ranks[kept], active[merging]
             fresh = np.flatnonzero(ranks < 0)
             stale = np.concatenate([fresh - 1, fresh])
             ranks[stale] = self._rank(symbols[stale], symbols.take(stale + 1, mode="wrap"))
@@ -95,17 +97,3 @@ def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     """Of pairs at adjacent positions, as in ``aaaa``, keep the first, the third and so on."""
     run_start = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))
     return starts[(starts - run_start) % 2 == 0]
-
-
-def _count_chunks(splitter: WordSplitter, merger: RaggedMerger, new: list[str]) -> list[int]:
-    counts = np.zeros(len(new), np.int64)
-    words, chunk_of_word = [], []
-    for chunk_no, chunk in enumerate(new):
-        for word in splitter.split(chunk):
-            if isinstance(word, str):
-                words.append(word)
-                chunk_of_word.append(chunk_no)
-            else:
-                counts[chunk_no] += 1
-    np.add.at(counts, chunk_of_word, merger.count(words))
-    return counts.tolist()

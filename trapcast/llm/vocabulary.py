@@ -1,26 +1,15 @@
-"""A byte-level BPE vocabulary, and the splitting of texts into the words that it merges within."""
+"""A byte-level BPE vocabulary, read from a tokenizer file."""
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Generic, TypeVar
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
-from trapcast.llm.batches import cut_texts, utf8_bytes
-
-T = TypeVar("T")
-
-# Tokenizing costs per distinct chunk, so larger pieces than usual pay off.
-PIECE_BYTES = 2**21
+from trapcast.llm.word_splitting import BYTE_SYMBOLS, WordSplitter, spelled_bytes
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -30,29 +19,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@dataclass(frozen=True)
-class WordSplitter:
-    """A tokenizer file's rules for special tokens, normalising and word boundaries.
-
-    The ``tokenizers`` library applies the last two, because they depend on its Unicode tables.
-    """
-
-    special_ids: dict[str, int]
-    special_pattern: re.Pattern[str]
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
-
-    def split(self, text: str) -> Iterator[str | int]:
-        """The text's words, spelled with one symbol per byte, and its special tokens as ids."""
-        for place, part in enumerate(self.special_pattern.split(text)):
-            if place % 2:
-                yield self.special_ids[part]
-                continue
-            normal = part if self.normalizer is None else self.normalizer.normalize_str(part)
-            for word, _ in self.pre_tokenizer.pre_tokenize_str(normal):
-                yield word
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """Token ids by spelling, and the merges by rank as rows of left, right and merged id."""
@@ -66,75 +32,25 @@ class Vocabulary:
     def read(cls, path: str) -> Vocabulary:
         """Read a JSON file of the ``tokenizers`` library. Only the submitting machine needs it."""
         tokenizer = Tokenizer.from_file(path)
-        settings = json.loads(tokenizer.to_str())
-        model, added = settings["model"], settings["added_tokens"]
+        model = json.loads(tokenizer.to_str())["model"]
         if model["type"] != "BPE" or any(model[option] for option in _UNSUPPORTED_OPTIONS):
             raise ValueError(f"{path} is not a plain BPE model")
         ids, word_end = model["vocab"], model["end_of_word_suffix"] or ""
-        if not all(symbol in ids and symbol + word_end in ids for symbol in ByteLevel.alphabet()):
+        if not all(symbol in ids and symbol + word_end in ids for symbol in BYTE_SYMBOLS):
             raise ValueError(f"{path} lacks a token for some bytes")
-        for token in added:
-            flags = ("single_word", "lstrip", "rstrip", "normalized")
-            if " " in token["content"] or any(token[flag] for flag in flags):
-                raise ValueError(f"the added token {token['content']!r} is not matched literally")
-
-        special_ids = {token["content"]: token["id"] for token in added}
-        any_special = "|".join(map(re.escape, sorted(special_ids, key=len, reverse=True)))
-        pattern = re.compile(f"({any_special or '(?!)'})")
-        splitter = WordSplitter(special_ids, pattern, tokenizer.normalizer, tokenizer.pre_tokenizer)
         merges = [(ids[left], ids[right], ids[left + right]) for left, right in model["merges"]]
-        return cls(ids, np.array(merges, np.int64).reshape(-1, 3), word_end, splitter)
+        by_rank = np.array(merges, np.int64).reshape(-1, 3)
+        return cls(ids, by_rank, word_end, WordSplitter(tokenizer))
+
+    def byte_ids(self) -> np.ndarray:
+        """The token of each byte inside a word (row 0) and at a word's end (row 1)."""
+        ends = ("", self.word_end)
+        return np.array([[self.ids[symbol + end] for symbol in BYTE_SYMBOLS] for end in ends])
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for; none for an id that is not in use."""
-        # A printable byte is its own symbol. The others take the symbols from U+0100 on, in order.
-        symbols = set(map(ord, ByteLevel.alphabet()))
-        stand_ins = dict(enumerate(sorted(set(range(256)) - symbols), start=256))
         special = {token: text.encode() for text, token in self.splitter.special_ids.items()}
         spelled = special | {
-            token: spelling.translate(stand_ins).encode("latin-1")
-            for spelling, token in self.ids.items()
-            if token not in special
+            token: spelled_bytes(text) for text, token in self.ids.items() if token not in special
         }
         return [spelled.get(token, b"") for token in range(max(spelled) + 1)]
-
-
-def chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Cut texts where a space follows a visible character, which is never inside a word.
-
-    Returns the distinct chunks, each chunk in turn as a position in that list, and the offsets of
-    the texts among the chunks.
-    """
-    data, bounds = utf8_bytes(texts)
-    spaces = np.flatnonzero(data == 0x20)
-    last, second_last, third_last = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
-    after_visible = (last > 0x20) & (second_last != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_visible]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    coded = cut_texts(data, cuts).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    return distinct, coded.indices.to_numpy(), cuts.searchsorted(bounds)
-
-
-class ChunkMemo(Generic[T]):
-    """Remembers a batch function's result for each chunk, and starts afresh when it is full."""
-
-    _MAX_BYTES = 96 * 2**20
-    _BYTES_PER_ENTRY = 130
-    _BYTES_PER_CHARACTER = 4
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[T]]) -> None:
-        self._compute = compute
-        self._known: dict[str, T] = {}
-        self._bytes = 0
-
-    def __call__(self, distinct: list[str]) -> list[T]:
-        if self._bytes > self._MAX_BYTES:
-            self._known, self._bytes = {}, 0
-        new = [chunk for chunk in distinct if chunk not in self._known]
-        self._known.update(zip(new, self._compute(new), strict=True))
-        self._bytes += self._BYTES_PER_ENTRY * len(new)
-        self._bytes += self._BYTES_PER_CHARACTER * sum(map(len, new))
-        return list(map(self._known.__getitem__, distinct))
