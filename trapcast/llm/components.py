@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trapcast.operators.joins import lookup_join
-from trapcast.runtime import materialize
+from trapcast.runtime import keep_only_result, materialize
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -15,14 +15,18 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     That one is its ``root``; roots themselves are not listed. This alternates the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which
-    need few rounds even for long chains. A hub's links are combined before each shuffle or split
-    by adaptive execution, and each round is stored in the shared folder.
+    need few repeats even for long chains. A hub's links are combined before a shuffle or salted,
+    and each step is stored in the shared folder until the result is.
     """
-    edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))).distinct())
-    return edges.selectExpr("high AS node", "low AS root")
+
+    def contract() -> DataFrame:
+        edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        edges = materialize(edges.distinct())
+        while not _are_stars(edges):
+            edges = materialize(_small_star(materialize(_large_star(edges))))
+        return edges.selectExpr("high AS node", "low AS root")
+
+    return keep_only_result(links.sparkSession, contract)
 
 
 def join_locally(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -36,14 +40,15 @@ def join_locally(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every node's larger neighbours to its least neighbour."""
-    moved = lookup_join(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return moved.selectExpr("high", "coalesce(parent, low) AS low")
+    parents = _least_neighbours(edges).withColumnRenamed("high", "low")
+    moved = lookup_join(edges, parents, ["low"], salt_by="high")
+    return moved.selectExpr("high", "coalesce(parent, low) AS low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move every node's other smaller neighbours to its least neighbour."""
-    moved = lookup_join(edges, _least_neighbours(edges), ["high"])
-    return moved.selectExpr("if(low = parent, high, low) AS high", "parent AS low")
+    moved = lookup_join(edges, _least_neighbours(edges), ["high"], salt_by="low")
+    return moved.selectExpr("if(low = parent, high, low) AS high", "parent AS low").distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def plan_mix(sources: DataFrame, *, budget_share: float = 1.0, max_rate: float =
         "greatest(double(weight), 0D) AS weight",
         f"{float(max_rate)}D * source_size AS ceiling",
     )
-    # Each round finds the size per unit of weight that spends what the full sources leave over.
+    # Each pass finds the size per unit of weight that spends what the full sources leave over.
     level = 0.0
     while True:
         is_full = f"ceiling <= {level}D * weight"

@@ -114,9 +114,9 @@ def spanning_links(fingerprints: DataFrame, setting: SimHashSetting) -> DataFram
     shards = ", ".join(f"xxhash64({mask}L, simhash & {mask}L)" for mask in masks)
     members = fingerprints.selectExpr("simhash", f"explode(array({shards})) AS shard")
     trees = F.ceil(F.count("*") / setting.max_tree_size).alias("trees")
-    sizes = members.groupBy("shard").agg(trees)
+    crowded = materialize(members.groupBy("shard").agg(trees).where("trees > 1"))
     visits = (
-        measured_join(members, materialize(sizes.where("trees > 1")), ["shard"])
+        measured_join(members, crowded, ["shard"], salt_by="simhash")
         .selectExpr("*", "pmod(xxhash64(simhash), coalesce(trees, 1)) AS own")
         .selectExpr("*", "explode(sequence(0L, own)) AS visited")
         .selectExpr("xxhash64(shard, visited) AS tree", "simhash", "visited = own AS is_member")
@@ -149,7 +149,7 @@ def _least_per_group(hashed: DataFrame, value: str, setting: SimHashSetting) ->
     rooted = lookup_join(distinct, roots.withColumnRenamed("node", "simhash"), ["simhash"])
     rooted = materialize(rooted.selectExpr("simhash", "least", "coalesce(root, simhash) AS root"))
     groups = rooted.groupBy("root").agg(F.min("least").alias("least"))
-    return lookup_join(rooted.drop("least"), groups, ["root"]).drop("root")
+    return lookup_join(rooted.drop("least"), groups, ["root"], salt_by="simhash").drop("root")
 
 
 def _search_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class RaggedMerger:
-    """Applies BPE merges to a batch of words in rounds."""
+    """Applies BPE merges to a batch of words in step."""
 
     def __init__(self, byte_ids: np.ndarray, merges: np.ndarray) -> None:
         left, right, self._merged = merges.T
@@ -58,7 +58,7 @@ class RaggedMerger:
     def count(self, words: pa.Array) -> np.ndarray:
         """How many symbols of each non-empty word survive.
 
-        In a round, every word merges all occurrences of its own lowest-ranked pair, and the words
+        In a step, every word merges all occurrences of its own lowest-ranked pair, and the words
         that have no pair left drop out. ``ranks`` holds each symbol's rank with its successor.
         """
         data, bounds = utf8_bytes(words)
