@@ -35,6 +35,8 @@ class BpeCodec:
 
         A special token's string inside a text becomes that token. ``decode_again`` also adds what
         :meth:`decode` would, in the same pass, to prove that the ids lose nothing.
+
+        Each row gives one row, whatever its id and length, and clashing columns are replaced.
         """
         splitter, tables, labels = self._splitter, self._tables, self._labels
 
@@ -49,7 +51,7 @@ class BpeCodec:
         """Add ``decoded_text``, the labels of the arcs that ``token_ids`` names, end to end.
 
         Null and unknown ids are skipped, a null list gives an empty text, and bytes that form no
-        character become U+FFFD.
+        character become U+FFFD. Each row gives one row, and a clashing column is replaced.
         """
         labels = self._labels
 

@@ -72,6 +72,8 @@ class Lexicon:
         subset, left blank where the text has no term of it. Terms are regrouped by ``keys`` and
         hashes of the whole row, so keys may be null or repeated; rows that are already partitioned
         by some of the keys are not shuffled while the lexicon is small enough to broadcast.
+
+        Each row gives one row, whatever its length, and a clashing column is replaced.
         """
         row = F.struct(*[f"`{name}`" for name in docs.drop("text", "fingerprint").columns])
         identity = {f"key_{no}": F.col(key) for no, key in enumerate(keys)} | {

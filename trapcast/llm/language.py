@@ -60,6 +60,8 @@ class LanguageModel:
         ``lang_pred`` is the one with the largest proportion, the first by name on a tie, and
         ``score`` is that proportion. A text that is null or has no letter gets ``und``, a score of
         0 and no languages, as every text does if no language was learned. Nothing is shuffled.
+
+        Each row gives one row, whatever its id and length, and clashing columns are replaced.
         """
         setting, languages = self.setting, self.languages
         table = docs.sparkSession.sparkContext.broadcast(self.log_chances)
@@ -85,7 +87,8 @@ def fit_languages(docs: DataFrame, setting: LanguageSetting = LanguageSetting())
     """Count the n-grams of every document that has a ``lang`` and a text that is not empty.
 
     Tasks sum their own counts first, so a dominant language crowds no partition. More languages
-    than the setting allows are refused, since the model is broadcast.
+    than the setting allows are refused, since the model is broadcast. A repeated row counts each
+    time, and no rows give a model without languages.
     """
     examples = docs.select("lang", whole_text().alias("text"))
     counts = examples.where("lang IS NOT NULL AND text <> ''").mapInArrow(

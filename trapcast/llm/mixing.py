@@ -75,7 +75,8 @@ def mix(docs: DataFrame, plan: DataFrame, *, seed: int = 0, keep_unused: bool =
     source that the plan lacks is not used.
 
     The draw is a hash of the seed and ``doc_id``, or of the text where the id is null. Reruns and
-    retried tasks therefore agree, and each repeat of a row gets the same number of copies.
+    retried tasks therefore agree, and each repeat of a row gets the same number of copies. A null
+    or empty text has size 0 and is copied like any other. Clashing columns are replaced.
     """
     documents = docs.drop(*_OUTPUTS).selectExpr(
         "struct(*) AS document",

@@ -97,7 +97,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     - ``base_failed``: the text is too short or too repetitive, as a null or empty text is;
     - ``kept``: it is neither, and cleaning did not cost too much of it.
 
-    Lines without a word fail no rule and stay, so paragraphs remain apart.
+    Lines without a word fail no rule and stay, so paragraphs remain apart. Each row gives one row,
+    whatever its id and length, and clashing columns are replaced.
     """
     kernel = partial(_assess, rules)
     base_failed = (
@@ -110,7 +111,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that :func:`assess_quality` keeps, with the cleaned ``text``."""
+    """The documents that :func:`assess_quality` keeps, with only their ``text`` changed."""
     kept = assess_quality(docs.selectExpr("struct(*) AS document", "text"), rules).where("kept")
     cleaned = F.col("document").withField("text", F.col("clean_text"))
     return kept.select(cleaned.alias("document")).select("document.*")

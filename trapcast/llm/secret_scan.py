@@ -69,7 +69,8 @@ def find_secrets(
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each span, by start and then rule.
 
     Offsets count code points from 0, and the end is exclusive. Spans of different kinds may
-    overlap. A null or empty text has none.
+    overlap. A null or empty text has none. Each row gives one row, whatever its id and length, and
+    a clashing column is replaced.
 
     A rule runs only on the texts that hold its mandatory trigrams, or on all if it has none.
     ``index`` may be stored :func:`~trapcast.llm.trigram_index.postings` of the same documents.

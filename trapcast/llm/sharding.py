@@ -42,7 +42,8 @@ def assign_shards(docs: DataFrame, weights: Mapping[int, float], key: str = "doc
     """Add each document's ``shard``, and its ``slot`` there: 0, 1, 2 and so on without gaps.
 
     Slots follow a hash of key and text, which shuffles a shard the same way in every run. Rows
-    with one key, null included, share a shard and get slots of their own.
+    with one key, null included, share a shard and get slots of their own, as repeated rows do. A
+    text may be null or of any length, and clashing columns are replaced.
 
     No task sorts a whole shard or a whole key. Each range of hashes is numbered apart, and then
     shifted by the sizes of the ranges before it; that table has a few rows per partition or shard.

@@ -76,7 +76,7 @@ def near_duplicate_groups(docs: DataFrame, setting: SimHashSetting = SimHashSett
 
     Texts without words have the fingerprint 0 and link like any other. A row with a null id links
     too, and a group that has only such rows has a null ``component_id``. No other column is kept,
-    so no text is shuffled.
+    so none can clash and no text is shuffled. Repeated rows stay repeated.
     """
     hashed = with_simhash(docs.select("doc_id", "text"), setting.shingle_words)
     hashed = materialize(hashed.drop("text"))

@@ -25,7 +25,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, as the ``tokenizers`` library counts with a byte-level BPE file.
 
     No begin or end tokens are added, and a special token's string inside a text counts once. A
-    null or empty text has no tokens.
+    null or empty text has no tokens. Each row gives one row, whatever its id and length, and a
+    clashing column is replaced.
     """
     vocabulary = Vocabulary.read(tokenizer_path)
     splitter = vocabulary.splitter

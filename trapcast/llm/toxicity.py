@@ -109,7 +109,11 @@ class ToxicityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, using the text alone. An empty text gets the intercept's."""
+        """Add ``score``, from 0 to 1, using the text alone. An empty text gets the intercept's.
+
+        A null text counts as empty. Each row gives one row, whatever its id and length, and a
+        clashing column is replaced.
+        """
 
         def start_kernel() -> Kernel:
             extract = self.features.extractor()
