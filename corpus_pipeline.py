@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents table.
+but the last return the columns of the documents table. Any of those may be null, texts may be of
+any length, other columns are ignored, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -20,30 +21,45 @@ from trapcast.runtime import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier of the data folder's labels rejects."""
+    """Drop the documents that the classifier of the data folder's labels rejects.
+
+    Only the text decides, a null one counting as empty, so repeated rows stay or go together.
+    """
     return queries.standard_toxicity_model(spark, sf_dir).drop_toxic(docs.select(DOCUMENT_COLUMNS))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null ids come last, repeated rows leave one, and all texts without words form one group.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), queries.NEAR_DUPLICATES)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and recount ``n_chars`` where that changed the text. No row is lost."""
+    """Mask every secret, and recount ``n_chars`` where that changed the text.
+
+    Every row stays, repeated or not, and a null text stays null.
+    """
     noted = docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("before"))
     n_chars = F.expr("if(xxhash64(text) = before, n_chars, length(text))")
     return redact_secrets(noted).withColumn("n_chars", n_chars).drop("before")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin the documents until the sources have their target weights."""
+    """Repeat and thin the documents until the sources have their target weights.
+
+    A null source is a source of its own, a null text has no words, and repeated rows all count.
+    """
     docs = docs.select(DOCUMENT_COLUMNS)
     return mix(docs, queries.standard_mix_plan(docs)).select(DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and say whether decoding them gives the text back."""
+    """Replace each text by its token ids, and say whether decoding them gives the text back.
+
+    Every row is encoded, so the mix's repeats stay. A null or empty text has no tokens.
+    """
     codec = BpeCodec(spark, tokenizer_file(queries.ENCODING_TOKENIZER))
     return codec.encode(docs, decode_again=True).selectExpr(
         "doc_id",
