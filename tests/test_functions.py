@@ -101,3 +101,8 @@ def test_both_decisions_are_strict(evaluate):
     both = F.array(numeric.decide(F.col("x")), numeric.decide(F.col("x"), below=True))
     expected = {0.2: [False, True], 0.5: [False, False], 0.8: [True, False]}
     assert evaluate(both, expected, "double") == expected
+
+
+def test_distances_are_planar(evaluate):
+    squared = numeric.squared_length(F.col("x"), F.lit(4.0))
+    assert evaluate(squared, [-3.0, None], "double") == {-3.0: 25.0, None: None}

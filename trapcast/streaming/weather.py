@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.operators.joins import measured_join
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.peers import PeerGroups
@@ -52,10 +53,13 @@ def peer_filled_weather(
     filled = PieceTable(spark, f"{output}/weather", layout, "district")
     quarantine = ExpiringTable(spark, f"{output}/quarantine")
     peers = PeerGroups(stations)
+    districts = stations.select("station", "district")
+    join_districts = partial(measured_join, table=districts, keys=["station"], salt_by="reading_id")
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
-        quarantine.append(batch.join(stations, "station", "left_anti"), batch_id)
-        readings = with_district(typed_reports(batch, LAGGED_MEASURES, FORECAST_TRACE), stations)
+        quarantine.append(join_districts(batch, how="left_anti"), batch_id)
+        typed = typed_reports(batch, LAGGED_MEASURES, FORECAST_TRACE)
+        readings = join_districts(typed, how="inner")
         pieces = own.pieces_of(readings)
         own.upsert(readings, batch_id, _last_reports, pieces)
         refilled = peers.fill_days(own.read(pieces).drop("district"), LAGGED_MEASURES)
