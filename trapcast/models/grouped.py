@@ -20,7 +20,7 @@ from trapcast.models.logistic import LogisticModel, LogisticSetting, Spread, fit
 from trapcast.models.newton import fit_in_memory
 from trapcast.models.training import TrainingSet, examples, feature_matrix
 from trapcast.operators.joins import measured_join
-from trapcast.runtime import materialize, short_lived_scratch, small_table
+from trapcast.runtime import materialize, small_table
 
 # The most feature values, 32 MB of them, that one task fits on its own.
 MAX_VALUES_PER_TASK = 2**22
@@ -96,8 +96,7 @@ def _fit_across_tasks(
 ) -> DataFrame:
     setting = LogisticSetting(loss_factor, Spread.NONE)
     their_rows = labelled.where(f"fold IN ({', '.join(map(str, groups))})")
-    with short_lived_scratch(labelled.sparkSession):
-        training = TrainingSet.stored(their_rows, width)
+    with TrainingSet.cached(their_rows, width) as training:
         models = fit_logistic(training, [(setting, [group]) for group in groups])
     fits = [(group, model.objective, _uncentered(model)) for group, model in zip(groups, models)]
     return materialize(small_table(labelled.sparkSession, fits, _FIT_SCHEMA))

@@ -51,6 +51,12 @@ def loss_terms(
     return np.concatenate([[loss], gradient, hessian[np.tri(len(hessian), dtype=bool)]])
 
 
+def solve_scaled(hessian: np.ndarray, goal: np.ndarray) -> np.ndarray:
+    """Solve ``hessian @ x = goal`` accurately, however much the features differ in size."""
+    unit = 1 / np.sqrt(hessian.diagonal())
+    return unit * np.linalg.solve(hessian * np.outer(unit, unit), unit * goal)
+
+
 class NewtonSearch:
     """Minimises ``penalty @ coefficients**2 / 2 + loss_factor * loss``.
 
@@ -63,6 +69,7 @@ class NewtonSearch:
         self.coefficients = np.zeros(len(penalty))
         self.coefficients[0] = np.log(class_weights[1] / class_weights[0])
         self.objective = np.inf
+        self.hessian = np.diag(penalty)
         self.done = False
         self._penalty, self._loss_factor = penalty, loss_factor
         self._accepted = self._accepted_gradient = np.zeros(len(penalty))
@@ -81,11 +88,10 @@ class NewtonSearch:
             self._step_back(objective, gradient)
             return
 
-        hessian = np.diag(self._penalty)
-        hessian[np.tri(size, dtype=bool)] += lower_half
-        hessian += np.tril(hessian, -1).T
-        unit = 1 / np.sqrt(hessian.diagonal())
-        move = unit * np.linalg.solve(hessian * np.outer(unit, unit), unit * gradient)
+        self.hessian = np.diag(self._penalty)
+        self.hessian[np.tri(size, dtype=bool)] += lower_half
+        self.hessian += np.tril(self.hessian, -1).T
+        move = solve_scaled(self.hessian, gradient)
         gain = gradient @ move / 2
         self._accepted, self._accepted_gradient, self.coefficients = at, gradient, at - move
         self.done = gain < _TOLERANCE

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -71,25 +71,29 @@ class TrainingSet:
 
     @classmethod
     def stored(cls, rows: DataFrame, width: int) -> TrainingSet:
-        """The set of rows that are costly to compute, and so go to the shared folder first."""
+        """The set written to the shared folder, for scores that are read after the fit."""
         return cls(materialize(rows), width)
 
     @classmethod
     @contextmanager
-    def in_fixed_order(cls, rows: DataFrame, width: int, row_count: int) -> Iterator[TrainingSet]:
-        """The set laid out by its ids alone, so that sampling estimators give repeatable models.
+    def cached(cls, rows: DataFrame, width: int) -> Iterator[TrainingSet]:
+        """The set as one cached copy, which serves all folds and passes until the block ends."""
+        try:
+            yield cls(rows.persist(), width)
+        finally:
+            rows.unpersist()
 
-        One cached copy serves all folds until the block ends.
-        """
+    @classmethod
+    def in_fixed_order(
+        cls, rows: DataFrame, width: int, row_count: int
+    ) -> AbstractContextManager[TrainingSet]:
+        """The cached set laid out by its ids alone, so that sampling estimators are repeatable."""
         partitions = max(
             math.ceil(8 * width * row_count / _BYTES_PER_SORT),
             min(row_count // _ROWS_WORTH_A_TASK + 1, _FEWEST_TASKS),
         )
         ordered = rows.repartition(partitions, "row_id").sortWithinPartitions("fold", "row_id")
-        try:
-            yield cls(ordered.persist(), width)
-        finally:
-            ordered.unpersist()
+        return cls.cached(ordered, width)
 
     @property
     def folds(self) -> list[int]:
