@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,10 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 PIECE_SIZE = 2**18
 
+# Spark's default lets a batch of texts grow to 64 MB, of which a task holds several copies outside
+# the JVM's heap. Unless the session names a size, it is given this one.
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
 
 def whole_text() -> Column:
     """The ``text`` column with null as empty, and U+FFFD for bytes that are not UTF-8."""
@@ -45,11 +51,41 @@ def with_kernel_columns(
             for piece in pieces(batch, piece_size):
                 columns = pa.StructArray.from_arrays(kernel(batch[piece]), names=fields.names)
                 yield columns.cast(struct)
+        release_memory()
 
+    _bound_batches(rows)
     # Through a generator, so that a later filter on these columns does not run the kernel again.
     return rows.drop(*fields.names).select("*", F.inline(F.array(apply_kernel(argument))))
 
 
+def map_batches(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` over small batches, leaving the worker as small as it was."""
+
+    def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    _bound_batches(rows)
+    return rows.mapInArrow(run_task, schema)
+
+
+def release_memory() -> None:
+    """Give freed memory back, which a reused process would keep through all later stages."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def _bound_batches(rows: DataFrame) -> None:
+    setting, size = _BATCH_BYTES
+    if rows.sparkSession.conf.get(setting, None) is None:
+        rows.sparkSession.conf.set(setting, size)
+
+
 def pieces(values: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
     """Cut texts or lists into runs of up to ``size`` bytes or items; a longer one stands alone."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -18,7 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.llm.batches import offsets, owners, pieces, whole_text, with_kernel_columns
+from trapcast.llm.batches import (
+    map_batches,
+    offsets,
+    owners,
+    pieces,
+    whole_text,
+    with_kernel_columns,
+)
 from trapcast.llm.ngrams import hashed_ngrams
 from trapcast.runtime import materialize
 
@@ -91,8 +98,10 @@ def fit_languages(docs: DataFrame, setting: LanguageSetting = LanguageSetting())
     time, and no rows give a model without languages.
     """
     examples = docs.select("lang", whole_text().alias("text"))
-    counts = examples.where("lang IS NOT NULL AND text <> ''").mapInArrow(
-        partial(_count_ngrams, setting), "lang string, bucket bigint, n bigint"
+    counts = map_batches(
+        examples.where("lang IS NOT NULL AND text <> ''"),
+        partial(_count_ngrams, setting),
+        "lang string, bucket bigint, n bigint",
     )
     counts = materialize(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
     found = counts.select("lang").distinct().orderBy("lang").take(setting.max_languages + 1)

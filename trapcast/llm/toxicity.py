@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.llm.batches import Kernel, offsets, owners, pieces, whole_text, with_kernel_columns
+from trapcast.llm.batches import (
+    PIECE_SIZE,
+    Kernel,
+    map_batches,
+    offsets,
+    owners,
+    pieces,
+    release_memory,
+    whole_text,
+    with_kernel_columns,
+)
 from trapcast.llm.ngrams import hashed_ngrams
 from trapcast.models.newton import sigmoid
 from trapcast.operators.joins import measured_join
@@ -142,8 +152,10 @@ def fit_toxicity(
     texts = docs.select("doc_id", whole_text().alias("text"))
     examples = measured_join(texts, marks, ["doc_id"], "inner")
 
-    counts = examples.select("text", "toxic").mapInArrow(
-        partial(_count_ngrams, setting), "bucket bigint, clean bigint, toxic bigint"
+    counts = map_batches(
+        examples.select("text", "toxic"),
+        partial(_count_ngrams, setting),
+        "bucket bigint, clean int, toxic int",
     )
     counts = materialize(
         counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -166,9 +178,9 @@ def fit_toxicity(
 
     entries = np.sum(by_class, axis=1).clip(min=1)
     rates = np.minimum(setting.max_examples / class_texts, setting.max_entries / entries) / 2
-    matrix, is_toxic = _sample_features(examples, features, rates)
-    *weights, intercept = _minimise_log_loss(matrix, is_toxic, setting.loss_factor)
-    return ToxicityModel(features, np.array(weights), float(intercept))
+    fitted = _minimise_log_loss(*_sample_features(examples, features, rates), setting.loss_factor)
+    release_memory()
+    return ToxicityModel(features, fitted[:-1], float(fitted[-1]))
 
 
 def _count_ngrams(
@@ -176,20 +188,22 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     """For each n-gram bucket, how many of a task's clean and toxic texts hold it."""
     bits = setting.hash_bits
-    holders, class_texts = np.zeros((2, 2**bits), np.int64), np.zeros(2, np.int64)
+    holders, class_texts = np.zeros((2, 2**bits), np.int32), np.zeros((2, 1), np.int32)
     for batch in batches:
         labels = batch["toxic"].to_numpy().astype(np.int64)
-        class_texts += np.bincount(labels, minlength=2)
+        class_texts[:, 0] += np.bincount(labels, minlength=2)
         for piece in pieces(batch["text"]):
             ngrams, bounds = hashed_ngrams(batch["text"][piece], setting.orders, bits)
             text = owners(bounds)
             prefix = (text << 1 | labels[piece][text]) << bits
             keys = np.sort(np.concatenate([prefix | buckets for buckets in ngrams]))
             distinct = keys[np.diff(keys, prepend=-1) > 0]
-            np.add.at(holders.reshape(-1), distinct & (holders.size - 1), 1)
-    used = np.flatnonzero(holders.any(axis=0))
-    clean, toxic = np.column_stack([holders[:, used], class_texts])
-    yield pa.record_batch({"bucket": np.append(used, _ANY_TEXT), "clean": clean, "toxic": toxic})
+            np.add.at(holders.reshape(-1), distinct & (holders.size - 1), np.int32(1))
+    names = ["bucket", "clean", "toxic"]
+    yield pa.record_batch([[_ANY_TEXT], *class_texts], names)
+    for start in range(0, 2**bits, PIECE_SIZE):
+        used = start + np.flatnonzero(holders[:, start : start + PIECE_SIZE].any(axis=0))
+        yield pa.record_batch([used, *holders.take(used, axis=1)], names)
 
 
 def _telling_ngrams(
@@ -227,7 +241,7 @@ def _sample_features(
 
     drawn = examples.selectExpr("text", "toxic", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
     drawn = drawn.where(f"draw <= if(toxic = 1, {rates[1]}D, {rates[0]}D)")
-    schema = "slots array<int>, values array<double>"
+    schema = "slots array<int>, values array<float>"
     sample = (
         with_kernel_columns(drawn, F.col("text"), start_kernel, schema)
         .select("draw", "toxic", "slots", "values")

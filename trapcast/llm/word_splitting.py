@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from trapcast.llm.batches import cut_texts, offsets, utf8_bytes
 
 # Tokenizing costs per distinct chunk, so larger pieces than usual pay off.
-PIECE_BYTES = 2**23
+PIECE_BYTES = 5 * 2**20
 
 # A printable byte is its own symbol. The others take the symbols from U+0100 on, in order.
 _STAND_INS = dict(enumerate(sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet()))), 256))
