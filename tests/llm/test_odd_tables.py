@@ -19,10 +19,11 @@ from trapcast.llm.quality import assess_quality
 from trapcast.llm.secret_scan import find_secrets, redact_secrets
 from trapcast.llm.sharding import assign_shards, equal_weights
 from trapcast.llm.simhash import drop_near_duplicates, near_duplicate_groups, with_simhash
-from trapcast.llm.tables import DOCUMENTS
+from trapcast.llm.tables import DOCUMENTS, read_documents
 from trapcast.llm.token_counts import count_tokens
 from trapcast.llm.toxicity import fit_toxicity
 from trapcast.llm.vocabulary import tokenizer_file
+from trapcast.operators import joins
 
 ROWS = [
     (1, prose(1), "en", "web", 5),
@@ -88,6 +89,16 @@ def test_no_rows_give_no_rows(table, name):
     assert OPERATORS[name](table([], DOCUMENTS)).collect() == []
 
 
+@pytest.mark.parametrize("name", ["fingerprints", "mixing", "secrets"])
+def test_salted_shuffles_give_what_broadcasts_give(spark, sample_dir, monkeypatch, name):
+    docs = read_documents(spark, sample_dir)
+    expected = sorted(OPERATORS[name](docs).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "_SAMPLE_RATE", 0.5)
+    assert sorted(OPERATORS[name](docs).collect()) == expected
+
+
 def test_near_duplicates_among_odd_rows(table):
     docs = with_clashing_columns(table(ROWS, DOCUMENTS))
     kept = drop_near_duplicates(docs)
