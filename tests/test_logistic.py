@@ -13,7 +13,7 @@ from tests.brute_force import Logistic
 from trapcast.models.grouped import fit_by_group, score_by_group
 from trapcast.models.linear import LinearModel
 from trapcast.models.logistic import LogisticSetting, Spread, fit_logistic, predict
-from trapcast.models.newton import fit_in_memory
+from trapcast.models.newton import centered_designs, fit_in_memory
 from trapcast.models.training import TrainingSet, examples
 from trapcast.models.validation import rank_settings, validate_logistic
 from trapcast.operators.scaling import Scaling
@@ -99,6 +99,42 @@ def test_the_search_converges_despite_outliers_and_separable_classes(seed):
     assert search.objective == approx(Logistic(features, labels, 100, "none").objective, rel=1e-7)
 
 
+def wide_sample(seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Collinear features with heavy tails, enough of them for a search to take an anchor."""
+    draw = np.random.default_rng(seed)
+    features = draw.standard_t(2, (2000, 120)) + 3 * draw.normal(size=(2000, 1))
+    return features, (features[:, 0] + 3 * draw.logistic(size=2000) > 4).astype(int)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_an_anchored_search_reaches_the_same_optimum(seed):
+    features, labels = wide_sample(seed)
+    search = fit_in_memory(features, labels, np.ones(len(labels)), 1)
+    assert search.anchor is not None
+    assert search.objective == approx(Logistic(features, labels, 1, "none").objective, rel=1e-9)
+
+
+def test_wide_fits_that_share_passes_keep_their_own_anchors(table):
+    features, labels = wide_sample(3)
+    features[::7, 5] = np.nan
+    parts = np.arange(len(labels)) % 3
+    rows = examples(as_table(table, features, labels, parts), "id", "label", F.col("part"))
+    training = TrainingSet.stored(rows.coalesce(2), features.shape[1])
+    models = fit_logistic(training, [(SETTING, [0, 1]), (SETTING, [1, 2])])
+    for model, own in zip(models, (parts != 2, parts != 0)):
+        expected = Logistic(features[own], labels[own], 10, "filled")
+        assert model.coefficients == approx(expected.coefficients, abs=1e-5)
+
+
+def test_each_center_fills_the_gaps_and_blanks_the_features_it_does_not_know():
+    features = np.array([[1.0, np.nan], [np.nan, 5.0], [3.0, 7.0]])
+    centers = [np.array([2.0, np.nan]), np.array([0.0, 6.0])]
+    assert [design.tolist() for design in centered_designs(features, centers)] == [
+        [[1, -1, 0], [1, 0, 0], [1, 1, 0]],
+        [[1, 1, 0], [1, 0, -1], [1, 3, 1]],
+    ]
+
+
 def test_a_fold_has_no_auc_if_either_side_lacks_a_class(table, sample):
     features, labels, parts = sample
     rows = as_table(table, features, labels * (parts == 0), parts).coalesce(1)

@@ -6,6 +6,9 @@ them up. Only the small linear system is solved in one place.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import cache
+
 import numpy as np
 
 MAX_STEPS = 200
@@ -21,6 +24,13 @@ _SUMMATION_NOISE = 1e-12
 # margin. That changes the path and not the optimum, which depends on the gradient alone.
 _FAR_MISS = 5.0
 
+# The Hessian of many features is most of a pass's work, yet near the optimum only a few outliers
+# still change it. Once a step promises less than a small share of the objective, that point becomes
+# the anchor, and later passes add only the rows whose curvature has drifted since by some share.
+_WIDTH_WORTH_AN_ANCHOR = 100
+_SETTLED_GAIN = 1e-3
+_CURVATURE_DRIFT = 0.1
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
@@ -29,26 +39,60 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 def with_intercept(features: np.ndarray, center: np.ndarray | float = 0.0) -> np.ndarray:
     """A column of ones before the features minus their center, with 0 for NaN."""
+    return next(centered_designs(features, [center]))
+
+
+def centered_designs(
+    features: np.ndarray, centers: Iterable[np.ndarray | float]
+) -> Iterator[np.ndarray]:
+    """:func:`with_intercept` for one center after the other, each overwriting the one before."""
     design = np.empty((len(features), 1 + features.shape[1]))
     design[:, 0] = 1.0
-    np.subtract(features, center, out=design[:, 1:])
-    np.copyto(design, 0.0, where=np.isnan(design))
-    return design
+    gaps = np.flatnonzero(np.isnan(features))
+    gaps += gaps // features.shape[1] + 1
+    for center in centers:
+        np.subtract(features, center, out=design[:, 1:])
+        design.put(gaps, 0.0)
+        design[:, 1 + np.flatnonzero(np.isnan(center))] = 0.0
+        yield design
 
 
 def loss_terms(
-    design: np.ndarray, labels: np.ndarray, weights: np.ndarray, coefficients: np.ndarray
+    design: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    coefficients: np.ndarray,
+    anchor: np.ndarray | None = None,
 ) -> np.ndarray:
-    """The summed log loss, its gradient and its Hessian's lower half, as one addable vector."""
+    """The summed log loss, its gradient and its Hessian's lower half, as one addable vector.
+
+    Given earlier coefficients as ``anchor``, the last part is the Hessian's change since then. The
+    loss and the gradient always cover every row, so the optimum is the same.
+    """
     signs = 1.0 - 2.0 * labels
     against = signs * (design @ coefficients)
-    wrong = sigmoid(against)
-    curvature = np.divide(1.0, against, out=wrong * (1.0 - wrong), where=against > _FAR_MISS)
     loss = weights @ np.logaddexp(0.0, against)
-    gradient = (weights * signs * wrong) @ design
-    rooted = design * np.sqrt(weights * curvature)[:, None]
-    hessian = rooted.T @ rooted
-    return np.concatenate([[loss], gradient, hessian[np.tri(len(hessian), dtype=bool)]])
+    gradient = (weights * signs * sigmoid(against)) @ design
+    curvature = weights * _curvature(against)
+    if anchor is None:
+        rooted = design * np.sqrt(curvature)[:, None]
+        hessian = rooted.T @ rooted
+    else:
+        change = curvature - weights * _curvature(signs * (design @ anchor))
+        drifted = np.abs(change) > _CURVATURE_DRIFT * curvature
+        rows = design[drifted]
+        hessian = (rows.T * change[drifted]) @ rows
+    return np.concatenate([[loss], gradient, hessian.take(_lower_half(len(hessian)))])
+
+
+def _curvature(against: np.ndarray) -> np.ndarray:
+    wrong = sigmoid(against)
+    return np.divide(1.0, against, out=wrong * (1.0 - wrong), where=against > _FAR_MISS)
+
+
+@cache
+def _lower_half(size: int) -> np.ndarray:
+    return np.flatnonzero(np.tri(size, dtype=bool))
 
 
 def solve_scaled(hessian: np.ndarray, goal: np.ndarray) -> np.ndarray:
@@ -60,9 +104,9 @@ def solve_scaled(hessian: np.ndarray, goal: np.ndarray) -> np.ndarray:
 class NewtonSearch:
     """Minimises ``penalty @ coefficients**2 / 2 + loss_factor * loss``.
 
-    Feed :meth:`step` the :func:`loss_terms` of all rows at ``coefficients`` until ``done``. The
-    first coefficient is the intercept, which starts at the log-odds of the class weights. A better
-    start may be put in ``coefficients`` before the first step.
+    Feed :meth:`step` the :func:`loss_terms` of all rows at ``coefficients`` and ``anchor`` until
+    ``done``. The first coefficient is the intercept, which starts at the log-odds of the class
+    weights. A better start may be put in ``coefficients`` before the first step.
     """
 
     def __init__(self, penalty: np.ndarray, loss_factor: float, class_weights: np.ndarray) -> None:
@@ -70,7 +114,9 @@ class NewtonSearch:
         self.coefficients[0] = np.log(class_weights[1] / class_weights[0])
         self.objective = np.inf
         self.hessian = np.diag(penalty)
+        self.anchor: np.ndarray | None = None
         self.done = False
+        self._known_hessian = self.hessian
         self._penalty, self._loss_factor = penalty, loss_factor
         self._accepted = self._accepted_gradient = np.zeros(len(penalty))
         self._steps = 0
@@ -88,11 +134,14 @@ class NewtonSearch:
             self._step_back(objective, gradient)
             return
 
-        self.hessian = np.diag(self._penalty)
-        self.hessian[np.tri(size, dtype=bool)] += lower_half
-        self.hessian += np.tril(self.hessian, -1).T
+        summed = np.zeros((size, size))
+        summed.put(_lower_half(size), lower_half)
+        self.hessian = self._known_hessian + summed + np.tril(summed, -1).T
         move = solve_scaled(self.hessian, gradient)
         gain = gradient @ move / 2
+        is_settled = size >= _WIDTH_WORTH_AN_ANCHOR and gain < _SETTLED_GAIN * objective
+        if is_settled and self.anchor is None:
+            self.anchor, self._known_hessian = at, self.hessian
         self._accepted, self._accepted_gradient, self.coefficients = at, gradient, at - move
         self.done = gain < _TOLERANCE
         self.objective = objective - gain if self.done else objective
@@ -112,5 +161,5 @@ def fit_in_memory(
     design, penalty = with_intercept(features), np.append(0.0, np.ones(features.shape[1]))
     search = NewtonSearch(penalty, loss_factor, np.bincount(labels, weights))
     while not search.done:
-        search.step(loss_terms(design, labels, weights, search.coefficients))
+        search.step(loss_terms(design, labels, weights, search.coefficients, search.anchor))
     return search
