@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +19,7 @@ from trapcast.llm.simhash import (
     drop_near_duplicates,
     near_duplicate_groups,
     shard_masks,
+    shard_members,
     simhash,
     spanning_links,
 )
@@ -46,6 +48,15 @@ def wandering_fingerprints(count: int) -> np.ndarray:
     return np.unique(np.array(values, np.uint64).view(np.int64))
 
 
+def crowded_fingerprints(count: int) -> np.ndarray:
+    """Fingerprints that all share one shard, yet form many groups."""
+    draw = random.Random(5)
+    center, varying = draw.getrandbits(64), [bit for bit in range(24, 64) if bit % 4]
+    values = [center ^ sum(1 << bit for bit in draw.sample(varying, 6)) for _ in range(count // 2)]
+    values += [value ^ sum(1 << bit for bit in draw.sample(varying, 3)) for value in values]
+    return np.unique(np.array(values, np.uint64).view(np.int64))
+
+
 def test_fingerprints_of_odd_texts():
     for text in filter(None, ODD_TEXTS):
         assert simhash(text.encode()) % 2**64 == fingerprint_by_hand(text)
@@ -80,6 +91,24 @@ def test_links_connect_what_all_pairs_would_and_stay_few(table, configure, setti
     assert [roots.get(value, value) for value in values] == least_reachable(values, values).tolist()
 
 
+def test_a_mass_of_near_copies_is_sharded_again_and_loses_no_close_pair(table):
+    values, setting = crowded_fingerprints(2000), SimHashSetting(max_tree_size=16)
+    fingerprints = table(zip(values.tolist()), "simhash bigint")
+    members = shard_members(fingerprints, setting).collect()
+    assert max(Counter(row.shard for row in members).values()) <= 8 * setting.max_tree_size
+
+    shards_of = defaultdict(set)
+    for row in members:
+        shards_of[row.simhash].add(row.shard)
+    close_pairs = values[np.argwhere(hamming(values[:, None], values[None, :]) <= 3)]
+    assert all(shards_of[one] & shards_of[other] for one, other in close_pairs)
+
+    roots = dict(component_roots(spanning_links(fingerprints, setting)).collect())
+    expected = least_reachable(values, values).tolist()
+    assert [roots.get(value, value) for value in values] == expected
+    assert len(set(expected)) > 100
+
+
 def test_components_of_a_long_chain_and_a_hub(table):
     chain = random.Random(4).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(1000, 3000)), (7, 7)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, islice, repeat
 
 import numpy as np
@@ -29,6 +29,9 @@ from trapcast.runtime import materialize
 _SEED = 42
 _SHINGLES_PER_VOTE = 2**15
 
+# A member probes half of its shard's trees. Beyond this many, joining finer shards costs less.
+_MAX_TREES = 8
+
 
 @dataclass(frozen=True)
 class SimHashSetting:
@@ -36,7 +39,7 @@ class SimHashSetting:
 
     The other two values shape the work and never the result: shards are made to hold about
     ``shard_size`` fingerprints at most, and one that exceeds ``max_tree_size`` all the same gets
-    several trees.
+    several trees or is sharded again.
     """
 
     shingle_words: int = 3
@@ -107,17 +110,12 @@ def drop_near_duplicates(docs: DataFrame, setting: SimHashSetting = SimHashSetti
 def spanning_links(fingerprints: DataFrame, setting: SimHashSetting) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct ``simhash`` values as all close pairs would.
 
-    A crowded shard is cut into several trees, and each member also probes the trees before its
-    own. A task emits at most one link per row, however many close pairs it finds.
+    A crowded shard has a few trees, and each member also probes the trees before its own. A task
+    emits at most one link per row, however many close pairs it finds.
     """
-    masks = shard_masks(fingerprints.count(), setting)
-    shards = ", ".join(f"xxhash64({mask}L, simhash & {mask}L)" for mask in masks)
-    members = fingerprints.selectExpr("simhash", f"explode(array({shards})) AS shard")
-    trees = F.ceil(F.count("*") / setting.max_tree_size).alias("trees")
-    crowded = materialize(members.groupBy("shard").agg(trees).where("trees > 1"))
     visits = (
-        measured_join(members, crowded, ["shard"], salt_by="simhash")
-        .selectExpr("*", "pmod(xxhash64(simhash), coalesce(trees, 1)) AS own")
+        shard_members(fingerprints, setting)
+        .selectExpr("*", "pmod(xxhash64(simhash), trees) AS own")
         .selectExpr("*", "explode(sequence(0L, own)) AS visited")
         .selectExpr("xxhash64(shard, visited) AS tree", "simhash", "visited = own AS is_member")
     )
@@ -125,6 +123,33 @@ def spanning_links(fingerprints: DataFrame, setting: SimHashSetting) -> DataFram
     return by_tree.mapInArrow(partial(_search_trees, setting.max_distance), "a bigint, b bigint")
 
 
+def shard_members(fingerprints: DataFrame, setting: SimHashSetting) -> DataFrame:
+    """Each distinct ``simhash`` with every ``shard`` that it lies in, and that shard's ``trees``.
+
+    Any two close fingerprints share a shard. One that would need many trees, as a mass of near
+    copies does, is sharded again by the bits that its mask leaves free. Each repeat fixes more
+    bits, so the work for one fingerprint has a bound that does not depend on its group's size.
+    """
+    masks = ", ".join(f"{mask}L" for mask in shard_masks(fingerprints.count(), setting))
+    waiting = fingerprints.selectExpr("simhash", f"array({masks}) AS masks")
+    trees = F.ceil(F.count("*") / setting.max_tree_size).alias("trees")
+    divides = f"trees > {_MAX_TREES} AND bit_count(~mask) > {setting.max_distance}"
+    finer = f"if({divides}, {_finer_masks_sql('mask', setting.max_distance)}, NULL) AS masks"
+
+    placed = []
+    while True:
+        members = waiting.selectExpr("simhash", "explode(masks) AS mask")
+        members = members.selectExpr("*", "xxhash64(mask, simhash & mask) AS shard")
+        crowded = members.groupBy("shard", "mask").agg(trees).where("trees > 1")
+        crowded = materialize(crowded.selectExpr("*", finer))
+        sized = measured_join(members, crowded, ["shard", "mask"], salt_by="simhash")
+        staying = sized.where("masks IS NULL")
+        placed.append(staying.selectExpr("simhash", "shard", "coalesce(trees, 1) AS trees"))
+        if crowded.where("masks IS NOT NULL").isEmpty():
+            return reduce(DataFrame.union, placed)
+        waiting = materialize(sized.where("masks IS NOT NULL").select("simhash", "masks"))
+
+
 def shard_masks(fingerprints: int, setting: SimHashSetting) -> list[int]:
     """Signed bit masks, under at least one of which any two close fingerprints are equal.
 
@@ -142,6 +167,14 @@ def shard_masks(fingerprints: int, setting: SimHashSetting) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _finer_masks_sql(mask: str, distance: int) -> str:
+    """The mask with each block of its free bits; ``distance`` differences spare one block."""
+    free = f"filter(sequence(0, 63), bit -> bit_get({mask}, bit) = 0)"
+    dealt = f"filter({free}, (bit, place) -> place % {distance + 1} = block)"
+    widened = f"aggregate({dealt}, {mask}, (wider, bit) -> wider | shiftleft(1L, bit))"
+    return f"transform(sequence(0, {distance}), block -> {widened})"
+
+
 def _least_per_group(hashed: DataFrame, value: str, setting: SimHashSetting) -> DataFrame:
     """Each distinct ``simhash``, with the ``least`` value among all rows of its group."""
     distinct = materialize(hashed.groupBy("simhash").agg(F.expr(f"min({value}) AS least")))
