@@ -13,6 +13,7 @@ from trapcast.llm import queries
 from trapcast.llm.ngrams import hashed_ngrams
 from trapcast.llm.tables import read_labels
 from trapcast.llm.toxicity import ToxicitySetting, fit_toxicity
+from trapcast.operators import joins
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -29,6 +30,19 @@ def test_a_planted_word_is_learned_and_odd_texts_are_clean(documents, table, set
     assert sorted(kept) == [no for no in range(400 + len(ODD_TEXTS)) if no % 5 or no >= 400]
 
 
+def test_a_crowded_id_gives_one_model_by_broadcast_and_by_salted_shuffle(table, monkeypatch):
+    rows = [*enumerate(TEXTS), *((1, prose(no, 30)) for no in range(1000, 1200))]
+    docs, labels = table(rows, "doc_id bigint, text string"), table(TRAINING, LABELS)
+    expected = fit_toxicity(docs, labels)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MIN_ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "_SAMPLE_RATE", 0.5)
+    salted = fit_toxicity(docs, labels)
+    assert len(expected.weights) > 10
+    np.testing.assert_array_equal(salted.features.buckets, expected.features.buckets)
+    np.testing.assert_allclose(salted.weights, expected.weights)
+
+
 def test_ratios_equal_a_count_by_hand(documents, table):
     setting = ToxicitySetting(max_examples=50)
     features = fit_toxicity(documents(TEXTS), table(TRAINING, LABELS), setting).features

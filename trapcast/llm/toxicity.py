@@ -150,7 +150,7 @@ def fit_toxicity(
     marks = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
     marks = materialize(marks.agg(F.expr("max(int(toxic)) AS toxic")))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = measured_join(texts, marks, ["doc_id"], "inner")
+    examples = measured_join(texts, marks, ["doc_id"], "inner", salt_by="text")
 
     counts = map_batches(
         examples.select("text", "toxic"),
@@ -239,7 +239,9 @@ def _sample_features(
 
         return kernel
 
-    drawn = examples.selectExpr("text", "toxic", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS draw")
+    # The text joins the draw, so that the many texts of one id are not taken or left all together.
+    draw = "xxhash64(doc_id, text) / pow(2, 64) + 0.5 AS draw"
+    drawn = examples.selectExpr("text", "toxic", draw)
     drawn = drawn.where(f"draw <= if(toxic = 1, {rates[1]}D, {rates[0]}D)")
     schema = "slots array<int>, values array<float>"
     sample = (
