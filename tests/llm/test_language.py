@@ -63,6 +63,14 @@ def test_without_examples_every_text_is_undetermined(table):
     assert fit_languages(docs).identify(docs).first().lang_pred == "und"
 
 
+def test_each_of_many_languages_gets_its_own_counts(table):
+    scripts = ["".join(chr(0x4E00 + 8 * no + letter) for letter in range(8)) for no in range(19)]
+    rows = [(no, prose(no, 200, script), f"l'{no}") for no, script in enumerate(scripts)]
+    unseen = [(no, prose(-1, 40, script), f"l'{no}") for no, script in enumerate(scripts)]
+    identified = fit_languages(table(rows, DOCS)).identify(table(unseen, DOCS))
+    assert identified.where("lang_pred = lang").count() == len(scripts)
+
+
 def test_a_model_that_would_outgrow_its_bound_is_refused(examples):
     with pytest.raises(ValueError, match="over 2 languages"):
         fit_languages(examples, LanguageSetting(max_languages=2))

@@ -37,6 +37,9 @@ _BORROWED_SHARE = 0.02
 # Proportions have settled when no step moves one of them further than this.
 _TOLERANCE = 1e-4
 
+# As rows, counts take several times the model's size, so only a few languages' are held at once.
+_LANGUAGES_PER_FETCH = 8
+
 
 @dataclass(frozen=True)
 class LanguageSetting:
@@ -94,25 +97,26 @@ def fit_languages(docs: DataFrame, setting: LanguageSetting = LanguageSetting())
     """Count the n-grams of every document that has a ``lang`` and a text that is not empty.
 
     Tasks sum their own counts first, so a dominant language crowds no partition. More languages
-    than the setting allows are refused, since the model is broadcast. A repeated row counts each
-    time, and no rows give a model without languages.
+    than the setting allows are refused before any counting, since every task holds a table for
+    each. A repeated row counts each time, and no rows give a model without languages.
     """
-    examples = docs.select("lang", whole_text().alias("text"))
+    named = docs.where("lang IS NOT NULL")
+    if named.select("lang").distinct().count() > setting.max_languages:
+        raise ValueError(f"the documents have over {setting.max_languages} languages")
+
     counts = map_batches(
-        examples.where("lang IS NOT NULL AND text <> ''"),
+        named.select("lang", whole_text().alias("text")).where("text <> ''"),
         partial(_count_ngrams, setting),
         "lang string, bucket bigint, n bigint",
     )
     counts = materialize(counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    found = counts.select("lang").distinct().orderBy("lang").take(setting.max_languages + 1)
-    if len(found) > setting.max_languages:
-        raise ValueError(f"the documents have over {setting.max_languages} languages")
-
-    languages = tuple(row.lang for row in found)
+    languages = tuple(sorted(row.lang for row in counts.select("lang").distinct().collect()))
     chances = np.zeros((len(languages), 2**setting.hash_bits), np.float32)
-    for batch in counts.toArrow().to_batches():
-        language = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
-        chances[language, batch["bucket"].to_numpy()] = batch["n"].to_numpy()
+    for first in range(0, len(languages), _LANGUAGES_PER_FETCH):
+        fetched = F.lit(list(languages[first : first + _LANGUAGES_PER_FETCH]))
+        cells = counts.select(F.array_position(fetched, counts.lang).alias("place"), "bucket", "n")
+        place, bucket, n = (part.to_numpy() for part in cells.where("place > 0").toArrow().columns)
+        chances[first + place - 1, bucket] = n
     chances /= chances.sum(axis=1, keepdims=True)
     pooled = (chances.sum(axis=0) + 2.0**-setting.hash_bits) / (len(languages) + 1)
     smoothed = (1 - _BORROWED_SHARE) * chances + _BORROWED_SHARE * pooled
