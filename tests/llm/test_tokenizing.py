@@ -32,7 +32,14 @@ def scrambled_texts() -> list[str]:
     return mixed + exotic
 
 
-TEXTS = [*ODD_TEXTS, *scrambled_texts()]
+def unbroken_texts() -> list[str]:
+    """Single words of thousands of Latin, Cyrillic, Thai and Han letters."""
+    draw = random.Random(6)
+    alphabets = [range(0x61, 0x7B), range(0x430, 0x450), range(0xE01, 0xE2F), range(0x4E00, 0x9FA6)]
+    return ["".join(map(chr, draw.choices(points, k=20_000))) for points in alphabets]
+
+
+TEXTS = [*ODD_TEXTS, *scrambled_texts(), *unbroken_texts()]
 
 
 @pytest.fixture(scope="module")

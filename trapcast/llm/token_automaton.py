@@ -29,7 +29,8 @@ class TokenAutomaton(NamedTuple):
 
     The table has a row for each state and a ``column`` for each token, and ``row_after`` holds the
     first cell of the row that a token leads to. Nearly every cell has an arc, so only the ``gaps``
-    are stored: the starts and ends of the runs of cells without one, in order.
+    are stored: the starts and ends of the runs of cells without one, in order. ``is_seam`` marks
+    the pairs of bytes that no merge joins; between them the automaton is as good as at its start.
     """
 
     column: np.ndarray
@@ -39,6 +40,7 @@ class TokenAutomaton(NamedTuple):
     trie: np.ndarray
     longest_label: np.ndarray
     shorter_label: np.ndarray
+    is_seam: np.ndarray
 
     @classmethod
     def compile(
@@ -62,12 +64,16 @@ class TokenAutomaton(NamedTuple):
         states = dict.fromkeys([(), *target.values()])
         rows = {state: number * len(tokens) for number, state in enumerate(states)}
         gaps = np.fromiter(chain.from_iterable(rows), np.int64)
+        is_seam = np.ones((256, 256), bool)
+        for left, right, _ in merges:
+            is_seam[labels[left][-1], labels[right][0]] = False
         return cls(
             np.array([column.get(token, 0) for token in tokens]),
             np.array([rows[target.get(token, ())] for token in tokens]),
             gaps + np.repeat(list(rows.values()), list(map(len, rows))),
             np.array([*map(len, labels), 0]),
             *_label_trie({token: labels[token] for token in target}),
+            is_seam,
         )
 
     def encode(self, words: pa.Array) -> pa.ListArray:
@@ -75,15 +81,16 @@ class TokenAutomaton(NamedTuple):
 
         All words take a step at a time. The longest label is tried first, and a dead end takes
         the last arc back. No two paths spell the same prefix, so each position is entered at most
-        once and the work is linear.
+        once and the work is linear. A long word is entered at all of its seams at once.
         """
         data, bounds = utf8_bytes(words)
         is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = self.is_seam[data[:-1], data[1:]]
         is_bound[bounds] = True
         tried = self._longest_labels(data, is_bound)
         came_by = np.full(len(data), _NO_TOKEN)
 
-        at = bounds[:-1]
+        at = np.flatnonzero(is_bound[:-1])
         while len(at):
             token, previous = tried[at], came_by[at]
             is_dead_end = token == _NO_TOKEN

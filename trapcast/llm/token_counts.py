@@ -55,20 +55,30 @@ class RaggedMerger:
         self._inner_ids, self._final_ids = byte_ids
         self._pairs = pd.Index(left << 32 | right)
         self._no_rank = len(merges)
+        self._is_seam = _seams(byte_ids, merges)
 
     def count(self, words: pa.Array) -> np.ndarray:
         """How many symbols of each non-empty word survive.
 
-        In a step, every word merges all occurrences of its own lowest-ranked pair, and the words
-        that have no pair left drop out. ``ranks`` holds each symbol's rank with its successor.
+        A word is first cut between bytes that no merge joins, which spares a long one most steps.
         """
         data, bounds = utf8_bytes(words)
-        counts, last = np.diff(bounds), bounds[1:] - 1
-        symbols = self._inner_ids[data]
+        symbols, last = self._inner_ids[data], bounds[1:] - 1
         symbols[last] = self._final_ids[data[last]]
-        ranks = self._rank(symbols, np.roll(symbols, -1))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_seam[data[:-1], data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return run_sums(self._survivors(symbols, np.diff(cuts)), cuts.searchsorted(bounds))
+
+    def _survivors(self, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The lengths to which sequences of ``counts`` symbols shrink.
 
-        active = np.arange(len(words))
+        In a step, every sequence merges all occurrences of its own lowest-ranked pair, and those
+        that have no pair left drop out. ``ranks`` holds each symbol's rank with its successor.
+        """
+        ranks = self._rank(symbols, np.roll(symbols, -1))
+        active = np.arange(len(counts))
         while len(active):
             bounds = offsets(counts[active])
             word = owners(bounds)
@@ -94,6 +104,25 @@ class RaggedMerger:
         return np.where(found < 0, self._no_rank, found)
 
 
+def _seams(byte_ids: np.ndarray, merges: np.ndarray) -> np.ndarray:
+    """For each pair of bytes, whether no merge has them on the two sides of its joint."""
+    tokens = np.arange(max(byte_ids.max(), merges.max(initial=0)) + 1)
+    byte_of = np.zeros_like(tokens)
+    byte_of[byte_ids] = np.arange(256)
+    left, right, merged = merges.T
+
+    def outer_bytes(parts: np.ndarray) -> np.ndarray:
+        outer = tokens.copy()
+        outer[merged] = parts
+        while not np.array_equal(further := outer[outer], outer):
+            outer = further
+        return byte_of[outer]
+
+    is_seam = np.ones((256, 256), bool)
+    is_seam[outer_bytes(right)[left], outer_bytes(left)[right]] = False
+    return is_seam
+
+
 def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     """Of pairs at adjacent positions, as in ``aaaa``, keep the first, the third and so on."""
     run_start = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))
