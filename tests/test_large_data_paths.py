@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -12,9 +13,10 @@ from tests.compare import assert_same_rows, stated
 from trapcast.operators import joins
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.peers import PeerGroups
-from trapcast.plans.weather import for_each_station
+from trapcast.plans.weather import for_each_station, gap_filled_readings
 from trapcast.queries.catalog import QUERIES
 from trapcast.runtime import concurrently
+from trapcast.schema import MEASURES
 
 NAMES = (
     "features_lagged",
@@ -61,6 +63,20 @@ def test_a_tenth_of_the_rows_at_one_point_crowd_no_partition(spark, configure):
     assert found.selectExpr("count_if(station = ceil((latitude - 50) / 100))").first()[0] == 40_000
 
 
+def test_a_flood_of_resent_reports_is_thinned_before_any_shuffle(spark, capsys):
+    reports = spark.range(3000).selectExpr(
+        "id AS reading_id",
+        "1L AS station",
+        "date_add(DATE '2011-06-01', int(id % 3)) AS obs_date",
+        *(f"string(id) AS {name}" for name in MEASURES),
+    )
+    stations = spark.range(1).selectExpr("1L AS station", "1L AS district")
+    filled = gap_filled_readings(reports, PeerGroups(stations))
+    filled.explain()
+    assert re.search(r"WindowGroupLimit.*Partial", capsys.readouterr().out)
+    assert sorted(row.tmax for row in filled.collect()) == [2997, 2998, 2999]
+
+
 def test_one_huge_district_crowds_no_partition(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     stations = spark.range(6000).selectExpr("id AS station", "if(id < 5000, 0, id) AS district")

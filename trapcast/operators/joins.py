@@ -75,6 +75,12 @@ def fits_broadcast(table: DataFrame, max_bytes: int | None = None) -> bool:
     return _size_in_bytes(table) <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes)
 
 
+def has_crowded_key(rows: DataFrame, keys: Sequence[str], row_id: str) -> bool:
+    """Whether the rows of some key would make up much of a partition in a shuffle by ``keys``."""
+    routed = rows.selectExpr(row_id, f"xxhash64({', '.join(keys)}) AS _route")
+    return bool(_crowded_routes(routed, row_id))
+
+
 def _crowded_routes(rows: DataFrame, row_id: str) -> list[tuple[int, int]]:
     """The routes that would fill over a quarter of a partition, each with the salts it needs.
 

@@ -12,7 +12,7 @@ from trapcast.functions.numeric import finite_sql
 from trapcast.functions.parsing import decimal_sql
 from trapcast.operators.day_offsets import Span, within
 from trapcast.operators.fill import interpolate
-from trapcast.operators.joins import fits_broadcast, lookup_join, measured_join
+from trapcast.operators.joins import fits_broadcast, has_crowded_key, lookup_join, measured_join
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.peers import PeerGroups
 from trapcast.runtime import materialize
@@ -93,6 +93,9 @@ def gap_filled_readings(
     """
     if wanted is not None:
         reports = reports.where(within(wanted, whole_years=True))
+    # A flood of resent reports is thinned before its season meets in one task.
+    if has_crowded_key(reports, ("station", "year(obs_date)"), "reading_id"):
+        reports = keep_latest(reports, STATION_DAY, "reading_id")
     typed = typed_reports(reports, MEASURES, RETROSPECTIVE_TRACE)
     # One shuffle by season serves both the choice of each day's last report and the interpolation.
     seasons = typed.withColumn("obs_year", F.year("obs_date")).repartition(*SEASON)
