@@ -182,6 +182,11 @@ def test_a_model_fitted_on_csv_files_scores_parquet_alike(spark, season, tmp_pat
     decisions = [[request, str(float(probability) > 0.5)] for request, probability in fitted]
     assert written_records(spark, tmp_path / "decisions") == decisions
 
+    options = (f"--model={tmp_path}/model", "--own-statistics")
+    assert main(command("score", season, "parquet", tmp_path / "own", *options)) == 0
+    rescaled = written_records(spark, tmp_path / "own/probabilities")
+    assert list(dict(rescaled)) == list(dict(fitted)) and rescaled != fitted
+
 
 def test_the_centered_job_reads_csv_with_inferred_types(spark, season, tmp_path):
     assert main(command("centered", season, "csv", tmp_path, "--renumber")) == 0

@@ -23,6 +23,10 @@ _OPTIONS = {
     "requests": {"required": True, "help": "the rows to score"},
     "model": {"required": True, "help": "a saved logistic model, or saved trees, network or SVM"},
     "dictionaries": {"help": "the dictionaries saved with a model of the centered features"},
+    "own-statistics": {
+        "action": "store_true",
+        "help": "fill and scale by the requests' statistics instead of the model's",
+    },
     "output": {"required": True, "help": "the folder to write under"},
     "file-format": {
         "choices": ("parquet", "csv"),
@@ -48,7 +52,15 @@ _JOBS = {
     "centered": (centered.run, ("results", "requests", "single-file", "renumber")),
     "score": (
         scoring.run,
-        ("requests", "model", "dictionaries", "species-flags", "single-file", "below"),
+        (
+            "requests",
+            "model",
+            "dictionaries",
+            "own-statistics",
+            "species-flags",
+            "single-file",
+            "below",
+        ),
     ),
 }
 

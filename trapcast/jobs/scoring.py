@@ -12,6 +12,7 @@ from trapcast.functions.numeric import decide
 from trapcast.jobs.inputs import Inputs
 from trapcast.models.estimators import Classifier
 from trapcast.models.linear import LinearModel
+from trapcast.operators.scaling import Scaling
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import (
     CENTERED_FEATURES,
@@ -38,6 +39,7 @@ def run(
     *,
     model: str,
     dictionaries: str | None = None,
+    own_statistics: bool = False,
     strict: bool = False,
     single_file: bool = False,
     below: bool = False,
@@ -47,12 +49,16 @@ def run(
     Any model that this library saves will do; one of the retrospective features also needs the path
     of its ``dictionaries``. Writes ``probabilities``, ``decisions`` and, for CSV input, ``audit``
     under ``output``. Returns each request's ``probability`` and ``predicted``, and the ``margin``
-    of trees, a network or support vectors.
+    of trees, a network or support vectors. For ``own_statistics`` see :func:`by_own_statistics`.
     """
 
     def score_season() -> DataFrame:
         data = inputs.open(spark, SEASON_FILES, Audit(f"{output}/audit", strict))
-        return probabilities(*season_features(data, model, dictionaries))
+        requests, saved = season_features(data, model, dictionaries)
+        if own_statistics:
+            requests = materialize(requests.select(*request_ids(requests), "features"))
+            saved = by_own_statistics(requests, saved)
+        return probabilities(requests, saved)
 
     scored = keep_only_result(spark, score_season)
     return write_predictions(scored, output, single_file=single_file, below=below)
@@ -79,6 +85,20 @@ def season_features(
     return data.centered_requests(), saved
 
 
+def by_own_statistics(requests: DataFrame, model: SavedModel) -> SavedModel:
+    """The model, filling and scaling by the requests' statistics instead of its training rows'.
+
+    Older prediction files were made this way. It hides any shift between the seasons, and a score
+    then depends on the other requests. The same-day model scales nothing, so only its fills change.
+    """
+    width = len(model.scaling.center)
+    over_known_values = isinstance(model, LinearModel) and width == len(CENTERED_FEATURES)
+    own = Scaling.fit(requests, width, fill_first=not over_known_values)
+    if isinstance(model, LinearModel) and width == len(SAME_DAY_FEATURES):
+        return model.filling_with(own.center)
+    return replace(model, scaling=own)
+
+
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """The model of whatever kind that was saved at ``path``, or a file of lagged terms."""
     saved = StoredTable(spark, path)

@@ -55,6 +55,16 @@ class LinearModel:
         probability = probability_sql([double_sql(self.coefficients[0]), *terms])
         return rows.selectExpr("*", f"{probability} AS probability")
 
+    def filling_with(self, values: np.ndarray) -> LinearModel:
+        """The same model, but null features count as ``values`` wherever those are not NaN."""
+        center = np.where(np.isnan(values), self.scaling.center, values)
+        spread = self.scaling.spread
+        if self.coefficients is None:
+            return LinearModel(Scaling(center, spread), None)
+        intercept, weights = self.coefficients[0], self.coefficients[1:]
+        shift = weights @ np.nan_to_num((center - self.scaling.center) / spread)
+        return LinearModel(Scaling(center, spread), np.append(intercept + shift, weights))
+
     def save(self, spark: SparkSession, path: str, feature_names: Sequence[str]) -> DataFrame:
         """Replace the model at ``path`` in one step, and return its terms as read back."""
         names = ["intercept", *feature_names]
