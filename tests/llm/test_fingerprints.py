@@ -29,6 +29,12 @@ def terms_of(text: str) -> set[str]:
     return set(re.findall(r"\w+", text.lower()))
 
 
+def likeness_to_first(lexicon: Lexicon, docs) -> list[float]:
+    signed = lexicon.fingerprint(docs).orderBy("doc_id")
+    own = F.lit(signed.first().fingerprint)
+    return [share for (share,) in signed.select(likeness(own, signed.fingerprint)).collect()][1:]
+
+
 def test_the_lexicon_is_the_band_and_subsets_have_their_shares(lexicon):
     holders = Counter(term for text in TEXTS for term in terms_of(text))
     codes = dict(lexicon.terms.collect())
@@ -69,3 +75,28 @@ def test_texts_with_too_few_terms_match_only_their_exact_copies(lexicon, documen
     rows = by_id(lexicon.fingerprint(documents(texts * 2)))
     pairs = {(text or "", rows[no].fingerprint) for no, text in enumerate(texts * 2)}
     assert len(pairs) == len({fingerprint for _, fingerprint in pairs}) == len(texts) - 1
+
+
+def test_exact_copies_do_not_change_the_lexicon(lexicon, documents):
+    crowded = Lexicon.of(documents(TEXTS + TEXTS[:1] * 400), SETTING)
+    assert dict(crowded.terms.collect()) == dict(lexicon.terms.collect())
+
+
+@pytest.mark.parametrize("members", [100, 1800], ids=["a third", "nine tenths"])
+def test_near_copies_stay_alike_however_many_rows_they_hold(documents, members):
+    shared = " ".join(f"shared{no}" for no in range(400))
+    # Members add one word or six, in turn.
+    group = [
+        " ".join([shared, *(f"wörd{(7 * no + n) % 800}" for n in range(1 + no % 2 * 5))])
+        for no in range(members)
+    ]
+    crowded = Lexicon.of(documents(TEXTS + group))
+    *near, other = likeness_to_first(crowded, documents([*group[:10], TEXTS[0]]))
+    assert min(near) > 0.5 and other < 0.1
+
+
+def test_near_copies_without_terms_in_the_band_are_alike(lexicon, documents):
+    words = [f"rare{no}" for no in range(120)]
+    texts = [" ".join(part) for part in (words[:60], words[:59], words[60:])]
+    near, other = likeness_to_first(lexicon, documents(texts))
+    assert 1 > near > 0.5 and other == 0

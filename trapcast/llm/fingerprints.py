@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trapcast.llm.copies import distinct_rows
 from trapcast.operators.joins import measured_join
 from trapcast.runtime import materialize
 
@@ -27,18 +28,23 @@ _MAX_SUBSETS = 32
 
 @dataclass(frozen=True)
 class IMatchSetting:
-    """The band of ln(documents / documents with the term), and the share that each subset keeps.
+    """The band of ln(distinct texts / those with the term), and the share each subset keeps.
 
+    The band starts low, so that it holds the terms of near copies that make up half of the texts.
     Large subsets tell near copies from exact ones, and small ones still agree now and then when
-    much of a text has changed. A text with fewer than ``min_terms`` lexicon terms is signed by
-    its exact content, since so few terms would not tell it from others.
+    much of a text has changed.
+
+    A text is signed by all its terms if the band holds fewer than ``min_terms`` of them, or less
+    than ``min_band_share``: so few would not stand for it, and in a still larger group of near
+    copies they would be just the words in which the members differ.
     """
 
-    min_idf: float = 2.0
+    min_idf: float = 0.5
     max_idf: float = 8.0
     subset_shares: tuple[float, ...] = (1 / 2,) * 3 + (1 / 8,) * 4 + (1 / 32,) * 8 + (1 / 128,) * 16
     min_terms: int = 5
     seed: int = 0
+    min_band_share: float = 0.25
 
     def __post_init__(self) -> None:
         if len(self.subset_shares) > _MAX_SUBSETS:
@@ -54,14 +60,11 @@ class Lexicon:
 
     @classmethod
     def of(cls, docs: DataFrame, setting: IMatchSetting = IMatchSetting()) -> Lexicon:
-        """Count over every row, null texts and repeats included. Tasks add their counts first."""
-        holders = docs.selectExpr(f"explode({_TERMS}) AS term").groupBy("term").count()
-        in_band = f"ln({docs.count()} / count) BETWEEN {setting.min_idf} AND {setting.max_idf}"
-        subset_bits = [
-            f"if(xxhash64(term, {setting.seed}, {no}) / pow(2, 64) < {share - 0.5}, {1 << no}L, 0L)"
-            for no, share in enumerate(setting.subset_shares)
-        ]
-        code = " | ".join([f"shiftleft(bigint(hash(term)), {_MAX_SUBSETS})", *subset_bits])
+        """Count each distinct text once, null as empty. Tasks add their counts first."""
+        texts = distinct_rows(docs.selectExpr("coalesce(text, '') AS text"))
+        holders = texts.selectExpr(f"explode({_TERMS}) AS term").groupBy("term").count()
+        in_band = f"ln({texts.count()} / count) BETWEEN {setting.min_idf} AND {setting.max_idf}"
+        code = _code_sql(setting)
         terms = holders.where(f"term <> '' AND {in_band}").selectExpr("term", f"{code} AS code")
         return cls(materialize(terms), setting)
 
@@ -73,7 +76,8 @@ class Lexicon:
         hashes of the whole row, so keys may be null or repeated; rows that are already partitioned
         by some of the keys are not shuffled while the lexicon is small enough to broadcast.
 
-        Each row gives one row, whatever its length, and a clashing column is replaced.
+        A text without any term is signed by its exact content. Each row gives one row, whatever
+        its length, and a clashing column is replaced.
         """
         row = F.struct(*[f"`{name}`" for name in docs.drop("text", "fingerprint").columns])
         identity = {f"key_{no}": F.col(key) for no, key in enumerate(keys)} | {
@@ -88,18 +92,25 @@ class Lexicon:
         )
         return (
             measured_join(terms, self.terms, ["term"], salt_by="digest, row_digest")
-            .where("code IS NOT NULL OR row IS NOT NULL")
             .groupBy(*identity)
             .agg(
-                F.expr("sort_array(collect_set(code)) AS codes"),
+                F.expr("collect_set(code) AS in_band"),
+                F.expr("collect_set(if(code IS NULL AND term <> '', term, NULL)) AS others"),
                 F.expr("first(row, true) AS row"),
                 F.expr("count(row) AS repeats"),
             )
+            .selectExpr("row", "repeats", "digest", f"{self._signing_codes_sql()} AS codes")
             .selectExpr("row", "repeats", f"{self._fingerprint_sql()} AS fingerprint")
             .selectExpr("*", "explode(sequence(1L, repeats))")
             .select("row.*", "fingerprint")
         )
 
+    def _signing_codes_sql(self) -> str:
+        by_share = f"{self.setting.min_band_share}D * (size(in_band) + size(others))"
+        too_few = f"size(in_band) < greatest({self.setting.min_terms}, {by_share})"
+        all_terms = f"concat(in_band, transform(others, term -> {_code_sql(self.setting)}))"
+        return f"sort_array(if({too_few}, {all_terms}, in_band))"
+
     def _fingerprint_sql(self) -> str:
         subsets = len(self.setting.subset_shares)
         members = [f"filter(codes, code -> bit_get(code, {no}) = 1Y)" for no in range(subsets)]
@@ -107,7 +118,16 @@ class Lexicon:
         signatures = f"transform(array({', '.join(['codes', *members])}), kept -> {signature})"
         exact = f"concat(hex(digest), '{_SEPARATOR * subsets}')"
         by_terms = f"array_join({signatures}, '{_SEPARATOR}')"
-        return f"lower(if(size(codes) < {max(self.setting.min_terms, 1)}, {exact}, {by_terms}))"
+        return f"lower(if(size(codes) = 0, {exact}, {by_terms}))"
+
+
+def _code_sql(setting: IMatchSetting) -> str:
+    """The code of ``term``, which is the same inside and outside the band."""
+    subset_bits = [
+        f"if(xxhash64(term, {setting.seed}, {no}) / pow(2, 64) < {share - 0.5}, {1 << no}L, 0L)"
+        for no, share in enumerate(setting.subset_shares)
+    ]
+    return " | ".join([f"shiftleft(bigint(hash(term)), {_MAX_SUBSETS})", *subset_bits])
 
 
 def likeness(left: Column, right: Column) -> Column:
