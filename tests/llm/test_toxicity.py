@@ -80,3 +80,14 @@ def test_held_out_documents_of_the_corpus_are_told_apart(spark):
     judged = scores.where("held_out").join(read_labels(spark, data_dir), "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] < 0.02
+
+
+def test_a_large_group_of_toxic_copies_does_not_crowd_out_the_other_examples(documents, table):
+    # The copied text and its insult are made up for the test.
+    docs = documents(TEXTS + [prose(999, 300) + " You ZWAXPY fool."] * 1000)
+    labels = table(TRAINING + [(no, 1) for no in range(400, 1400)], LABELS)
+    crowded, plain = fit_toxicity(docs, labels), fit_toxicity(docs, labels.where("doc_id <= 400"))
+    kept = by_id(crowded.drop_toxic(docs.where("doc_id BETWEEN 300 AND 399")))
+    assert sorted(kept) == [no for no in range(300, 400) if no % 5]
+    np.testing.assert_array_equal(crowded.features.buckets, plain.features.buckets)
+    np.testing.assert_allclose(crowded.weights, plain.weights)

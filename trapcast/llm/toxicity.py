@@ -1,7 +1,7 @@
 """A linear toxicity classifier on character n-grams, scaled by naive Bayes log-count ratios.
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). The ratios come from all
-labelled texts; the linear weights are then fitted on a sample of bounded size.
+distinct labelled texts; the linear weights are then fitted on a sample of bounded size.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from trapcast.llm.batches import (
     whole_text,
     with_kernel_columns,
 )
+from trapcast.llm.copies import distinct_rows
 from trapcast.llm.ngrams import hashed_ngrams
 from trapcast.models.newton import sigmoid
 from trapcast.operators.joins import measured_join
@@ -143,17 +144,18 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Null ids and null labels teach nothing. A document with conflicting labels counts as toxic, and
-    a repeated document counts each time. If no n-gram tells the classes apart, as when one is
-    absent, all texts get one score: the share of toxic examples, after adding one toxic and two
-    clean ones.
+    copies of a text with the same label count once. If no n-gram tells the classes apart, as when
+    one is absent, all texts get one score: the share of toxic examples, after adding one toxic and
+    two clean ones.
     """
     marks = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
     marks = materialize(marks.agg(F.expr("max(int(toxic)) AS toxic")))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    examples = measured_join(texts, marks, ["doc_id"], "inner", salt_by="text")
+    labelled = measured_join(texts, marks, ["doc_id"], "inner", salt_by="text")
+    examples = distinct_rows(labelled.select("text", "toxic"))
 
     counts = map_batches(
-        examples.select("text", "toxic"),
+        examples,
         partial(_count_ngrams, setting),
         "bucket bigint, clean int, toxic int",
     )
@@ -239,8 +241,7 @@ def _sample_features(
 
         return kernel
 
-    # The text joins the draw, so that the many texts of one id are not taken or left all together.
-    draw = "xxhash64(doc_id, text) / pow(2, 64) + 0.5 AS draw"
+    draw = "xxhash64(text, toxic) / pow(2, 64) + 0.5 AS draw"
     drawn = examples.selectExpr("text", "toxic", draw)
     drawn = drawn.where(f"draw <= if(toxic = 1, {rates[1]}D, {rates[0]}D)")
     schema = "slots array<int>, values array<float>"
