@@ -91,3 +91,11 @@ def test_a_large_group_of_toxic_copies_does_not_crowd_out_the_other_examples(doc
     assert sorted(kept) == [no for no in range(300, 400) if no % 5]
     np.testing.assert_array_equal(crowded.features.buckets, plain.features.buckets)
     np.testing.assert_allclose(crowded.weights, plain.weights)
+
+
+def test_a_toxic_passage_is_found_anywhere_in_a_long_clean_text(documents, table):
+    model = fit_toxicity(documents(TEXTS), table(TRAINING, LABELS))
+    passage, clean = " ".join(TEXTS[300:325:5]), prose(999, 20_000)
+    places = (0, 3_700, 65_000, len(clean))
+    texts = [clean, passage, *(f"{clean[:at]} {passage} {clean[at:]}" for at in places)]
+    assert list(by_id(model.drop_toxic(documents(texts)))) == [0]

@@ -52,7 +52,8 @@ class ToxicitySetting:
     texts, each with a G statistic of at least ``min_evidence``. The weights minimise half their
     squared sum plus ``loss_factor`` times the log loss, with both classes weighing the same. They
     are fitted on at most ``max_examples`` texts, and on fewer if those would hold more than about
-    ``max_entries`` feature values.
+    ``max_entries`` feature values. The shortest windows that are scored hold ``min_window``
+    characters.
     """
 
     orders: tuple[int, ...] = (4, 5, 6)
@@ -63,6 +64,11 @@ class ToxicitySetting:
     loss_factor: float = 50.0
     max_examples: int = 40_000
     max_entries: int = 3_000_000
+    min_window: int = 2048
+
+    def __post_init__(self) -> None:
+        if self.min_window < 1:
+            raise ValueError("a window must hold at least one character")
 
 
 class _Sparse(NamedTuple):
@@ -80,6 +86,31 @@ class _Sparse(NamedTuple):
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
 
+class _Hits(NamedTuple):
+    """The row, place in it and column of each chosen n-gram found, and the rows' lengths."""
+
+    rows: np.ndarray
+    places: np.ndarray
+    columns: np.ndarray
+    lengths: np.ndarray
+
+    def windows(self, size: int) -> Iterator[tuple[np.ndarray, _Hits]]:
+        """The longer rows cut into windows of ``size``, twice that and so on, with their owners.
+
+        Windows overlap by half, so any passage of up to half a size lies whole in one of them. One
+        that juts out of its row keeps the full length, so that a stub does not outweigh the rest.
+        """
+        while (is_long := self.lengths > size).any():
+            kept = is_long[self.rows]
+            rows, places, columns = self.rows[kept], self.places[kept], self.columns[kept]
+            for shift in (0, size // 2):
+                bounds = offsets(is_long * ((self.lengths + shift - 1) // size + 1))
+                window, place = np.divmod(places + shift, size)
+                lengths = np.full(bounds[-1], size)
+                yield owners(bounds), _Hits(bounds[rows] + window, place, columns, lengths)
+            size *= 2
+
+
 @dataclass(frozen=True, eq=False)
 class NgramFeatures:
     """The chosen n-grams. A feature is the root of one's frequency times its log-count ratio."""
@@ -88,27 +119,29 @@ class NgramFeatures:
     buckets: np.ndarray
     ratios: np.ndarray
 
-    def extractor(self) -> Callable[[pa.Array], _Sparse]:
-        """A function from texts to their features. It holds a large table, so build it once."""
-        width = len(self.buckets)
+    def finder(self) -> Callable[[pa.Array], _Hits]:
+        """A function from texts to their hits. It holds a large table, so build it once."""
         column_of = np.full(2**self.setting.hash_bits, -1, np.int32)
-        column_of[self.buckets] = np.arange(width)
+        column_of[self.buckets] = np.arange(len(self.buckets))
         is_chosen = column_of >= 0
 
-        def extract(texts: pa.Array) -> _Sparse:
+        def find(texts: pa.Array) -> _Hits:
             ngrams, bounds = hashed_ngrams(texts, self.setting.orders, self.setting.hash_bits)
-            cells = []
-            for buckets in ngrams:
-                hits = np.flatnonzero(is_chosen.take(buckets))
-                text = bounds[1:].searchsorted(hits, "right")
-                cells.append(text << 32 | column_of[buckets[hits]])
-            cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-            rows, columns = np.divmod(cells, 2**32)
-            frequencies = counts / (np.diff(bounds)[rows] + _LENGTH_PRIOR)
-            values = np.sqrt(frequencies) * self.ratios[columns]
-            return _Sparse(rows, columns, values, (len(texts), width))
+            found = [np.flatnonzero(is_chosen.take(buckets)) for buckets in ngrams]
+            columns = np.concatenate([column_of[buckets[at]] for buckets, at in zip(ngrams, found)])
+            places = np.concatenate(found)
+            rows = bounds[1:].searchsorted(places, "right")
+            return _Hits(rows, places - bounds[rows], columns, np.diff(bounds))
 
-        return extract
+        return find
+
+    def matrix(self, hits: _Hits) -> _Sparse:
+        """One row of features for each text or window."""
+        cells, counts = np.unique(hits.rows << 32 | hits.columns, return_counts=True)
+        rows, columns = np.divmod(cells, 2**32)
+        frequencies = counts / (hits.lengths[rows] + _LENGTH_PRIOR)
+        values = np.sqrt(frequencies) * self.ratios[columns]
+        return _Sparse(rows, columns, values, (len(hits.lengths), len(self.buckets)))
 
 
 @dataclass(frozen=True, eq=False)
@@ -122,13 +155,16 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, using the text alone. An empty text gets the intercept's.
 
+        It is the highest score of the whole text and of the windows that cover it, so a toxic
+        passage does not fade in a long clean text.
+
         A null text counts as empty. Each row gives one row, whatever its id and length, and a
         clashing column is replaced.
         """
 
         def start_kernel() -> Kernel:
-            extract = self.features.extractor()
-            return lambda texts: [sigmoid(extract(texts).times(self.weights) + self.intercept)]
+            find = self.features.finder()
+            return lambda texts: [self._highest_scores(find(texts))]
 
         return with_kernel_columns(docs, whole_text(), start_kernel, "score double")
 
@@ -137,6 +173,12 @@ class ToxicityModel:
         scored = self.score(docs.selectExpr("struct(*) AS document", "text"))
         return scored.where(F.col("score") < threshold).select("document.*")
 
+    def _highest_scores(self, hits: _Hits) -> np.ndarray:
+        margins = self.features.matrix(hits).times(self.weights)
+        for texts, windows in hits.windows(self.features.setting.min_window):
+            np.maximum.at(margins, texts, self.features.matrix(windows).times(self.weights))
+        return sigmoid(margins + self.intercept)
+
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, setting: ToxicitySetting = ToxicitySetting()
@@ -232,10 +274,10 @@ def _sample_features(
     """The features and labels of a draw by hash, at one rate for each class."""
 
     def start_kernel() -> Kernel:
-        extract = features.extractor()
+        find = features.finder()
 
         def kernel(texts: pa.Array) -> list[pa.Array]:
-            rows, columns, values, _ = extract(texts)
+            rows, columns, values, _ = features.matrix(find(texts))
             bounds = offsets(np.bincount(rows, minlength=len(texts)))
             return [pa.ListArray.from_arrays(bounds, part) for part in (columns, values)]
 
