@@ -91,3 +91,18 @@ def test_a_tree_takes_the_best_split_of_all_rows(bundled, known):
     sides = {at: scaled[:, at[0]] > edge for at, edge in np.ndenumerate(fitted.model.edges)}
     best = max(sides, key=lambda at: gain(sides[at]) + gain(~sides[at]))
     assert (fitted.model.feature[0], fitted.model.cut[0]) == best
+
+
+def test_a_bundled_design_multiplies_like_the_rows_written_out():
+    draw = np.random.default_rng(1)
+    own, shared = draw.normal(size=(9, 2)), draw.normal(size=(3, 3))
+    own[2, 0] = shared[1, 2] = np.nan
+    matrix = bundles.BundledMatrix(own, shared, np.array([1, 5, 3]), np.array([0, 4, 1, 2, 3]))
+    center, slopes = np.array([0.5, np.nan, 1, 2, 3]), draw.normal(size=6)
+    dense = np.column_stack([np.ones(9), np.nan_to_num(matrix.rows(slice(None)) - center)])
+    design = bundles.BundledDesign(matrix, center)
+    assert design @ slopes == approx(dense @ slopes)
+    assert design.margins(slopes) == approx(dense @ slopes)
+    for weights in (draw.random(9), draw.normal(size=9) * (np.arange(9) > 5), np.zeros(9)):
+        assert weights @ design == approx(weights @ dense)
+        assert design.gram(weights) == approx((dense.T * weights) @ dense)
