@@ -93,6 +93,13 @@ def test_a_tree_takes_the_best_split_of_all_rows(bundled, known):
     assert (fitted.model.feature[0], fitted.model.cut[0]) == best
 
 
+def test_the_trees_of_all_folds_grow_in_the_same_passes(bundled, known, passes):
+    setting = estimators.BoostingSetting(max_depth=2, split_features=WIDTH, trees=2)
+    scores = by_id(estimators.score_unseen_folds(bundled, [setting]))
+    assert len(passes) == 4
+    assert auc(scores, known[1]) > 0.8
+
+
 def test_a_bundled_design_multiplies_like_the_rows_written_out():
     draw = np.random.default_rng(1)
     own, shared = draw.normal(size=(9, 2)), draw.normal(size=(3, 3))
