@@ -113,3 +113,11 @@ def test_a_bundled_design_multiplies_like_the_rows_written_out():
     for weights in (draw.random(9), draw.normal(size=9) * (np.arange(9) > 5), np.zeros(9)):
         assert weights @ design == approx(weights @ dense)
         assert design.gram(weights) == approx((dense.T * weights) @ dense)
+
+
+def test_a_refit_on_a_crowded_day_reaches_the_optimum(rows, known):
+    table = bundles.bundle(rows, ["day", "shared"], ["a", "b"], "id", "label", F.lit(0))
+    assert table.selectExpr("max(size(members))").first()[0] == 1024
+    with TrainingSet.cached(bundles.Bundles(table, [0, 3]), WIDTH) as training:
+        [model] = logistic.fit_logistic(training, [(CENTERED_MODEL, [0])])
+    assert model.coefficients == approx(Logistic(*known, 0.1, "known").coefficients, abs=1e-5)
