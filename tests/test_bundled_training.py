@@ -100,6 +100,21 @@ def test_the_trees_of_all_folds_grow_in_the_same_passes(bundled, known, passes):
     assert auc(scores, known[1]) > 0.8
 
 
+def test_a_grid_shares_its_passes_and_gives_the_trees_of_single_fits(bundled, passes, monkeypatch):
+    grid = [estimators.BoostingSetting(depth, 2, trees=2, learning_rate=0.5) for depth in (1, 2)]
+    fits = [
+        (setting, folds, bundled.summary(folds).scaling(fill_first=True))
+        for setting in grid
+        for folds in ([0, 1], [1, 2])
+    ]
+    [alone] = boosting.fit_boosted_trees(bundled, fits[-1:])
+    monkeypatch.setattr(boosting, "_STEPS_WORTH_KEEPING", 0)
+    passes.clear()
+    together = boosting.fit_boosted_trees(bundled, fits)
+    assert len(passes) == 4
+    np.testing.assert_equal(vars(together[-1]), vars(alone))
+
+
 def test_a_bundled_design_multiplies_like_the_rows_written_out():
     draw = np.random.default_rng(1)
     own, shared = draw.normal(size=(9, 2)), draw.normal(size=(3, 3))
