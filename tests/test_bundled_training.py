@@ -136,3 +136,12 @@ def test_a_refit_on_a_crowded_day_reaches_the_optimum(rows, known):
     with TrainingSet.cached(bundles.Bundles(table, [0, 3]), WIDTH) as training:
         [model] = logistic.fit_logistic(training, [(CENTERED_MODEL, [0])])
     assert model.coefficients == approx(Logistic(*known, 0.1, "known").coefficients, abs=1e-5)
+
+
+def test_plain_rows_are_cached_compressed(spark):
+    flags = spark.range(0, 5000, 1, 1).selectExpr(
+        "id", "id % 2 AS label", "array_repeat(id % 2D, 12) AS features"
+    )
+    with TrainingSet.cached(examples(flags, "id", "label", F.lit(0)), 12) as training:
+        assert training.summary([0]).mean.tolist() == [0.5] * 12
+        assert training.rows([0]).selectExpr("sum(length(batch))").first()[0] < 5000 * 12
