@@ -145,3 +145,15 @@ def test_plain_rows_are_cached_compressed(spark):
     with TrainingSet.cached(examples(flags, "id", "label", F.lit(0)), 12) as training:
         assert training.summary([0]).mean.tolist() == [0.5] * 12
         assert training.rows([0]).selectExpr("sum(length(batch))").first()[0] < 5000 * 12
+
+
+def test_an_epoch_is_one_pass_and_scores_do_not_depend_on_the_batch(bundled, known, passes):
+    setting = estimators.NetworkSetting(epochs=3)
+    [fitted], scored = estimators.fit_and_score(bundled, [setting], [0, 1], bundled.folds)
+    assert len(passes) == 3 and fitted.model.units.tolist() == [WIDTH, 256, 256, 1]
+    assert auc(by_id(scored), known[1]) > 0.8
+
+    def margins(features: np.ndarray) -> list[float]:
+        return fitted.model.margins(bundles.BundledMatrix.plain(features), fitted.scaling).tolist()
+
+    assert margins(known[0])[:20] == [margins(row[None])[0] for row in known[0][:20]]
