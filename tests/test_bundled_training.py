@@ -157,3 +157,13 @@ def test_an_epoch_is_one_pass_and_scores_do_not_depend_on_the_batch(bundled, kno
         return fitted.model.margins(bundles.BundledMatrix.plain(features), fitted.scaling).tolist()
 
     assert margins(known[0])[:20] == [margins(row[None])[0] for row in known[0][:20]]
+
+
+def test_penalties_that_share_a_design_keep_their_own_optimum(rows, known):
+    table = bundles.bundle(rows, ["day", "shared"], ["a", "b"], "id", "label", F.lit(0))
+    settings = [logistic.LogisticSetting(factor, LAGGED_MODEL.spread) for factor in (0.01, 100)]
+    with TrainingSet.cached(bundles.Bundles(table, [0, 3]), WIDTH) as training:
+        models = logistic.fit_logistic(training, [(setting, [0]) for setting in settings])
+    for setting, model in zip(settings, models):
+        expected = Logistic(*known, setting.loss_factor, "filled")
+        assert model.coefficients == approx(expected.coefficients, abs=1e-5)
