@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trapcast.audit import Audit
-from trapcast.operators.day_offsets import days_reached, within_reach
-from trapcast.operators.joins import measured_join
+from trapcast.operators.day_offsets import DaySieve, days_reached, within_reach
 from trapcast.operators.latest import apply_updates
 from trapcast.operators.ordering import number_rows
 from trapcast.operators.peers import PeerGroups
@@ -82,23 +81,23 @@ def refresh_lagged_table(
 
     Returns the changed rows. Refilling reads the stored weather, so earlier deliveries stay in
     force. Only the district-days that the updates touch are refilled, only the catches of the
-    following week are compared, and only years with a changed row are rewritten.
+    following week are shuffled and compared, and only years with a changed row are rewritten.
     """
     current = merge_weather_updates(weather, updates).where(within_reach(updates, [0]))
     merged = reports_bearing_on(current, stations, updates)
     readings = typed_reports(merged, LAGGED_MEASURES, FORECAST_TRACE)
     revised = materialize(PeerGroups(stations).fill_days(readings, LAGGED_MEASURES))
     days_later = [-offset for offset in LAGGED_OFFSETS]
-    affected_days = materialize(days_reached(revised, days_later))
-    their_seasons = table.read().where(within_reach(revised, days_later))
-    candidates = measured_join(
-        their_seasons, affected_days, STATION_DAY, "left_semi", salt_by="result_id"
-    )
-    changed = materialize(revise_lagged_features(candidates, revised))
-
-    their_years = table.read(table.partitions_of(changed))
-    unchanged = measured_join(their_years, changed.select("result_id"), ["result_id"], "left_anti")
-    table.replace_partitions(unchanged.unionByName(changed.drop("changed_entries")))
+    reaching = revised.where(within_reach(table.read(), LAGGED_OFFSETS))
+    affected = DaySieve(days_reached(reaching, days_later))
+    candidates, _ = affected.split(table.read())
+    compared = materialize(revise_lagged_features(candidates, reaching))
+    changed = compared.where("changed_entries > 0")
+
+    years = table.partitions_of(changed)
+    _, untouched = affected.split(table.read(years))
+    renewed = compared.where(F.col("obs_year").cast("string").isin(years)).drop("changed_entries")
+    table.replace_partitions(untouched.unionByName(renewed))
     return changed
 
 
