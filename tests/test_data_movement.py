@@ -43,3 +43,12 @@ def test_a_sieve_misses_no_day_and_shuffles_no_row(reports, monkeypatch, capsys,
     assert (len(marked) == 11) == (slots > 3)
     parts[1].explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_scaling_counts_shared_entries_as_often_as_their_rows(table):
+    own = table([[[float(number)]] for number in range(4)], "features array<double>")
+    shared = [(3, [1e9 + 1, 0.1, None, None]), (1, [1e9 + 5, 0.1, 7.0, None])]
+    split = scaling.SplitFeatures(own, table(shared, "row_count long, features array<double>"), 1)
+    fitted = scaling.Scaling.fit(split, 5, fill_first=False)
+    assert fitted.center[:4].tolist() == [1.5, 1e9 + 2, 0.1, 7]
+    assert fitted.spread == pytest.approx([1.25**0.5, 3**0.5, 1, 1, 1], rel=1e-12)
