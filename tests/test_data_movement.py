@@ -52,3 +52,20 @@ def test_scaling_counts_shared_entries_as_often_as_their_rows(table):
     fitted = scaling.Scaling.fit(split, 5, fill_first=False)
     assert fitted.center[:4].tolist() == [1.5, 1e9 + 2, 0.1, 7]
     assert fitted.spread == pytest.approx([1.25**0.5, 3**0.5, 1, 1, 1], rel=1e-12)
+
+
+def test_a_yearly_table_is_written_with_a_file_open_for_each_year(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(0, 90, 1, 1).selectExpr("id", "int(2010 + id % 3) AS obs_year")
+    save = type(rows.write).save
+
+    def watched(writer, *arguments, **options):
+        seen.extend(session.conf.get(setting, None) for session in (writer._spark, spark))
+        save(writer, *arguments, **options)
+
+    monkeypatch.setattr(type(rows.write), "save", watched)
+    stored = maintenance.yearly_table(spark, str(tmp_path)).replace(rows)
+    assert seen == ["16", None] and spark.active() is spark
+    assert sorted(stored.read().collect()) == rows.collect()
+    chunks = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.rglob("*.parquet")]
+    assert [chunk.compression for chunk in chunks] == ["ZSTD"] * 3

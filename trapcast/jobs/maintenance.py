@@ -19,10 +19,14 @@ from trapcast.sources.csv_layouts import BY_HEADER, as_observations
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.store import StoredTable
 
+# A task keeps a file open for each year, and buffers one row group of each.
+_OPEN_YEARS = 16
+_YEARLY_FILES = {"parquet.block.size": str(2**24), "compression": "zstd"}
+
 
 def yearly_table(spark: SparkSession, path: str) -> StoredTable:
     """The weather or feature table at ``path``, which is divided by ``obs_year``."""
-    return StoredTable(spark, path, partition="obs_year")
+    return StoredTable(spark, path, "obs_year", options=_YEARLY_FILES, open_files=_OPEN_YEARS)
 
 
 def open_results_table(results: DataFrame, path: str) -> StoredTable:
