@@ -167,3 +167,31 @@ def test_penalties_that_share_a_design_keep_their_own_optimum(rows, known):
     for setting, model in zip(settings, models):
         expected = Logistic(*known, setting.loss_factor, "filled")
         assert model.coefficients == approx(expected.coefficients, abs=1e-5)
+
+
+def test_support_vectors_reach_mllibs_objective_in_few_passes(
+    spark, rows, bundled, known, passes, tmp_path
+):
+    features, labels = known
+    fitted = estimators.fit_classifier(bundled, estimators.SupportVectorSetting(), bundled.folds)
+    assert len(passes) < 40
+    balance = ROWS / 2 / np.bincount(labels)
+    train = rows.select(
+        "label",
+        array_to_vector(fitted.scaling.apply(fill=True)).alias("features"),
+        F.lit(balance.tolist())[rows.label].alias("weight"),
+    )
+    theirs = LinearSVC(regParam=1 / ROWS, standardization=False, weightCol="weight", maxIter=20)
+    theirs = theirs.fit(train)
+
+    def objective(intercept: float, *slopes: float) -> float:
+        margins = (2 * labels - 1) * (intercept + fitted.scaling.filled(features) @ slopes)
+        return np.dot(slopes, slopes) / 2 + balance[labels] @ np.maximum(1 - margins, 0)
+
+    reached = objective(theirs.intercept, *theirs.coefficients)
+    assert objective(*fitted.model.coefficients) <= reached * (1 + 1e-4)
+
+    estimators.Classifier(fitted.scaling, theirs).save(spark, str(tmp_path))
+    scored = estimators.Classifier.load(spark, str(tmp_path)).score(rows)
+    expected = theirs.intercept + fitted.scaling.filled(features) @ theirs.coefficients.toArray()
+    assert by_id(scored.withColumnRenamed("id", "row_id")) == approx(expected)
