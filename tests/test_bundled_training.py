@@ -195,3 +195,12 @@ def test_support_vectors_reach_mllibs_objective_in_few_passes(
     scored = estimators.Classifier.load(spark, str(tmp_path)).score(rows)
     expected = theirs.intercept + fitted.scaling.filled(features) @ theirs.coefficients.toArray()
     assert by_id(scored.withColumnRenamed("id", "row_id")) == approx(expected)
+
+
+def test_a_bundles_members_keep_their_own_weights(rows, bundled):
+    plain = TrainingSet(examples(rows, "id", "label", F.col("part"), F.col("size")), WIDTH)
+    scores = []
+    for training in (plain, bundled):
+        [model] = logistic.fit_logistic(training, [(LAGGED_MODEL, training.folds)])
+        scores.append(by_id(logistic.predict(training, [(model, training.folds)])))
+    assert scores[1] == approx(scores[0], rel=1e-8)
