@@ -69,3 +69,16 @@ def test_a_yearly_table_is_written_with_a_file_open_for_each_year(spark, tmp_pat
     assert sorted(stored.read().collect()) == rows.collect()
     chunks = [pq.read_metadata(file).row_group(0).column(0) for file in tmp_path.rglob("*.parquet")]
     assert [chunk.compression for chunk in chunks] == ["ZSTD"] * 3
+
+
+def test_split_moments_equal_those_of_whole_rows_in_each_group(spark):
+    rows = spark.range(0, 200, 1, 2).selectExpr(
+        "id % 2 AS source",
+        "array(sin(id)) AS own",
+        "array(rint(sqrt(id)), 0.1D, if(id < 90, NULL, rint(id / 50)), NULL) AS shared",
+    )
+    days = rows.groupBy("source", "shared").count().toDF("source", "features", "row_count")
+    split = scaling.SplitFeatures(rows.selectExpr("source", "own AS features"), days, 1)
+    whole = rows.selectExpr("source", "concat(own, shared) AS features")
+    found, expected = (scaling.feature_moments(each, ["source"]) for each in (split, whole))
+    assert_same_rows(found.toArrow(), expected.toArrow())
