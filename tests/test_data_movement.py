@@ -82,3 +82,12 @@ def test_split_moments_equal_those_of_whole_rows_in_each_group(spark):
     whole = rows.selectExpr("source", "concat(own, shared) AS features")
     found, expected = (scaling.feature_moments(each, ["source"]) for each in (split, whole))
     assert_same_rows(found.toArrow(), expected.toArrow())
+
+
+def test_small_districts_weather_is_filled_in_one_shuffle(reports, stations, monkeypatch, capsys):
+    monkeypatch.setattr("trapcast.runtime._MOST_ROWS_PER_TASK", 50)
+    day = (date(2011, 6, 10) - date(1970, 1, 1)).days
+    filled = weather.gap_filled_readings(reports, PeerGroups(stations), [(day, day + 220)])
+    filled.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(row.tmax for row in filled.collect()) == list(range(36, 200))
