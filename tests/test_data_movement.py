@@ -91,3 +91,11 @@ def test_small_districts_weather_is_filled_in_one_shuffle(reports, stations, mon
     filled.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert sorted(row.tmax for row in filled.collect()) == list(range(36, 200))
+
+
+def test_fill_errors_sort_only_partitions_of_a_bounded_size(reports, stations, monkeypatch, capsys):
+    monkeypatch.setattr(fill_errors, "materialize", lambda rows: rows)
+    fill_errors.compare_fill_methods(reports, stations, ["tmax"]).explain()
+    assert "Partial" not in capsys.readouterr().out
+    in_bounded_tasks(reports, 50_000_000, "station").explain()
+    assert ", 501), REPARTITION_BY_NUM" in capsys.readouterr().out

@@ -12,21 +12,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from trapcast.operators.fill import estimate_from_mean, estimate_from_neighbours
+from trapcast.operators.joins import has_crowded_key
+from trapcast.operators.latest import keep_latest
 from trapcast.operators.peers import PeerGroups
 from trapcast.plans.weather import SEASON, latest_readings
-from trapcast.runtime import materialize
+from trapcast.runtime import in_bounded_tasks, materialize
+from trapcast.schema import DISTRICT_DAY, STATION_DAY
 
 
 def compare_fill_methods(
     reports: DataFrame, stations: DataFrame, measures: Sequence[str]
 ) -> DataFrame:
     """The mean absolute error of the ``mean``, ``peer`` and ``interpolate`` methods per measure."""
+    count, peers = reports.count(), PeerGroups(stations)
+    # A flood of resent reports is thinned before its day meets in one task.
+    if has_crowded_key(reports, STATION_DAY, "reading_id"):
+        reports = keep_latest(reports, STATION_DAY, "reading_id")
+    reports = in_bounded_tasks(reports, count, *STATION_DAY)
     listed = latest_readings(reports, measures).join(stations.select("station"), "station")
     readings = materialize(listed).selectExpr("*", "year(obs_date) AS obs_year")
+    days, seasons = readings, in_bounded_tasks(readings, count, *SEASON)
+    if peers.histories_fit_a_task:
+        days = in_bounded_tasks(peers.with_group(readings), count, *DISTRICT_DAY)
     estimates = {
         "mean": estimate_from_mean(readings, measures),
-        "peer": PeerGroups(stations).estimate(readings, measures),
-        "interpolate": estimate_from_neighbours(readings, SEASON, "obs_date", measures),
+        "peer": peers.estimate(days, measures),
+        "interpolate": estimate_from_neighbours(seasons, SEASON, "obs_date", measures),
     }
     errors = [_errors(method, rows, measures) for method, rows in estimates.items()]
     return reduce(DataFrame.unionByName, errors)
