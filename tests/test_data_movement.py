@@ -99,3 +99,17 @@ def test_fill_errors_sort_only_partitions_of_a_bounded_size(reports, stations, m
     assert "Partial" not in capsys.readouterr().out
     in_bounded_tasks(reports, 50_000_000, "station").explain()
     assert ", 501), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_a_merge_joins_only_the_stored_days_that_have_an_update(reports, tmp_path, monkeypatch):
+    joined, apply_updates = [], maintenance.apply_updates
+
+    def watched(stored, *arguments):
+        joined.append(stored.count())
+        return apply_updates(stored, *arguments)
+
+    monkeypatch.setattr(maintenance, "apply_updates", watched)
+    updates = reports.where("reading_id % 100 = 0").withColumnRenamed("reading_id", "update_id")
+    stored = maintenance.open_weather_table(reports, str(tmp_path))
+    outcomes = maintenance.merge_weather_updates(stored, updates).groupBy("outcome").count()
+    assert joined == [4] and dict(outcomes.collect()) == {"confirmed": 4, "kept": 396}

@@ -14,7 +14,7 @@ from trapcast.plans.dataset import Dataset
 from trapcast.plans.features import LAGGED_OFFSETS, revise_lagged_features
 from trapcast.plans.weather import FORECAST_TRACE, latest_reports, reports_bearing_on, typed_reports
 from trapcast.runtime import materialize
-from trapcast.schema import LABEL, LAGGED_MEASURES, STATION_DAY
+from trapcast.schema import LABEL, LAGGED_MEASURES, STATION_DAY, WEATHER_CELLS
 from trapcast.sources.csv_layouts import BY_HEADER, as_observations
 from trapcast.sources.csv_records import LINE
 from trapcast.sources.store import StoredTable
@@ -52,7 +52,11 @@ def open_weather_table(reports: DataFrame, path: str) -> StoredTable:
     """The stored weather at ``path``. A new table starts with each station-day's last report."""
     table = yearly_table(reports.sparkSession, path)
     if not table.exists():
-        table.replace(latest_reports(reports).withColumn("obs_year", F.year("obs_date")))
+        # Only the cells of days that were reported more than once need sorting and shuffling.
+        repeated = DaySieve(reports.groupBy(*STATION_DAY).count().where("count > 1"))
+        rivals, single = repeated.split(reports)
+        latest = latest_reports(rivals).unionByName(single.select(*STATION_DAY, *WEATHER_CELLS))
+        table.replace(latest.withColumn("obs_year", F.year("obs_date")))
     return table
 
 
@@ -62,7 +66,10 @@ def merge_weather_updates(table: StoredTable, updates: DataFrame) -> DataFrame:
     Returns the whole table as read back, with the ``outcome`` of this delivery for each row.
     """
     years = table.partitions_of(updates.withColumn("obs_year", F.year("obs_date")))
-    merged = apply_updates(table.read(years), latest_reports(updates, "update_id"), STATION_DAY)
+    stored = table.read(years).select(*STATION_DAY, *WEATHER_CELLS)
+    candidates, untouched = DaySieve(updates).split(stored)
+    updated = apply_updates(candidates, latest_reports(updates, "update_id"), STATION_DAY)
+    merged = updated.unionByName(untouched.withColumn("outcome", F.lit("kept")))
     table.replace_partitions(merged.withColumn("obs_year", F.year("obs_date")))
     rewritten = F.col("obs_year").cast("string").isin(years)
     outcome = F.when(rewritten, F.col("outcome")).otherwise("kept")
