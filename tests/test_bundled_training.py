@@ -11,11 +11,14 @@ from pytest import approx
 
 from tests.brute_force import Logistic, auc
 from tests.compare import stated
+from trapcast.jobs import lagged
+from trapcast.jobs.inputs import Inputs
 from trapcast.jobs.settings import CENTERED_MODEL, LAGGED_MODEL
 from trapcast.models import boosting, bundles, estimators, logistic
 from trapcast.models.training import TrainingSet, examples
 from trapcast.plans.dataset import Dataset
 from trapcast.plans.observations import labelled
+from trapcast.sources.store import StoredTable
 
 ROWS, WIDTH = 1800, 4
 
@@ -204,3 +207,18 @@ def test_a_bundles_members_keep_their_own_weights(rows, bundled):
         [model] = logistic.fit_logistic(training, [(LAGGED_MODEL, training.folds)])
         scores.append(by_id(logistic.predict(training, [(model, training.folds)])))
     assert scores[1] == approx(scores[0], rel=1e-8)
+
+
+def test_the_lagged_job_fits_bundles_and_reports_rows_without_weather(
+    spark, awkward_dir, passes, tmp_path
+):
+    lagged.run(spark, Inputs.from_folder(awkward_dir), str(tmp_path))
+    assert passes and all("batch" in training.rows([0]).columns for training, *_ in passes)
+    expected = [
+        row["result_id"]
+        for row in stated("features_lagged", awkward_dir).to_pylist()
+        if row["wnv_present"] in (0, 1) and set(row["features"][2:51]) == {None}
+    ]
+    reported = StoredTable(spark, f"{tmp_path}/audit/results_without_weather").read()
+    assert reported.columns == ["result_id", "wnv_present", "station", "obs_date"]
+    assert sorted(row.result_id for row in reported.collect()) == sorted(expected) != []

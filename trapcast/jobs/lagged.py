@@ -9,8 +9,9 @@ from trapcast.audit import Audit, report
 from trapcast.jobs.inputs import Inputs
 from trapcast.jobs.scoring import probabilities, request_ids, write_predictions
 from trapcast.jobs.settings import LAGGED_MODEL
+from trapcast.models.bundles import Bundles
 from trapcast.models.logistic import LogisticModel, fit_logistic, predict
-from trapcast.models.training import HOLDOUT, TRAIN, TrainingSet, examples
+from trapcast.models.training import HOLDOUT, TRAIN, TrainingSet
 from trapcast.operators.metrics import roc_auc
 from trapcast.operators.splits import DEFAULT_SEED, exact_holdout
 from trapcast.plans import quality
@@ -47,7 +48,7 @@ def run(
 def fit_and_save(data: Dataset, path: str) -> DataFrame:
     """Fit the lagged model on all labelled rows, save it at ``path`` and return its terms."""
     with short_lived_scratch(data.spark):
-        rows = examples(data.lagged(labelled(data.results)), "result_id", LABEL, F.lit(TRAIN))
+        rows = data.lagged_bundles(labelled(data.results), F.lit(TRAIN))
         training = TrainingSet.stored(rows, len(LAGGED_FEATURES))
         [model] = fit_logistic(training, [(LAGGED_MODEL, [TRAIN])])
     return model.save(data.spark, path, LAGGED_FEATURES)
@@ -59,39 +60,42 @@ def _fit_and_score(
     audit = Audit(f"{output}/audit", strict)
     data = inputs.open(spark, BY_HEADER, audit)
 
-    def stored_features(observations: DataFrame, *kept: str) -> DataFrame:
-        return materialize(data.lagged(observations).select(*kept, *STATION_DAY, "features"))
+    def stored_results() -> Bundles:
+        results = labelled(data.results)
+        held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
+        bundles = data.lagged_bundles(results, held_out)
+        return bundles._replace(table=materialize(bundles.table))
+
+    def stored_requests() -> DataFrame:
+        kept = (*request_ids(data.requests), *STATION_DAY, "features")
+        return materialize(data.lagged(data.requests).select(*kept))
 
     with audit.checking(**quality.feed_checks(data.weather, data.stations, LAGGED_MEASURES)):
-        results, requests = concurrently(
-            spark,
-            [
-                lambda: stored_features(labelled(data.results), "result_id", LABEL),
-                lambda: stored_features(data.requests, *request_ids(data.requests)),
-            ],
-        )
+        results, requests = concurrently(spark, [stored_results, stored_requests])
 
+    no_weather = (
+        results.table.where("array_max(shared) IS NULL")
+        .selectExpr("inline(members)", *STATION_DAY)
+        .selectExpr("row_id AS result_id", f"label AS {LABEL}", *STATION_DAY)
+    )
     no_flags = quality.categories_without_flags(data.results, data.requests, data.species_flags)
     with audit.noting(
         unknown_species=no_flags,
-        results_without_weather=results.where(lacks_lagged_weather()).drop("features"),
+        results_without_weather=no_weather,
         requests_without_weather=requests.where(lacks_lagged_weather()).drop("features"),
         rows_without_label=quality.rows_without_label(data.results),
     ):
-        model, holdout_auc = _validate_and_refit(results, seed, f"{output}/auc")
+        model, holdout_auc = _validate_and_refit(results, f"{output}/auc")
         model.save(spark, f"{output}/model", LAGGED_FEATURES)
 
     scored = probabilities(requests, model)
     return scored.withColumn("holdout_auc", F.lit(holdout_auc).cast("double"))
 
 
-def _validate_and_refit(
-    results: DataFrame, seed: int, report_path: str
-) -> tuple[LogisticModel, float | None]:
-    held_out = exact_holdout(results, "result_id", HOLDOUT_SHARE, seed)
+def _validate_and_refit(results: Bundles, report_path: str) -> tuple[LogisticModel, float | None]:
     fits = [(LAGGED_MODEL, [TRAIN]), (LAGGED_MODEL, [TRAIN, HOLDOUT])]
-    rows = TrainingSet(examples(results, "result_id", LABEL, held_out), len(LAGGED_FEATURES))
-    trial, model = fit_logistic(rows, fits)
-    validated = predict(rows, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
-    holdout = report(roc_auc(validated, "score", "label", ["split"]), report_path).first()
+    with TrainingSet.cached(results, len(LAGGED_FEATURES)) as rows:
+        trial, model = fit_logistic(rows, fits)
+        validated = predict(rows, [(trial, [HOLDOUT])]).withColumn("split", F.lit("holdout"))
+        holdout = report(roc_auc(validated, "score", "label", ["split"]), report_path).first()
     return model, holdout.auc if holdout else None
