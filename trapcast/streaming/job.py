@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trapcast.runtime import short_lived_scratch
+from trapcast.runtime import NARROW_ROWS_PER_TASK, short_lived_scratch, small_table
 from trapcast.schema import TABLE_SCHEMAS
 from trapcast.sources.csv_lines import LINE_BREAK, locate_lines
 from trapcast.sources.store import ExpiringTable, StoredTable
@@ -17,6 +20,9 @@ from trapcast.sources.store import ExpiringTable, StoredTable
 # A micro-batch's number, or None for rows that did not come through the stream.
 BatchId = int | None
 
+# A task gets about this many full parts of pieces, so that hashing fills the tasks fairly evenly.
+_PARTS_PER_TASK = 2
+
 
 def table_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -86,7 +92,10 @@ class Layout:
 
 
 class PieceTable:
-    """A stored table divided by the period of a date column and the hash of a ``key`` column."""
+    """A stored table divided by the period of a date column and the hash of a ``key`` column.
+
+    ``part`` names the columns that :meth:`in_parts` adds.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, layout: Layout, key: str, date: str = "obs_date"
@@ -96,11 +105,40 @@ class PieceTable:
         period = f"unix_date(trunc({date}, '{layout.period}'))"
         bucket = f"pmod(xxhash64(string({key})), {layout.buckets})"
         self._piece = f"{period} * {layout.buckets}L + {bucket} AS {self._name}"
+        self.part = (self._name, "_part")
 
     def pieces_of(self, rows: DataFrame) -> list[str]:
         """The pieces that the rows fall in."""
         return self.stored.partitions_of(rows.selectExpr(self._piece))
 
+    def sizes_of(self, rows: DataFrame) -> Counter[str]:
+        """How many of the rows fall in each piece."""
+        counts = rows.selectExpr(self._piece).groupBy(self._name).count().collect()
+        return Counter({str(piece): size for piece, size in counts})
+
+    def in_parts(self, rows: DataFrame, sizes: Counter[str], *together: str) -> DataFrame:
+        """Shuffle rows into parts of their pieces, and those into tasks, all of a bounded size.
+
+        Rows of a piece that are equal in ``together`` share a part. A window that is also
+        partitioned by ``part``, and then :meth:`write`, need no further shuffle.
+        """
+        spark, per_part = rows.sparkSession, NARROW_ROWS_PER_TASK / _PARTS_PER_TASK
+        parts = [(int(piece), math.ceil(size / per_part)) for piece, size in sizes.items()]
+        known = F.broadcast(small_table(spark, parts, f"{self._name} bigint, _parts int"))
+        part = f"pmod(xxhash64({', '.join(together)}), nvl(_parts, 1)) AS _part"
+        fewest = min(len(parts), spark.sparkContext.defaultParallelism)
+        return (
+            rows.selectExpr("*", self._piece)
+            .join(known, self._name, "left")
+            .selectExpr(*rows.columns, self._name, part)
+            .repartition(max(sizes.total() // NARROW_ROWS_PER_TASK + 1, fewest), *self.part)
+        )
+
+    def write(self, rows: DataFrame, batch_id: BatchId) -> None:
+        """Like :meth:`replace`, for rows that still lie as :meth:`in_parts` has put them."""
+        in_order = rows.selectExpr(f"* EXCEPT ({', '.join(self.part)})", self._name)
+        self.stored.replace_partitions(in_order, batch_id)
+
     def read(self, pieces: Collection[str]) -> DataFrame:
         """The stored rows of some pieces."""
         return self.stored.read(pieces).drop(self._name)
@@ -124,3 +162,13 @@ class PieceTable:
         if self.stored.exists():
             rows = rows.unionByName(self.read(self.pieces_of(rows) if pieces is None else pieces))
         self.replace(combine(rows), batch_id)
+
+    def with_stored(
+        self, rows: DataFrame, also: Collection[str] = ()
+    ) -> tuple[DataFrame, Counter[str]]:
+        """New rows with the stored ones of their pieces and of ``also``, and each piece's size."""
+        sizes = self.sizes_of(rows)
+        if not self.stored.exists():
+            return rows, sizes
+        stored = self.read({*sizes, *also}).select(*rows.columns)
+        return rows.unionByName(stored), sizes + self.sizes_of(stored)

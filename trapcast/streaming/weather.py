@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trapcast.operators.joins import measured_join
+from trapcast.operators.joins import has_crowded_key, measured_join
 from trapcast.operators.latest import keep_latest
 from trapcast.operators.nearest import SiteIndex
 from trapcast.operators.peers import PeerGroups
 from trapcast.plans.observations import attach_same_day_readings
 from trapcast.plans.weather import FORECAST_TRACE, typed_reports, with_district
-from trapcast.runtime import materialize
+from trapcast.runtime import NARROW_ROWS_PER_TASK, materialize
 from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, STATION_DAY
 from trapcast.sources.store import ExpiringTable
 from trapcast.streaming.job import BatchId, Layout, PieceTable, StreamJob
@@ -89,15 +90,25 @@ def results_with_weather(
 
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         new_reports = typed_reports(batch.where("reading_id IS NOT NULL"), SAME_DAY_MEASURES)
-        reported = readings.pieces_of(new_reports)
-        readings.upsert(new_reports, batch_id, _last_reports, reported)
+        reported = _keep_last_reports(readings, new_reports, batch_id)
 
         new_results = batch.where("result_id IS NOT NULL").drop("station")
         located = sites.attach(new_results, "result_id")
         located = materialize(located.select("result_id", *STATION_DAY))
-        pieces = {*reported, *joined.pieces_of(located)}
-        if joined.stored.exists():
-            located = located.unionByName(joined.read(pieces).select(*located.columns))
-        joined.replace(attach_same_day_readings(located, readings.read(pieces)), batch_id)
+        located, sizes = joined.with_stored(located, also=reported)
+        known = readings.read(sizes)
+        rejoined = attach_same_day_readings(located, known, reading_count=known.count())
+        joined.write(joined.in_parts(rejoined, sizes, "result_id"), batch_id)
 
     return StreamJob(feeds, process, joined.stored, output)
+
+
+def _keep_last_reports(table: PieceTable, reports: DataFrame, batch_id: BatchId) -> Counter[str]:
+    """Merge reports into a table in one shuffle, and tell how many met in each rewritten piece."""
+    rows, sizes = table.with_stored(reports)
+    # A flood of resent reports is thinned before its day meets in one task.
+    if sizes.total() > NARROW_ROWS_PER_TASK and has_crowded_key(rows, STATION_DAY, "reading_id"):
+        rows = _last_reports(rows)
+    parted = table.in_parts(rows, sizes, *STATION_DAY)
+    table.write(_last_reports(parted, keys=(*table.part, *STATION_DAY)), batch_id)
+    return sizes
