@@ -15,7 +15,13 @@ from trapcast.operators.peers import PeerGroups
 from trapcast.plans.observations import attach_same_day_readings
 from trapcast.plans.weather import FORECAST_TRACE, typed_reports, with_district
 from trapcast.runtime import NARROW_ROWS_PER_TASK, materialize
-from trapcast.schema import CORE_MEASURES, LAGGED_MEASURES, SAME_DAY_MEASURES, STATION_DAY
+from trapcast.schema import (
+    CORE_MEASURES,
+    DISTRICT_DAY,
+    LAGGED_MEASURES,
+    SAME_DAY_MEASURES,
+    STATION_DAY,
+)
 from trapcast.sources.store import ExpiringTable
 from trapcast.streaming.job import BatchId, Layout, PieceTable, StreamJob
 
@@ -60,11 +66,14 @@ def peer_filled_weather(
     def process(batch: DataFrame, batch_id: BatchId) -> None:
         quarantine.append(join_districts(batch, how="left_anti"), batch_id)
         typed = typed_reports(batch, LAGGED_MEASURES, FORECAST_TRACE)
-        readings = join_districts(typed, how="inner")
-        pieces = own.pieces_of(readings)
-        own.upsert(readings, batch_id, _last_reports, pieces)
-        refilled = peers.fill_days(own.read(pieces).drop("district"), LAGGED_MEASURES)
-        filled.replace(with_district(refilled, stations), batch_id)
+        sizes = _keep_last_reports(own, join_districts(typed, how="inner"), batch_id)
+        if peers.fills_in_place:
+            days = filled.in_parts(own.read(sizes), sizes, *DISTRICT_DAY).drop("district")
+            refilled = peers.fill_days(days, LAGGED_MEASURES, within=filled.part)
+            filled.write(with_district(refilled, F.broadcast(districts)), batch_id)
+        else:
+            refilled = peers.fill_days(own.read(sizes).drop("district"), LAGGED_MEASURES)
+            filled.replace(with_district(refilled, stations), batch_id)
 
     return StreamJob(reports, process, filled.stored, output)
 
