@@ -130,7 +130,9 @@ def roc_auc_by_trap_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trap-year with only one class stays, with a null AUC.
     """
-    return roc_auc(_scored_results(spark, data_dir), "probability", LABEL, ["trap", "obs_year"])
+    scored = _scored_results(spark, data_dir)
+    count = read_table(spark, data_dir, "trap_results").count()
+    return roc_auc(scored, "probability", LABEL, ["trap", "obs_year"], row_count=count)
 
 
 def roc_auc_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
